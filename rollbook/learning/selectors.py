@@ -22,22 +22,26 @@ from rollbook.sinks.tables import replace_table
 from rollbook.sources.markup import read_markup
 from rollbook.workspace import cached, materialize
 
-SELECTORS_PER_ROLE = 8
+SELECTORS_PER_ROLE = 16
 """How many designs of the site can be told apart in one set of pages."""
 
 _ELEMENT_COLUMNS = "item_id INT, container STRING, item STRING, element STRING, attribute STRING, value STRING"
 # A field's element holds a value and perhaps a label or line break, but no further structure.
 _MAX_FIELD_DESCENDANTS = 4
+# Misses charged to every selector in advance, so that one seen twice does not look perfect.
+_DOUBT = 10
+# A selector with fewer hits than this share of the best one's is taken for an accident.
+_MIN_SUPPORT = 0.002
 
 
 def _item_values(html: str | None) -> Iterator[tuple]:
     """Yield the text and link of small elements within a repeated one, with the selectors of all involved."""
     page = read_markup(html)
     selectors = [" ".join(sorted(tag.selectors)) for tag in page.tags]
-    siblings = Counter(zip(page.parents, selectors))
+    repeated = {kind for (_, kind), siblings in Counter(zip(page.parents, selectors)).items() if siblings > 1}
     items, classed = {-1: None}, {-1: None}
     for element, (parent, tag) in enumerate(zip(page.parents, page.tags)):
-        repeats = parent >= 0 and siblings[parent, selectors[element]] > 1
+        repeats = parent >= 0 and selectors[element] in repeated
         items[element] = element if repeats else items[parent]
         classed[element] = element if len(tag.selectors) > 1 else classed[parent]
         item = items[parent]
@@ -52,7 +56,7 @@ def _item_values(html: str | None) -> Iterator[tuple]:
 
 
 def rank_selectors(pages: DataFrame, known_records: DataFrame) -> DataFrame:
-    """Return the selectors to adopt as `(role, selector, attribute, label, hits, seen, place)`.
+    """Return the selectors to adopt as `(role, selector, attribute, label, hits, seen, place, support)`.
 
     `role` is `container`, `item` or a field. Of the `seen` elements that fit, `hits` held known values.
     """
@@ -91,8 +95,12 @@ def _choose(tallies: DataFrame) -> DataFrame:
         .join(seen, ["kind", "selector"])
         .where("hits * 2 > seen")
     )
-    # Among equals, the narrowest selector is the safest: tag and class, then class, then tag.
-    merit = F.expr("struct(hits * 2 - seen AS net, instr(selector, '.') AS narrowness, selector, label, hits, seen)")
+    # Among equally precise selectors, prefer one named after its role, then the narrowest.
+    merit = F.expr(
+        f"""struct(hits / (seen + {_DOUBT}) AS precision, contains(selector, role) AS is_named,
+                   instr(selector, '.') AS narrowness, selector, label, hits, seen)"""
+    )
+    by_hits = Window.partitionBy("role").orderBy(F.desc("hits"), "selector")
     return (
         votes.select("kind", "role", "selector", "element")
         .join(scores, ["kind", "role", "selector"])
@@ -100,8 +108,10 @@ def _choose(tallies: DataFrame) -> DataFrame:
         .agg(F.max(merit).alias("best"))
         .selectExpr("role", "best.selector", "IF(kind = 'href', kind, NULL) AS attribute", "best.label", "best.hits", "best.seen")
         .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("role").orderBy(F.desc("hits"), "selector")))
+        .withColumn("place", F.row_number().over(by_hits))
         .where(f"place <= {SELECTORS_PER_ROLE}")
+        .withColumn("support", F.col("hits") / F.first("hits").over(by_hits))
+        .where(f"support >= {_MIN_SUPPORT}")
     )
 
 

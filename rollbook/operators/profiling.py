@@ -108,6 +108,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         rows.where(F.isnotnull(column))
         .groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_values}))", "total")
         .where(F.col("count") >= F.col("total") * (0.75 * min_share))

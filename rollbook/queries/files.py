@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.partitioning import spread
 from rollbook.plans.csv_imports import audit_csv_files
-from rollbook.sources.decoding import PageDecoder, decode_files, form_feed_pages, pdf_pages
+from rollbook.plans.extraction import extract_records
+from rollbook.sources.decoding import (
+    PageDecoder,
+    decode_errors,
+    decode_files,
+    form_feed_pages,
+    pdf_pages,
+    pdf_pages_by_layout,
+)
 from rollbook.sources.tables import read_table
+from rollbook.workspace import materialize
 
 
 def _decode_table(spark: SparkSession, data_dir: str, table: str, decoder: PageDecoder) -> DataFrame:
@@ -22,6 +31,16 @@ def decode_printout_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decode_table(spark, data_dir, "printout_files", form_feed_pages)
 
 
+def isolate_decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the failed pages and unreadable files of both kinds of printout."""
+    return decode_errors(extract_pdf_pages(spark, data_dir).union(decode_printout_files(spark, data_dir)))
+
+
+def extract_free_layout_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract school records from PDFs by where their text lies, whatever their fonts and columns."""
+    return extract_records(materialize(_decode_table(spark, data_dir, "pdf_files", pdf_pages_by_layout)), key="path")
+
+
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each handed-in CSV file for missing or extra columns, ragged rows and lack of data."""
     return audit_csv_files(read_table(spark, data_dir, "csv_exports"))

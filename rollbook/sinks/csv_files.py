@@ -75,12 +75,14 @@ def write_minimal_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite `folder` with files that quote only where needed, end records in CRLF and each have the header.
 
     With no rows the header is still written. Missing parent folders are created.
+
+    Told to end records in CRLF, Spark's CSV writer also rewrites the LFs inside cells. So the
+    records go through its text writer, which names the files `part-*.txt`.
     """
-    # Told to end records in CRLF, Spark's CSV writer also rewrites the LFs inside cells.
     header = minimal_record([F.lit(name) for name in rows.columns])
-    if rows.isEmpty():
-        lines = rows.sparkSession.range(1, numPartitions=1).select(header)
-    else:
-        record = minimal_record([rows[index] for index in range(len(rows.columns))])
-        lines = rows.select(F.concat_ws("\r\n", F.when(F.expr(_FIRST_IN_PARTITION), header), record))
+    record = minimal_record([rows[index] for index in range(len(rows.columns))])
+    lines = rows.select(F.concat_ws("\r\n", F.when(F.expr(_FIRST_IN_PARTITION), header), record))
+    # Spark writes a file for the first partition even if that has no row to carry the header.
+    if rows.select(F.spark_partition_id()).head() != (0,):
+        lines = rows.sparkSession.range(1, numPartitions=1).select(header).union(lines)
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")

@@ -1,13 +1,16 @@
 """Decode files into pages. A failure becomes a row and does not stop the other pages or files."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.expand import expand_rows
+from rollbook.operators.layout import RUN_TYPE, text_in_reading_order
 from rollbook.sources import pdf
+from rollbook.sources.pdf_glyphs import page_runs
 
 PageDecoder = Callable[[DataFrame], DataFrame]
 """Replaces `content` by `page_no`, `text` and `error`, keeping the other columns.
@@ -15,8 +18,6 @@ PageDecoder = Callable[[DataFrame], DataFrame]
 A failed page has an `error` and no `text`. An unreadable file gives one such row with no `page_no`.
 """
 
-PAGE_COLUMNS = "page_no INT, text STRING, error STRING"
-
 
 def form_feed_pages(files: DataFrame) -> DataFrame:
     """Decode UTF-8 text with a form feed between pages, entirely in the JVM."""
@@ -67,7 +68,8 @@ def python_decoder(open_pages: Callable[[bytes], Iterable[Any]], page_text: Call
     An exception in the first marks the file unreadable, one in the second only that page.
     A missing library or a lack of memory is no fault of the data, and fails the task instead.
     """
-    return lambda files: expand_rows(files, "content", lambda data: read_pages(data, open_pages, page_text), PAGE_COLUMNS)
+    read_texts = partial(read_pages, open_pages=open_pages, read_page=page_text)
+    return lambda files: expand_rows(files, "content", read_texts, "page_no INT, text STRING, error STRING")
 
 
 def pdf_pages(files: DataFrame) -> DataFrame:
@@ -75,6 +77,13 @@ def pdf_pages(files: DataFrame) -> DataFrame:
     return python_decoder(pdf.open_pages, pdf.page_text)(files)
 
 
+def pdf_pages_by_layout(files: DataFrame) -> DataFrame:
+    """Decode PDFs as browsers print them: embedded fonts, glyphs placed one by one, several columns."""
+    read_runs = partial(read_pages, open_pages=pdf.open_pages, read_page=page_runs)
+    drawn = expand_rows(files, "content", read_runs, f"page_no INT, runs ARRAY<{RUN_TYPE}>, error STRING")
+    return text_in_reading_order(drawn).withColumn("text", F.expr("IF(error IS NULL, text, NULL)"))
+
+
 def decode_files(files: DataFrame, decoder: PageDecoder, strict: bool = False) -> DataFrame:
     """Decode `files` and give each row a `status`: `ok`, `page_error` or `file_error`.
 

@@ -124,10 +124,15 @@ def _read_objects(content: bytes) -> tuple[dict, dict]:
             if not (end := declared_end or _STREAM_END.search(content, start.end())):
                 raise PdfError("a stream never ends")
             value["stream"], position = content[start.end() : end.start()], end.end()
-        if found[1]:
-            objects[int(found[1])] = value
-        else:
+        stream_type = start and value.get("/Type")
+        if not found[1] or stream_type == "/XRef":
             trailer.update(value)
+        elif stream_type == "/ObjStm":
+            packed, first = Page({}, objects).stream(value), int(value["/First"])
+            index = map(int, packed[:first].split())
+            objects.update((number, _read_value(packed, first + offset)[1]) for number, offset in zip(index, index))
+        else:
+            objects[int(found[1])] = value
     if "/Root" not in trailer:
         raise PdfError("no trailer dictionary")
     return objects, trailer
