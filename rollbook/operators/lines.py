@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import any_of, first_match, strip, strip_label
 from rollbook.rules import UNKNOWN, TextRules
 
+LINE_PLACE = "(shiftleft(CAST(page_no AS BIGINT), 32) + line_no)"
+"""SQL for a line's `place`: one number that sorts in reading order."""
+
+PLACE_PARTS = ("CAST(shiftright(place, 32) AS INT) AS page_no", f"CAST(place & {2**32 - 1} AS INT) AS line_no")
+"""SQL that takes a `place` apart again."""
+
 
 def split_lines(pages: DataFrame) -> DataFrame:
     """Replace `text` by one row per piece between LFs, with `line_no` from 1 and `line`."""
-    pieces = pages.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return pieces.drop("text").withColumn("line_no", F.expr("line_no + 1"))
+    pieces = pages.selectExpr("* EXCEPT (text)", "posexplode(split(text, chr(10))) AS (_index, line)")
+    return pieces.selectExpr("* EXCEPT (_index, line)", "_index + 1 AS line_no", "line")
 
 
 def strip_lines(lines: DataFrame) -> DataFrame:
@@ -42,11 +48,6 @@ def count_kept_lines(text: Column, rules: TextRules) -> Column:
     return F.array_size(F.filter(stripped, lambda line: ~is_noise(line, rules)))
 
 
-def line_place() -> Column:
-    """Pack `page_no` and `line_no` into one number that sorts in reading order."""
-    return F.expr("shiftleft(CAST(page_no AS BIGINT), 32) + line_no")
-
-
 def drop_noise(lines: DataFrame, rules: TextRules) -> DataFrame:
     """Drop the stripped lines that a noise rule fits."""
     return lines.where(_expressions(rules)["is_kept"])
@@ -54,8 +55,12 @@ def drop_noise(lines: DataFrame, rules: TextRules) -> DataFrame:
 
 def classify(lines: DataFrame, rules: TextRules) -> DataFrame:
     """Add `line_type`, and `is_start` for the lines that open a record."""
-    expressions = _expressions(rules)
-    return lines.withColumn("line_type", expressions["line_type"]).withColumn("is_start", expressions["is_start"])
+    return flag_starts(lines.withColumn("line_type", _expressions(rules)["line_type"]), rules)
+
+
+def flag_starts(lines: DataFrame, rules: TextRules) -> DataFrame:
+    """Add `is_start` to lines that have their type."""
+    return lines.withColumn("is_start", _expressions(rules)["is_start"])
 
 
 def route(lines: DataFrame, rules: TextRules) -> DataFrame:

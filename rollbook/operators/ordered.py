@@ -41,9 +41,13 @@ class Ordering:
         """The columns that identify a block."""
         return [*self.keys, BLOCK]
 
+    def partition_keys(self, rows: DataFrame) -> list[str]:
+        """Return the columns that identify a block, or a group if `rows` have no blocks."""
+        return self.block_keys if BLOCK in rows.columns else list(self.keys)
+
     def within_block(self, rows: DataFrame) -> WindowSpec:
-        """Return the window over one block, or over one group if `rows` have no blocks."""
-        return Window.partitionBy(*(self.block_keys if BLOCK in rows.columns else self.keys)).orderBy(*self.order)
+        """Return the ordered window over the `partition_keys`."""
+        return Window.partitionBy(*self.partition_keys(rows)).orderBy(*self.order)
 
     def across_blocks(self) -> WindowSpec:
         """Return the window over the block summaries of one group."""

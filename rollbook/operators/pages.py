@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rollbook.functions.text import all_of
 from rollbook.operators.ordered import BLOCK, SPLIT
 from rollbook.operators.partitioning import spread
 
 PAGES_PER_BLOCK = 128
 """The most pages of one document that a task has to hold together."""
 
+_OUTSIDE_FIRST_BLOCK = f"page_no < 0 OR page_no >= {PAGES_PER_BLOCK}"
+
 
 def is_good_page() -> Column:
     """Tell whether a page was decoded. Empty text is good; half a text with an error is not."""
@@ -25,33 +28,41 @@ def page_block() -> Column:
     return F.expr(f"CAST(floor(page_no / {PAGES_PER_BLOCK}) AS INT)")
 
 
-def page_blocks(pages: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Gather the distinct good pages of each block in the sorted array `pages`.
+def good_pages(pages: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Return each good page once, partitioned by page, for steps that do not look beyond the page."""
+    good = pages.where(is_good_page()).select(key, "page_no", "text")
+    return spread(good, key, "page_no").dropDuplicates([key, "page_no"])
+
 
-    This is the one shuffle that moves page text. Copies of a page are dropped before it,
-    and a long document is spread over as many tasks as it has blocks.
+def pages_in_order(pages: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Return each good page once, partitioned for steps that follow the reading order across pages.
+
+    The page numbers are probed at once. If any document is long, all are cut into blocks, as
+    `ordered` describes; otherwise each is one group. Either way the text is shuffled just once.
     """
-    good = pages.where(is_good_page()).select(key, page_block().alias(BLOCK), "page_no", "text")
-    # A join would add this filter to its own branch only, and the branches could not share the shuffle.
-    good = good.where(F.isnotnull(key) & F.isnotnull(BLOCK))
-    distinct_pages = F.sort_array(F.collect_set(F.struct("page_no", "text"))).alias("pages")
-    blocks = spread(good, key, BLOCK).groupBy(key, BLOCK).agg(distinct_pages)
+    if pages.where(_OUTSIDE_FIRST_BLOCK).isEmpty():
+        return _gather(pages, key).selectExpr(f"`{key}`", "inline(pages)")
+    return _gather_blocks(pages, key).selectExpr(f"`{key}`", BLOCK, SPLIT, "inline(pages)")
+
 
-    # Reads two narrow columns, and is optimised away by plans that never ask for SPLIT.
+def _gather(pages: DataFrame, *keys: str) -> DataFrame:
+    """Collect the good pages of each group in the sorted array `pages`. Copies drop out before the shuffle."""
+    # A join would add the null tests to its own branch only, and the branches could not share the shuffle.
+    good = pages.where(is_good_page() & all_of(map(F.isnotnull, keys))).select(*keys, "page_no", "text")
+    return spread(good, *keys).groupBy(*keys).agg(F.expr("sort_array(collect_set(struct(page_no, text))) AS pages"))
+
+
+def _gather_blocks(pages: DataFrame, key: str) -> DataFrame:
     split_blocks = (
-        pages.where(f"page_no < 0 OR page_no >= {PAGES_PER_BLOCK}")
+        pages.where(_OUTSIDE_FIRST_BLOCK)
         .select(key, F.explode(F.array(page_block(), F.lit(0))).alias(BLOCK))
         .groupBy(key, BLOCK)
-        .agg(F.lit(True).alias(SPLIT))
+        .agg(F.expr(f"true AS {SPLIT}"))
     )
+    blocks = _gather(pages.withColumn(BLOCK, page_block()), key, BLOCK)
     return blocks.join(split_blocks.hint("shuffle_hash"), [key, BLOCK], "left")
 
 
-def good_pages(pages: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Return each good page once, partitioned in blocks for the order-dependent steps."""
-    return page_blocks(pages, key).select(key, BLOCK, SPLIT, F.inline("pages"))
-
-
 def text_parts(pages: DataFrame, key: str = "doc_id") -> DataFrame:
     """Join each document's good pages, with an LF after each, into consecutive parts.
 
@@ -59,7 +70,7 @@ def text_parts(pages: DataFrame, key: str = "doc_id") -> DataFrame:
     a long one has several, since its text may not fit into a cell.
     """
     text = F.concat(F.array_join("pages.text", "\n"), F.lit("\n"))
-    return page_blocks(pages, key).select(
+    return _gather_blocks(pages, key).select(
         key,
         F.col(BLOCK).alias("part_no"),
         F.isnull(SPLIT).alias("is_whole"),

@@ -1,18 +1,18 @@
 """Fold routed lines into records.
 
 A record runs from one opening line to the next, across pages but never across documents.
-Lines arrive partitioned in blocks of pages (see `pages.good_pages`) and are folded where
-they lie. For a document with several blocks, one *seam* row per block then tells how many
-records came before the block and what later blocks add to its last record.
+Lines arrive partitioned by `pages.pages_in_order` and are folded where they lie. For a
+document that is cut into blocks, one *seam* row per block then tells how many records came
+before the block and what later blocks add to its last record.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import all_of, is_filled
-from rollbook.operators.lines import line_place
+from rollbook.operators.lines import LINE_PLACE, PLACE_PARTS
 from rollbook.operators.ordered import BLOCK, SPLIT, Ordering
 from rollbook.rules import TextRules
 
@@ -28,61 +28,62 @@ def segment(lines: DataFrame, key: str = "doc_id") -> DataFrame:
     return numbered.where("record_no > 0")
 
 
+def fold_within(lines: DataFrame, rules: TextRules, parts: Sequence[str]) -> DataFrame:
+    """Fold each part of a text on its own: a row per `record_no`, with the `place` of its first line.
+
+    What a part holds before its first opening line is record 0.
+    """
+    part = ", ".join(f"`{name}`" for name in parts)
+    so_far = f"PARTITION BY {part} ORDER BY page_no, line_no ROWS UNBOUNDED PRECEDING"
+    last_values = [f"max_by(value, IF(field = '{name}', {LINE_PLACE}, NULL)) AS {name}" for name in rules.line_fields]
+    return (
+        lines.selectExpr("*", f"count_if(is_start) OVER ({so_far}) AS record_no")
+        .where("field IS NOT NULL")
+        .groupBy(*parts, "record_no")
+        .agg(F.expr(f"min({LINE_PLACE}) AS place"), *map(F.expr, last_values))
+    )
+
+
 def assemble(lines: DataFrame, rules: TextRules, key: str = "doc_id") -> DataFrame:
     """Return one row per record, complete or not. Per field the last line wins; unset is null.
 
     `page_no` and `line_no` locate the record's first line. Fields that come before any
     opening line are gathered in a record with `record_no` 0.
     """
-    ordering, fields = reading_order(key), rules.line_fields
-    field, place = F.col("field"), line_place()
-    so_far = ordering.within_block(lines).rowsBetween(Window.unboundedPreceding, 0)
-    local_no = F.count_if("is_start").over(so_far)
-    folds = [F.max_by("value", F.when(field == name, place)).alias(name) for name in fields]
-
-    fragments = (
-        lines.withColumn("_local_no", local_no)
-        .where("field IS NOT NULL")
-        .groupBy(key, BLOCK, "_local_no")
-        .agg(F.min(place).alias("_place"), *folds)
-    )
-    # What a block holds before its first opening line belongs to a record from an earlier block.
-    heads = (
-        lines.where(SPLIT)
-        .withColumn("_local_no", local_no)
-        .where("is_start OR (_local_no = 0 AND field IS NOT NULL)")
-        .withColumn("field", F.expr("IF(is_start, NULL, field)"))
-        .groupBy(key, BLOCK)
-        .agg(F.max("_local_no").alias("_opened"), *folds)
-    )
+    fields = rules.line_fields
+    if BLOCK not in lines.columns:
+        return fold_within(lines, rules, [key]).selectExpr(f"`{key}`", "record_no", *PLACE_PARTS, *fields)
+
+    seams = _seams(fold_within(lines.where(SPLIT), rules, [key, BLOCK]), key, fields)
     return (
-        ordering.join_summaries(fragments, _seams(heads, ordering, fields))
-        .where("_local_no > 0 OR _offset IS NULL")
+        reading_order(key)
+        .join_summaries(fold_within(lines, rules, [key, BLOCK]), seams)
+        .where("record_no > 0 OR _offset IS NULL")
         .selectExpr(
             f"`{key}`",
-            "_local_no + coalesce(_offset, 0) AS record_no",
-            "CAST(shiftright(_place, 32) AS INT) AS page_no",
-            "CAST(_place & 4294967295 AS INT) AS line_no",
-            *[f"coalesce(IF(_local_no = _opened, _rest.`{name}`, NULL), `{name}`) AS `{name}`" for name in fields],
+            "record_no + coalesce(_offset, 0) AS record_no",
+            *PLACE_PARTS,
+            *[f"coalesce(IF(record_no = _opened, _rest.{name}, NULL), {name}) AS {name}" for name in fields],
         )
     )
 
 
-def _seams(heads: DataFrame, ordering: Ordering, fields: Sequence[str]) -> DataFrame:
-    """Give each block `_offset`, null in a document's first, and `_rest`, the remainder of its last record."""
-    blocks = ordering.across_blocks()
-    offset = F.sum("_opened").over(blocks.rowsBetween(Window.unboundedPreceding, -1))
-    # Heads with equal offsets continue the same record.
-    same_record = (
-        Window.partitionBy(*ordering.keys, "_offset")
-        .orderBy(BLOCK)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    continuation = F.struct(*[F.last(name, ignorenulls=True).over(same_record).alias(name) for name in fields])
+def _seams(folded_blocks: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Give each block the records `_opened` in it, the `_offset` of those before, and the `_rest` of its last.
+
+    The offset is null in a document's first block. In any other, record 0 continues a record from
+    an earlier block, and blocks with equal offsets continue the same one.
+    """
+    blocks = f"PARTITION BY `{key}` ORDER BY {BLOCK}"
+    same_record = f"PARTITION BY `{key}`, _offset"
+    continued = [f"max_by({name}, nvl2({name}, {BLOCK}, NULL)) OVER ({same_record}) AS {name}" for name in fields]
+    heads = [F.expr(f"max(IF(record_no = 0, {name}, NULL)) AS {name}") for name in fields]
     return (
-        heads.withColumn("_offset", offset)
-        .withColumn("_rest", continuation)
-        .select(*ordering.block_keys, "_opened", "_offset", F.lead("_rest").over(blocks).alias("_rest"))
+        folded_blocks.groupBy(key, BLOCK)
+        .agg(F.expr("max(record_no) AS _opened"), *heads)
+        .selectExpr("*", f"sum(_opened) OVER ({blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _offset")
+        .selectExpr("*", f"struct({', '.join(continued)}) AS _continued")
+        .selectExpr(f"`{key}`", BLOCK, "_opened", "_offset", f"lead(_continued) OVER ({blocks}) AS _rest")
     )
 
 
@@ -104,13 +105,9 @@ def is_complete(rules: TextRules) -> Column:
 
 def lines_are_complete(rules: TextRules) -> Column:
     """Aggregate over the routed lines of a record: tell whether the record will be complete."""
-    defaults, place = dict(rules.defaults), line_place()
-
-    def ends_filled(field: str) -> Column:
-        last_is_filled = F.max_by(F.expr("value != ''"), F.when(F.col("field") == field, place))
-        return F.ifnull(last_is_filled, F.lit(bool(defaults.get(field))))
-
-    return all_of(ends_filled(field) for field in rules.required)
+    defaults = dict(rules.defaults)
+    ends_filled = "coalesce(max_by(value != '', IF(field = '{}', {}, NULL)), {})"
+    return all_of(F.expr(ends_filled.format(name, LINE_PLACE, bool(defaults.get(name)))) for name in rules.required)
 
 
 def order_columns(rows: DataFrame, known: Sequence[str]) -> DataFrame:

@@ -1,10 +1,12 @@
 """Mend cleaned lines that printing wrapped or decoding glued together."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import java_pattern, matches_fully
-from rollbook.operators.lines import line_type
+from rollbook.operators.lines import flag_starts, line_type
 from rollbook.operators.ordered import BLOCK, SPLIT
 from rollbook.operators.records import reading_order
 from rollbook.rules import UNKNOWN, RepairRules, TextRules
@@ -13,61 +15,73 @@ from rollbook.rules import UNKNOWN, RepairRules, TextRules
 _CONTEXT_LINES = 6
 
 
-def repair_lines(lines: DataFrame, rules: TextRules, repairs: RepairRules, key: str = "doc_id") -> DataFrame:
-    """Cut off glued suffixes, then rejoin wrapped links, then rejoin wrapped names.
+def repair_and_classify(lines: DataFrame, rules: TextRules, repairs: RepairRules, key: str = "doc_id") -> DataFrame:
+    """Like `lines.classify`, but first cut off glued words, then rejoin wrapped links, then wrapped names.
 
     A rejoined line keeps the place of its first half. The halves may lie on different pages.
     """
-    unglued = F.regexp_replace("line", java_pattern(rf"(?:{repairs.glued_suffix})\Z"), "")
-    padded = _with_borrowed_lines(lines, key).withColumn("line", unglued)
+    in_blocks = BLOCK in lines.columns
+    lines = _with_borrowed_lines(lines, key) if in_blocks else lines.selectExpr("*", "false AS _borrowed")
     # SPLIT follows from the block. Naming it lets a filter on it pass below the windows.
-    block = Window.partitionBy(key, BLOCK, SPLIT).orderBy("page_no", "line_no")
+    over = f"OVER (PARTITION BY `{key}`{f', {BLOCK}, {SPLIT}' if in_blocks else ''} ORDER BY page_no, line_no)"
+    line = F.col("line")
+    fresh_type = line_type(line, rules)
 
-    line, kind = F.col("line"), F.col("_type")
-    cut_link = line.endswith("-") & line_type(line, rules).isin(*repairs.link_types)
-    with_links = _absorb_next(padded, block, cut_link & matches_fully(F.col("_next"), repairs.link_tail), "")
+    def rejoin(marked: DataFrame, is_head: str, is_tail: str, separator: str) -> DataFrame:
+        return (
+            marked.selectExpr("*", f"{is_head} AS _is_head", f"{is_tail} AS _is_tail", f"lead(line) {over} AS _next")
+            .where("_is_tail IS NOT TRUE")
+            .withColumn("line", F.expr(f"IF(_is_head, concat(line, '{separator}', _next), line)"))
+            .select(*lines.columns, F.when(F.expr("_is_head"), fresh_type).otherwise(F.expr("line_type")).alias("line_type"))
+        )
 
-    cut_name = (
-        (kind == UNKNOWN)
-        & (F.lead(kind, 1).over(block) == UNKNOWN)
-        & (F.lead(kind, 2).over(block) == repairs.after_name_type)
-        & (F.length(line) >= repairs.wrap_width)
-    )
-    with_names = _absorb_next(with_links.withColumn("_type", line_type(line, rules)), block, cut_name, " ")
-    return with_names.where("NOT _borrowed").drop("_type", "_borrowed")
+    glued = java_pattern(rf"(?<={repairs.glued_after}){re.escape(repairs.glued_word)}\Z")
+    unglued = F.when(line.endswith(repairs.glued_word), F.regexp_replace(line, glued, "")).otherwise(line)
+    typed = lines.withColumn("line", unglued).withColumn("line_type", fresh_type)
 
+    is_cut = line.endswith("-") & F.col("line_type").isin(*repairs.link_types)
+    link_halves = typed.withColumns({"_is_cut": is_cut, "_fits": matches_fully(line, repairs.link_tail)})
+    whole_links = rejoin(link_halves, f"_is_cut AND lead(_fits) {over}", f"_fits AND lag(_is_cut) {over}", "")
 
-def _absorb_next(lines: DataFrame, block: WindowSpec, absorbs: Column, separator: str) -> DataFrame:
-    """Append the next line, known to `absorbs` as `_next`, to each line for which that holds."""
-    joined = F.when(F.col("_absorbs"), F.concat("line", F.lit(separator), "_next")).otherwise(F.col("line"))
-    return (
-        lines.withColumn("_next", F.lead("line").over(block))
-        .withColumn("_absorbs", F.ifnull(absorbs, F.lit(False)))
-        .withColumns({"line": joined, "_absorbed": F.lag("_absorbs", 1, False).over(block)})
-        .where("NOT _absorbed")
-        .drop("_next", "_absorbs", "_absorbed")
+    name_halves = whole_links.selectExpr(
+        "*",
+        f"line_type = '{UNKNOWN}' AND length(line) >= {repairs.wrap_width} AS _is_cut",
+        f"line_type = '{UNKNOWN}' AS _fits",
+        f"line_type = '{repairs.after_name_type}' AS _follows_name",
     )
+    whole_names = rejoin(
+        name_halves,
+        f"_is_cut AND lead(_fits) {over} AND lead(_follows_name, 2) {over}",
+        f"lag(_is_cut) {over} AND _fits AND lead(_follows_name) {over}",
+        " ",
+    )
+    return flag_starts(whole_names.where("NOT _borrowed").drop("_borrowed"), rules)
 
 
 def _with_borrowed_lines(lines: DataFrame, key: str) -> DataFrame:
     """Lend each block of a long document the lines just before and after it, marked `_borrowed`."""
-    ordering, reach = reading_order(key), _CONTEXT_LINES
-    blocks = ordering.across_blocks()
+    reach, blocks = _CONTEXT_LINES, f"PARTITION BY `{key}` ORDER BY {BLOCK}"
 
-    def nearest(lines_array: Column, ascending: bool) -> Column:
-        return F.slice(F.sort_array(lines_array, ascending), 1, reach)
+    def first(array: str) -> str:
+        return f"slice(sort_array({array}), 1, {reach})"
 
-    own = F.collect_list(F.struct("page_no", "line_no", "line"))
-    edges = lines.where(SPLIT).groupBy(key, BLOCK).agg(nearest(own, True).alias("head"), nearest(own, False).alias("tail"))
-    before = nearest(F.flatten(F.collect_list("tail").over(blocks.rowsBetween(-reach, -1))), False)
-    after = nearest(F.flatten(F.collect_list("head").over(blocks.rowsBetween(1, reach))), True)
-    margins = edges.select(key, BLOCK, F.concat(before, after).alias("_margin"))
+    def last(array: str) -> str:
+        return f"slice(sort_array({array}, false), 1, {reach})"
 
+    own = "collect_list(struct(page_no, line_no, line))"
+    before = last(f"flatten(collect_list(tail) OVER ({blocks} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING))")
+    after = first(f"flatten(collect_list(head) OVER ({blocks} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING))")
+    margins = (
+        lines.where(SPLIT)
+        .groupBy(key, BLOCK)
+        .agg(F.expr(f"{first(own)} AS head"), F.expr(f"{last(own)} AS tail"))
+        .selectExpr(f"`{key}`", BLOCK, "head[0] AS _first", f"concat(array(head[0]), {before}, {after}) AS _company")
+    )
     # The block's first line brings the borrowed ones along, so the block's own lines stay in place.
-    first_lines = lines.withColumn("_first", F.row_number().over(ordering.within_block(lines)) == 1)
-    company = "concat(array(struct(page_no, line_no, line)), IF(_first AND _margin IS NOT NULL, _margin, array()))"
+    company = "IF(page_no = _first.page_no AND line_no = _first.line_no, _company, array(struct(page_no, line_no, line)))"
     return (
-        ordering.join_summaries(first_lines, margins)
-        .select(key, BLOCK, SPLIT, F.posexplode(F.expr(company)).alias("_index", "_line"))
-        .select(key, BLOCK, SPLIT, "_line.*", F.expr("_index > 0 AS _borrowed"))
+        reading_order(key)
+        .join_summaries(lines, margins)
+        .selectExpr(f"`{key}`", BLOCK, SPLIT, f"posexplode({company}) AS (_index, _line)")
+        .selectExpr(f"`{key}`", BLOCK, SPLIT, "_line.*", "_index > 0 AS _borrowed")
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.lines import classify, count_kept_lines, drop_noise, line_place, route, split_lines, strip_lines
-from rollbook.operators.ordered import BLOCK, Ordering
-from rollbook.operators.pages import good_pages, is_good_page
+from rollbook.operators.lines import LINE_PLACE, classify, count_kept_lines, drop_noise, route, split_lines, strip_lines
+from rollbook.operators.ordered import Ordering
+from rollbook.operators.pages import is_good_page, pages_in_order
 from rollbook.operators.partitioning import spread
 from rollbook.operators.records import is_complete, lines_are_complete, segment
 from rollbook.plans.extraction import all_records, extract_records, record_lines
@@ -96,7 +96,7 @@ def announced_and_extracted(pages: DataFrame, rules: TextRules = PRINTED_DIRECTO
     banners = strip_lines(split_lines(with_banner)).where(F.col("line").rlike(_RESULT_BANNER))
     return (
         pages.select("doc_id")
-        .unionByName(banners.select("doc_id", announced, line_place().alias("place")), allowMissingColumns=True)
+        .unionByName(banners.select("doc_id", announced, F.expr(LINE_PLACE).alias("place")), allowMissingColumns=True)
         .unionByName(extract_records(pages, rules).select("doc_id", "record_no"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.min_by("announced", "place").alias("announced"), F.count("record_no").alias("extracted"))
@@ -111,7 +111,7 @@ def contested_fields(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) ->
     """
     record, field_of_record = ["doc_id", "record_no"], ["doc_id", "record_no", "field"]
     lines = record_lines(pages, rules).select(*field_of_record, "value", "page_no", "line_no")
-    lines = materialize(lines.where("field IS NOT NULL")).withColumn("place", line_place())
+    lines = materialize(lines.where("field IS NOT NULL")).withColumn("place", F.expr(LINE_PLACE))
 
     def span(field: str):
         place = F.when(F.col("field") == field, F.col("place"))
@@ -142,12 +142,13 @@ def contested_fields(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) ->
 def records_across_pages(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
     """List the kept records that run over a page break. One with `skipped_pages` may mix two schools."""
     # Page numbers grow faster than the count of good pages exactly where pages are lost.
-    counted = Ordering(("doc_id",), ("page_no",)).running_total(good_pages(pages), "good_so_far", F.lit(1))
+    by_page = Ordering(("doc_id",), ("page_no",))
+    counted = by_page.running_total(pages_in_order(pages), "good_so_far", F.lit(1))
     lines = route(segment(classify(drop_noise(strip_lines(split_lines(counted)), rules), rules)), rules)
-    record_on_page = Window.partitionBy("doc_id", BLOCK, "page_no", "record_no")
+    record_on_page = Window.partitionBy(*by_page.partition_keys(lines), "page_no", "record_no")
     lines = lines.where("field IS NOT NULL").withColumn("page_lines", F.count("*").over(record_on_page))
     spans = lines.groupBy("doc_id", "record_no").agg(
-        F.min_by("value", line_place()).alias(rules.name_field),
+        F.min_by("value", F.expr(LINE_PLACE)).alias(rules.name_field),
         F.min("page_no").alias("first_page"),
         F.max("page_no").alias("last_page"),
         F.expr("count(*) - min_by(page_lines, page_no) AS lines_after_break"),

@@ -1,12 +1,12 @@
-"""From decoded pages to lines and records. Everything here is lazy and writes nothing."""
+"""From decoded pages to lines and records. Nothing here writes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.lines import classify, drop_noise, route, split_lines, strip_lines
-from rollbook.operators.pages import good_pages
+from rollbook.operators.pages import good_pages, pages_in_order
 from rollbook.operators.records import assemble, fill_defaults, is_complete, segment
-from rollbook.operators.repairs import repair_lines
+from rollbook.operators.repairs import repair_and_classify
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import RepairRules, TextRules
 
@@ -26,19 +26,29 @@ def classified_lines(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key
     return classify(cleaned_lines(pages, rules, key), rules)
 
 
+def _cleaned_lines_in_order(pages: DataFrame, rules: TextRules, key: str) -> DataFrame:
+    return drop_noise(strip_lines(split_lines(pages_in_order(pages, key))), rules)
+
+
 def record_lines(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: str = "doc_id") -> DataFrame:
     """Return the lines of every opened record with their `record_no`, `field` and `value`."""
-    return route(segment(classified_lines(pages, rules, key), key), rules)
+    return route(segment(classify(_cleaned_lines_in_order(pages, rules, key), rules), key), rules)
+
+
+def assembled_records(
+    pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: str = "doc_id", repairs: RepairRules | None = None
+) -> DataFrame:
+    """Return every record as its lines leave it, with null in the fields that no line sets."""
+    lines = _cleaned_lines_in_order(pages, rules, key)
+    classified = repair_and_classify(lines, rules, repairs, key) if repairs else classify(lines, rules)
+    return assemble(route(classified, rules), rules, key)
 
 
 def all_records(
     pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: str = "doc_id", repairs: RepairRules | None = None
 ) -> DataFrame:
     """Return every record, complete or not, with the place of its first line."""
-    lines = cleaned_lines(pages, rules, key)
-    if repairs:
-        lines = repair_lines(lines, rules, repairs, key)
-    return fill_defaults(assemble(route(classify(lines, rules), rules), rules, key), rules)
+    return fill_defaults(assembled_records(pages, rules, key, repairs), rules)
 
 
 def extract_records(

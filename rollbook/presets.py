@@ -94,7 +94,8 @@ LENIENT_DIRECTORY = PRINTED_DIRECTORY.edited(
 )
 
 DIRECTORY_REPAIRS = RepairRules(
-    glued_suffix=r"(?<=\d)Charter",
+    glued_word="Charter",
+    glued_after=r"\d",
     link_types=("url", "profile_line"),
     link_tail=r"[a-z0-9-]+/",
     wrap_width=35,

@@ -153,8 +153,7 @@ LINE_FIELDS_SQL = f"{EXTRACTION} SELECT * EXCLUDE (record_no) FROM routed"
 
 def assemble_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every record as its lines leave it, with null in the fields that no line sets."""
-    routed = lines.route(extraction.classified_lines(_pages(spark, data_dir)), PRINTED_DIRECTORY)
-    return records.assemble(routed, PRINTED_DIRECTORY).drop("page_no", "line_no")
+    return extraction.assembled_records(_pages(spark, data_dir)).drop("page_no", "line_no")
 
 
 RAW_RECORDS_SQL = f"""{EXTRACTION}

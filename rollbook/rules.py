@@ -14,6 +14,8 @@ LineTest = Callable[[Column], Column]
 UNKNOWN = "unknown"
 """The type of a line that no rule recognises."""
 
+_WORKING_COLUMNS = frozenset({"record_no", "page_no", "line_no", "place", "is_start"})
+
 
 def equal_to(text: str) -> LineTest:
     """Test for a line that is exactly `text`."""
@@ -97,6 +99,10 @@ class TextRules:
         used = {rule.field for rule in self.lines if rule.field} | set(self.required) | set(dict(self.defaults))
         if undeclared := used - set(self.fields):
             raise ValueError(f"Fields that the rules use but do not declare: {sorted(undeclared)}")
+        if not all(field.isascii() and field.isidentifier() for field in self.fields):
+            raise ValueError(f"Field names must be plain identifiers: {self.fields}")
+        if taken := _WORKING_COLUMNS.intersection(self.fields):
+            raise ValueError(f"Field names that the extraction needs for itself: {sorted(taken)}")
 
     @property
     def name_field(self) -> str:
@@ -127,14 +133,16 @@ class RepairRules:
     """How to undo the damage that printing and decoding do to lines.
 
     Attributes:
-        glued_suffix: Pattern of text that was glued to the end of the line before it.
+        glued_word: A line of its own that decoding may glue to the end of the line before.
+        glued_after: Pattern of the character after which that word counts as glued.
         link_types: Line types that hold a link, which may wrap after a hyphen.
         link_tail: Pattern of the whole second line of a wrapped link.
         wrap_width: Least length of the first line of a wrapped name.
         after_name_type: Type of the line that follows a name.
     """
 
-    glued_suffix: str
+    glued_word: str
+    glued_after: str
     link_types: tuple[str, ...]
     link_tail: str
     wrap_width: int

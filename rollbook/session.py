@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with the recommended settings and `settings` on top of them."""
     builder = SparkSession.builder.appName("rollbook").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting a value for the length of a `with` block, unless the session has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

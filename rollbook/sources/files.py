@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import base_folder, literal_path, locate, require_path
+from rollbook.session import session_setting
 
 PDF_NAMES = "*.[pP][dD][fF]"
 HTML_NAMES = "*.{[hH][tT][mM],[hH][tT][mM][lL]}"
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def scan_files(spark: SparkSession, path: str, pattern: str = "*", include_empty: bool = False) -> DataFrame:
     """Read a file, or the files of a folder tree whose names match the glob `pattern`.
@@ -30,7 +33,9 @@ def scan_files(spark: SparkSession, path: str, pattern: str = "*", include_empty
     """
     require_path(spark, path)
     root = base_folder(spark, path)
-    scan = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    # Left alone, Spark lists the tree with a task for every subfolder, however few cores there are.
+    with session_setting(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
+        scan = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     files = relative_files(scan, root)
     return files.unionByName(_empty_files(scan, files, root), allowMissingColumns=True) if include_empty else files
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.times import utc_date
-from rollbook.operators.lines import count_kept_lines, line_place, route
+from rollbook.operators.lines import LINE_PLACE, PLACE_PARTS, count_kept_lines, route
 from rollbook.operators.ordered import BLOCK, SPLIT
 from rollbook.operators.pages import is_good_page, page_block
 from rollbook.operators.partitioning import look_up
-from rollbook.operators.records import assemble, fill_defaults, is_complete
+from rollbook.operators.records import fill_defaults, fold_within, is_complete, segment
 from rollbook.plans.extraction import classified_lines
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import TextRules
@@ -24,16 +24,17 @@ _PLACE_SCHEMA = "doc_id BIGINT, page_no INT, line_no INT"
 class AssembledRecords:
     """Keeps the records of all pages so far, each known by the place of its name line.
 
-    A new page can only touch the *open ends* of other pages: their lines before the first name
-    and from the last name on. These are stored, and each batch assembles its own lines together
-    with the open ends around them. No page is ever too late, and no text is parsed twice.
+    Each page is folded on its own. A record between two names of one page is final at once.
+    Other pages can only touch a page's *open ends*: what precedes its first name, and its last
+    record. These are stored, and a batch joins up its own open ends with those around them.
+    So no page is ever too late, and no text is parsed twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: TextRules = PRINTED_DIRECTORY):
         self.folder, self.rules = folder, rules
         self.records = KeyedTable(spark, f"{folder}/records", f"{_PLACE_SCHEMA}, {text_columns(rules.fields)}", _PLACE)
-        line_schema = f"{_PLACE_SCHEMA}, is_start BOOLEAN, field STRING, value STRING"
-        self.open_ends = AppendTable(spark, f"{folder}/open_ends", line_schema)
+        piece_schema = f"{_PLACE_SCHEMA}, is_start BOOLEAN, {text_columns(rules.line_fields)}"
+        self.open_ends = AppendTable(spark, f"{folder}/open_ends", piece_schema)
 
     def follow(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of pages, or resume where the last run stopped."""
@@ -41,28 +42,39 @@ class AssembledRecords:
 
     def store_batch(self, pages: DataFrame, batch_id: int) -> None:
         """Add, alter and withdraw the records that one batch of pages touches."""
-        columns, rules = self.open_ends.schema.names, self.rules
-        page = Window.partitionBy("doc_id", BLOCK, "page_no")
-        name_line = F.expr("IF(is_start, line_no, NULL)")
-        is_enclosed = (F.col("line_no") >= F.min(name_line).over(page)) & (F.col("line_no") < F.max(name_line).over(page))
-        routed = route(classified_lines(pages, rules), rules).select(*columns, is_enclosed.alias("is_enclosed"))
-
-        with cached(routed.where("field IS NOT NULL")) as new_lines:
-            lines = new_lines.select(*columns).union(self._open_ends_around(pages).select(*columns))
-            in_blocks = lines.withColumn(BLOCK, page_block()).repartition("doc_id", BLOCK).distinct()
-            records = fill_defaults(assemble(in_blocks.withColumn(SPLIT, F.lit(True)), rules), rules)
-            self.records.merge(records, keep=is_complete(rules), version=batch_id)
-            self.open_ends.append(new_lines.where("is_enclosed IS NOT TRUE"), batch_id)
-
-    def _open_ends_around(self, pages: DataFrame) -> DataFrame:
-        """Return each document's stored lines from the last name before its new pages up to the first after them."""
-        arrived = pages.groupBy("doc_id").agg(F.min("page_no").alias("first_new"), F.max("page_no").alias("last_new"))
-        stored = look_up(self.open_ends.read(), arrived, ["doc_id"], "inner").withColumn("place", line_place())
+        rules, columns = self.rules, self.open_ends.schema.names
+        folded = fold_within(route(classified_lines(pages, rules), rules), rules, ["doc_id", "page_no"])
+        is_open = "record_no IN (0, max(record_no) OVER (PARTITION BY doc_id, page_no)) AS _is_open"
+        pieces = folded.selectExpr("doc_id", *PLACE_PARTS, "record_no > 0 AS is_start", *rules.line_fields, is_open)
+
+        with cached(pieces):
+            new_ends, final = pieces.where("_is_open").select(*columns), pieces.where("NOT _is_open")
+            with cached(new_ends.union(self._open_ends_around(new_ends).select(*columns)).distinct()) as ends:
+                joined = self._join_up(ends)
+                records = fill_defaults(joined.union(final.select(*joined.columns)), rules)
+                self.records.merge(records, keep=is_complete(rules), version=batch_id)
+            self.open_ends.append(new_ends, batch_id)
+
+    def _open_ends_around(self, new_ends: DataFrame) -> DataFrame:
+        """Return each document's stored ends from the last name before its new pages up to the first after them."""
+        arrived = new_ends.groupBy("doc_id").agg(F.expr("struct(min(page_no) AS low, max(page_no) AS high) AS _new"))
+        stored = look_up(self.open_ends.read(), arrived, ["doc_id"], "inner").selectExpr("*", f"{LINE_PLACE} AS place")
         reach = stored.groupBy("doc_id").agg(
-            F.expr("max(place) FILTER (WHERE is_start AND page_no < first_new) AS name_before"),
-            F.expr("min(place) FILTER (WHERE is_start AND page_no > last_new) AS name_after"),
+            F.expr("max(place) FILTER (WHERE is_start AND page_no < _new.low) AS _name_before"),
+            F.expr("min(place) FILTER (WHERE is_start AND page_no > _new.high) AS _name_after"),
+        )
+        return look_up(stored, reach, ["doc_id"]).where("(place < _name_before OR place >= _name_after) IS NOT TRUE")
+
+    def _join_up(self, ends: DataFrame) -> DataFrame:
+        """Fold each opening piece together with the pieces that continue it."""
+        fields = self.rules.line_fields
+        last_values = [F.expr(f"max_by({name}, nvl2({name}, {LINE_PLACE}, NULL)) AS {name}") for name in fields]
+        return (
+            segment(ends.withColumns({BLOCK: page_block(), SPLIT: F.lit(True)}))
+            .groupBy("doc_id", "record_no")
+            .agg(F.expr(f"min({LINE_PLACE}) AS place"), *last_values)
+            .selectExpr("doc_id", *PLACE_PARTS, *fields)
         )
-        return look_up(stored, reach, ["doc_id"]).where("(place < name_before OR place >= name_after) IS NOT TRUE")
 
     def read(self) -> DataFrame:
         """Return the complete records as the pages so far have them."""
