@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from rollbook.presets import DIRECTORY_REPAIRS, LENIENT_DIRECTORY, PRINTED_DIREC
 from rollbook.queries import audits, comparisons, crawls, files, models, printouts, school_list, steps, web
 from rollbook.session import build_session
 from rollbook.sinks.tables import replace_table
-from rollbook.sources.decoding import form_feed_pages, pdf_pages, pdf_pages_by_layout
+from rollbook.sources.decoding import form_feed_pages, pdf_pages, pdf_pages_by_layout, pypdf_pages
 from rollbook.sources.files import scan_files, scan_html_files
 
-DECODERS = {"pdf": pdf_pages, "pdf-layout": pdf_pages_by_layout, "text": form_feed_pages}
+DECODERS = {"pdf": pdf_pages, "pdf-layout": pdf_pages_by_layout, "pypdf": pypdf_pages, "text": form_feed_pages}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -91,6 +92,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
     except (FileNotFoundError, web_job.PageNotReadyError) as problem:

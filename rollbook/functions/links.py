@@ -35,7 +35,8 @@ def resolve_link(base: Column, link: Column) -> Column:
     names_host = (scheme != "") | (host != "")
     same_page = ~names_host & (path == "")
 
-    base_folder = F.when((base_host != "") & (base_path == ""), "/").otherwise(F.regexp_extract(base_path, "(?s)^.*/", 0))
+    base_is_bare_host = (base_host != "") & (base_path == "")
+    base_folder = F.when(base_is_bare_host, "/").otherwise(F.regexp_extract(base_path, "(?s)^.*/", 0))
     full_path = F.when(names_host | path.startswith("/"), path).otherwise(F.concat(base_folder, path))
     resolved = F.concat(
         F.when(scheme != "", scheme).otherwise(base_scheme),

@@ -23,7 +23,7 @@ def strip(text: Column) -> Column:
 
 def strip_label(text: Column, label: str) -> Column:
     """Remove every occurrence of `label`, then strip."""
-    return strip(F.trim(F.replace(text, F.lit(label))))
+    return F.btrim(F.replace(text, F.lit(label)), F.lit(WHITESPACE))
 
 
 def java_pattern(pattern: str) -> str:
@@ -97,8 +97,3 @@ def first_match(cases: Iterable[tuple[Column, Column | str]], default: Column |
     for condition, value in cases:
         chain = chain.when(condition, value)
     return chain.otherwise(default)
-
-
-def changed_fields(old: Column, new: Column, fields: Iterable[str]) -> Column:
-    """Name the fields in which two structs differ, separated by commas; empty if either is null."""
-    return F.concat_ws(",", *[F.when(old[field] != new[field], field) for field in fields])

@@ -11,46 +11,47 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.links import last_segment
 from rollbook.functions.text import ascii_digits, loose_key, or_null
-from rollbook.operators.partitioning import shuffle_partitions
+from rollbook.operators.partitioning import look_up, rows_with_keys, shuffle_partitions
 from rollbook.presets import WEB_TO_COMMON
 from rollbook.sinks.tables import replace_table
 from rollbook.workspace import materialize
 
+_SIMILARITY = "1 - levenshtein(a.{0}, b.{0}) / greatest(length(a.{0}), length(b.{0}))"
 _SIMILARITY_STEPS = (0.5, 0.7, 0.85)
 _COMPARED_BY_EDITS = ("name", "campus", "street")
 _COMPARED_EXACTLY = ("house_number", "phone", "slug", "grades")
 
 
 def _comparable(side: str) -> Column:
-    """Normalise a record under the common field names. A missing value becomes null."""
+    """Normalise the record in the struct `side`. A missing value becomes null."""
     values = {
-        "name": loose_key("school_name"),
+        "name": loose_key(f"{side}.school_name"),
         # Schools of one network differ only in what follows its name.
-        "campus": loose_key(F.substring_index("school_name", " - ", -1)),
-        "street": loose_key("address"),
-        "house_number": F.regexp_extract("address", "[0-9]+", 0),
-        "phone": ascii_digits("phone_number"),
-        "slug": loose_key(last_segment("school_profile_url")),
-        "grades": loose_key("grade_levels"),
+        "campus": loose_key(F.substring_index(f"{side}.school_name", " - ", -1)),
+        "street": loose_key(f"{side}.address"),
+        "house_number": F.regexp_extract(f"{side}.address", "[0-9]+", 0),
+        "phone": ascii_digits(f"{side}.phone_number"),
+        "slug": last_segment(f"{side}.school_profile_url"),
+        "grades": loose_key(f"{side}.grade_levels"),
     }
-    return F.struct(*[or_null(value).alias(name) for name, value in values.items()]).alias(side)
+    return F.struct(*[or_null(value).alias(name) for name, value in values.items()])
 
 
 def compare_pairs(pairs: DataFrame, archive: DataFrame, entries: DataFrame) -> DataFrame:
     """Add `evidence` to the pairs whose two records exist: per comparison 1 if it agrees, -1 if not, 0 if unknown."""
-    scraped = archive.withColumnsRenamed(WEB_TO_COMMON).select("run_id", "item_no", _comparable("a")).distinct()
-    listed = entries.select("entry_id", _comparable("b"))
-    similarities = {
-        f"{name}_similarity": F.expr(f"1 - levenshtein(a.{name}, b.{name}) / greatest(length(a.{name}), length(b.{name}))")
-        for name in _COMPARED_BY_EDITS
-    }
+    record = F.struct("school_name", "address", "phone_number", "school_profile_url", "grade_levels")
+    scraped = archive.withColumnsRenamed(WEB_TO_COMMON).select("run_id", "item_no", record.alias("a"))
+    scraped = rows_with_keys(scraped, pairs.select("run_id", "item_no")).distinct()
+    listed = entries.select("entry_id", record.alias("b"))
+    similarities = {f"{name}_similarity": F.expr(_SIMILARITY.format(name)) for name in _COMPARED_BY_EDITS}
     tests = [f"{similarity} >= {step}" for similarity in similarities for step in _SIMILARITY_STEPS]
     tests += [f"a.{name} = b.{name}" for name in _COMPARED_EXACTLY]
     evidence = ", ".join(f"CASE {test} WHEN true THEN 1 WHEN false THEN -1 ELSE 0 END" for test in tests)
     return (
-        pairs.join(scraped, ["run_id", "item_no"])
+        look_up(pairs, scraped, ["run_id", "item_no"], "inner")
         .join(listed, "entry_id")
         .repartition(shuffle_partitions(pairs.sparkSession), "pair_id")
+        .withColumns({side: _comparable(side) for side in "ab"})
         .withColumns(similarities)
         .selectExpr(*pairs.columns, f"array({evidence}) AS evidence")
     )
@@ -58,12 +59,13 @@ def compare_pairs(pairs: DataFrame, archive: DataFrame, entries: DataFrame) -> D
 
 def train_match_model(compared: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to the compared pairs that have a `same_school` label."""
+    labelled = compared.where("same_school IS NOT NULL").selectExpr("evidence", "CAST(same_school AS BIGINT) AS label")
     # One pair of each label without any evidence keeps the fit defined when labels are few or all alike.
     width = len(_COMPARED_BY_EDITS) * len(_SIMILARITY_STEPS) + len(_COMPARED_EXACTLY)
-    prior = compared.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0, {width}) AS evidence", "id AS label")
-    labelled = compared.where("same_school IS NOT NULL").selectExpr("evidence", "CAST(same_school AS BIGINT) AS label")
+    prior = compared.sparkSession.range(2, numPartitions=1).select(F.lit([0] * width), "id")
+    patterns = labelled.union(prior).groupBy("evidence", "label").count()
     # At most 2 * 5**3 * 3**4 rows. Summing them in one fixed order makes the fit exactly repeatable.
-    patterns = labelled.union(prior).groupBy("evidence", "label").count().coalesce(1).sortWithinPartitions("evidence", "label")
+    patterns = patterns.coalesce(1).sortWithinPartitions("evidence", "label")
     learner = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
     return learner.fit(patterns.withColumn("features", array_to_vector("evidence")))
 

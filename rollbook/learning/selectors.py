@@ -61,9 +61,9 @@ def rank_selectors(pages: DataFrame, known_records: DataFrame) -> DataFrame:
     `role` is `container`, `item` or a field. Of the `seen` elements that fit, `hits` held known values.
     """
     known = (
-        known_records.withColumn("link", last_segment("link"))
-        .unpivot([], list(WEB_FIELDS), "field", "value")
+        known_records.unpivot([], list(WEB_FIELDS), "field", "value")
         .distinct()
+        .withColumn("value", F.when(F.col("field") == "link", last_segment("value")).otherwise(F.col("value")))
         .groupBy(loose_key("value").alias("key"))
         .agg(F.collect_set("field").alias("roles"))
     )
@@ -106,7 +106,8 @@ def _choose(tallies: DataFrame) -> DataFrame:
         .join(scores, ["kind", "role", "selector"])
         .groupBy("kind", "role", "element")
         .agg(F.max(merit).alias("best"))
-        .selectExpr("role", "best.selector", "IF(kind = 'href', kind, NULL) AS attribute", "best.label", "best.hits", "best.seen")
+        .withColumn("attribute", F.expr("IF(kind = 'href', kind, NULL)"))
+        .select("role", "best.selector", "attribute", "best.label", "best.hits", "best.seen")
         .distinct()
         .withColumn("place", F.row_number().over(by_hits))
         .where(f"place <= {SELECTORS_PER_ROLE}")

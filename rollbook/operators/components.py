@@ -33,7 +33,8 @@ def connected_groups(
         smallest = tied.where(F.isnotnull(name)).groupBy(name).agg(F.min("member").alias(f"first_{name}"))
         represented = look_up(represented, smallest, [name])
     firsts = F.array(*[f"first_{name}" for name in names])
-    anchored = materialize_as_table(represented.select("member", F.least("member", F.array_min(firsts)).alias("node"), firsts.alias("firsts")))
+    node = F.least("member", F.array_min(firsts))
+    anchored = materialize_as_table(represented.select("member", node.alias("node"), firsts.alias("firsts")))
 
     edges = anchored.select(F.col("node").alias("low"), F.explode("firsts").alias("high"))
     labelled = look_up(anchored, _label_nodes(edges, max_local_edges), ["node"])
@@ -54,7 +55,8 @@ def _label_nodes(edges: DataFrame, max_local_edges: int, seed: int = 0) -> DataF
     contracted = edges.join(leaders.toDF("low", "a"), "low").join(leaders.toDF("high", "b"), "high")
     contracted = contracted.selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
     labels = _label_nodes(contracted, max_local_edges, seed + 1).toDF("leader", "label")
-    return materialize_as_table(leaders.join(labels, "leader", "left").selectExpr("node", "coalesce(label, leader) AS label"))
+    followers = leaders.join(labels, "leader", "left").selectExpr("node", "coalesce(label, leader) AS label")
+    return materialize_as_table(followers)
 
 
 def _lowest_lot(seed: int) -> str:

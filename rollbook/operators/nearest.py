@@ -6,10 +6,12 @@ distance within its radius, and a name that finds one there is settled, since no
 the circle can be nearer.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.partitioning import look_up, shuffle_partitions
+from rollbook.operators.partitioning import look_up, shuffle_partitions, tiled_join
 from rollbook.workspace import materialize
 
 FEW_CANDIDATES = 256
@@ -31,26 +33,26 @@ def nearest_names(names: DataFrame, candidates: DataFrame, few: int = FEW_CANDID
     sizes = candidates.groupBy("group").agg(F.count("*").alias("candidates"))
     unlisted = materialize(look_up(unlisted, sizes, ["group"]))
 
-    tasks = shuffle_partitions(names.sparkSession)
-    uncrowded = unlisted.where(f"coalesce(candidates, 0) <= {few}").repartition(tasks, "name")
-    measured = uncrowded.join(candidates, "group", "left").withColumn("distance", F.levenshtein("name", "candidate"))
-    settled = _keep_nearest(measured)
+    uncrowded = tiled_join(unlisted.where(f"candidates <= {few}"), candidates, "group")
+    settled = _keep_nearest(uncrowded.withColumn("distance", F.levenshtein("name", "candidate")))
+    settled = settled.unionByName(unlisted.where("candidates IS NULL").drop("candidates"), allowMissingColumns=True)
+    crowded = unlisted.where(f"candidates > {few}")
+    return settled if crowded.isEmpty() else settled.unionByName(_search_in_circles(crowded, candidates))
+
 
-    pending = unlisted.where(f"candidates > {few}")
-    if pending.isEmpty():
-        return settled
+def _search_in_circles(pending: DataFrame, candidates: DataFrame) -> DataFrame:
+    tasks, found = shuffle_partitions(pending.sparkSession), []
     salts = pending.groupBy("group").agg(
         F.expr(f"CAST(least(ceil(sum(candidates) / {_COMPARISONS_PER_SALT}), {tasks}) AS INT) AS salts")
     )
     pending = materialize(_with_masks(look_up(pending, salts, ["group"]), "name", tasks))
-    crowded = materialize(_with_masks(look_up(candidates, salts, ["group"], "inner"), "candidate", tasks))
+    candidates = materialize(_with_masks(look_up(candidates, salts, ["group"], "inner"), "candidate", tasks))
     for radius in _RADII:
-        found = materialize(_keep_nearest(_within_radius(pending, crowded, radius, tasks)))
-        settled = settled.unionByName(found)
-        pending = materialize(pending.join(found, ["group", "name"], "anti"))
+        found.append(materialize(_keep_nearest(_within_radius(pending, candidates, radius, tasks))))
+        pending = materialize(pending.join(found[-1], ["group", "name"], "anti"))
         if pending.isEmpty():
             break
-    return settled
+    return reduce(DataFrame.unionByName, found)
 
 
 def _keep_nearest(measured: DataFrame) -> DataFrame:

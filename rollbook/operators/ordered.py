@@ -107,19 +107,16 @@ class Ordering:
         if BLOCK not in rows.columns:
             return rows.withColumns({name: F.lead(*source).over(window) for name, source in wanted.items()})
 
-        # Wrapping a value in a struct tells a null value from a missing neighbour.
-        boxed = {name: F.struct(F.col(column).alias("value")) for name, (column, _) in wanted.items()}
-        steps = {name: step for name, (_, step) in wanted.items()}
         place, blocks = F.struct(*self.order), self.across_blocks()
-        edges = (
-            rows.where(SPLIT)
-            .groupBy(*self.block_keys)
-            .agg(*[(F.min_by if step > 0 else F.max_by)(boxed[name], place).alias(name) for name, step in steps.items()])
-            .select(*self.block_keys, *[F.lead(*item).over(blocks).alias(f"_edge_{item[0]}") for item in steps.items()])
-        )
-        inside = rows.withColumns({name: F.lead(boxed[name], step).over(window) for name, step in steps.items()})
-        return (
-            self.join_summaries(inside, edges)
-            .withColumns({name: F.coalesce(name, f"_edge_{name}")["value"] for name in wanted})
-            .drop(*[f"_edge_{name}" for name in wanted])
-        )
+        inside, block_ends, beyond = {}, [], {}
+        for name, (column, step) in wanted.items():
+            # Wrapping a value in a struct tells a null value from a missing neighbour.
+            boxed = F.struct(F.col(column).alias("value"))
+            inside[name] = F.lead(boxed, step).over(window)
+            block_ends.append((F.min_by if step > 0 else F.max_by)(boxed, place).alias(name))
+            beyond[f"_beyond_{name}"] = F.lead(name, step).over(blocks)
+
+        summaries = rows.where(SPLIT).groupBy(*self.block_keys).agg(*block_ends).withColumns(beyond).drop(*wanted)
+        linked = self.join_summaries(rows.withColumns(inside), summaries)
+        nearest = {name: F.coalesce(name, f"_beyond_{name}")["value"] for name in wanted}
+        return linked.withColumns(nearest).drop(*beyond)

@@ -9,6 +9,8 @@ from rollbook.functions.text import all_of
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
 _SMALLEST_USEFUL_TASK = 32 << 10
+_CHEAP_TO_SHUFFLE = 64 << 20
+_MAX_BROADCAST_KEY_BYTES = 64 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -16,6 +18,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition a small input, on `keys` if given, ahead of a step that is heavy on the CPU.
 
@@ -23,13 +29,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     core. An input that fills the cluster by itself is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    estimated_bytes = _estimated_bytes(rows)
     if estimated_bytes >= cores * _SMALLEST_SCAN_SPLIT:
         return rows
     tasks = min(cores, estimated_bytes // _SMALLEST_USEFUL_TASK)
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that agree with some row of `keys` in all of its columns.
+
+    A large table should not be shuffled for the sake of a small batch. So the keys are measured,
+    and broadcast if they are small enough; if not, the join shuffles as usual.
+    """
+    keys = keys.distinct()
+    if _estimated_bytes(rows) > _CHEAP_TO_SHUFFLE:
+        key_bytes = keys.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+        if key_bytes <= _MAX_BROADCAST_KEY_BYTES:
+            keys = F.broadcast(keys)
+    return rows.join(keys, keys.columns, "semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has one row per key, to `rows`, in which a key may be hot.
 
@@ -40,3 +60,26 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     aliases = {key: f"_table_{key}" for key in keys}
     same_key = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 512) -> DataFrame:
+    """Inner join on a key that repeats on both sides, with a hot key's output spread over many tasks.
+
+    Adaptive execution looks only at input sizes, and so misses a key whose output is large. Here each
+    side of a key is hashed into slices of about `tile_rows`, and each two slices meet on their own.
+    Both sides are read twice.
+    """
+    sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    slices = [F.expr(f"ceil(count_if({side}) / {tile_rows})") for side in ("_is_left", "NOT _is_left")]
+    hot_keys = sides.groupBy(key).agg(F.array(*slices).alias("_slices")).where("array_max(_slices) > 1")
+
+    def in_tiles(rows: DataFrame, own: int, other: int) -> DataFrame:
+        return look_up(rows, hot_keys, [key]).selectExpr(
+            "* EXCEPT (_slices)",
+            f"pmod(xxhash64(*), greatest(_slices[{own}], 1)) AS _slice_{own}",
+            f"explode(sequence(0, greatest(_slices[{other}], 1) - 1)) AS _slice_{other}",
+        )
+
+    tile = [key, "_slice_0", "_slice_1"]
+    spread_left = in_tiles(left, 0, 1).repartition(shuffle_partitions(left.sparkSession), *tile)
+    return spread_left.join(in_tiles(right, 1, 0).hint("merge"), tile).drop(*tile[1:])

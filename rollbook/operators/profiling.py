@@ -28,7 +28,8 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFra
 
 def count_filled(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Return one row: the number of `records` and, as `with_<column>`, of those with a value there."""
-    return rows.agg(F.count("*").alias("records"), *[F.count_if(is_filled(name)).alias(f"with_{name}") for name in columns])
+    filled = [F.count_if(is_filled(name)).alias(f"with_{name}") for name in columns]
+    return rows.agg(F.count("*").alias("records"), *filled)
 
 
 def value_counts(rows: DataFrame, column: str, by: Sequence[str] = (), count_as: str = "count") -> DataFrame:
@@ -48,7 +49,8 @@ def top_values(rows: DataFrame, column: str, k: int, by: Sequence[str] = (), cou
     """Return the `k` most frequent values in each group with their `place`. Ties go to the smaller value."""
     order = Window.partitionBy(*by).orderBy(F.desc(count_as), column)
     # Spark turns a limit on the rank into a top-k in each task, ahead of the shuffle.
-    return value_counts(rows, column, by, count_as).withColumn("place", F.row_number().over(order)).where(f"place <= {k}")
+    ranked = value_counts(rows, column, by, count_as).withColumn("place", F.row_number().over(order))
+    return ranked.where(F.col("place") <= k)
 
 
 def with_zero_rows(counts: DataFrame, keys: Sequence[str], values: Sequence[Sequence[str | None]]) -> DataFrame:
@@ -92,7 +94,10 @@ def distinct_estimates(rows: DataFrame, fields: Sequence[str], period: Column) -
         .select("period", F.inline("sketches"))
         .withColumn("period", F.explode(F.array("period", F.lit("all"))))
         .groupBy("period", "field")
-        .agg(F.sum("filled").alias("filled"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
+        .agg(
+            F.sum("filled").alias("filled"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
     )
 
 
@@ -124,7 +129,8 @@ def integer_quantiles(rows: DataFrame, column: str, by: str, percents: Sequence[
     group = Window.partitionBy(by)
     histogram = rows.groupBy(by, column).count()
     return (
-        histogram.withColumns({"reached": F.sum("count").over(group.orderBy(column)), "total": F.sum("count").over(group)})
+        histogram.withColumn("reached", F.sum("count").over(group.orderBy(column)))
+        .withColumn("total", F.sum("count").over(group))
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .where("reached * 100 >= total * pct")
         .groupBy(by, "pct", "total")

@@ -26,13 +26,14 @@ def repair_and_classify(lines: DataFrame, rules: TextRules, repairs: RepairRules
     over = f"OVER (PARTITION BY `{key}`{f', {BLOCK}, {SPLIT}' if in_blocks else ''} ORDER BY page_no, line_no)"
     line = F.col("line")
     fresh_type = line_type(line, rules)
+    current_type = F.when(F.col("_is_head"), fresh_type).otherwise(F.col("line_type")).alias("line_type")
 
     def rejoin(marked: DataFrame, is_head: str, is_tail: str, separator: str) -> DataFrame:
         return (
             marked.selectExpr("*", f"{is_head} AS _is_head", f"{is_tail} AS _is_tail", f"lead(line) {over} AS _next")
             .where("_is_tail IS NOT TRUE")
             .withColumn("line", F.expr(f"IF(_is_head, concat(line, '{separator}', _next), line)"))
-            .select(*lines.columns, F.when(F.expr("_is_head"), fresh_type).otherwise(F.expr("line_type")).alias("line_type"))
+            .select(*lines.columns, current_type)
         )
 
     glued = java_pattern(rf"(?<={repairs.glued_after}){re.escape(repairs.glued_word)}\Z")
@@ -78,7 +79,8 @@ def _with_borrowed_lines(lines: DataFrame, key: str) -> DataFrame:
         .selectExpr(f"`{key}`", BLOCK, "head[0] AS _first", f"concat(array(head[0]), {before}, {after}) AS _company")
     )
     # The block's first line brings the borrowed ones along, so the block's own lines stay in place.
-    company = "IF(page_no = _first.page_no AND line_no = _first.line_no, _company, array(struct(page_no, line_no, line)))"
+    is_first = "page_no = _first.page_no AND line_no = _first.line_no"
+    company = f"IF({is_first}, _company, array(struct(page_no, line_no, line)))"
     return (
         reading_order(key)
         .join_summaries(lines, margins)

@@ -14,6 +14,16 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
+def differences(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Keep the rows whose structs `old` and `new` differ, adding `change_type` and `changed_fields`.
+
+    A null struct means that the thing was added or removed; then no fields are named.
+    """
+    change_type = F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END")
+    changed = F.concat_ws(",", *[F.expr(f"IF(old.{field} != new.{field}, '{field}', NULL)") for field in fields])
+    return pairs.where("old IS DISTINCT FROM new").withColumns({"change_type": change_type, "changed_fields": changed})
+
+
 def with_previous(rows: DataFrame, ordering: Ordering, column: str, name: str) -> DataFrame:
     """Add column `name`: the value of `column` in the row before, null in a group's first row."""
     return ordering.apply(rows, lambda part: ordering.neighbours(part, {name: (column, -1)}))

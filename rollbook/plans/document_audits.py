@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.lines import LINE_PLACE, classify, count_kept_lines, drop_noise, route, split_lines, strip_lines
 from rollbook.operators.ordered import Ordering
 from rollbook.operators.pages import is_good_page, pages_in_order
-from rollbook.operators.partitioning import spread
+from rollbook.operators.partitioning import look_up, spread
 from rollbook.operators.records import is_complete, lines_are_complete, segment
 from rollbook.plans.extraction import all_records, extract_records, record_lines
 from rollbook.presets import PRINTED_DIRECTORY
@@ -31,7 +31,9 @@ def stage_counts(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> Data
         count_kept_lines(good_text, rules).alias("kept_lines"),
     )
     per_record = all_records(pages, rules).select(
-        "doc_id", F.expr("CAST(record_no > 0 AS INT) AS records_opened"), is_complete(rules).cast("int").alias("records_kept")
+        "doc_id",
+        F.expr("CAST(record_no > 0 AS INT) AS records_opened"),
+        is_complete(rules).cast("int").alias("records_kept"),
     )
     return (
         per_page.distinct()
@@ -126,7 +128,7 @@ def contested_fields(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) ->
         .where("last > first_filled")
     )
     return (
-        lines.join(set_again, field_of_record)
+        look_up(lines, set_again, field_of_record, "inner")
         .where("place >= first_filled")
         .groupBy(*field_of_record)
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import first_match
 from rollbook.operators.lines import classify, drop_noise, route, split_lines, strip_lines
 from rollbook.operators.pages import good_pages, pages_in_order
 from rollbook.operators.records import assemble, fill_defaults, is_complete, segment
@@ -63,9 +64,7 @@ def extract_records(
 
 def incomplete_records(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: str = "doc_id") -> DataFrame:
     """Return what `extract_records` drops, with the `reason`: no name, or the first other required field missing."""
-    reasons = [
-        F.when(F.col(field) == "", "no_name" if field == rules.name_field else f"no_{field}") for field in rules.required
-    ]
-    reason = F.coalesce(*reasons, F.lit("")).alias("reason")
+    reasons = {field: "no_name" if field == rules.name_field else f"no_{field}" for field in rules.required}
+    reason = first_match((F.col(field) == "", text) for field, text in reasons.items()).alias("reason")
     rejected = all_records(pages, rules, key).where(~is_complete(rules))
     return rejected.select(key, "record_no", reason, "page_no", "line_no", *rules.line_fields)

@@ -1,16 +1,16 @@
 """How schools change from one crawl or printout to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.links import resolve_link, segment_after
-from rollbook.functions.text import changed_fields, is_filled, or_empty, or_null
+from rollbook.functions.text import is_filled, or_empty, or_null
 from rollbook.functions.times import utc_date
 from rollbook.operators.components import connected_groups
 from rollbook.operators.ordered import Ordering
 from rollbook.operators.partitioning import look_up
 from rollbook.operators.profiling import distinct_estimates
-from rollbook.operators.versions import latest_rows, version_history, with_previous
+from rollbook.operators.versions import differences, latest_rows, version_history, with_previous
 from rollbook.presets import PROFILE_PATH, WEB_FIELDS
 from rollbook.sinks.tables import replace_table
 from rollbook.workspace import materialize
@@ -31,7 +31,8 @@ def absolute_links(archive: DataFrame) -> DataFrame:
 def save_school_versions(archive: DataFrame, folder: str) -> DataFrame:
     """Store and return each link's successive versions, with the period in which each held."""
     sightings = archive.where("link != ''").select("link", *CRAWL_ORDER, *DESCRIBING_FIELDS).fillna("").distinct()
-    return replace_table(version_history(materialize(sightings), Ordering(("link",), CRAWL_ORDER), DESCRIBING_FIELDS), folder)
+    versions = version_history(materialize(sightings), Ordering(("link",), CRAWL_ORDER), DESCRIBING_FIELDS)
+    return replace_table(versions, folder)
 
 
 def changes_between_crawls(archive: DataFrame) -> DataFrame:
@@ -43,25 +44,17 @@ def changes_between_crawls(archive: DataFrame) -> DataFrame:
         "url", "run_id AS later_run_id", "previous_run_id", "explode(array(run_id, previous_run_id)) AS run_id"
     )
 
-    def first_listed(run: str):
+    def first_listed(run: str) -> Column:
         return F.min_by(F.struct(*DESCRIBING_FIELDS), F.expr(f"IF(run_id = {run}, item_no, NULL)"))
 
-    return (
+    pairs = (
         archive.where("link != ''")
         .fillna("", DESCRIBING_FIELDS)
         .join(sides, ["url", "run_id"])
         .groupBy("url", "later_run_id", "link", "previous_run_id")
         .agg(first_listed("previous_run_id").alias("old"), first_listed("later_run_id").alias("new"))
-        .where("old IS DISTINCT FROM new")
-        .select(
-            "url",
-            F.col("later_run_id").alias("run_id"),
-            "link",
-            "previous_run_id",
-            F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type"),
-            changed_fields(F.col("old"), F.col("new"), DESCRIBING_FIELDS).alias("changed_fields"),
-        )
     )
+    return differences(pairs, DESCRIBING_FIELDS).withColumnRenamed("later_run_id", "run_id").drop("old", "new")
 
 
 def rating_moves(records: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -84,7 +77,8 @@ def rating_moves(records: DataFrame, catalogue: DataFrame) -> DataFrame:
 def ratings_by_network(archive: DataFrame, entries: DataFrame) -> DataFrame:
     """Spread each network's schools over their ratings. Only crawls name the network, only the list the rating."""
     schools = latest_rows(archive.where("link != ''"), ["link"], CRAWL_ORDER, ["network"])
-    ratings = entries.groupBy(F.col("school_profile_url").alias("link")).agg(F.min_by("sqrp_rating", "entry_id").alias("rating"))
+    first_rating = F.min_by("sqrp_rating", "entry_id").alias("rating")
+    ratings = entries.groupBy(F.col("school_profile_url").alias("link")).agg(first_rating)
     counts = materialize(
         schools.join(ratings, "link", "left")
         .groupBy(or_empty("network").alias("network"), or_empty("rating").alias("sqrp_rating"))
@@ -100,9 +94,14 @@ def school_identities(archive: DataFrame) -> DataFrame:
     A school thereby keeps its identity through a new name, a move or a new link.
     """
     rows = archive.select("run_id", "item_no", "link", "name", "address").distinct()
-    name_at_address = F.when(is_filled("name") & is_filled("address"), F.concat_ws(" ", F.length("name"), "name", "address"))
+    # The length keeps apart two pairs that would read the same when joined.
+    joined = F.concat_ws(" ", F.length("name"), "name", "address")
+    name_at_address = F.when(is_filled("name") & is_filled("address"), joined)
     return connected_groups(rows, F.struct("run_id", "item_no"), [or_null("link"), name_at_address]).selectExpr(
-        "member.*", "first_member.run_id AS cluster_run_id", "first_member.item_no AS cluster_item_no", "size AS cluster_rows"
+        "member.*",
+        "first_member.run_id AS cluster_run_id",
+        "first_member.item_no AS cluster_item_no",
+        "size AS cluster_rows",
     )
 
 

@@ -5,7 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import ascii_digits, caseless_key, first_match, is_filled, java_pattern, matches_fully, or_empty
+from rollbook.functions.text import (
+    any_of,
+    ascii_digits,
+    caseless_key,
+    first_match,
+    is_filled,
+    java_pattern,
+    matches_fully,
+    or_empty,
+)
 from rollbook.operators.components import connected_groups
 from rollbook.operators.profiling import with_zero_rows
 from rollbook.presets import FIELD_FORMATS, PRINTED_DIRECTORY
@@ -18,26 +27,33 @@ _GRADE_RANGE = r"\A(PK|K|[0-9]{1,2}) ?- ?([0-9]{1,2})\z"
 _CITY_STATE_ZIP = java_pattern(r"\A.*, ([^,]+), ([A-Z]{2}) ([0-9]{5})(-[0-9]{4})?\Z")
 
 
-def with_problems(
-    entries: DataFrame, required: Sequence[str] = PRINTED_DIRECTORY.required, formats: Mapping[str, str] = FIELD_FORMATS
+def separate_faulty_entries(
+    entries: DataFrame,
+    output_folder: str,
+    required: Sequence[str] = PRINTED_DIRECTORY.required,
+    formats: Mapping[str, str] = FIELD_FORMATS,
 ) -> DataFrame:
-    """Add `problems`, an array of `(field, problem, value)`: required fields `missing`, others `malformed`."""
+    """Store sound entries in `clean`, and the others in `quarantine` with their `problems`.
 
-    def finding(field: str) -> Column:
+    Returns a row per problem: a `required` field is `missing`, or a value is `malformed` by `formats`.
+    """
+
+    def problem(field: str) -> Column:
         cases = [(~is_filled(field), "missing" if field in required else None)]
         if field in formats:
             cases.append((~matches_fully(F.col(field), formats[field]), "malformed"))
-        return F.struct(F.lit(field).alias("field"), first_match(cases).alias("problem"), F.col(field).alias("value"))
-
-    findings = F.array(*map(finding, dict.fromkeys([*required, *formats])))
-    return entries.withColumn("problems", F.filter(findings, lambda found: found["problem"].isNotNull()))
-
-
-def separate_faulty_entries(entries: DataFrame, output_folder: str) -> DataFrame:
-    """Store sound entries in `clean` and the others, with their problems, in `quarantine`. Return the problems."""
-    checked = with_problems(entries)
-    replace_table(checked.where("size(problems) = 0").drop("problems"), f"{output_folder}/clean")
-    quarantine = replace_table(checked.where("size(problems) > 0"), f"{output_folder}/quarantine")
+        return first_match(cases)
+
+    problems = {field: problem(field) for field in [*required, *formats]}
+    is_faulty = any_of(map(F.isnotnull, problems.values()))
+    findings = [
+        F.struct(F.lit(field).alias("field"), found.alias("problem"), F.col(field).alias("value"))
+        for field, found in problems.items()
+    ]
+    listed = F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
+
+    replace_table(entries.where(~is_faulty), f"{output_folder}/clean")
+    quarantine = replace_table(entries.where(is_faulty).withColumn("problems", listed), f"{output_folder}/quarantine")
     return quarantine.select("entry_id", F.inline("problems"))
 
 

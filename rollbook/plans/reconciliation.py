@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import is_filled
 from rollbook.operators.nearest import nearest_names
 from rollbook.operators.ordered import Ordering
+from rollbook.operators.partitioning import tiled_join
 from rollbook.operators.versions import latest_rows
 from rollbook.presets import COMMON_FIELDS, PRINT_FIELDS, PROFILE_PATH, SITE, WEB_TO_COMMON
 from rollbook.sinks.tables import replace_table
@@ -35,7 +36,7 @@ def align_with_list(records: DataFrame, catalogue: DataFrame, entries: DataFrame
     Records have no key and addresses repeat, so the nth record at an address meets the nth entry there.
     """
     extracted, listed = _both_sides(records, catalogue, entries)
-    expected = listed.join(_regions(catalogue), "region_id")
+    expected = tiled_join(listed, _regions(catalogue), "region_id")
     differing = " + ".join(f"CAST(extracted.{field} != listed.{field} AS INT)" for field in PRINT_FIELDS)
     status = """CASE WHEN entry_id IS NULL THEN 'only_extracted' WHEN record_no IS NULL THEN 'only_listed'
                      WHEN extracted = listed THEN 'equal' ELSE 'differs' END"""
@@ -102,7 +103,8 @@ def cross_check(printed: DataFrame, catalogue: DataFrame, scraped: DataFrame) ->
             "grades": F.col("grade_levels"),
         }
     )
-    linked = scraped.withColumn("profile_url", F.expr(f"IF(startswith(link, '{PROFILE_PATH}'), '{SITE}' || link, link)"))
+    absolute_link = F.expr(f"IF(startswith(link, '{PROFILE_PATH}'), '{SITE}' || link, link)")
+    linked = scraped.withColumn("profile_url", absolute_link)
 
     def latest(rows: DataFrame, *order: str) -> DataFrame:
         return latest_rows(rows.where("profile_url != ''"), ["profile_url"], order, compared)

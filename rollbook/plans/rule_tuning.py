@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import changed_fields, shape
+from rollbook.functions.text import shape
 from rollbook.operators.lines import is_noise, line_type, noise_reason
 from rollbook.operators.profiling import frequent_values, integer_quantiles
 from rollbook.operators.records import is_complete
+from rollbook.operators.versions import differences
 from rollbook.plans.extraction import all_records, classified_lines, stripped_lines
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import UNKNOWN, TextRules
@@ -83,14 +84,6 @@ def compare_rule_sets(pages: DataFrame, old_rules: TextRules, new_rules: TextRul
         record = F.struct(F.col(rules.name_field).alias(name), *compared).alias(side)
         return all_records(pages, rules).where(is_complete(rules)).select(*place, record)
 
-    return (
-        kept(old_rules, "old")
-        .join(kept(new_rules, "new"), place, "full")
-        .where("old IS DISTINCT FROM new")
-        .select(
-            *place,
-            F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type"),
-            F.coalesce("old", "new")[name].alias(name),
-            changed_fields(F.col("old"), F.col("new"), compared).alias("changed_fields"),
-        )
-    )
+    pairs = kept(old_rules, "old").join(kept(new_rules, "new"), place, "full")
+    either_name = F.coalesce("old", "new")[name].alias(name)
+    return differences(pairs, compared).select(*place, "change_type", either_name, "changed_fields")

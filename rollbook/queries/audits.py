@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.plans import document_audits, rule_tuning
 from rollbook.presets import LENIENT_DIRECTORY, PRINTED_DIRECTORY
 from rollbook.queries.shared_sql import EXTRACTION, extraction_steps, type_of_line
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import read_table, read_tables
 from rollbook.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ FROM (SELECT doc_id, count(DISTINCT page_no) AS pages FROM printout_pages GROUP
 
 def page_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the delivered pages against the catalogue, to find documents that need decoding again."""
-    pages, catalogue = (read_table(spark, data_dir, name) for name in ("printout_pages", "printouts"))
+    pages, catalogue = read_tables(spark, data_dir, "printout_pages", "printouts")
     return document_audits.audit_delivery(pages, catalogue)
 
 
@@ -44,7 +44,8 @@ received AS (
     FROM printout_pages GROUP BY doc_id),
 documents AS (
     SELECT *, p.doc_id IS NOT NULL AS catalogued,
-        [n FOR n IN range(1, coalesce(page_count, highest, 0) + 1) IF NOT list_contains(coalesce(numbers, []), n)] AS gaps
+        [n FOR n IN range(1, coalesce(page_count, highest, 0) + 1)
+         IF NOT list_contains(coalesce(numbers, []), n)] AS gaps
     FROM printouts p FULL JOIN received USING (doc_id))
 SELECT doc_id, page_count AS expected_pages, coalesce(len(numbers), 0) AS received_pages,
     coalesce(deliveries - len(numbers), 0) AS repeated_rows, coalesce(failed, 0) AS failed_pages,

@@ -7,17 +7,17 @@ from rollbook.plans.extraction import extract_records
 from rollbook.plans.web_job import scrape_records
 from rollbook.presets import PRINT_FIELDS
 from rollbook.queries.shared_sql import EXTRACTION, PRINT_COLUMNS
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import read_tables
 from rollbook.workspace import run_folder
 
 
 def _print_and_list(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    pages, catalogue, entries = (read_table(spark, data_dir, name) for name in ("printout_pages", "printouts", "school_list"))
+    pages, catalogue, entries = read_tables(spark, data_dir, "printout_pages", "printouts", "school_list")
     return extract_records(pages), catalogue, entries
 
 
 def _print_and_web(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    pages, catalogue, web = (read_table(spark, data_dir, name) for name in ("printout_pages", "printouts", "web_snapshots"))
+    pages, catalogue, web = read_tables(spark, data_dir, "printout_pages", "printouts", "web_snapshots")
     return extract_records(pages), catalogue, scrape_records(web, "page_id", "fetched_at")
 
 

@@ -7,7 +7,7 @@ from rollbook.plans.extraction import extract_records
 from rollbook.presets import WEB_FIELDS
 from rollbook.queries.shared_sql import EXTRACTION
 from rollbook.sources.csv_files import read_data_lines
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import read_table, read_tables
 from rollbook.workspace import run_folder
 
 _DESCRIBED = "name, address, phone, grades, charter, network"
@@ -69,7 +69,8 @@ earlier AS (SELECT s.*, link, facts FROM steps s JOIN firsts f ON f.url = s.url
 SELECT url, run_id, link, previous_run_id,
     CASE WHEN a.facts IS NULL THEN 'added' WHEN b.facts IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
     coalesce(array_to_string(
-        [string_split('{_DESCRIBED}', ', ')[i] FOR i IN range(1, 7) IF a.facts[i] != b.facts[i]], ','), '') AS changed_fields
+        [string_split('{_DESCRIBED}', ', ')[i] FOR i IN range(1, 7) IF a.facts[i] != b.facts[i]],
+        ','), '') AS changed_fields
 FROM earlier a FULL JOIN later b USING (url, run_id, previous_run_id, link) WHERE a.facts IS DISTINCT FROM b.facts"""
 
 
@@ -92,7 +93,7 @@ FROM moves WHERE from_rating IS NOT NULL GROUP BY ALL"""
 
 def network_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the schools of each operating network are rated."""
-    return history.ratings_by_network(*(read_table(spark, data_dir, name) for name in ("scrape_archive", "school_list")))
+    return history.ratings_by_network(*read_tables(spark, data_dir, "scrape_archive", "school_list"))
 
 
 NETWORK_RATINGS_SQL = """WITH

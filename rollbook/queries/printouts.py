@@ -42,7 +42,8 @@ def extract_reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RELOAD_PREVIEW_SQL = f"""{EXTRACTION}
-SELECT row_number() OVER (ORDER BY doc_id, record_no)::INT AS row_no, {PRINT_COLUMNS} FROM records QUALIFY row_no <= 20"""
+SELECT row_number() OVER (ORDER BY doc_id, record_no)::INT AS row_no, {PRINT_COLUMNS}
+FROM records QUALIFY row_no <= 20"""
 
 
 def extract_with_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ FROM school_list"""
 
 def validate_school_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and faulty entries apart, and return each missing or malformed field."""
-    return list_reports.separate_faulty_entries(read_table(spark, data_dir, "school_list"), run_folder(spark, "validated"))
+    entries = read_table(spark, data_dir, "school_list")
+    return list_reports.separate_faulty_entries(entries, run_folder(spark, "validated"))
 
 
 LIST_PROBLEMS_SQL = " UNION ALL ".join(
@@ -106,7 +107,8 @@ def schools_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCHOOLS_BY_PLACE_SQL = f"""
-SELECT CASE grouping(state, city, zip) WHEN 0 THEN 'zip' WHEN 1 THEN 'city' WHEN 3 THEN 'state' ELSE 'all' END AS area_level,
+SELECT CASE grouping(state, city, zip)
+        WHEN 0 THEN 'zip' WHEN 1 THEN 'city' WHEN 3 THEN 'state' ELSE 'all' END AS area_level,
     state, city, zip, count(*) AS schools, count(*) FILTER (sqrp_rating != '') AS with_rating,
     count(*) FILTER (contains(grade_levels, '12')) AS with_grade_12
 FROM (SELECT *, place.state AS state, {upper("place.city")} AS city, place.zip AS zip FROM (

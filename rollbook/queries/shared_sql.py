@@ -2,6 +2,8 @@
 
 PRINT_COLUMNS = "school_name, address, phone_number, charter_type, grade_levels, sqrp_rating, school_profile_url"
 
+LINE_IS_UPPER = r"regexp_matches(line, '\p{Lu}') AND NOT regexp_matches(line, '[\p{Ll}\p{Lt}]')"
+
 _SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 
@@ -65,7 +67,7 @@ def extraction_steps(pages: str = "printout_pages", lenient: bool = False, repai
     """Return a WITH clause that leads from the relation `pages` to `records`, naming each step."""
     page_number, any_date = pattern(r"^\d+/\d+$"), pattern(r"^\d+/\d+/\d+")
     is_date = f"regexp_matches(line, {any_date})" if lenient else "starts_with(line, '7/4/25')"
-    is_heading = "false" if lenient else r"regexp_matches(line, '\p{Lu}') AND NOT regexp_matches(line, '[\p{Ll}\p{Lt}]')"
+    is_heading = "false" if lenient else LINE_IS_UPPER
     last_values = ", ".join(
         f"coalesce(last(value ORDER BY page_no, line_no) FILTER (field = '{field}'), '') AS {field}"
         for field in PRINT_COLUMNS.split(", ")

@@ -12,7 +12,7 @@ from rollbook.plans import extraction
 from rollbook.plans.print_job import TOP_GRADE_RANGES
 from rollbook.plans.web_job import scrape_records
 from rollbook.presets import FIELD_FORMATS, PRINT_FIELDS, PRINTED_DIRECTORY, WEB_DIRECTORY
-from rollbook.queries.shared_sql import EXTRACTION, PRINT_COLUMNS, pattern, stripped
+from rollbook.queries.shared_sql import EXTRACTION, LINE_IS_UPPER, PRINT_COLUMNS, pattern
 from rollbook.rules import ItemField
 from rollbook.sources.tables import read_table
 
@@ -106,7 +106,9 @@ def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_FULL_MATCHES = ", ".join(f"regexp_full_match(line, {pattern(form)}) AS is_{name}" for name, form in FIELD_FORMATS.items())
+_FULL_MATCHES = ", ".join(
+    f"regexp_full_match(line, {pattern(form)}) AS is_{field}" for field, form in FIELD_FORMATS.items()
+)
 PATTERN_MATCHES_SQL = f"""{_SELECT_LINE},
     regexp_matches(line, {pattern(FIELD_FORMATS["phone_number"])}) AS has_phone_number, {_FULL_MATCHES}
 FROM cleaned"""
@@ -118,9 +120,7 @@ def is_upper(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(*_PLACE, "line", text.is_upper(F.col("line")).alias("is_upper"))
 
 
-CAPITALS_SQL = rf"""{_SELECT_LINE},
-    regexp_matches(line, '\p{{Lu}}') AND NOT regexp_matches(line, '[\p{{Ll}}\p{{Lt}}]') AS is_upper
-FROM cleaned"""
+CAPITALS_SQL = f"{_SELECT_LINE}, {LINE_IS_UPPER} AS is_upper FROM cleaned"
 
 
 def strip_label(spark: SparkSession, data_dir: str) -> DataFrame:

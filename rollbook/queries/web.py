@@ -11,7 +11,8 @@ from rollbook.workspace import run_folder
 
 def web_directory_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract a record from every item of every saved listing page, save the CSV, and return the records."""
-    return web_job.convert_web_pages(read_table(spark, data_dir, "web_snapshots"), run_folder(spark, "web-records")).records
+    snapshots = read_table(spark, data_dir, "web_snapshots")
+    return web_job.convert_web_pages(snapshots, run_folder(spark, "web-records")).records
 
 
 def web_page_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

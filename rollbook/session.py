@@ -12,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The reports share most of their generated code, which is worth keeping compiled.

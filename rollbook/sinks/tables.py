@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.filesystem import find_paths, literal_path
+from rollbook.operators.partitioning import rows_with_keys
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -69,14 +70,18 @@ class KeyedTable:
         """Return the current rows, or only those that agree with a row of `matching` in its key columns."""
         stored = self._changes.read(self._folders()[0])
         if matching is not None:
-            stored = stored.join(matching, matching.columns, "semi")
+            stored = rows_with_keys(stored, matching)
         values = [name for name in self.columns if name not in self.keys]
         latest = F.max_by(F.struct("_is_live", *values), F.struct("_version", "_is_live")).alias("_row")
         current = stored.groupBy(*self.keys).agg(latest).where("_row._is_live")
         return current.select(*[name if name in self.keys else f"_row.{name}" for name in self.columns])
 
     def merge(
-        self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None, keep: Column | None = None
+        self,
+        upserts: DataFrame,
+        deletes: DataFrame | None = None,
+        version: int | None = None,
+        keep: Column | None = None,
     ) -> None:
         """Remove the keys of `deletes`, then store `upserts`, as one atomic change.
 
@@ -94,7 +99,8 @@ class KeyedTable:
         self._changes.append(changes.withColumn("_version", F.lit(version)), version)
 
         if version - max(self._snapshots.batches(), default=-1) >= self._compact_every:
-            self._snapshots.append(self.read().withColumns({"_version": F.lit(version), "_is_live": F.lit(True)}), version)
+            snapshot = self.read().withColumns({"_version": F.lit(version), "_is_live": F.lit(True)})
+            self._snapshots.append(snapshot, version)
 
     def superseded_folders(self) -> list[str]:
         """Return the folders that new reads no longer need, for a retention job to remove."""

@@ -36,5 +36,6 @@ def read_data_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
     lines = spark.read.text(literal_path(path)).selectExpr("value AS csv_line", "_metadata.file_path AS file")
     like_header = F.col("csv_line") == header
     # Data can equal the header, so exactly one such line per file is left out.
-    surplus = lines.where(like_header).exceptAll(lines.where(like_header).distinct())
-    return lines.where(~like_header).unionByName(surplus).select("csv_line")
+    repeats = lines.where(like_header).groupBy("file", "csv_line").count().where("count > 1")
+    surplus = repeats.selectExpr("csv_line", "explode(sequence(2, count))")
+    return lines.where(~like_header).select("csv_line").union(surplus.select("csv_line"))

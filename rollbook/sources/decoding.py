@@ -1,7 +1,10 @@
 """Decode files into pages. A failure becomes a row and does not stop the other pages or files."""
 
+import importlib
+import io
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from operator import methodcaller
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,14 +25,14 @@ A failed page has an `error` and no `text`. An unreadable file gives one such ro
 def form_feed_pages(files: DataFrame) -> DataFrame:
     """Decode UTF-8 text with a form feed between pages, entirely in the JVM."""
     # Latin-1 maps bytes to characters one to one, so the pieces can be cut before they are validated.
-    pieces = r"split(decode(content, 'ISO-8859-1'), '\u000C')"
+    pieces = r"IF(error IS NULL, split(decode(content, 'ISO-8859-1'), '\u000C'), NULL)"
     checked = files.selectExpr(
         "*",
         """CASE WHEN coalesce(length(content), 0) = 0 THEN 'the file is empty'
                 WHEN contains(content, X'00') THEN 'the file is not text' END AS error""",
     )
     return (
-        checked.selectExpr("* EXCEPT (content)", f"posexplode_outer(IF(error IS NULL, {pieces}, NULL)) AS (page_no, text)")
+        checked.selectExpr("* EXCEPT (content)", f"posexplode_outer({pieces}) AS (page_no, text)")
         .withColumn("text", F.expr("try_validate_utf8(CAST(encode(text, 'ISO-8859-1') AS STRING))"))
         .selectExpr(
             "* EXCEPT (page_no, text, error)",
@@ -84,6 +87,13 @@ def pdf_pages_by_layout(files: DataFrame) -> DataFrame:
     return text_in_reading_order(drawn).withColumn("text", F.expr("IF(error IS NULL, text, NULL)"))
 
 
+def pypdf_pages(files: DataFrame) -> DataFrame:
+    """Decode with the optional `pypdf` package, which the executors need too. Its absence is reported at once."""
+    pypdf = importlib.import_module("pypdf")
+    decoder = python_decoder(lambda content: pypdf.PdfReader(io.BytesIO(content)).pages, methodcaller("extract_text"))
+    return decoder(files)
+
+
 def decode_files(files: DataFrame, decoder: PageDecoder, strict: bool = False) -> DataFrame:
     """Decode `files` and give each row a `status`: `ok`, `page_error` or `file_error`.
 

@@ -3,8 +3,8 @@
 Untidy markup nests simply: an end tag closes everything back to its nearest open match and is
 otherwise ignored, void tags never stay open, and the end of the page closes the rest.
 
-A listing repeats the same few tags thousands of times, so each distinct tag is read only once
-per page. That makes this several times faster than `html.parser`, with which it is tested to agree.
+A listing repeats the same few tags thousands of times, so tags are remembered once read.
+That makes this several times faster than `html.parser`, with which it is tested to agree.
 """
 
 import re
@@ -15,6 +15,7 @@ from typing import NamedTuple
 # The elements that HTML defines as having no content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_REMEMBERED_TAGS = 2048
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TEXT_THEN_MARKUP = re.compile(
     rf"""(?P<text>[^<]*+(?:<(?![a-z/!?])[^<]*+)*+)
@@ -57,27 +58,39 @@ class Markup(NamedTuple):
         return "".join(self.texts[self.first_texts[element] : self.last_texts[element]])
 
 
+class _TagCache(dict):
+    """Tags by their source text. Unlike `functools.lru_cache`, it can be pickled along with a task."""
+
+    def __missing__(self, source: str) -> Tag:
+        if len(self) >= _REMEMBERED_TAGS:
+            self.clear()
+        return self.setdefault(source, _read_tag(source))
+
+
+_known_tags = _TagCache()
+
+
 def read_markup(html: str | None) -> Markup:
     """Flatten a page. Entities are decoded; comments, scripts and styles are left out."""
     page = Markup([], [], {}, [], {}, [])
     tags, parents, ends, first_texts, last_texts, texts = page
-    known_tags, open_elements, open_names = {}, [-1], defaultdict(int)
+    open_elements, open_names = [-1], defaultdict(int)
 
     for text, _, source in _TEXT_THEN_MARKUP.findall(html or ""):
         if text:
             texts.append(unescape(text).strip())
         if not source:
             continue
-        tag = known_tags.get(source) or known_tags.setdefault(source, _read_tag(source))
-        if not tag.is_end:
+        name, is_end, stays_open, _, _ = tag = _known_tags[source]
+        if not is_end:
             parents.append(open_elements[-1])
             first_texts.append(len(texts))
             open_elements.append(len(tags))
-            open_names[tag.name] += 1
+            open_names[name] += 1
             tags.append(tag)
-        if not tag.stays_open and open_names[tag.name]:
+        if not stays_open and open_names[name]:
             closed = None
-            while closed != tag.name:
+            while closed != name:
                 element = open_elements.pop()
                 ends[element], last_texts[element], closed = len(tags), len(texts), tags[element].name
                 open_names[closed] -= 1

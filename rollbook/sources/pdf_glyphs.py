@@ -1,6 +1,5 @@
 """Where a PDF page draws which text. Putting it in reading order is left to `operators.layout`."""
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -44,7 +43,7 @@ class _Font:
     def read(self, shown: bytes) -> tuple[str, int, float]:
         """Return the text of a string, its number of glyphs, and their width at font size 1."""
         codes = [high << 8 | low for high, low in zip(shown[::2], shown[1::2])] if self.is_composite else shown
-        fallback = "�" * len(codes) if self.is_composite else shown.decode("cp1252", "replace")
+        fallback = "\ufffd" * len(codes) if self.is_composite else shown.decode("cp1252", "replace")
         width = sum(self.widths.get(code, self.default_width) for code in codes)
         return "".join(map(self.characters.get, codes, fallback)), len(codes), width * self.unit
 

@@ -16,7 +16,7 @@ def keep_newest_editions(
 
     The outcome does not depend on how editions are split into calls, nor on their order or repetition.
     """
-    stored = table.read(matching=rows.select(group).distinct())
+    stored = table.read(matching=rows.select(group))
 
     def editions(source: DataFrame, is_stored: bool) -> DataFrame:
         return source.select(group, F.struct(*edition, F.lit(is_stored).alias("is_stored")).alias("edition"))

@@ -1,27 +1,25 @@
 """Tables that follow decoded pages, which arrive late, out of order and sometimes twice."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.times import utc_date
 from rollbook.operators.lines import LINE_PLACE, PLACE_PARTS, count_kept_lines, route
-from rollbook.operators.ordered import BLOCK, SPLIT
-from rollbook.operators.pages import is_good_page, page_block
-from rollbook.operators.partitioning import look_up
-from rollbook.operators.records import fill_defaults, fold_within, is_complete, segment
+from rollbook.operators.pages import is_good_page
+from rollbook.operators.partitioning import look_up, rows_with_keys
+from rollbook.operators.records import fill_defaults, fold_within, is_complete, reading_order, segment
 from rollbook.plans.extraction import classified_lines
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import TextRules
 from rollbook.sinks.tables import AppendTable, KeyedTable, text_columns
-from rollbook.streaming.runner import start_stream
+from rollbook.streaming.runner import StreamJob
 from rollbook.workspace import cached
 
 _PLACE = ("doc_id", "page_no", "line_no")
 _PLACE_SCHEMA = "doc_id BIGINT, page_no INT, line_no INT"
 
 
-class AssembledRecords:
+class AssembledRecords(StreamJob):
     """Keeps the records of all pages so far, each known by the place of its name line.
 
     Each page is folded on its own. A record between two names of one page is final at once.
@@ -31,15 +29,12 @@ class AssembledRecords:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: TextRules = PRINTED_DIRECTORY):
-        self.folder, self.rules = folder, rules
+        super().__init__(folder)
+        self.rules = rules
         self.records = KeyedTable(spark, f"{folder}/records", f"{_PLACE_SCHEMA}, {text_columns(rules.fields)}", _PLACE)
         piece_schema = f"{_PLACE_SCHEMA}, is_start BOOLEAN, {text_columns(rules.line_fields)}"
         self.open_ends = AppendTable(spark, f"{folder}/open_ends", piece_schema)
 
-    def follow(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of pages, or resume where the last run stopped."""
-        return start_stream(pages, self.store_batch, self.folder, every)
-
     def store_batch(self, pages: DataFrame, batch_id: int) -> None:
         """Add, alter and withdraw the records that one batch of pages touches."""
         rules, columns = self.rules, self.open_ends.schema.names
@@ -58,7 +53,8 @@ class AssembledRecords:
     def _open_ends_around(self, new_ends: DataFrame) -> DataFrame:
         """Return each document's stored ends from the last name before its new pages up to the first after them."""
         arrived = new_ends.groupBy("doc_id").agg(F.expr("struct(min(page_no) AS low, max(page_no) AS high) AS _new"))
-        stored = look_up(self.open_ends.read(), arrived, ["doc_id"], "inner").selectExpr("*", f"{LINE_PLACE} AS place")
+        stored = rows_with_keys(self.open_ends.read(), new_ends.select("doc_id"))
+        stored = look_up(stored, arrived, ["doc_id"]).selectExpr("*", f"{LINE_PLACE} AS place")
         reach = stored.groupBy("doc_id").agg(
             F.expr("max(place) FILTER (WHERE is_start AND page_no < _new.low) AS _name_before"),
             F.expr("min(place) FILTER (WHERE is_start AND page_no > _new.high) AS _name_after"),
@@ -70,7 +66,8 @@ class AssembledRecords:
         fields = self.rules.line_fields
         last_values = [F.expr(f"max_by({name}, nvl2({name}, {LINE_PLACE}, NULL)) AS {name}") for name in fields]
         return (
-            segment(ends.withColumns({BLOCK: page_block(), SPLIT: F.lit(True)}))
+            reading_order("doc_id")
+            .apply(ends, segment)
             .groupBy("doc_id", "record_no")
             .agg(F.expr(f"min({LINE_PLACE}) AS place"), *last_values)
             .selectExpr("doc_id", *PLACE_PARTS, *fields)
@@ -81,23 +78,27 @@ class AssembledRecords:
         return self.records.read()
 
 
-class DecodeHealth:
+class DecodeHealth(StreamJob):
     """Counts pages received, pages failed and usable lines for each day of decoding.
 
     A redelivery counts once however late it comes, so the stream's state holds the key of every
     page and has no watermark. For a large corpus, configure the RocksDB state store.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, rules: TextRules = PRINTED_DIRECTORY):
-        self.folder, self.rules = folder, rules
+        super().__init__(folder)
+        self.rules = rules
         schema = "decode_date DATE, received_pages BIGINT, failed_pages BIGINT, failure_rate DOUBLE, kept_lines BIGINT"
         self.days = KeyedTable(spark, f"{folder}/days", schema, ["decode_date"])
 
-    def follow(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of pages, or resume where the last run stopped."""
+    def prepare(self, pages: DataFrame) -> DataFrame:
+        """Reduce each page to a few numbers, drop redeliveries and keep running totals per day."""
         kept_lines = count_kept_lines(F.when(is_good_page(), F.col("text")), self.rules)
-        days = (
-            pages.select("doc_id", "page_no", utc_date("decoded_at").alias("decode_date"), kept_lines.alias("kept_lines"))
+        return (
+            pages.withColumns({"decode_date": utc_date("decoded_at"), "kept_lines": kept_lines})
+            .select("doc_id", "page_no", "decode_date", "kept_lines")
             .dropDuplicates(["doc_id", "page_no"])
             .groupBy("decode_date")
             .agg(
@@ -107,7 +108,6 @@ class DecodeHealth:
             )
             .withColumn("failure_rate", F.expr("failed_pages / received_pages"))
         )
-        return start_stream(days, self.store_batch, self.folder, every, mode="update")
 
     def store_batch(self, changed_days: DataFrame, batch_id: int) -> None:
         """Store the new totals of the days that one batch changed."""

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.times import utc_month
-from rollbook.operators.partitioning import spread
+from rollbook.operators.partitioning import rows_with_keys, spread
 from rollbook.plans.extraction import extract_records
 from rollbook.presets import PRINT_FIELDS
 from rollbook.sinks.tables import AppendTable, KeyedTable, text_columns
 from rollbook.sources.decoding import PageDecoder, decode_errors, decode_files, form_feed_pages
 from rollbook.streaming.editions import keep_newest_editions
-from rollbook.streaming.runner import start_stream
+from rollbook.streaming.runner import StreamJob
 from rollbook.workspace import cached
 
 _FILE = "path STRING, modified_at TIMESTAMP"
@@ -28,19 +27,16 @@ def _file_records(pages: DataFrame) -> DataFrame:
     return records.select("file.*", "record_no", *PRINT_FIELDS)
 
 
-class PrintoutLog:
+class PrintoutLog(StreamJob):
     """Appends every file's `records` and decoding `errors`, each file exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str, decoder: PageDecoder = form_feed_pages):
-        self.folder, self.decoder = folder, decoder
+        super().__init__(folder)
+        self.decoder = decoder
         schema = f"path STRING, record_no BIGINT, modified_at TIMESTAMP, {text_columns(PRINT_FIELDS)}"
         self.records = AppendTable(spark, f"{folder}/records", schema)
         self.errors = AppendTable(spark, f"{folder}/errors", _ERRORS)
 
-    def follow(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of files, or resume where the last run stopped."""
-        return start_stream(files, self.store_batch, self.folder, every)
-
     def store_batch(self, files: DataFrame, batch_id: int) -> None:
         """Append what one batch of files holds."""
         with cached(_decode(files, self.decoder)) as pages:
@@ -52,22 +48,20 @@ class PrintoutLog:
         return self.records.read()
 
 
-class MonthlyRatings:
+class MonthlyRatings(StreamJob):
     """Counts the records of arriving files by month and rating. A late file counts in its own month."""
 
     _KEYS = ("month_start", "sqrp_rating")
 
     def __init__(self, spark: SparkSession, folder: str, decoder: PageDecoder = form_feed_pages):
-        self.folder, self.decoder = folder, decoder
+        super().__init__(folder)
+        self.decoder = decoder
         schema = "month_start DATE, sqrp_rating STRING, schools BIGINT, with_phone BIGINT"
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, self._KEYS)
 
-    def follow(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of files, or resume where the last run stopped."""
-        return start_stream(files, self.store_batch, self.folder, every)
-
     def store_batch(self, files: DataFrame, batch_id: int) -> None:
         """Add one batch of files to the stored counts."""
+        sums = map(F.expr, ["sum(schools) AS schools", "sum(with_phone) AS with_phone", "any(is_new) AS grew"])
         with cached(_decode(files, self.decoder)) as pages:
             added = _file_records(pages).select(
                 utc_month("modified_at").alias("month_start"),
@@ -76,11 +70,7 @@ class MonthlyRatings:
                 F.expr("CAST(phone_number != '' AS INT) AS with_phone"),
                 F.lit(True).alias("is_new"),
             )
-            totals = (
-                added.unionByName(self.counts.read(), allowMissingColumns=True)
-                .groupBy(*self._KEYS)
-                .agg(F.sum("schools").alias("schools"), F.sum("with_phone").alias("with_phone"), F.max("is_new").alias("grew"))
-            )
+            totals = added.unionByName(self.counts.read(), allowMissingColumns=True).groupBy(*self._KEYS).agg(*sums)
             self.counts.merge(totals.where("grew"), version=batch_id)
 
     def read(self) -> DataFrame:
@@ -104,8 +94,8 @@ class CurrentDirectories:
         They are marked finished last, and the steps before that can be repeated,
         so a run that stops halfway is completed by offering its files again.
         """
-        new_files = files.join(self.finished.read(), ["path", "modified_at"], "anti")
-        with cached(_decode(new_files, self.decoder)) as pages:
+        unfinished = files.select("path", "modified_at").subtract(self.finished.read())
+        with cached(_decode(rows_with_keys(files, unfinished), self.decoder)) as pages:
             self.errors.merge(decode_errors(pages).hint("rebalance"))
             folder = F.regexp_extract("path", "(?s)^(.*)/", 1)
             with cached(_file_records(pages).withColumn("folder", folder)) as records:

@@ -1,6 +1,6 @@
 """Stream sources, and the one way in which every stream here is run."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +14,14 @@ _EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
 
 
 def watch_files(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = 10_000) -> DataFrame:
-    """Stream the files that appear in a folder tree as `(path, modified_at, content)`."""
+    """Stream the files that appear in a folder tree as `(path, modified_at, content)`.
+
+    Move files in only when they are complete. Spark reads each path once, and skips files of no bytes.
+    """
     require_path(spark, folder)
     reader = spark.readStream.options(**_EVERY_FILE, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch)
-    return relative_files(reader.load(literal_path(folder), "binaryFile", BINARY_FILE_SCHEMA), base_folder(spark, folder))
+    scan = reader.load(literal_path(folder), "binaryFile", BINARY_FILE_SCHEMA)
+    return relative_files(scan, base_folder(spark, folder))
 
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -26,14 +30,31 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.schema(SCHEMAS[table]).parquet(literal_path(folder))
 
 
-def start_stream(
-    rows: DataFrame, store_batch: Callable[[DataFrame, int], None], folder: str, every: str | None, mode: str = "append"
-) -> StreamingQuery:
-    """Hand each batch of `rows` to `store_batch`, keeping the stream's progress in `folder`.
+class StreamJob(ABC):
+    """Keeps tables in `folder` up to date with a stream. The stream's progress is stored beside them."""
 
-    With `every`, such as `"1 minute"`, the stream keeps watching; without, it ends when it has caught up.
-    After a stop Spark replays the last batch, so `store_batch` must be safe to repeat.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{folder}/progress").start()
+    output_mode = "append"
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream, or resume where the last run stopped.
+
+        With `every`, such as `"1 minute"`, the job keeps watching; without, it ends when it has caught up.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(rows).writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)
+        return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress").start()
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Apply the steps that keep their state in the stream itself, if there are any."""
+        return rows
+
+    @abstractmethod
+    def store_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply one batch to the tables. After a stop Spark replays the last one, so this must be safe to repeat."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """Return the job's main table as it now stands."""

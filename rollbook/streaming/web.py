@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.text import is_filled
 from rollbook.operators.listings import count_items, list_items
@@ -12,23 +11,20 @@ from rollbook.rules import ListRules
 from rollbook.sinks.tables import AppendTable, KeyedTable, text_columns
 from rollbook.sources.tables import SCHEMAS
 from rollbook.streaming.editions import keep_newest_editions
-from rollbook.streaming.runner import start_stream
+from rollbook.streaming.runner import StreamJob
 from rollbook.workspace import cached
 
 
-class CurrentListings:
+class CurrentListings(StreamJob):
     """Holds the records of each listing's newest snapshot that had loaded. A failed load changes nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: ListRules = WEB_DIRECTORY):
-        self.folder, self.rules = folder, rules
+        super().__init__(folder)
+        self.rules = rules
         schema = f"url STRING, item_no INT, page_id BIGINT, fetched_at TIMESTAMP, {text_columns(rules.field_names)}"
         self.records = KeyedTable(spark, f"{folder}/records", schema, ["url", "item_no"])
         self.not_ready = AppendTable(spark, f"{folder}/not_ready", "url STRING, page_id BIGINT, fetched_at TIMESTAMP")
 
-    def follow(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of snapshots, or resume where the last run stopped."""
-        return start_stream(snapshots, self.store_batch, self.folder, every)
-
     def store_batch(self, snapshots: DataFrame, batch_id: int) -> None:
         """Apply one batch of snapshots."""
         pages = snapshots.select("url", "page_id", "fetched_at", "html")
@@ -42,7 +38,7 @@ class CurrentListings:
         return self.records.read()
 
 
-class PageVisits:
+class PageVisits(StreamJob):
     """Groups each listing's snapshots into visits, and tells whether the list loaded in time.
 
     A late snapshot may extend a visit or unite two, however late it is. Spark's session windows
@@ -57,7 +53,8 @@ class PageVisits:
         gap_seconds: int = 300,
         load_limit_seconds: int = 120,
     ):
-        self.folder, self.rules = folder, rules
+        super().__init__(folder)
+        self.rules = rules
         self.gap_micros, self.load_limit_micros = gap_seconds * 10**6, load_limit_seconds * 10**6
         schema = (
             "url STRING, started_at TIMESTAMP, ended_at TIMESTAMP, snapshots BIGINT,"
@@ -65,17 +62,14 @@ class PageVisits:
         )
         self.visits = KeyedTable(spark, f"{folder}/visits", schema, ["url", "started_at"])
 
-    def follow(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of snapshots, or resume where the last run stopped."""
-        return start_stream(snapshots, self.store_batch, self.folder, every)
-
     def store_batch(self, snapshots: DataFrame, batch_id: int) -> None:
         """Merge one batch of snapshots into the stored visits."""
         # Snapshots in one slot, a gap wide, always share a visit. So however often a listing
         # is fetched, the window below gets at most one row per slot and one per stored visit.
+        slot = F.expr(f"unix_micros(fetched_at) - pmod(unix_micros(fetched_at), {self.gap_micros}) AS slot")
         slots = (
             count_items(snapshots.select("url", "fetched_at", "html"), self.rules)
-            .groupBy("url", F.expr(f"unix_micros(fetched_at) - pmod(unix_micros(fetched_at), {self.gap_micros}) AS slot"))
+            .groupBy("url", slot)
             .agg(
                 F.min("fetched_at").alias("started_at"),
                 F.max("fetched_at").alias("ended_at"),
@@ -83,7 +77,7 @@ class PageVisits:
                 F.expr("min(fetched_at) FILTER (WHERE ready) AS first_ready_at"),
             )
         )
-        stored = self.visits.read(matching=snapshots.select("url").distinct())
+        stored = self.visits.read(matching=snapshots.select("url"))
         timeline = Window.partitionBy("url").orderBy("started_at", "slot")
         reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         follows_gap = F.unix_micros("started_at") - F.unix_micros(reached) > self.gap_micros
@@ -119,7 +113,8 @@ class CurrentSchools:
             " first_seen TIMESTAMP, last_seen TIMESTAMP, run_id BIGINT, item_no INT"
         )
         self.schools = KeyedTable(spark, f"{folder}/schools", schema, ["link"])
-        self.without_link = KeyedTable(spark, f"{folder}/without_link", SCHEMAS["scrape_archive"], ["run_id", "item_no"])
+        row_schema, row_key = SCHEMAS["scrape_archive"], ["run_id", "item_no"]
+        self.without_link = KeyedTable(spark, f"{folder}/without_link", row_schema, row_key)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the new links of a batch of scraped rows and update the known ones.
@@ -129,7 +124,7 @@ class CurrentSchools:
         self.without_link.merge(rows.where(~is_filled("link")))
         sightings = rows.where("link != ''").fillna("", DESCRIBING_FIELDS)
         sightings = sightings.selectExpr("*", "scraped_at AS first_seen", "scraped_at AS last_seen")
-        known = self.schools.read(matching=sightings.select("link").distinct())
+        known = self.schools.read(matching=sightings.select("link"))
         latest = F.max(F.struct("last_seen", "run_id", "item_no", *DESCRIBING_FIELDS)).alias("latest")
         merged = (
             sightings.select(*known.columns)

@@ -7,7 +7,7 @@ import csv
 import io
 import random
 
-from rollbook.presets import PRINT_HEADER, WEB_FIELDS
+from rollbook.presets import PRINT_HEADER, SITE, WEB_FIELDS
 from tests.support.frames import at
 from tests.support.pdfs import plain_pdf
 
@@ -29,14 +29,17 @@ ADDRESSES = [
     "1 Elm St, Alton, IL 62002",
     "1 elm st, ALTON, IL 62002",
     "22 Oak Ave, Suite 3, Straßburg, IL 60601-1234",
-    "٣ Pine Rd, Alton, IL ٦٢٠٠٢",
-    "4 Ash\rLn, Alton, IL\x1c62002",
+    "٣ Pine Rd, Alton, IL\u00a0٦٢٠٠٢",
+    "4 Ash\rLn,\u2028Alton, IL\x1c62002",
     "5 Bay St, Gary, IN 46402",
     "6 Fir Ct, Alton, IL 62003Charter",
 ]
 PHONES = ["(312) 555-0100", "(312) 555-0100Charter", "(312)555-0101", "Fax: (312) 555-0102", "312.555.0100", "555-0103"]
-GRADES = ["K - 8", "K-8", "PK - 5", "9 - 12", "12 - 9", "9 - 13", "00-07", "N/A", "K", "2011-2012", "k - 8", "6 - 8", "1-1"]
-RATINGS = ["Level 1", "Level 2", "Level 2+", "level 2", "Level 3", "Level 10", "Not Applicable"]
+GRADES = [
+    *["K - 8", "K-8", "PK - 5", "9 - 12", "6 - 8", "1-1", "00-07"],
+    *["12 - 9", "9 - 13", "N/A", "K", "2011-2012", "k - 8"],
+]
+RATINGS = ["Level 1", "Level 2", "Level 2+", "level 2", "Level\u00a03", "Level 10", "Not Applicable"]
 URLS = [PROFILE + slug for slug in ("oak/", "elm/", "birch", "maple/ more", "juniper-", "")]
 LINKS = [
     *URLS[:3],
@@ -55,7 +58,7 @@ OTHER_LINES = [
     "Charter",
     "SQRP Rating:",
     "SQRP Rating: Level 1",
-    "SQRP Rating: SQRP Rating:　pending",
+    "SQRP Rating: SQRP Rating:\u3000pending",
     "School Profile:",
     f"School Profile: {PROFILE}oak/",
     f"School Profile: {PROFILE}lower-",
@@ -106,7 +109,7 @@ class _Maker(random.Random):
             wrapped = [[NAMES[6], NAMES[7], ADDRESSES[0]], [URLS[4], "school-12/"]]
             entry = [self.choice(kind) for kind in (NAMES, ADDRESSES, PHONES, GRADES, RATINGS, URLS)]
             for line in self.choice([entry, entry, self.choice(wrapped), self.choices(entry + OTHER_LINES, k=6)]):
-                yield self.choice(["{}"] * 9 + [" {} \r", "\x1f{}\x85"]).format(line)
+                yield self.choice(["{}"] * 9 + ["\u00a0{} \r", "\x1f{}\x85"]).format(line)
 
     def page_texts(self, count):
         lines = self.lines()
@@ -115,7 +118,8 @@ class _Maker(random.Random):
     def printout_pages(self):
         rows = []
         for doc_id in range(-1, 40):
-            numbers = self.choice([range(1, self.randint(2, 6)), sorted(self.sample(PAGE_NUMBERS, self.randint(1, 20)))])
+            scattered = sorted(self.sample(PAGE_NUMBERS, self.randint(1, 20)))
+            numbers = self.choice([range(1, self.randint(2, 6)), scattered])
             for page_no, text in zip(numbers, self.page_texts(len(numbers))):
                 outcome = self.choices([(text, None), (None, None), (text, "failed"), (None, "")], [20, 1, 1, 1])[0]
                 rows.append((doc_id, page_no, *outcome, self.time()))
@@ -141,10 +145,12 @@ class _Maker(random.Random):
         header = self.choice([names, self.choices([*names, "Notes", "", "name"], k=self.randint(1, 12))])
         widths = self.choices([len(header), len(header), 0, 1, len(header) + 2], k=self.randint(0, 8))
         text = io.StringIO()
-        dialect = {"quoting": self.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), "lineterminator": self.choice(["\n", "\r\n"])}
+        quoting, line_end = self.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), self.choice(["\n", "\r\n"])
+        dialect = {"quoting": quoting, "lineterminator": line_end}
         cells = [*NAMES, *ADDRESSES[:3], "N/A", '"', "ends in \\", ""]
         csv.writer(text, **dialect).writerows([header, *([self.cell(cells) for _ in range(n)] for n in widths)])
-        return (self.choice(["", "", "﻿", "﻿\r\n\n"]) + text.getvalue().rstrip(self.choice(["", "\r\n"]))).encode()
+        start = self.choice(["", "", "\ufeff", "\ufeff\r\n\n"])
+        return (start + text.getvalue().rstrip(self.choice(["", "\r\n"]))).encode()
 
     def html(self):
         return self.maybe("".join(self.choices(HTML_PIECES, k=self.choice([0, 8, 70, 70]))))
@@ -153,7 +159,7 @@ class _Maker(random.Random):
 def awkward_tables(seed):
     """Return the rows of every table."""
     make = _Maker(seed)
-    listings = ["https://www.schools.example/find-a-charter-school/?region=1", "https://www.schools.example", "http://a/b/c"]
+    listings = [f"{SITE}/find-a-charter-school/?region=1", SITE, "http://a/b/c"]
     scraped_kinds = [NAMES, LINKS, ADDRESSES, PHONES, GRADES, ["Charter"], ["Oak Trust", "Elm Trust"]]
     usual = [[make.cell(kind) for kind in scraped_kinds] for _ in range(25)] + [[None] * 7, list(WEB_FIELDS)]
     archive = [

@@ -98,12 +98,16 @@ def visits(snapshots):
     return rows
 
 
+def _is_utf8(piece):
+    return piece.decode(errors="ignore").encode() == piece
+
+
 def form_feed_pages(content):
     """Return `(page_no, status, text)` for a text printout."""
     if not content or b"\0" in content:
         return [(None, "file_error", None)]
     pieces = enumerate(content.split(b"\f"), start=1)
-    return [(n, "ok", p.decode()) if p.decode(errors="ignore").encode() == p else (n, "page_error", None) for n, p in pieces]
+    return [(n, "ok", piece.decode()) if _is_utf8(piece) else (n, "page_error", None) for n, piece in pieces]
 
 
 def plain_pdf_pages(content):
@@ -142,7 +146,8 @@ def csv_records(files):
         layout, header, records = csv_table(content)
         for cells in records if layout in sources else []:
             padded = cells + [""] * len(header)
-            rows.append((path, layout, *[padded[header.index(n)] if n in header else "" for n in sources[layout].split()]))
+            values = [padded[header.index(name)] if name in header else "" for name in sources[layout].split()]
+            rows.append((path, layout, *values))
     return rows
 
 
@@ -157,7 +162,8 @@ def connected_groups(ties_of):
         group, frontier = set(), set() if start in groups else {start}
         while frontier:
             group |= frontier
-            frontier = {other for one in frontier for tie in enumerate(ties_of[one]) for other in members_of[tie]} - group
+            reached = {other for one in frontier for tie in enumerate(ties_of[one]) for other in members_of[tie]}
+            frontier = reached - group
         groups.update({member: (min(group), len(group)) for member in group})
     return groups
 

@@ -71,7 +71,7 @@ def browser_pdf(pages, shuffle):
         return stream(b"q .75 0 0 -.75 0 792 cm\n%s\nQ" % b"\n".join(glyphs), compress=True)
 
     pairs = "\n".join(f"<{code:04X}> <{char.encode('utf-16-be').hex()}>" for char, code in codes.items())
-    character_map = f"/CIDInit /ProcSet findresource begin begincmap {len(codes)} beginbfchar\n{pairs}\nendbfchar endcmap end"
+    character_map = f"/CIDInit /ProcSet findresource begin {len(codes)} beginbfchar\n{pairs}\nendbfchar end"
     glyph_font = f"<< /Subtype /CIDFontType2 /DW 0 /W [300 [{' '.join(map(str, widths.values()))}]] >>"
     font = b"<< /Type /Font /Subtype /Type0 /Encoding /Identity-H /DescendantFonts [4 0 R] /ToUnicode 5 0 R >>"
     return pdf_of_streams(list(map(content, pages)), font, {4: glyph_font.encode(), 5: stream(character_map.encode())})

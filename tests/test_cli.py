@@ -13,7 +13,8 @@ def in_the_test_session(spark, monkeypatch):
 
 
 def test_print(spark, tmp_path, capsys):
-    folder = write_files(tmp_path / "in", {"a.txt": b"OAK HILL ACADEMY\f1 Oak St, Gary, IN 46402Charter", "b.txt": b"\0"})
+    files = {"a.txt": b"OAK HILL ACADEMY\f1 Oak St, Gary, IN 46402Charter", "b.txt": b"\0"}
+    folder = write_files(tmp_path / "in", files)
     main(["print", folder, f"{tmp_path}/out", "--decoder", "text", "--lenient", "--repair"])
     assert read_csv(spark, f"{tmp_path}/out/csv").first().Address == "1 Oak St, Gary, IN 46402"
     assert "unreadable files: 1" in capsys.readouterr().out

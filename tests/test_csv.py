@@ -46,7 +46,8 @@ def test_minimal_dialect(spark, tmp_path):
 @pytest.mark.parametrize(("write", "header"), [(write_quoted_csv, b'"a","b"\n'), (write_minimal_csv, b"a,b\r\n")])
 def test_every_file_starts_with_the_header_even_if_partitions_are_empty(spark, tmp_path, configure, write, header):
     configure({"spark.sql.files.maxRecordsPerFile": "3"})
-    write(spark.range(40, numPartitions=4).where("id >= 15").select(F.col("id").alias("a"), F.lit("x").alias("b")), str(tmp_path))
+    rows = spark.range(40, numPartitions=4).where("id >= 15").select(F.col("id").alias("a"), F.lit("x").alias("b"))
+    write(rows, str(tmp_path))
     files = written_bytes(tmp_path)
     assert len(files) >= 3 and all(content.startswith(header) and content.count(header) == 1 for content in files)
 
@@ -69,12 +70,13 @@ def test_reading_a_header_alone_and_a_byte_order_mark(spark, tmp_path):
 
 
 def test_files_with_their_own_headers_load_as_python_reads_them(spark, data):
-    assert_same_rows(csv_records(read_table(spark, data.folder, "csv_exports")), brute_force.csv_records(data.rows("csv_exports")))
+    loaded = csv_records(read_table(spark, data.folder, "csv_exports"))
+    assert_same_rows(loaded, brute_force.csv_records(data.rows("csv_exports")))
 
 
 def test_files_of_no_known_layout_are_set_aside(spark, tmp_path):
     # The last file is corrupted on purpose; it must not stop the import.
-    files = {"a/web.csv": b"link,name\n/o,Oak", "blank.csv": b"\xef\xbb\xbf,,\n,x,\n", "empty.csv": b"", "bad.csv": b'"\xff'}
+    files = {"a/web.csv": b"link,name\n/o,Oak", "blank": b"\xef\xbb\xbf,,\n,x,\n", "empty": b"", "bad": b'"\xff'}
     loaded = import_csv_folder(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
     assert tuples(loaded.records) == [("a/web.csv", "web", "Oak", "", "", "", "", "", "/o", "")]
-    assert_same_rows(loaded.set_aside.drop("header"), [("blank.csv", "unknown"), ("empty.csv", "empty"), ("bad.csv", "unknown")])
+    assert_same_rows(loaded.set_aside.drop("header"), [("blank", "unknown"), ("empty", "empty"), ("bad", "unknown")])

@@ -1,13 +1,25 @@
 """Decoding files into pages. The damaged files are made up for the tests."""
 
 import random
+import subprocess
+import sys
+from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from rollbook.plans.extraction import extract_records
 from rollbook.queries.files import extract_free_layout_pdfs, extract_pdf_pages
 from rollbook.sources import pdf
-from rollbook.sources.decoding import decode_files, form_feed_pages, pdf_pages, pdf_pages_by_layout, python_decoder, read_pages
+from rollbook.sources.decoding import (
+    decode_files,
+    form_feed_pages,
+    pdf_pages,
+    pdf_pages_by_layout,
+    pypdf_pages,
+    python_decoder,
+    read_pages,
+)
 from rollbook.sources.pdf_glyphs import page_runs
 from rollbook.workspace import materialize
 from tests.support import brute_force
@@ -16,7 +28,8 @@ from tests.support.pdfs import browser_pdf, pdf_of_streams, plain_pdf, stream
 
 
 def decode(spark, decoder, *contents, strict=False):
-    files = frame(spark, [(f"file{n:03}", content) for n, content in enumerate(contents)], "path STRING, content BINARY")
+    named = [(f"file{number:03}", content) for number, content in enumerate(contents)]
+    files = frame(spark, named, "path STRING, content BINARY")
     return tuples(decode_files(files, decoder, strict).orderBy("path", "page_no").select("page_no", "status", "text"))
 
 
@@ -36,7 +49,8 @@ def test_a_damaged_page_keeps_its_number_and_spares_the_rest(spark, decoder):
 
 
 def test_pdf_strings_and_line_operators():
-    content = rb"BT (a(b)\051\t\351) Tj <4 1 4> Tj T* () Tj 0 -9 Td [(c) -20 (d)] TJ 5 0 Td (e) Tj (f) ' 0 0 (g) " b'" ET'
+    content = rb"""BT (a(b)\051\t\351) Tj <4 1 4> Tj T* () Tj
+        0 -9 Td [(c) -20 (d)] TJ 5 0 Td (e) Tj (f) ' 0 0 (g) " ET"""
     assert texts(pdf_of_streams([stream(content)])) == ["a(b))\téA@\n\ncde\nf\ng"]
 
 
@@ -78,7 +92,8 @@ def test_text_pages_are_valid_exactly_where_python_finds_them_valid(spark):
     chance = random.Random(0)
     alphabet = b"a\x0c\x0c\r\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4\xf5"
     contents = [bytes(chance.choices(alphabet, k=300)) for _ in range(200)]
-    assert decode(spark, form_feed_pages, *contents) == [page for data in contents for page in brute_force.form_feed_pages(data)]
+    expected = [page for content in contents for page in brute_force.form_feed_pages(content)]
+    assert decode(spark, form_feed_pages, *contents) == expected
 
 
 def test_any_pair_of_functions_makes_a_decoder(spark):
@@ -96,6 +111,26 @@ def test_a_missing_library_is_not_blamed_on_the_file(spark):
         decode(spark, python_decoder(lambda content: __import__("no_such_library"), str), b"x")
 
 
+def test_the_pypdf_adapter_with_a_stand_in_for_the_package(spark, monkeypatch):
+    def reader(file):
+        return SimpleNamespace(pages=[SimpleNamespace(extract_text=file.read().decode)])
+
+    monkeypatch.setitem(sys.modules, "pypdf", SimpleNamespace(PdfReader=reader))
+    assert decode(spark, pypdf_pages, b"text") == [(1, "ok", "text")]
+    monkeypatch.setitem(sys.modules, "pypdf", None)
+    with pytest.raises(ImportError):
+        decode(spark, pypdf_pages)
+
+
+def test_workers_do_not_need_the_package(tmp_path):
+    task = cloudpickle.dumps((pdf.open_pages, pdf.page_text, plain_pdf(["shipped"])))
+    worker = (
+        "import pickle, sys; sys.modules['rollbook'] = None;"
+        "pages, text, content = pickle.load(sys.stdin.buffer); print(text(pages(content)[0]))"
+    )
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task, cwd=tmp_path).strip() == b"shipped"
+
+
 def test_strict_mode_fails_on_an_unreadable_file_but_not_on_a_page(spark):
     assert len(decode(spark, form_feed_pages, b"a\x0c\xff", strict=True)) == 2
     with pytest.raises(Exception, match="Cannot read file001"):
@@ -103,7 +138,8 @@ def test_strict_mode_fails_on_an_unreadable_file_but_not_on_a_page(spark):
 
 
 def school(number):
-    return [f"École {'Wide ' * (number % 3)}Academy {number}", f"{number} Oak St, Alton, IL 62002", "(312) 555-0100", "K - 8"]
+    name = f"École {'Wide ' * (number % 3)}Academy {number}"
+    return [name, f"{number} Oak St, Alton, IL 62002", "(312) 555-0100", "K - 8"]
 
 
 @pytest.mark.parametrize("columns", [1, 2, 3])

@@ -122,7 +122,10 @@ def test_lenient_rules(spark):
 def test_rules_for_another_kind_of_directory(spark):
     menu = TextRules(
         noise=(NoiseRule("remark", starting_with("#")),),
-        lines=(LineRule("price", matching_fully(r"\$\d+"), "price"), LineRule("side", starting_with("With:"), "side", "With:")),
+        lines=(
+            LineRule("price", matching_fully(r"\$\d+"), "price"),
+            LineRule("side", starting_with("With:"), "side", label="With:"),
+        ),
         opens_record=name_like(longer_than=2),
         fields=("dish", "price", "side"),
         required=("dish", "price"),

@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from datetime import UTC, date, datetime
+from functools import partial
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,22 +15,24 @@ from rollbook.presets import FIELD_FORMATS
 from tests.support import brute_force
 from tests.support.frames import evaluate, frame, tuples
 
-ODD_TEXTS = st.lists(st.text(text.WHITESPACE + "aZ9٣ßǅⒶª~!\0​﻿🍁", max_size=6), min_size=100, max_size=100)
+ODD_TEXTS = st.lists(st.text(text.WHITESPACE + "aZ9٣ßǅⒶª~!\0\u200b\ufeff🍁", max_size=6), min_size=100, max_size=100)
+ODD_LINKS = st.lists(st.sampled_from([*"/.?#x/", "..", "s:", "//"]), max_size=9).map("".join)
 CSV_ROWS = st.lists(st.lists(st.text('a,"\r\n\\ é\0', max_size=4), min_size=1, max_size=3), min_size=30, max_size=30)
 
 
 @settings(max_examples=8)
 @given(ODD_TEXTS)
 def test_strip_and_is_upper_agree_with_python(spark, values):
-    found = evaluate(spark, lambda value: F.struct(text.strip(value).alias("a"), text.is_upper(value).alias("b")), values)
-    assert found == [{"a": value.strip(), "b": value.isupper()} for value in values]
+    assert evaluate(spark, text.strip, values) == [value.strip() for value in values]
+    assert evaluate(spark, text.is_upper, values) == [value.isupper() for value in values]
 
 
 def test_patterns_mean_what_they_mean_in_python(spark):
     values = ["٣ A\rB IL\x1f62002", "1 A\nB IL 62002", "1 A IL 62002\n", "1 A IL 62002 ", "K - ８", "N/A ", "N/A", ""]
     for pattern in [*FIELD_FORMATS.values(), r"\S+", r"[^\s]+", r"\\s"]:
-        found = evaluate(spark, lambda value: F.array(text.matches(value, pattern), text.matches_fully(value, pattern)), values)
-        assert found == [[bool(re.search(pattern, value)), bool(re.fullmatch(pattern, value))] for value in values]
+        for in_spark, in_python in [(text.matches, re.search), (text.matches_fully, re.fullmatch)]:
+            expected = [bool(in_python(pattern, value)) for value in values]
+            assert evaluate(spark, partial(in_spark, pattern=pattern), values) == expected
 
 
 def test_strip_label_removes_every_occurrence(spark):
@@ -68,13 +71,14 @@ def test_links_resolve_as_in_the_examples_of_the_rfc(spark):
         "g?y/../x": "http://a/b/c/g?y/../x",
         "http:g": "http:g",
     }
-    assert evaluate(spark, lambda link: links.resolve_link(F.lit("http://a/b/c/d;p?q"), link), examples) == [*examples.values()]
+    resolve = partial(links.resolve_link, F.lit("http://a/b/c/d;p?q"))
+    assert evaluate(spark, resolve, examples) == list(examples.values())
 
 
 @settings(max_examples=6)
 @given(
     st.sampled_from(["http://a", "http://a/b/c?q#f", "http://a/b//"]),
-    st.lists(st.lists(st.sampled_from([*"/.?#x/", "..", "s:", "//"]), max_size=9).map("".join), min_size=150, max_size=150),
+    st.lists(ODD_LINKS, min_size=150, max_size=150),
 )
 def test_links_resolve_as_the_algorithm_of_the_rfc_does(spark, base, values):
     found = evaluate(spark, lambda link: links.resolve_link(F.lit(base), link), values)
@@ -88,11 +92,13 @@ def test_csv_text_splits_back_into_its_cells(spark, rows, quoting, line_end):
     csv.writer(written, quoting=quoting, lineterminator=line_end).writerows(rows)
 
     def cells(content):
-        return F.transform(csv_text.split_records(content), lambda row: F.transform(csv_text.split_cells(row), csv_text.unquote))
+        records = csv_text.split_records(content)
+        return F.transform(records, lambda record: F.transform(csv_text.split_cells(record), csv_text.unquote))
 
     assert evaluate(spark, cells, [written.getvalue()]) == [rows]
 
 
 def test_a_huge_cell_does_not_overflow_the_stack(spark):
     content = '"' + 'a""\n' * 200_000 + '"' + ",x" * 100_000
-    assert evaluate(spark, lambda value: F.size(csv_text.split_cells(csv_text.split_records(value)[0])), [content]) == [100_001]
+    [cells] = evaluate(spark, lambda value: csv_text.split_cells(csv_text.split_records(value)[0]), [content])
+    assert len(cells) == 100_001

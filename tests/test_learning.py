@@ -13,29 +13,32 @@ from rollbook.learning.matching import compare_pairs, learn_matching, score_pair
 from rollbook.learning.selectors import extract_with_learned_selectors
 from rollbook.queries import models
 from rollbook.queries.shared_sql import EXTRACTION
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import read_tables
 from tests.support import brute_force
 from tests.support.frames import assert_same_rows, at, frame, tuples
 
 
 def test_every_line_gets_a_role(spark, data):
     predicted = models.learned_line_roles(spark, data.folder)
-    lines = data.sql(f"{EXTRACTION} SELECT doc_id, page_no, line_no, (doc_id + page_no) % 5 = 0 FROM lines WHERE line != ''")
+    columns = "doc_id, page_no, line_no, (doc_id + page_no) % 5 = 0"
+    lines = data.sql(f"{EXTRACTION} SELECT {columns} FROM lines WHERE line != ''")
     assert_same_rows(predicted.drop("predicted_role"), tuples(lines))
     assert {row[4] for row in tuples(predicted)} <= {row[3] for row in data.rows("line_labels")} - {None}
 
 
 def test_line_roles_are_accurate_on_pages_whose_labels_play_no_part(spark, sample, tmp_path):
-    pages, labels = (read_table(spark, sample.folder, name) for name in ("printout_pages", "line_labels"))
+    pages, labels = read_tables(spark, sample.folder, "printout_pages", "line_labels")
     predicted = tuples(learn_line_roles(pages, labels, str(tmp_path)))
     roles = {row[:3]: row[4] for row in predicted if row[3]}
     checked = [(row[3], roles[row[:3]] == row[3]) for row in sample.rows("line_labels") if row[3] and row[:3] in roles]
     assert len(checked) >= 200 and sum(right for _, right in checked) >= 0.95 * len(checked)
 
     counts, hits = Counter(role for role, _ in checked), Counter(role for role, right in checked if right)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/accuracy"), [(role, n, hits[role] / n) for role, n in counts.items()])
+    accuracy = [(role, count, hits[role] / count) for role, count in counts.items()]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/accuracy"), accuracy)
     assert all(hits[role] >= n / 2 for role, n in counts.items())
-    assert_same_rows(predict_roles(line_features(pages), PipelineModel.load(f"{tmp_path}/model")).drop("traits"), predicted)
+    saved_model = PipelineModel.load(f"{tmp_path}/model")
+    assert_same_rows(predict_roles(line_features(pages), saved_model).drop("traits"), predicted)
 
     falsified = labels.withColumn("line_role", F.expr("IF((doc_id + page_no) % 5 = 0, 'a new role', line_role)"))
     assert_same_rows(learn_line_roles(pages.repartition(3), falsified.repartition(5), str(tmp_path)), predicted)
@@ -43,7 +46,7 @@ def test_line_roles_are_accurate_on_pages_whose_labels_play_no_part(spark, sampl
 
 @pytest.mark.parametrize("role", [None, "noise"])
 def test_line_roles_with_one_role_or_none(spark, awkward, tmp_path, role):
-    pages, labels = (read_table(spark, awkward.folder, name) for name in ("printout_pages", "line_labels"))
+    pages, labels = read_tables(spark, awkward.folder, "printout_pages", "line_labels")
     predicted = learn_line_roles(pages, labels.withColumn("line_role", F.lit(role).cast("string")), str(tmp_path))
     assert tuples(predicted.select("predicted_role").distinct()) == [(role,)]
 
@@ -57,10 +60,10 @@ def test_every_pair_of_existing_records_gets_a_score(spark, data):
 
 
 def test_matching_is_accurate_on_pairs_whose_labels_play_no_part(spark, sample, tmp_path):
-    pairs, *records = (read_table(spark, sample.folder, name) for name in ("match_reviews", "scrape_archive", "school_list"))
+    pairs, *records = read_tables(spark, sample.folder, "match_reviews", "scrape_archive", "school_list")
     scored = tuples(learn_matching(pairs, *records, str(tmp_path)))
     labels = {pair[0]: pair[4] for pair in sample.rows("match_reviews") if pair[4] is not None}
-    outcomes = Counter((same, labels[pair_id]) for pair_id, held_out, _, same in scored if held_out and pair_id in labels)
+    outcomes = Counter((same, labels[pair]) for pair, held_out, _, same in scored if held_out and pair in labels)
     found, total = outcomes[True, True], outcomes.total()
     accuracy = (found + outcomes[False, False]) / total
     assert total >= 100 and accuracy >= 0.92
@@ -81,7 +84,8 @@ def test_learned_selectors_follow_renamed_classes(spark, sample):
         return names.replace("schools-list-v2", "schools-list")
 
     snapshots = sample.rows("web_snapshots")
-    wanted = Counter((row[0], *item[1:]) for row in snapshots for item in brute_force.school_items(in_usual_markup(row[3])) if item[3])
+    items = [(row[0], *item[1:]) for row in snapshots for item in brute_force.school_items(in_usual_markup(row[3]))]
+    wanted = Counter(item for item in items if item[3])
     found = Counter((row[0], *row[2:]) for row in tuples(models.learn_listing_selectors(spark, sample.folder)))
     assert (found & wanted).total() >= 0.99 * max(found.total(), wanted.total())
 
@@ -94,15 +98,15 @@ def test_selectors_are_learned_after_a_complete_redesign(spark, tmp_path):
     ]
     card = (
         "<article class='card'><h2 class=title>{}</h2><a class=more href='{}'>More</a><p class='line where'>{}</p>"
-        "<p class='line call'>Call: {}</p><i class=ages>{}</i><i class=kind>{}</i><i class=owner><b>Run by:</b> {}</i></article>"
+        "<p class='line call'>Call: {}</p><i class=ages>{}</i><i class=kind>{}</i>"
+        "<i class=owner><b>Run by:</b> {}</i></article>"
     )
     menu = "<ul class=menu><li><a href='/'>Home</a></li><li><a href='/help'>Help</a></li></ul>"
     html = f"<body>{menu}<section class=results>{''.join(card.format(*school) for school in schools)}</section>"
-    known = [(1, n, "u", at(), school[0], f"https://old.example{school[1]}", *school[2:]) for n, school in enumerate(schools[:8])]
+    known = [(1, 1, "u", at(), name, f"https://old.example{link}", *rest) for name, link, *rest in schools[:8]]
 
-    records = extract_with_learned_selectors(
-        frame(spark, [(1, html), (2, None)], "page_id BIGINT, html STRING"), frame(spark, known, "scrape_archive"), str(tmp_path)
-    )
+    pages = frame(spark, [(1, html), (2, None)], "page_id BIGINT, html STRING")
+    records = extract_with_learned_selectors(pages, frame(spark, known, "scrape_archive"), str(tmp_path))
     assert_same_rows(records, [(1, n, *school) for n, school in enumerate(schools, start=1)])
 
 

@@ -22,20 +22,23 @@ def as_if_large(monkeypatch, configure):
 
 
 @pytest.mark.parametrize("repairs", [None, DIRECTORY_REPAIRS], ids=["plain", "repaired"])
-def test_page_text_is_read_and_shuffled_once_and_never_by_whole_document(spark, sample, repairs):
-    plan = final_plan(extract_records(read_table(spark, sample.folder, "printout_pages"), repairs=repairs))
+def test_page_text_is_read_and_shuffled_once_and_never_by_whole_document(spark, awkward, repairs):
+    plan = final_plan(extract_records(read_table(spark, awkward.folder, "printout_pages"), repairs=repairs))
     assert len(re.findall(r"ReadSchema: struct<[^>]*text:string", plan)) == 1
     assert "partial_collect_set" in plan and "decoded_at" not in plan
     assert not re.search("Python|Arrow|SinglePartition", plan)
     windows_over_lines = [line for line in plan.split("\n") if " Window " in line and "line_no" in line]
-    assert windows_over_lines and all(re.search(rf"\], \[doc_id#\d+L, {BLOCK}#", window) for window in windows_over_lines)
+    by_block = re.compile(rf"\], \[doc_id#\d+L, {BLOCK}#")
+    assert windows_over_lines and all(map(by_block.search, windows_over_lines))
     # From the result down to the shuffle of the pages, no line or record is moved again.
     assert "Exchange" not in plan[: plan.index("collect_set")]
 
 
-def test_line_queries_pay_nothing_for_stitching_blocks(spark, sample):
-    plan = final_plan(printouts.classify_lines(spark, sample.folder))
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+def test_blocks_are_stitched_only_where_order_matters_and_a_document_is_long(spark, awkward):
+    short_documents = read_table(spark, awkward.folder, "printout_pages").where("page_no BETWEEN 1 AND 9")
+    for result in (extract_records(short_documents), printouts.classify_lines(spark, awkward.folder)):
+        plan = final_plan(result)
+        assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
 def test_web_records_need_one_python_pass_and_no_shuffle(spark, sample):

@@ -49,7 +49,8 @@ def test_a_folder_becomes_records_csv_summary_and_errors(spark, tmp_path):
 
 
 def test_a_run_without_records_keeps_the_old_output_and_one_with_records_replaces_it(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"good.pdf": DIRECTORY, "none.txt": b"0 Results", "elm.txt": b"Elm Street Lyceum\f1 E, IL 60601"})
+    files = {"good.pdf": DIRECTORY, "none.txt": b"0 Results", "elm.txt": b"Elm Street Lyceum\f1 E, IL 60601"}
+    folder = write_files(tmp_path / "in", files)
     output = f"{tmp_path}/out"
     assert convert_folder(spark, f"{folder}/good.pdf", output).records.first().path == "good.pdf"
     before = written_bytes(f"{output}/csv")
@@ -93,7 +94,10 @@ def test_the_single_csv_file_holds_all_records_in_source_order(spark, awkward, t
 def test_the_saved_parts_add_up_to_the_text_of_the_document(spark, tmp_path):
     pages = pages_of(spark, {page_no: [f"page {page_no} 🍁", ""] for page_no in range(400, 0, -1)}, {1: [""]})
     whole = "".join(f"page {page_no} 🍁\n\n" for page_no in range(1, 401))
-    expected = [(1, 400, len(whole), hashlib.sha256(whole.encode()).hexdigest()), (2, 1, 1, hashlib.sha256(b"\n").hexdigest())]
+    expected = [
+        (1, 400, len(whole), hashlib.sha256(whole.encode()).hexdigest()),
+        (2, 1, 1, hashlib.sha256(b"\n").hexdigest()),
+    ]
 
     assert_same_rows(save_document_texts(pages, f"{tmp_path}/texts"), expected)
     parts = spark.read.parquet(f"{tmp_path}/texts").where("doc_id = 1").orderBy("part_no").collect()

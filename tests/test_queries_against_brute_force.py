@@ -13,7 +13,7 @@ from tests.support.frames import assert_same_rows, tuples
 
 def scraped_records(data, **options):
     snapshots = data.rows("web_snapshots")
-    return [(page_id, time, *item) for page_id, _, time, html in snapshots for item in brute_force.school_items(html, **options)]
+    return [(row[0], row[2], *item) for row in snapshots for item in brute_force.school_items(row[3], **options)]
 
 
 def printed_records(data):
@@ -55,7 +55,8 @@ def test_csv_header_audit(spark, data):
 
 
 def test_web_records(spark, data):
-    assert_same_rows(web.web_directory_to_csv(spark, data.folder), [(row[0], *row[2:]) for row in scraped_records(data)])
+    expected = [(row[0], *row[2:]) for row in scraped_records(data)]
+    assert_same_rows(web.web_directory_to_csv(spark, data.folder), expected)
 
 
 def test_single_steps_of_the_web_job(spark, data):
@@ -67,12 +68,12 @@ def test_single_steps_of_the_web_job(spark, data):
 
 
 def test_page_readiness(spark, data):
-    counts = [(page_id, url, len(brute_force.school_items(html))) for page_id, url, _, html in data.rows("web_snapshots")]
+    counts = [(*row[:2], len(brute_force.school_items(row[3]))) for row in data.rows("web_snapshots")]
     assert_same_rows(web.web_page_readiness(spark, data.folder), [(*row, row[2] > 0) for row in counts])
 
 
 def test_navigation_items(spark, data):
-    expected = [(page_id, *item) for page_id, _, html in data.rows("pages") for item in brute_force.navigation_items(html)]
+    expected = [(row[0], *item) for row in data.rows("pages") for item in brute_force.navigation_items(row[2])]
     assert_same_rows(web.extract_navigation_items(spark, data.folder), expected)
 
 

@@ -21,7 +21,8 @@ def test_replacing_a_table_adds_no_rows(spark, tmp_path):
 def test_a_batch_is_appended_once_and_a_failed_attempt_not_at_all(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/log [1]", SCHEMA)
     with pytest.raises(Exception, match="lost executor"):
-        table.append(spark.range(8).selectExpr("int(id) AS key", "IF(id = 7, raise_error('lost executor'), 'x') AS value"), 0)
+        failing = "IF(id = 7, raise_error('lost executor'), 'x') AS value"
+        table.append(spark.range(8).selectExpr("int(id) AS key", failing), 0)
     assert tuples(table.read()) == []
     for batch_id, value in [(0, "a"), (0, "replayed"), (1, "b")]:
         table.append(frame(spark, [(1, value)], SCHEMA), batch_id)
@@ -56,6 +57,7 @@ def test_each_run_gets_a_new_folder_in_the_shared_one(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work"}, sparkContext=context)) == "hdfs:/work"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:/work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -66,13 +66,15 @@ def replay(spark, awkward, tmp_path):
 @pytest.fixture(scope="module")
 def file_records(awkward):
     columns = f"path, record_no, modified_at, {PRINT_COLUMNS}"
-    return tuples(awkward.sql(f"{extraction_steps(FORM_FEED_PAGES)} SELECT {columns} FROM records JOIN printout_files ON path = doc_id"))
+    dated = f"SELECT {columns} FROM records JOIN printout_files ON path = doc_id"
+    return tuples(awkward.sql(extraction_steps(FORM_FEED_PAGES) + dated))
 
 
 @pytest.fixture(scope="module")
 def file_errors(awkward):
     files = awkward.rows("printout_files")
-    return [(*file[:2], *page[:2]) for file in files for page in brute_force.form_feed_pages(file[2]) if page[1] != "ok"]
+    pages = [(*file[:2], *page[:2]) for file in files for page in brute_force.form_feed_pages(file[2])]
+    return [page for page in pages if page[3] != "ok"]
 
 
 def test_each_file_is_logged_once(replay, file_records, file_errors):
@@ -98,8 +100,9 @@ def test_monthly_ratings_count_no_file_twice(replay, file_records):
 
 
 def test_assembled_records_equal_a_single_pass(replay, awkward):
-    kept = f"SELECT doc_id, first_page, first_line, {PRINT_COLUMNS} FROM assembled SEMI JOIN records USING (doc_id, record_no)"
-    assert_same_rows(replay(AssembledRecords, "printout_pages", writes_per_batch=2).read(), tuples(awkward.sql(EXTRACTION + kept)))
+    columns = f"doc_id, first_page, first_line, {PRINT_COLUMNS}"
+    kept = awkward.sql(f"{EXTRACTION} SELECT {columns} FROM assembled SEMI JOIN records USING (doc_id, record_no)")
+    assert_same_rows(replay(AssembledRecords, "printout_pages", writes_per_batch=2).read(), tuples(kept))
 
 
 def test_late_pages_complete_alter_and_withdraw_records(spark, tmp_path):
@@ -127,26 +130,27 @@ def test_decode_health_counts_a_redelivered_page_once(replay, awkward):
         failed[time.date()] += text is None or error is not None
         kept[time.date()] += lines[doc_id, page_no]
     days = replay(DecodeHealth, "printout_pages", writes_per_batch=1).read()
-    assert_same_rows(days, [(day, count, failed[day], failed[day] / count, kept[day]) for day, count in received.items()])
+    assert_same_rows(days, [(day, n, failed[day], failed[day] / n, kept[day]) for day, n in received.items()])
 
 
 def test_listings_hold_their_newest_loaded_snapshot(replay, awkward):
     snapshots = awkward.rows("web_snapshots")
     listings = replay(CurrentListings, "web_snapshots", writes_per_batch=2)
     assert_same_rows(listings.read(), brute_force.current_listings(snapshots))
-    assert_same_rows(listings.not_ready.read().select("page_id"), [row[:1] for row in snapshots if not brute_force.school_items(row[3])])
+    not_ready = [row[:1] for row in snapshots if not brute_force.school_items(row[3])]
+    assert_same_rows(listings.not_ready.read().select("page_id"), not_ready)
 
 
 def test_a_shorter_list_removes_rows_and_an_older_or_failed_one_changes_nothing(spark, tmp_path):
     listings = CurrentListings(spark, str(tmp_path))
-    arrivals = [(1, "u", at(10), LOADED + "<li>"), (2, "u", at(20), LOADED), (3, "u", at(5), LOADED * 3), (4, "u", at(30), None)]
-    for batch_id, snapshot in enumerate(arrivals):
-        listings.store_batch(frame(spark, [snapshot], "web_snapshots"), batch_id)
+    for number, (seconds, html) in enumerate([(10, LOADED * 2), (20, LOADED), (5, LOADED * 3), (30, None)], start=1):
+        listings.store_batch(frame(spark, [(number, "u", at(seconds), html)], "web_snapshots"), number)
     assert tuples(listings.read().select("page_id", "item_no")) == [(2, 1)]
 
 
 def test_visits_equal_a_single_pass(replay, awkward):
-    assert_same_rows(replay(PageVisits, "web_snapshots", writes_per_batch=1).read(), brute_force.visits(awkward.rows("web_snapshots")))
+    visits = replay(PageVisits, "web_snapshots", writes_per_batch=1).read()
+    assert_same_rows(visits, brute_force.visits(awkward.rows("web_snapshots")))
 
 
 def test_a_late_snapshot_unites_two_visits(spark, tmp_path):
@@ -169,7 +173,8 @@ def test_directories_hold_their_newest_file_with_records(spark, awkward, tmp_pat
     directories.refresh(third.union(second).union(first))
 
     newest = {row[0].rpartition("/")[0]: row[0] for row in sorted(file_records, key=lambda row: (row[2], row[0]))}
-    expected = [(folder, row[1], path, *row[2:]) for folder, path in newest.items() for row in file_records if row[0] == path]
+    folders = {path: folder for folder, path in newest.items()}
+    expected = [(folders[path], record_no, path, *rest) for path, record_no, *rest in file_records if path in folders]
     assert_same_rows(directories.read(), expected)
     assert_same_rows(directories.errors.read().drop("error"), file_errors)
     assert_same_rows(directories.finished.read(), [row[:2] for row in awkward.rows("printout_files")])
@@ -189,6 +194,7 @@ def test_upserts_may_come_in_any_order_and_twice(spark, awkward, tmp_path):
     expected, rows = {}, awkward.rows("scrape_archive")
     for _, _, _, time, name, link, *others in sorted(rows, key=lambda row: (row[3], *row[:2])):
         if link:
-            expected[link] = (link, *[value or "" for value in (name, *others)], expected.get(link, [time] * 2)[-2], time)
+            first_seen = expected[link][-2] if link in expected else time
+            expected[link] = (link, *[value or "" for value in (name, *others)], first_seen, time)
     assert_same_rows(schools.read(), expected.values())
     assert_same_rows(schools.without_link.read(), {row for row in rows if not row[5]})

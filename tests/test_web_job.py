@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from rollbook.plans.web_job import PageNotReadyError, convert_html_folder, convert_web_pages, scrape_records
 from rollbook.operators.listings import count_items
+from rollbook.plans.web_job import PageNotReadyError, convert_html_folder, convert_web_pages, scrape_records
 from rollbook.presets import WEB_DIRECTORY, WEB_FIELDS
 from tests.support import brute_force
 from tests.support.awkward import HTML_PIECES
@@ -61,7 +61,7 @@ def test_very_deep_nesting(spark):
 
 def test_a_folder_of_pages_becomes_a_csv(spark, tmp_path):
     loaded = '<ul class="schools-list"><li><a href="/o">École, Oak</a></li><li></li></ul>'.encode()
-    folder = write_files(tmp_path / "in", {"a/1.html": loaded, "2.HTM": b"<p>Loading", "3.html": b"", "notes.txt": loaded})
+    folder = write_files(tmp_path / "in", {"a/1.html": loaded, "2.HTM": b"<p>Loading", "3.html": b"", "4.txt": loaded})
     run = convert_html_folder(spark, folder, f"{tmp_path}/new/out")
 
     assert run.records_saved == 2
