@@ -48,9 +48,10 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions of a `with` block. Lost partitions are recomputed."""
+    """Compute `rows` and cache them for the actions of a `with` block. Lost partitions are recomputed."""
     rows.persist()
     try:
+        rows.write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()
