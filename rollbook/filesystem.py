@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system of `path` and the fully qualified Hadoop path."""
@@ -19,6 +21,19 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input path not found: {path}")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise `FileExistsError` unless `folder` is absent or holds only files like those that Spark writes.
+
+    Overwriting empties a folder first, which a mistyped path must not turn against other data.
+    """
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return
+    spark_files = system.globStatus(locate(spark, f"{literal_path(folder)}/{_SPARK_OUTPUT_NAMES}")[1])
+    if len(system.listStatus(location)) > len(spark_files or ()):
+        raise FileExistsError(f"Will not overwrite {folder}, which holds more than the output of an earlier run.")
+
+
 def base_folder(spark: SparkSession, path: str) -> str:
     """Return the qualified `path` if it is a folder, else its parent, with a trailing slash."""
     system, location = locate(spark, path)

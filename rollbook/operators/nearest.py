@@ -1,23 +1,23 @@
 """Exact nearest names by Levenshtein distance, within groups.
 
-In a group with few candidates a name is simply measured against each. A crowded group is searched
-in widening circles instead: a pass measures only candidates whose length and characters allow a
-distance within its radius, and a name that finds one there is settled, since nothing outside
-the circle can be nearer.
+In a group with few candidates, a name goes through their list, closest lengths first, and gives
+each up as soon as it cannot beat the best so far. A crowded group is searched in widening circles:
+a pass measures only candidates whose length and characters allow a distance within its radius,
+and a name that finds one there is settled, since nothing outside the circle can be nearer.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.partitioning import look_up, shuffle_partitions, tiled_join
+from rollbook.operators.partitioning import look_up, shuffle_partitions
 from rollbook.workspace import materialize
 
 FEW_CANDIDATES = 256
 
-# The last radius exceeds any distance, so it settles every name that is left.
-_RADII = (2, 5, 10, 20, 2**30)
+_BEYOND_ANY_DISTANCE = 2**30
+_RADII = (2, 5, 10, 20, _BEYOND_ANY_DISTANCE)
 _COMPARISONS_PER_SALT = 1_000_000
 _MASKS = range(4)
 
@@ -31,15 +31,30 @@ def nearest_names(names: DataFrame, candidates: DataFrame, few: int = FEW_CANDID
     candidates = candidates.groupBy("group", "candidate").agg(F.min("candidate_id").alias("candidate_id"))
     unlisted = names.distinct().join(candidates.selectExpr("group", "candidate AS name"), ["group", "name"], "anti")
     sizes = candidates.groupBy("group").agg(F.count("*").alias("candidates"))
-    unlisted = materialize(look_up(unlisted, sizes, ["group"]))
+    unlisted = materialize(look_up(unlisted, sizes, ["group"]).repartition(shuffle_partitions(names.sparkSession)))
 
-    uncrowded = tiled_join(unlisted.where(f"candidates <= {few}"), candidates, "group")
-    settled = _keep_nearest(uncrowded.withColumn("distance", F.levenshtein("name", "candidate")))
-    settled = settled.unionByName(unlisted.where("candidates IS NULL").drop("candidates"), allowMissingColumns=True)
+    short_lists = look_up(candidates, sizes.where(f"candidates <= {few}"), ["group"], "semi")
+    settled = _search_short_lists(unlisted.where(f"zeroifnull(candidates) <= {few}"), short_lists)
     crowded = unlisted.where(f"candidates > {few}")
     return settled if crowded.isEmpty() else settled.unionByName(_search_in_circles(crowded, candidates))
 
 
+def _search_short_lists(names: DataFrame, candidates: DataFrame) -> DataFrame:
+    def measured(candidate: Column, distance: Column) -> Column:
+        return candidate.withField("distance", distance)
+
+    def nearer(best: Column, rival: Column) -> Column:
+        distance = F.call_function("levenshtein", F.col("name"), rival["candidate"], best["distance"])
+        # Beyond the limit the distance comes back as -1, which the modulus turns into a huge one.
+        return F.least(best, measured(rival, F.pmod(distance, _BEYOND_ANY_DISTANCE)))
+
+    unmeasured = F.struct(F.lit(_BEYOND_ANY_DISTANCE).alias("distance"), "candidate_id", "candidate")
+    lists = candidates.groupBy("group").agg(F.collect_list(unmeasured).alias("rivals"))
+    length_gaps = F.transform("rivals", lambda it: measured(it, F.abs(F.length(it["candidate"]) - F.length("name"))))
+    nearest = F.aggregate(F.sort_array(length_gaps), F.get("rivals", 0), nearer)
+    return look_up(names, lists, ["group"]).select("group", "name", F.inline(F.array(nearest)))
+
+
 def _search_in_circles(pending: DataFrame, candidates: DataFrame) -> DataFrame:
     tasks, found = shuffle_partitions(pending.sparkSession), []
     salts = pending.groupBy("group").agg(
@@ -96,11 +111,11 @@ def _within_radius(names: DataFrame, candidates: DataFrame, radius: int, tasks:
         f"greatest({surplus('name', 'candidate')} + greatest(candidate_length - name_length, 0),"
         f" {surplus('candidate', 'name')} + greatest(name_length - candidate_length, 0))"
     )
-    distance = "levenshtein(name, candidate)" if radius == _RADII[-1] else f"levenshtein(name, candidate, {radius})"
+    # The generator keeps the costly measurement from being pushed into the join, ahead of the bound.
     return (
         probes.repartition(tasks, *keys)
         .join(targets.hint("merge"), keys)
         .where(f"{least_distance} <= {radius}")
-        .withColumn("distance", F.expr(f"explode(array({distance}))"))
+        .withColumn("distance", F.expr(f"explode(array(levenshtein(name, candidate, {radius})))"))
         .where("distance >= 0")
     )

@@ -63,16 +63,16 @@ PRINTED_DIRECTORY = TextRules(
         NoiseRule("legal", containing("Privacy - Terms")),
         NoiseRule("title", containing("Find a Charter School")),
         NoiseRule("owner", containing("Example League of Charter Schools")),
-        NoiseRule("page_number", matching_fully(r"\d+/\d+")),
+        NoiseRule("page_number", matching_fully(r"\d+/\d+", having="/")),
         NoiseRule("search_url", containing(f"{SITE}/find-a-charter-school/?")),
         NoiseRule("date", starting_with("7/4/25")),
         NoiseRule("banner", banner_with("Results", max_spaces=2)),
     ),
     # The kinds of line in an entry, by precedence.
     lines=(
-        LineRule("phone", matching(FIELD_FORMATS["phone_number"]), "phone_number"),
-        LineRule("address", matching_fully(FIELD_FORMATS["address"]), "address"),
-        LineRule("url", matching("^" + FIELD_FORMATS["school_profile_url"]), "school_profile_url"),
+        LineRule("phone", matching(FIELD_FORMATS["phone_number"], having="("), "phone_number"),
+        LineRule("address", matching_fully(FIELD_FORMATS["address"], having="IL"), "address"),
+        LineRule("url", matching("^" + FIELD_FORMATS["school_profile_url"], having=SITE), "school_profile_url"),
         LineRule("charter_type", equal_to("Charter")),
         LineRule("grade_levels", matching_fully(FIELD_FORMATS["grade_levels"]), "grade_levels"),
         LineRule("sqrp_rating", matching_fully(FIELD_FORMATS["sqrp_rating"]), "sqrp_rating"),
@@ -88,8 +88,8 @@ PRINTED_DIRECTORY = TextRules(
 # Accepts any state, any print date, phones without a space and names in capitals.
 LENIENT_DIRECTORY = PRINTED_DIRECTORY.edited(
     address=matching_fully(r"\d+.+?[A-Z]{2}\s\d{5}(-\d{4})?"),
-    phone=matching(r"\(\d{3}\)\s?\d{3}-\d{4}"),
-    date=matching(r"^\d+/\d+/\d+"),
+    phone=matching(r"\(\d{3}\)\s?\d{3}-\d{4}", having="("),
+    date=matching(r"^\d+/\d+/\d+", having="/"),
     opens_record=name_like(longer_than=10, allow_upper_case=True),
 )
 

@@ -32,14 +32,17 @@ def starting_with(text: str) -> LineTest:
     return lambda line: line.startswith(text)
 
 
-def matching(pattern: str) -> LineTest:
-    """Test for a line in which `pattern` occurs."""
-    return lambda line: matches(line, pattern)
+def matching(pattern: str, having: str = "") -> LineTest:
+    """Test for a line in which `pattern` occurs.
+
+    `having` is text that every match holds. Lines without it are spared the costly pattern.
+    """
+    return lambda line: line.contains(having) & matches(line, pattern)
 
 
-def matching_fully(pattern: str) -> LineTest:
-    """Test for a line that `pattern` covers from end to end."""
-    return lambda line: matches_fully(line, pattern)
+def matching_fully(pattern: str, having: str = "") -> LineTest:
+    """Like `matching`, but `pattern` must cover the line from end to end."""
+    return lambda line: line.contains(having) & matches_fully(line, pattern)
 
 
 def banner_with(word: str, max_spaces: int) -> LineTest:

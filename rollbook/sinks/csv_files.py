@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import find_paths, locate
+from rollbook.filesystem import find_paths, locate, require_replaceable
 from rollbook.functions.csv_text import minimal_record
 from rollbook.workspace import run_folder
 
@@ -34,6 +34,7 @@ def write_quoted_csv(rows: DataFrame, folder: str) -> bool:
     """
     if rows.isEmpty():
         return False
+    require_replaceable(rows.sparkSession, folder)
     rows.write.csv(folder, mode="overwrite", header=True, **_QUOTED_DIALECT)
     return True
 
@@ -79,6 +80,7 @@ def write_minimal_csv(rows: DataFrame, folder: str) -> None:
     Told to end records in CRLF, Spark's CSV writer also rewrites the LFs inside cells. So the
     records go through its text writer, which names the files `part-*.txt`.
     """
+    require_replaceable(rows.sparkSession, folder)
     header = minimal_record([F.lit(name) for name in rows.columns])
     record = minimal_record([rows[index] for index in range(len(rows.columns))])
     lines = rows.select(F.concat_ws("\r\n", F.when(F.expr(_FIRST_IN_PARTITION), header), record))

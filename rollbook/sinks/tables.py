@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.filesystem import find_paths, literal_path
+from rollbook.filesystem import find_paths, literal_path, require_replaceable
 from rollbook.operators.partitioning import rows_with_keys
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -24,6 +24,7 @@ def text_columns(names: Sequence[str]) -> str:
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     """Overwrite the Parquet table in `folder` and return its stored rows."""
+    require_replaceable(rows.sparkSession, folder)
     rows.write.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.sinks.csv_files import write_minimal_csv, write_quoted_csv
 from rollbook.sinks.tables import AppendTable, KeyedTable, replace_table
 from rollbook.workspace import run_folder, shared_folder
-from tests.support.frames import assert_same_rows, frame, tuples
+from tests.support.frames import assert_same_rows, frame, tuples, write_files
 
 SCHEMA = "key INT, value STRING"
 
@@ -18,6 +19,15 @@ def test_replacing_a_table_adds_no_rows(spark, tmp_path):
     assert [replace_table(rows, f"{tmp_path}/table [1]").count() for _ in range(2)] == [1, 1]
 
 
+@pytest.mark.parametrize("write", [replace_table, write_quoted_csv, write_minimal_csv])
+@pytest.mark.parametrize("target", ["", "/notes.txt"])
+def test_other_data_is_never_overwritten(spark, tmp_path, write, target):
+    folder = write_files(tmp_path, {"notes.txt": b"keep me"})
+    with pytest.raises(FileExistsError):
+        write(frame(spark, [(1, "a")], SCHEMA), folder + target)
+    assert (tmp_path / "notes.txt").read_bytes() == b"keep me"
+
+
 def test_a_batch_is_appended_once_and_a_failed_attempt_not_at_all(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/log [1]", SCHEMA)
     with pytest.raises(Exception, match="lost executor"):
