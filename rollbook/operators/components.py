@@ -66,18 +66,22 @@ def _lowest_lot(seed: int) -> str:
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn edges into edges from every node to the root of its component."""
-    parents = {}
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
+    if not (batches := list(batches)):
+        return
+    ends = pa.concat_arrays([batch[side] for side in ("low", "high") for batch in batches])
+    parts = ends.flatten() if pa.types.is_struct(ends.type) else [ends]
+    # A node is known by the position at which it first occurs.
+    positions = {}
+    nodes = [positions.setdefault(key, at) for at, key in enumerate(zip(*[part.to_pylist() for part in parts]))]
+    parents = list(range(len(nodes)))
+
+    def root(node: int) -> int:
+        while parents[node] != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
         return node
 
-    def hashable(column: pa.Array) -> list:
-        return [tuple(node.values()) if isinstance(node, dict) else node for node in column.to_pylist()]
-
-    for batch in batches:
-        for low, high in zip(*map(hashable, batch.columns)):
-            parents[root(high)] = root(low)
-    if parents:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)
+    for low, high in zip(nodes, nodes[len(nodes) // 2 :]):
+        parents[root(high)] = root(low)
+    distinct = list(positions.values())
+    yield pa.record_batch([ends.take(distinct), ends.take(list(map(root, distinct)))], schema=batches[0].schema)

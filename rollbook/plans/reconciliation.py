@@ -1,17 +1,24 @@
 """Set the sources against each other: printouts, web pages and the hand-kept list."""
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import is_filled
+from rollbook.functions.links import resolve_link
+from rollbook.functions.text import is_filled, java_pattern, matches_fully, or_empty
 from rollbook.operators.nearest import nearest_names
 from rollbook.operators.ordered import Ordering
 from rollbook.operators.partitioning import tiled_join
 from rollbook.operators.versions import latest_rows
-from rollbook.presets import COMMON_FIELDS, PRINT_FIELDS, PROFILE_PATH, SITE, WEB_TO_COMMON
+from rollbook.presets import COMMON_FIELDS, FIELD_FORMATS, PRINT_FIELDS, PROFILE_PATH, SITE, WEB_TO_COMMON
 from rollbook.sinks.tables import replace_table
 from rollbook.workspace import materialize
 
+_FORMAL_FIELDS = ("address", "phone_number", "grade_levels", "sqrp_rating")
+# Without its closing slash, a printed address may have been cut where the line wrapped.
+_WHOLE_PROFILE_URL = java_pattern(rf"^{re.escape(SITE + PROFILE_PATH)}[^/?#\s]+/")
+
 
 def _regions(catalogue: DataFrame) -> DataFrame:
     return catalogue.where("region_id IS NOT NULL").select("doc_id", "region_id")
@@ -118,3 +125,33 @@ def cross_check(printed: DataFrame, catalogue: DataFrame, scraped: DataFrame) ->
         "web.name AS web_name",
         *[f"print.{field} = web.{field} AS same_{field}" for field in compared],
     )
+
+
+def consolidate(printed: DataFrame, catalogue: DataFrame, archive: DataFrame, entries: DataFrame) -> DataFrame:
+    """Merge printouts, crawls and the list into one row per profile address, naming the `sources` that have it.
+
+    Each field takes its newest value that is filled and well formed. Undated values, such as
+    those of the list, only fill gaps; among equally new values the greatest wins.
+    """
+    # A printed record's charter type is a constant, not something that was seen.
+    from_print = printed.drop("charter_type").join(catalogue, "doc_id", "left")
+    from_web = archive.withColumn("link", resolve_link(F.col("url"), F.col("link"))).withColumnsRenamed(WEB_TO_COMMON)
+    sightings = (
+        from_print.selectExpr("*", "printed_at AS seen_at", "'print' AS source")
+        .unionByName(from_web.selectExpr("*", "scraped_at AS seen_at", "'web' AS source"), allowMissingColumns=True)
+        .unionByName(entries.selectExpr("*", "'list' AS source"), allowMissingColumns=True)
+    )
+
+    def newest(field: str) -> Column:
+        is_sound = matches_fully(F.col(field), FIELD_FORMATS[field]) if field in _FORMAL_FIELDS else is_filled(field)
+        return or_empty(F.max(F.when(is_sound, F.struct("seen_at", field)))[field]).alias(field)
+
+    return (
+        sightings.groupBy(F.regexp_extract("school_profile_url", _WHOLE_PROFILE_URL, 0).alias("school_profile_url"))
+        .agg(
+            *[newest(field) for field in COMMON_FIELDS if field != "school_profile_url"],
+            F.max("seen_at").alias("last_seen"),
+            F.array_join(F.sort_array(F.collect_set("source")), ",").alias("sources"),
+        )
+        .where("school_profile_url != ''")
+    )

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.plans import reconciliation
 from rollbook.plans.extraction import extract_records
 from rollbook.plans.web_job import scrape_records
-from rollbook.presets import PRINT_FIELDS
+from rollbook.presets import DIRECTORY_REPAIRS, PRINT_FIELDS
 from rollbook.queries.shared_sql import EXTRACTION, PRINT_COLUMNS
+from rollbook.sinks.tables import replace_table
 from rollbook.sources.tables import read_tables
 from rollbook.workspace import run_folder
 
@@ -75,3 +76,10 @@ def unified_school_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_print_and_web(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check the two extractors on each school's latest printed and latest scraped record."""
     return reconciliation.cross_check(*_print_and_web(spark, data_dir))
+
+
+def consolidated_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return one best record per school, drawn field by field from printouts, crawls and the list."""
+    pages, *others = read_tables(spark, data_dir, "printout_pages", "printouts", "scrape_archive", "school_list")
+    directory = reconciliation.consolidate(extract_records(pages, repairs=DIRECTORY_REPAIRS), *others)
+    return replace_table(directory, run_folder(spark, "directory"))

@@ -8,10 +8,17 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from rollbook.learning.line_roles import learn_line_roles, line_features, predict_roles
+from rollbook.learning.line_roles import (
+    extract_by_roles,
+    label_counts,
+    learn_line_roles,
+    line_features,
+    predict_roles,
+    train_role_model,
+)
 from rollbook.learning.matching import compare_pairs, learn_matching, score_pairs
 from rollbook.learning.selectors import extract_with_learned_selectors
-from rollbook.queries import models
+from rollbook.queries import models, printouts
 from rollbook.queries.shared_sql import EXTRACTION
 from rollbook.sources.tables import read_tables
 from tests.support import brute_force
@@ -51,6 +58,24 @@ def test_line_roles_with_one_role_or_none(spark, awkward, tmp_path, role):
     assert tuples(predicted.select("predicted_role").distinct()) == [(role,)]
 
 
+def test_learned_roles_recover_more_listed_schools_than_rules_with_repairs(spark, sample):
+    listed = {(*row[2:5], row[8]) for row in sample.rows("school_list")}
+
+    def as_listed(records):
+        return sum((*row[2:5], row[8]) in listed for row in tuples(records))
+
+    by_rules = as_listed(sample.sql(printouts.REPAIRED_RECORDS_SQL))
+    assert as_listed(models.extract_with_learned_roles(spark, sample.folder)) > 1.05 * by_rules > 0
+
+
+def test_extraction_by_role_is_the_same_in_blocks_and_needs_a_model(spark, sample):
+    pages, labels = read_tables(spark, sample.folder, "printout_pages", "line_labels")
+    model, far_apart = train_role_model(label_counts(pages, labels)), F.col("page_no") * 100
+    in_blocks = extract_by_roles(pages.withColumn("page_no", far_apart), model)
+    assert_same_rows(in_blocks, tuples(extract_by_roles(pages, model)))
+    assert extract_by_roles(pages, None).isEmpty()
+
+
 def test_every_pair_of_existing_records_gets_a_score(spark, data):
     rows, entries = {row[:2] for row in data.rows("scrape_archive")}, {row[0] for row in data.rows("school_list")}
     pairs = [pair[0] for pair in data.rows("match_reviews") if pair[1:3] in rows and pair[3] in entries]

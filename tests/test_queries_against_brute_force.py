@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-from rollbook.presets import PRINT_HEADER, SITE, WEB_FIELDS
+from rollbook.presets import COMMON_FIELDS, FIELD_FORMATS, PRINT_FIELDS, PRINT_HEADER, SITE, WEB_FIELDS, WEB_TO_COMMON
 from rollbook.queries import audits, comparisons, crawls, files, printouts, school_list, steps, web
 from rollbook.queries.shared_sql import EXTRACTION
 from tests.support import brute_force
@@ -113,6 +113,30 @@ def test_print_against_web(spark, data):
     assert_same_rows(comparisons.compare_print_and_web(spark, data.folder), expected)
 
 
+def test_consolidated_directory(spark, data):
+    printed_at = {doc_id: time for doc_id, _, time, _ in data.rows("printouts")}
+    sightings = [(None, "list", dict(zip(PRINT_FIELDS, row[2:]))) for row in data.rows("school_list")]
+    for row in tuples(data.sql(printouts.REPAIRED_RECORDS_SQL)):
+        sightings.append((printed_at.get(row[0]), "print", dict(zip(PRINT_FIELDS, row[2:]), charter_type="")))
+    for _, _, url, time, name, link, *rest in data.rows("scrape_archive"):
+        values = (name, brute_force.resolve_link(url, link or "")[0], *rest)
+        sightings.append((time, "web", dict(zip(WEB_TO_COMMON.values(), values))))
+
+    schools, expected = defaultdict(list), []
+    for time, source, record in sightings:
+        if profile := re.match(rf"{SITE}/school/[^/?#\s]+/", record.pop("school_profile_url") or ""):
+            schools[profile[0]].append(([time] if time else [], source, record))
+    formats = FIELD_FORMATS | dict.fromkeys(["school_name", "charter_type", "network"], "(?s).+")
+    for url, seen in schools.items():
+        row = [url]
+        for field in (field for field in COMMON_FIELDS if field != "school_profile_url"):
+            values = [(time, record.get(field) or "") for time, _, record in seen]
+            row.append(max((value for value in values if re.fullmatch(formats[field], value[1])), default=[""])[-1])
+        times, sources, _ = zip(*seen)
+        expected.append((*row, max(times)[0] if any(times) else None, ",".join(sorted(set(sources)))))
+    assert_same_rows(comparisons.consolidated_directory(spark, data.folder), expected)
+
+
 def test_closest_listed_name(spark, data):
     regions = {doc_id: region for doc_id, region, *_ in data.rows("printouts") if region is not None}
     names = [(regions[row[0]], row[2]) for row in printed_records(data) if row[0] in regions]
