@@ -10,7 +10,7 @@ from rollbook.functions.text import all_of
 _SMALLEST_SCAN_SPLIT = 4 << 20
 _SMALLEST_USEFUL_TASK = 32 << 10
 _CHEAP_TO_SHUFFLE = 64 << 20
-_MAX_BROADCAST_KEY_BYTES = 64 << 20
+_MAX_BROADCAST_BYTES = 64 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -36,32 +36,37 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that agree with some row of `keys` in all of its columns.
-
-    A large table should not be shuffled for the sake of a small batch. So the keys are measured,
-    and broadcast if they are small enough; if not, the join shuffles as usual.
-    """
-    keys = keys.distinct()
-    if _estimated_bytes(rows) > _CHEAP_TO_SHUFFLE:
-        key_bytes = keys.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
-        if key_bytes <= _MAX_BROADCAST_KEY_BYTES:
-            keys = F.broadcast(keys)
-    return rows.join(keys, keys.columns, "semi")
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has one row per key, to `rows`, in which a key may be hot.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
     and a table that was just aggregated on the keys does not. Null-safe keys hash differently
     from plain ones, which gives the table a shuffle of its own whenever it is too large to broadcast.
+    Two look-ups in a row on the same keys share their shuffle, which then cannot be split.
     """
     aliases = {key: f"_table_{key}" for key in keys}
     same_key = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def look_up_batch(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `look_up`, for a `batch` that is cheap to read twice and likely to be small.
+
+    A large table should not be shuffled for the sake of a small batch. So the batch is measured,
+    and broadcast if it is small enough; if not, the join shuffles as usual.
+    """
+    if _estimated_bytes(rows) > _CHEAP_TO_SHUFFLE:
+        batch_bytes = batch.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+        if batch_bytes <= _MAX_BROADCAST_BYTES:
+            batch = F.broadcast(batch)
+    return look_up(rows, batch, keys, how)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that agree with some row of the batch `keys` in all of its columns."""
+    return look_up_batch(rows, keys.distinct(), keys.columns, "semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 512) -> DataFrame:
     """Inner join on a key that repeats on both sides, with a hot key's output spread over many tasks.
 

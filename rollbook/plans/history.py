@@ -59,9 +59,9 @@ def changes_between_crawls(archive: DataFrame) -> DataFrame:
 
 def rating_moves(records: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Count how ratings move between consecutive printouts of the same school, unchanged ones included."""
+    rated = records.where("school_profile_url != '' AND sqrp_rating != ''")
     ratings = (
-        records.where("school_profile_url != '' AND sqrp_rating != ''")
-        .join(catalogue.where("printed_at IS NOT NULL"), "doc_id")
+        look_up(rated, catalogue.where("printed_at IS NOT NULL"), ["doc_id"], "inner")
         .groupBy("school_profile_url", "printed_at", "doc_id")
         .agg(F.min_by("sqrp_rating", "record_no").alias("to_rating"))
     )

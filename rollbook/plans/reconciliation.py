@@ -26,13 +26,14 @@ def _regions(catalogue: DataFrame) -> DataFrame:
 
 def _by_occurrence(rows: DataFrame, scope: str, order: str, side: str) -> DataFrame:
     """Number the rows of each address within `scope`, and pack their fields into the struct `side`."""
-    packed = rows.fillna("", PRINT_FIELDS).select(scope, "address", order, F.struct(*PRINT_FIELDS).alias(side))
+    packed = rows.fillna("", PRINT_FIELDS).withColumn(side, F.struct(*PRINT_FIELDS))
+    packed = packed.select(*dict.fromkeys([scope, "region_id", "address", order, side]))
     numbered = Ordering((scope, "address"), (order,)).number(packed, "occurrence")
     return numbered.withColumn("occurrence", F.col("occurrence").cast("int"))
 
 
 def _both_sides(records: DataFrame, catalogue: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    regional = materialize(records.join(_regions(catalogue), "doc_id", "semi"))
+    regional = materialize(records.join(_regions(catalogue), "doc_id"))
     extracted = _by_occurrence(regional, "doc_id", "record_no", "extracted")
     return extracted, _by_occurrence(entries.where("region_id IS NOT NULL"), "region_id", "entry_id", "listed")
 
@@ -56,7 +57,7 @@ def align_with_list(records: DataFrame, catalogue: DataFrame, entries: DataFrame
 def defects_by_field(records: DataFrame, catalogue: DataFrame, entries: DataFrame) -> DataFrame:
     """Over the pairs of `align_with_list`, tell how often each field is right, lost, glued or cut."""
     extracted, listed = _both_sides(records, catalogue, entries)
-    pairs = extracted.join(_regions(catalogue), "doc_id").join(listed, ["region_id", "address", "occurrence"])
+    pairs = extracted.join(listed, ["region_id", "address", "occurrence"])
     values = ", ".join(f"'{field}', extracted.{field}, listed.{field}" for field in PRINT_FIELDS)
     outcome = """CASE WHEN found = wanted THEN 'equal'
                       WHEN found = '' THEN 'lost'

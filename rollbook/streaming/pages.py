@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import utc_date
 from rollbook.operators.lines import LINE_PLACE, PLACE_PARTS, count_kept_lines, route
 from rollbook.operators.pages import is_good_page
-from rollbook.operators.partitioning import look_up, rows_with_keys
+from rollbook.operators.partitioning import look_up_batch
 from rollbook.operators.records import fill_defaults, fold_within, is_complete, reading_order, segment
 from rollbook.plans.extraction import classified_lines
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import TextRules
 from rollbook.sinks.tables import AppendTable, KeyedTable, text_columns
 from rollbook.streaming.runner import StreamJob
-from rollbook.workspace import cached
+from rollbook.workspace import cached, materialize
 
 _PLACE = ("doc_id", "page_no", "line_no")
 _PLACE_SCHEMA = "doc_id BIGINT, page_no INT, line_no INT"
@@ -53,13 +53,14 @@ class AssembledRecords(StreamJob):
     def _open_ends_around(self, new_ends: DataFrame) -> DataFrame:
         """Return each document's stored ends from the last name before its new pages up to the first after them."""
         arrived = new_ends.groupBy("doc_id").agg(F.expr("struct(min(page_no) AS low, max(page_no) AS high) AS _new"))
-        stored = rows_with_keys(self.open_ends.read(), new_ends.select("doc_id"))
-        stored = look_up(stored, arrived, ["doc_id"]).selectExpr("*", f"{LINE_PLACE} AS place")
-        reach = stored.groupBy("doc_id").agg(
+        stored = self.open_ends.read().selectExpr("*", f"{LINE_PLACE} AS place")
+        nearest_names = [
             F.expr("max(place) FILTER (WHERE is_start AND page_no < _new.low) AS _name_before"),
             F.expr("min(place) FILTER (WHERE is_start AND page_no > _new.high) AS _name_after"),
-        )
-        return look_up(stored, reach, ["doc_id"]).where("(place < _name_before OR place >= _name_after) IS NOT TRUE")
+        ]
+        reach = materialize(look_up_batch(stored, arrived, ["doc_id"]).groupBy("doc_id").agg(*nearest_names))
+        in_reach = "(place < _name_before OR place >= _name_after) IS NOT TRUE"
+        return look_up_batch(stored, reach, ["doc_id"]).where(in_reach)
 
     def _join_up(self, ends: DataFrame) -> DataFrame:
         """Fold each opening piece together with the pieces that continue it."""
