@@ -65,23 +65,23 @@ def _lowest_lot(seed: int) -> str:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn edges into edges from every node to the root of its component."""
+    """Link every node to the smallest of its component, so that a retried task gives the same labels."""
     if not (batches := list(batches)):
         return
     ends = pa.concat_arrays([batch[side] for side in ("low", "high") for batch in batches])
     parts = ends.flatten() if pa.types.is_struct(ends.type) else [ends]
-    # A node is known by the position at which it first occurs.
-    positions = {}
-    nodes = [positions.setdefault(key, at) for at, key in enumerate(zip(*[part.to_pylist() for part in parts]))]
-    parents = list(range(len(nodes)))
+    nodes = list(zip(*[part.to_pylist() for part in parts]))
+    positions = {node: position for position, node in enumerate(nodes)}
+    parents = {node: node for node in positions}
 
-    def root(node: int) -> int:
+    def root(node: tuple) -> tuple:
         while parents[node] != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
         return node
 
-    for low, high in zip(nodes, nodes[len(nodes) // 2 :]):
-        parents[root(high)] = root(low)
-    distinct = list(positions.values())
-    yield pa.record_batch([ends.take(distinct), ends.take(list(map(root, distinct)))], schema=batches[0].schema)
+    for edge in zip(nodes, nodes[len(nodes) // 2 :]):
+        smaller, larger = sorted(map(root, edge))
+        parents[larger] = smaller
+    roots = [positions[root(node)] for node in positions]
+    yield pa.record_batch([ends.take(list(positions.values())), ends.take(roots)], schema=batches[0].schema)

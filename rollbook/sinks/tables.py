@@ -42,7 +42,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store `rows` as batch `batch_id`, unless an earlier attempt already did."""
-        if batch_id not in self.batches():
+        if not find_paths(self.spark, self.folder, f"{batch_id:010d}-*/_SUCCESS"):
             attempt = f"{self.folder}/{batch_id:010d}-{uuid.uuid4().hex}"
             rows.to(self.schema).write.option(_MARK_SUCCESS, True).parquet(attempt)
 
