@@ -1,13 +1,13 @@
 """Reports on how well documents came through delivery and extraction."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.lines import LINE_PLACE, classify, count_kept_lines, drop_noise, route, split_lines, strip_lines
-from rollbook.operators.ordered import Ordering
+from rollbook.operators.ordered import BLOCK, Ordering
 from rollbook.operators.pages import is_good_page, pages_in_order
 from rollbook.operators.partitioning import look_up, spread
-from rollbook.operators.records import is_complete, lines_are_complete, segment
+from rollbook.operators.records import is_complete, lines_are_complete, reading_order, segment
 from rollbook.plans.extraction import all_records, extract_records, record_lines
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import TextRules
@@ -106,16 +106,31 @@ def announced_and_extracted(pages: DataFrame, rules: TextRules = PRINTED_DIRECTO
     )
 
 
+def _lines_of_suspects(lines: DataFrame) -> DataFrame:
+    """Keep, without a shuffle, the field lines of records in which a filled field may have been set again."""
+    parts = reading_order("doc_id").partition_keys(lines)
+    part = Window.partitionBy(*parts)
+    may_go_on_elsewhere = F.col("record_no").isin(F.min("record_no").over(part), F.max("record_no").over(part))
+    set_again = F.expr("exists(own, a -> a.value != '' AND exists(own, b -> b.field = a.field AND b > a))")
+    return (
+        lines.where("field IS NOT NULL")
+        .groupBy(*parts, "record_no")
+        .agg(F.expr("collect_list(struct(page_no, line_no, field, value)) AS own"))
+        .withColumn("is_suspect", set_again | may_go_on_elsewhere if BLOCK in parts else set_again)
+        .where("is_suspect")
+        .select("doc_id", "record_no", F.inline("own"))
+    )
+
+
 def contested_fields(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
     """Find the fields of kept records that lines set to different values: a missed name or a stray line.
 
     Empty values before the first filled one, such as a label above its value, do not count.
     """
     record, field_of_record = ["doc_id", "record_no"], ["doc_id", "record_no", "field"]
-    lines = record_lines(pages, rules).select(*field_of_record, "value", "page_no", "line_no")
-    lines = materialize(lines.where("field IS NOT NULL")).withColumn("place", F.expr(LINE_PLACE))
+    lines = materialize(_lines_of_suspects(record_lines(pages, rules))).withColumn("place", F.expr(LINE_PLACE))
 
-    def span(field: str):
+    def span(field: str) -> Column:
         place = F.when(F.col("field") == field, F.col("place"))
         first_filled = F.min(F.when(F.expr("value != ''"), place))
         return F.struct(F.lit(field).alias("field"), first_filled.alias("first_filled"), F.max(place).alias("last"))
