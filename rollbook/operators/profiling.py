@@ -11,6 +11,7 @@ from rollbook.workspace import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
+# Every task makes its own sketches. They are merged in this many groups first, so that no task gets all.
 _SKETCH_MERGE_GROUPS = 256
 
 
@@ -89,7 +90,7 @@ def distinct_estimates(rows: DataFrame, fields: Sequence[str], period: Column) -
         for field in fields
     ]
     return (
-        rows.groupBy(period.alias("period"))
+        rows.groupBy(period.alias("period"), F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
         .agg(F.array(*sketches).alias("sketches"))
         .select("period", F.inline("sketches"))
         .withColumn("period", F.explode(F.array("period", F.lit("all"))))
@@ -105,7 +106,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     """Return the non-null values that make up `min_share` or more, with `count_estimate` and the `total`.
 
     No value under half that share is returned, and estimates are off by at most a quarter of it.
-    Only Misra-Gries sketches are shuffled, and they are merged in two steps so that no task gets all.
+    Only Misra-Gries sketches are shuffled.
     """
     # A sketch of m counters errs by at most 3.5 / m of the total.
     counters, most_values = int(4 * 3.5 / min_share) + 1, int(2 / min_share) + 1
@@ -113,6 +114,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         rows.where(F.isnotnull(column))
         .groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS sketch"), F.count("*").alias("total"))
+        # With a key, empty input gives no row instead of a sketch of no type.
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_values}))", "total")

@@ -34,7 +34,7 @@ def scan_files(spark: SparkSession, path: str, pattern: str = "*", include_empty
     require_path(spark, path)
     root = base_folder(spark, path)
     # Left alone, Spark lists the tree with a task for every subfolder, however few cores there are.
-    with session_setting(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
+    with session_setting(spark, _LISTING_TASKS, max(2 * spark.sparkContext.defaultParallelism, 32)):
         scan = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     files = relative_files(scan, root)
     return files.unionByName(_empty_files(scan, files, root), allowMissingColumns=True) if include_empty else files

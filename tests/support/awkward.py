@@ -131,12 +131,12 @@ class _Maker(random.Random):
         names = (f"{self.choice(folders)}file {number}{self.choice([suffix, suffix.upper()])}" for number in range(99))
         return [(name, self.time(), content) for name, content in zip(names, contents)]
 
-    def text_file(self):
-        pages = [self.choice([text.encode()] * 9 + [text.encode() + b"\xe2\x82"]) for text in self.page_texts(6)]
+    def text_file(self, length):
+        pages = [self.choice([text.encode()] * 9 + [text.encode() + b"\xe2\x82"]) for text in self.page_texts(length)]
         return b"\x0c".join(pages)
 
-    def pdf_file(self):
-        texts = [text.replace("\r", "").encode("cp1252", "ignore").decode("cp1252") for text in self.page_texts(6)]
+    def pdf_file(self, length=6):
+        texts = [text.replace("\r", "").encode("cp1252", "ignore").decode("cp1252") for text in self.page_texts(length)]
         content = plain_pdf([self.maybe(text) for text in texts])
         return self.choice([content] * 5 + [content[:-9]])
 
@@ -176,8 +176,12 @@ def awkward_tables(seed):
             (doc_id, make.maybe(make.randint(1, 6)), make.maybe(make.time()), make.maybe(make.randint(-1, 5)))
             for doc_id in range(2, 44)
         ],
-        "printout_files": make.files(".txt", [make.text_file() for _ in range(20)]),
-        "pdf_files": [*make.files(".pdf", [make.pdf_file() for _ in range(12)]), ("no-suffix", at(), make.pdf_file())],
+        "printout_files": make.files(".txt", [make.text_file(length) for length in [6] * 20 + [300]]),
+        "pdf_files": [
+            *make.files(".pdf", [make.pdf_file() for _ in range(12)]),
+            ("no-suffix", at(), make.pdf_file()),
+            ("long!/.pdf", at(), make.pdf_file(140)),
+        ],
         "csv_exports": make.files(".csv", [make.csv_file() for _ in range(40)] + [b"\xef\xbb\xbf", b"\n\r\n"]),
         "web_snapshots": [(page_id, make.choice(listings), make.time(), make.html()) for page_id in range(70)],
         "pages": [(page_id, None, make.html()) for page_id in range(40)],
