@@ -1,30 +1,26 @@
-"""Connected components of rows that are tied by equal values.
+"""Connected components of a graph, and of rows that are tied by equal values.
 
-No pairs of rows are ever listed. Each tie value is represented by its smallest row, and a row
-with several ties joins their representatives. That graph is shrunk by randomised contraction
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), which needs a
-number of passes logarithmic in its size, however long its chains are.
+The edges are rewired until each component is a star around its smallest node, in the manner of
+Kiveris et al., "Connected components in MapReduce and beyond" (2014). A pass halves the length of
+a chain and never adds edges. It consists of aggregations and look-ups, so a hub is spread over
+many tasks like any other hot key.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.partitioning import look_up
-from rollbook.workspace import materialize_as_table
+from rollbook.workspace import Store, materialize_as_table, scratch_tables
 
-MAX_LOCAL_EDGES = 200_000
-"""Once no more edges than this remain, one task joins them faster than further passes would."""
 
-
-def connected_groups(
-    rows: DataFrame, member: Column, ties: Sequence[Column], max_local_edges: int = MAX_LOCAL_EDGES
-) -> DataFrame:
+def connected_groups(rows: DataFrame, member: Column, ties: Sequence[Column]) -> DataFrame:
     """Return each `member` with the smallest member of its group, `first_member`, and the group's `size`.
 
     Two rows are tied if one of `ties` is equal and not null in both. `member` must be unique.
+    No pairs of rows are listed: each value is represented by its smallest row, and a row with
+    several ties joins their representatives.
     """
     names = [f"tie_{number}" for number in range(len(ties))]
     tied = rows.select(member.alias("member"), *[tie.alias(name) for tie, name in zip(ties, names)])
@@ -34,54 +30,36 @@ def connected_groups(
         represented = look_up(represented, smallest, [name])
     firsts = F.array(*[f"first_{name}" for name in names])
     node = F.least("member", F.array_min(firsts))
-    anchored = materialize_as_table(represented.select("member", node.alias("node"), firsts.alias("firsts")))
-
-    edges = anchored.select(F.col("node").alias("low"), F.explode("firsts").alias("high"))
-    labelled = look_up(anchored, _label_nodes(edges, max_local_edges), ["node"])
-    labelled = labelled.select("member", F.coalesce("label", "node").alias("label"))
-    groups = labelled.groupBy("label").agg(F.min("member").alias("first_member"), F.count("*").alias("size"))
-    return look_up(labelled, groups, ["label"]).drop("label")
-
-
-def _label_nodes(edges: DataFrame, max_local_edges: int, seed: int = 0) -> DataFrame:
-    """Return `(node, label)` for the ends of `(low, high)` edges. A component's label is one of its nodes."""
-    edges = materialize_as_table(edges.where("low != high").distinct())
-    if edges.count() <= max_local_edges:
-        return edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "label")
 
-    # Each node follows whichever of itself and its neighbours draws the lowest lot.
-    around = edges.selectExpr("explode(array(low, high)) AS node", f"{_lowest_lot(seed)} AS lot")
-    leaders = materialize_as_table(around.groupBy("node").agg(F.min("lot")["node"].alias("leader")))
-    contracted = edges.join(leaders.toDF("low", "a"), "low").join(leaders.toDF("high", "b"), "high")
-    contracted = contracted.selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
-    labels = _label_nodes(contracted, max_local_edges, seed + 1).toDF("leader", "label")
-    followers = leaders.join(labels, "leader", "left").selectExpr("node", "coalesce(label, leader) AS label")
-    return materialize_as_table(followers)
+    with scratch_tables(rows.sparkSession) as store:
+        anchored = store(represented.select("member", node.alias("node"), firsts.alias("firsts")))
+        labels = smallest_connected(anchored.select("node", F.explode("firsts")), store)
+        labelled = look_up(anchored, labels, ["node"]).selectExpr("member", "coalesce(label, node) AS first_member")
+        labelled = materialize_as_table(labelled)
+    sizes = labelled.groupBy("first_member").agg(F.count("*").alias("size"))
+    return look_up(labelled, sizes, ["first_member"])
 
 
-def _lowest_lot(seed: int) -> str:
-    lots = [f"named_struct('lot', xxhash64({seed}, {end}), 'node', {end})" for end in ("low", "high")]
-    return f"least({', '.join(lots)})"
+def smallest_connected(edges: DataFrame, store: Store) -> DataFrame:
+    """Return `(node, label)`, where the label is the smallest node of the component, for all other nodes.
 
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every node to the smallest of its component, so that a retried task gives the same labels."""
-    if not (batches := list(batches)):
-        return
-    ends = pa.concat_arrays([batch[side] for side in ("low", "high") for batch in batches])
-    parts = ends.flatten() if pa.types.is_struct(ends.type) else [ends]
-    nodes = list(zip(*[part.to_pylist() for part in parts]))
-    positions = {node: position for position, node in enumerate(nodes)}
-    parents = {node: node for node in positions}
-
-    def root(node: tuple) -> tuple:
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for edge in zip(nodes, nodes[len(nodes) // 2 :]):
-        smaller, larger = sorted(map(root, edge))
-        parents[larger] = smaller
-    roots = [positions[root(node)] for node in positions]
-    yield pa.record_batch([ends.take(list(positions.values())), ends.take(roots)], schema=batches[0].schema)
+    `edges` has two columns of one type and should be cheap to read twice. Loops and null ends are ignored.
+    """
+    edges = edges.toDF("a", "b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high").where("low != high")
+    while True:
+        edges = store(_rewire(edges))
+        if edges.where("moved").isEmpty():
+            return edges.selectExpr("high AS node", "low AS label")
+
+
+def _rewire(edges: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to its grandparent. A parent is the smallest such neighbour."""
+    parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+    linked = look_up(edges.select("low", "high"), parents, ["high"])
+    linked = look_up(linked, parents.toDF("parent", "grandparent"), ["parent"])
+    rewired = linked.selectExpr(
+        "coalesce(grandparent, parent) AS low",
+        "IF(low = parent, high, low) AS high",
+        "low != parent OR grandparent IS NOT NULL AS moved",
+    )
+    return rewired.groupBy("low", "high").agg(F.bool_or("moved").alias("moved"))

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.filesystem import literal_path, locate
+from rollbook.session import session_setting
+
+Store = Callable[[DataFrame], DataFrame]
+"""Writes rows to the shared folder and returns them as read from there."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return a folder that every executor can reach and that outlives any of them.
@@ -41,9 +47,33 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps the estimated size, which every join in a loop would multiply.
     """
-    folder = run_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_table(rows, run_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it when the `with` block ends."""
+    folder = run_folder(spark, "scratch")
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like `materialize_as_table` whose tables last as long as the `with` block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    # Nothing is recomputed from before a written table, so its shuffle files can go at once.
+    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 @contextmanager
