@@ -1,0 +1,25 @@
+"""Number the rows of a table in a given order, without a window over all of them."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.llm.corpus import long_array
+from rollbook.workspace import Store
+
+# `monotonically_increasing_id` counts rows in this many bits, below the number of their partition.
+_ROW_BITS = 33
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, store: Store) -> DataFrame:
+    """Add column `name`, which counts the rows from 0 in `order`.
+
+    The rows are sorted in ranges and stored. Only the size of each range is collected.
+    """
+    placed = store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    rows_before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return placed.withColumn(name, F.get(long_array(list(rows_before)), partition) + F.col(name) % (1 << _ROW_BITS))

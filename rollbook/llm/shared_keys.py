@@ -1,0 +1,59 @@
+"""Find out which of the many 64-bit keys of each text occur more than once in a corpus.
+
+Most anchors and signatures are unique, and a unique key can lead to no match. So keys alone are
+shuffled first, and the text behind them moves only where it has something to meet.
+
+A task already knows that a key is shared if it sees the key twice in one slice of text. It sends
+one such occurrence to meet those of other tasks and scatters the others. However common a key is,
+at most one row per slice thus reaches the same place.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rollbook.llm.arrays import text_slices
+from rollbook.operators.partitioning import look_up
+from rollbook.workspace import Store
+
+KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
+"""Takes texts and yields, in one or more parts, their keys and the number of each key's text."""
+
+_SALTS = (1 << 15) - 1
+
+
+def with_shared_keys(texts: DataFrame, keys_of: KeysOf, store: Store) -> DataFrame:
+    """Add `text_key`, a hash of column `text`, and `shared`: its repeated keys with their counts, or null."""
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+
+    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(TaskContext.get().partitionId())
+        for rows in text_slices(batches):
+            text_keys = rows["text_key"].to_numpy()
+            for keys, owners in keys_of(rows["text"]):
+                index = pd.Index(keys)
+                salts = np.where(index.duplicated(), chance.integers(1, _SALTS, len(keys)), 0).astype(np.int16)
+                alone = ~index.duplicated(keep=False)
+                yield pa.record_batch(
+                    {"route": keys ^ salts, "salt": pa.array(salts, mask=alone), "text_key": text_keys[owners]}
+                )
+
+    routed = keyed.select("text_key", "text").mapInArrow(occurrences, "route BIGINT, salt SMALLINT, text_key BIGINT")
+    met = routed.withColumn("met", F.count("*").over(Window.partitionBy("route"))).where("met > 1 OR salt IS NOT NULL")
+    repeated = store(met.selectExpr("route ^ zeroifnull(salt) AS key", "text_key"))
+
+    counted = look_up(repeated, repeated.groupBy("key").count(), ["key"])
+    lists = store(counted.groupBy("text_key").agg(F.collect_set(F.struct("key", "count")).alias("shared")))
+    return look_up(keyed, lists, ["text_key"])
+
+
+def corpus_counts(keys: np.ndarray, shared: pa.Array) -> np.ndarray:
+    """Return how often each key occurs in the corpus, given column `shared` of the rows that it came from."""
+    known, counts = (field.to_numpy() for field in shared.flatten().flatten())
+    distinct = ~pd.Index(known).duplicated()
+    return np.append(counts[distinct], 1)[pd.Index(known[distinct]).get_indexer(keys)]
