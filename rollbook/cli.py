@@ -47,6 +47,7 @@ def _run_print(spark: SparkSession, options: argparse.Namespace) -> None:
         repairs=DIRECTORY_REPAIRS if options.repair else None,
         strict=options.strict,
     )
+    print_job.save_report(run, options.output)
     run.summary.orderBy(run.summary.section != "totals", "section", "place").show(50, truncate=60)
     print(f"Failed pages and unreadable files: {run.errors.count()}")
 

@@ -1,7 +1,14 @@
-"""Path operations through Hadoop, so that they work wherever Spark can read and write."""
+"""Path operations: through Hadoop where a job is planned, and through Arrow's file systems inside its tasks."""
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.*.crc}"
@@ -14,10 +21,15 @@ def locate(spark: SparkSession, path: str):
     return system, system.makeQualified(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at `path`."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` unless `path` exists."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
+    if not exists(spark, path):
         raise FileNotFoundError(f"Input path not found: {path}")
 
 
@@ -50,3 +62,39 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Return the paths below `folder` that match the glob `pattern`."""
     system, location = locate(spark, f"{literal_path(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that does not exist yet. It takes its name only once it is complete."""
+    system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.partial")
+    with closing(system.create(draft)) as file:
+        file.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"Another writer has made {path}.")
+
+
+def locate_in_task(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """Return the Arrow file system of a path that Hadoop has qualified, and the path within it."""
+    scheme, _, rest = qualified_path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.strip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+@contextmanager
+def whole_file(qualified_path: str) -> Iterator[pa.NativeFile]:
+    """Open a file for a task to write. It takes its name, in place of any older file, only once it is complete."""
+    system, path = locate_in_task(qualified_path)
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.partial")
+    system.create_dir(posixpath.dirname(path))
+    with system.open_output_stream(draft, compression=None) as file:
+        yield file
+    system.move(draft, path)

@@ -1,136 +1,139 @@
-"""Find a redesigned listing's selectors by looking for schools that are already known.
+"""Find the selectors of redesigned listings by looking for schools that are already known.
 
-Elements inside repeated structures are matched by value against earlier crawls. A selector
-is adopted for a field if the elements it fits mostly hold known values of that field, and
-for the list or its items if the repeated structures it fits mostly describe known schools.
+The values of all elements are joined to those of earlier crawls. Known names show where the items
+of a page are, and known values inside those items vote for selectors. A selector is adopted for a
+field of one design if most of what it picks there are known values of that field. It is judged on
+its own design alone, so a design with one page is learnt as well as one with a million. The rules
+stay a table and are joined to the pages; nothing is collected.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.links import last_segment
 from rollbook.functions.text import loose_key
+from rollbook.learning import page_designs
 from rollbook.operators.expand import expand_rows
-from rollbook.operators.listings import list_items
-from rollbook.operators.partitioning import look_up, spread
+from rollbook.operators.partitioning import look_up
 from rollbook.presets import WEB_FIELDS
-from rollbook.rules import ItemField, ListRules
-from rollbook.sinks.tables import replace_table
-from rollbook.sources.markup import read_markup
-from rollbook.workspace import cached, materialize
+from rollbook.sinks.tables import replace_table, text_columns
+from rollbook.sources.markup import Markup, read_markup
+from rollbook.workspace import materialize
 
-SELECTORS_PER_ROLE = 16
-"""How many designs of the site can be told apart in one set of pages."""
+# The fields that tell one school from another. An element is a record only if it has one of them.
+_IDENTIFYING = ("name", "link", "address")
 
-_ELEMENT_COLUMNS = "item_id INT, container STRING, item STRING, element STRING, attribute STRING, value STRING"
-# A field's element holds a value and perhaps a label or line break, but no further structure.
-_MAX_FIELD_DESCENDANTS = 4
-# Misses charged to every selector in advance, so that one seen twice does not look perfect.
-_DOUBT = 10
-# A selector with fewer hits than this share of the best one's is taken for an accident.
-_MIN_SUPPORT = 0.002
 
+def learn_rules(pages: DataFrame, known_records: DataFrame) -> DataFrame:
+    """Return `(design, selector, field, hits, seen)`: of the `seen` values picked, `hits` were known for the field."""
+    pages = pages.select("page_id", "html")
+    known = known_records.unpivot([], list(WEB_FIELDS), "field", "value").distinct()
+    known = _keyed(known.withColumn("is_link", F.col("field") == "link")).groupBy("is_link", "key")
+    values = expand_rows(pages, "html", _values, "element INT, way STRING, value STRING")
+    values = _keyed(values.withColumn("is_link", F.col("way") == "link"))
+    hits = look_up(values, known.agg(F.collect_set("field").alias("fields")), ["is_link", "key"], "inner")
 
-def _item_values(html: str | None) -> Iterator[tuple]:
-    """Yield the text and link of small elements within a repeated one, with the selectors of all involved."""
-    page = read_markup(html)
-    selectors = [" ".join(sorted(tag.selectors)) for tag in page.tags]
-    repeated = {kind for (_, kind), siblings in Counter(zip(page.parents, selectors)).items() if siblings > 1}
-    items, classed = {-1: None}, {-1: None}
-    for element, (parent, tag) in enumerate(zip(page.parents, page.tags)):
-        repeats = parent >= 0 and selectors[element] in repeated
-        items[element] = element if repeats else items[parent]
-        classed[element] = element if len(tag.selectors) > 1 else classed[parent]
-        item = items[parent]
-        if item is None or page.ends[element] - element - 1 > _MAX_FIELD_DESCENDANTS:
-            continue
-        holder = page.parents[item]
-        container = holder if classed[holder] is None else classed[holder]
-        context = (item, selectors[container], selectors[item], selectors[element])
-        yield *context, None, page.text(element)
-        if "href" in tag.attributes:
-            yield *context, "href", tag.attributes["href"]
+    by_page = hits.groupBy("page_id").agg(F.collect_list(F.struct("element", "way", "key", "fields")).alias("hits"))
+    evidence = pages.join(by_page, "page_id").select(F.struct("html", "hits").alias("page"))
+    votes = expand_rows(evidence, "page", _votes, "design STRING, selector STRING, field STRING, votes BIGINT")
+    counts = [F.expr(f"sum(IF(field = '{field}', votes, 0)) AS {field}") for field in WEB_FIELDS]
+    tallies = votes.groupBy("design", "selector").agg(F.expr("sum(IF(field IS NULL, votes, 0)) AS seen"), *counts)
+    rules = tallies.unpivot(["design", "selector", "seen"], list(WEB_FIELDS), "field", "hits").where("hits * 2 > seen")
+    return rules.select("design", "selector", "field", "hits", "seen")
+
+
+def apply_rules(pages: DataFrame, rules: DataFrame, separator: str = "") -> DataFrame:
+    """Return `page_id`, `item_no` and the fields of each item; a page on which none is found gives a row of nulls.
+
+    Of several selectors for a field, the one with the most hits that fits wins. Absent fields are `''`.
+    The text nodes of a value are joined by `separator`.
+    """
+    pages = pages.select("page_id", "html")
+    rule = F.struct("design", "selector", "field", "hits")
+    by_design = rules.groupBy("design").agg(F.collect_list(rule).alias("rules"))
+    fitting = look_up(expand_rows(pages, "html", _designs, "design STRING"), by_design, ["design"], "inner")
+    by_page = fitting.groupBy("page_id").agg(F.flatten(F.collect_list("rules")).alias("rules"))
+    ruled = pages.join(by_page, "page_id", "left").select("page_id", F.struct("html", "rules").alias("page"))
+    return expand_rows(ruled, "page", partial(_records, separator), f"item_no INT, {text_columns(WEB_FIELDS)}")
 
 
-def rank_selectors(pages: DataFrame, known_records: DataFrame) -> DataFrame:
-    """Return the selectors to adopt as `(role, selector, attribute, label, hits, seen, place, support)`.
+def extract_with_learned_selectors(
+    pages: DataFrame, known_records: DataFrame, output_folder: str, separator: str = ""
+) -> DataFrame:
+    """Learn the rules of `pages` and save them to `selectors`; return the records that they find.
 
-    `role` is `container`, `item` or a field. Of the `seen` elements that fit, `hits` held known values.
+    Pages on which they find none are listed in `set_aside`.
     """
-    known = (
-        known_records.unpivot([], list(WEB_FIELDS), "field", "value")
-        .distinct()
-        .withColumn("value", F.when(F.col("field") == "link", last_segment("value")).otherwise(F.col("value")))
-        .groupBy(loose_key("value").alias("key"))
-        .agg(F.collect_set("field").alias("roles"))
-    )
-    label = F.expr("IF(attribute IS NULL, regexp_extract(value, '^[^:]+:', 0), '')")
-    value = F.when(F.isnull("attribute"), F.replace("value", "label")).otherwise(last_segment("value"))
-    elements = expand_rows(spread(pages.select("page_id", "html")), "html", _item_values, _ELEMENT_COLUMNS)
-    elements = elements.withColumn("label", label).withColumn("key", loose_key(value)).where("key != ''")
-    fitting_roles = F.expr("filter(roles, role -> (role = 'link') = (attribute IS NOT NULL))")
-
-    with cached(look_up(elements, known, ["key"]).withColumn("roles", fitting_roles).drop("value", "key")) as matched:
-        structures = (
-            matched.groupBy("page_id", "item_id", "container", "item")
-            .agg(F.expr("any(arrays_overlap(roles, array('name', 'link', 'address'))) AS is_school"))
-            .selectExpr("stack(2, 'container', container, 'item', item) AS (kind, element)", "is_school")
-            .selectExpr("kind", "element", "IF(is_school, array(kind), NULL) AS roles", "'' AS label")
-        )
-        fields = matched.selectExpr("coalesce(attribute, 'text') AS kind", "element", "roles", "label")
-        tallies = materialize(fields.unionByName(structures).groupBy("kind", "element", "roles", "label").count())
-    return _choose(tallies.withColumn("selector", F.explode(F.split("element", " "))))
-
-
-def _choose(tallies: DataFrame) -> DataFrame:
-    """Let each kind of element that held known values nominate the selector of its own that errs least."""
-    seen = tallies.groupBy("kind", "selector").agg(F.sum("count").alias("seen"))
-    votes = tallies.withColumn("role", F.explode("roles"))
-    scores = (
-        votes.groupBy("kind", "role", "selector")
-        .agg(F.sum("count").alias("hits"), F.max(F.struct("count", "label"))["label"].alias("label"))
-        .join(seen, ["kind", "selector"])
-        .where("hits * 2 > seen")
-    )
-    # Among equally precise selectors, prefer one named after its role, then the narrowest.
-    merit = F.expr(
-        f"""struct(hits / (seen + {_DOUBT}) AS precision, contains(selector, role) AS is_named,
-                   instr(selector, '.') AS narrowness, selector, label, hits, seen)"""
-    )
-    by_hits = Window.partitionBy("role").orderBy(F.desc("hits"), "selector")
-    return (
-        votes.select("kind", "role", "selector", "element")
-        .join(scores, ["kind", "role", "selector"])
-        .groupBy("kind", "role", "element")
-        .agg(F.max(merit).alias("best"))
-        .withColumn("attribute", F.expr("IF(kind = 'href', kind, NULL)"))
-        .select("role", "best.selector", "attribute", "best.label", "best.hits", "best.seen")
-        .distinct()
-        .withColumn("place", F.row_number().over(by_hits))
-        .where(f"place <= {SELECTORS_PER_ROLE}")
-        .withColumn("support", F.col("hits") / F.first("hits").over(by_hits))
-        .where(f"support >= {_MIN_SUPPORT}")
-    )
-
-
-def rules_from_selectors(selectors: DataFrame) -> ListRules:
-    """Turn the few rows of `rank_selectors` into rules. A field that was never found stays empty."""
-    rows = selectors.orderBy("place").collect()
-
-    def chosen(role: str) -> tuple[str, ...]:
-        return tuple(row.selector for row in rows if row.role == role)
-
-    def field(name: str) -> ItemField:
-        best = next((row for row in rows if row.role == name), None)
-        return ItemField(name, chosen(name), best.attribute, best.label) if best else ItemField(name, ("",))
-
-    return ListRules(chosen("container"), chosen("item"), tuple(map(field, WEB_FIELDS)))
-
-
-def extract_with_learned_selectors(pages: DataFrame, known_records: DataFrame, output_folder: str) -> DataFrame:
-    """Learn the selectors of `pages`, save them to `selectors`, and extract the pages' records with them."""
-    selectors = replace_table(rank_selectors(pages, known_records), f"{output_folder}/selectors")
-    return list_items(pages.select("page_id", "html"), rules_from_selectors(selectors))
+    rules = replace_table(learn_rules(pages, known_records), f"{output_folder}/selectors")
+    items = materialize(apply_rules(pages, rules, separator))
+    replace_table(items.where("item_no IS NULL").select("page_id").hint("rebalance"), f"{output_folder}/set_aside")
+    return items.where("item_no IS NOT NULL")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add the `key` by which a `value` is matched, whatever its spacing and, for a link, its site."""
+    value = F.when(F.col("is_link"), last_segment("value")).otherwise(F.col("value"))
+    return rows.withColumn("key", F.explode(F.array(loose_key(value)))).where("key != ''").drop("value")
+
+
+def _values(html: str | None) -> Iterator[tuple]:
+    page = read_markup(html)
+    for element in range(len(page.tags)):
+        for way, _, value in page_designs.readings(page, element):
+            yield element, way, value
+
+
+def _designs(html: str | None) -> set[tuple]:
+    page = read_markup(html)
+    possible = page_designs.designs(page)
+    return {(design,) for parent in set(page.parents) - {-1} for design in possible[parent]}
+
+
+def _picks(page: Markup, item: int, separator: str = "") -> Iterator[tuple[str, int, page_designs.Reading]]:
+    """Yield each selector that picks a value inside an item, with the element and the reading."""
+    for element, names in page_designs.selectors(page, item):
+        for reading in page_designs.readings(page, element, separator):
+            yield from ((f"{name} {reading.way} {reading.label}".strip(), element, reading) for name in names)
+
+
+def _votes(evidence: dict) -> Iterator[tuple]:
+    """Count what each selector picks in the items of known schools: under no field all of it, and the hits."""
+    page, hits, votes = read_markup(evidence["html"]), evidence["hits"], Counter()
+    fields = {(hit["element"], hit["way"]): hit["fields"] for hit in hits}
+    possible = page_designs.designs(page)
+    named = {hit["element"]: hit["key"] for hit in hits if hit["fields"] == ["name"] and hit["way"] == "text"}
+    for item in page_designs.items_around(page, named):
+        picks = list(_picks(page, item))
+        labelled = {element for _, element, reading in picks if reading.label}
+        found = {field for _, element, reading in picks for field in fields.get((element, reading.way), ())}
+        # A name with nothing else around it may as well be a heading, or the outer one of two nested items.
+        if not found - {"name", "link"}:
+            continue
+        for selector, element, reading in picks:
+            own = fields.get((element, reading.way), [])
+            if own or reading.way != "text" or element not in labelled:
+                for design in page_designs.own_designs(page, item, possible[item]):
+                    votes.update((design, selector, field) for field in (None, *own))
+    return ((*vote, count) for vote, count in votes.items())
+
+
+def _records(separator: str, ruled: dict) -> list[tuple]:
+    page, rules, records = read_markup(ruled["html"]), defaultdict(list), []
+    for rule in ruled["rules"] or ():
+        rules[rule["design"], rule["selector"]].append(rule)
+    learnt = {design for design, _ in rules}
+    for item, possible in enumerate(page_designs.designs(page)):
+        best = {}
+        for design in learnt.intersection(possible):
+            for selector, element, reading in _picks(page, item, separator):
+                for rule in rules.get((design, selector), ()):
+                    # Reading past a known label is always better than taking the label for a part of the value.
+                    claim = (bool(reading.label), rule["hits"], -element, reading.value)
+                    best[rule["field"]] = max(claim, best.get(rule["field"], claim))
+        if not best.keys().isdisjoint(_IDENTIFYING):
+            records.append((len(records) + 1, *(best[field][-1] if field in best else "" for field in WEB_FIELDS)))
+    return records or [(None,) * (1 + len(WEB_FIELDS))]

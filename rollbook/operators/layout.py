@@ -2,17 +2,21 @@
 
 Browsers draw glyphs one at a time, often without spaces, and side by side in several columns.
 Runs of text are gathered into rows by their baseline and into phrases by the gaps between them.
-A left edge that many phrases share and few cross begins a column. All of it happens within
-pages, behind one shuffle.
+A left edge that many phrases share and few cross begins a column, unless only details start there,
+such as phone numbers beside names: those belong to the entries on their left. All of it happens
+within pages, behind one shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN_TYPE = "STRUCT<left: DOUBLE, right: DOUBLE, baseline: DOUBLE, size: DOUBLE, text: STRING>"
 
+# What a phrase may be, as far as the layout is concerned. Any other kind is part of an entry's main text.
+NOISE, NAME, DETAIL = "noise", "name", "detail"
+
 # Distances as multiples of the font size.
 _BASELINE_GAP = 0.05
 _LINE_GAP = 0.5
@@ -25,17 +29,26 @@ _EDGE_TOLERANCE = 2
 _STARTS_PER_CROSSING = 3
 
 
-def text_in_reading_order(pages: DataFrame) -> DataFrame:
+def text_in_reading_order(pages: DataFrame, kind_of: Callable[[Column], Column]) -> DataFrame:
     """Replace `runs`, an array of `RUN_TYPE`, by `text`: column after column, with an LF between lines.
 
-    The other columns must identify the page. A page without runs has the text `''`.
+    `kind_of` tells the kind of a phrase from its text. The other columns must identify the page.
+    A page without runs has the text `''`.
     """
     page = [name for name in pages.columns if name != "runs"]
     runs = pages.repartition(*page).select(*page, F.posexplode_outer("runs").alias("drawn", "run"))
-    phrases = _with_columns(_phrases(runs.select(*page, "drawn", "run.*"), page), page)
+    phrases = _phrases(runs.select(*page, "drawn", "run.*"), page).withColumn("kind", kind_of(F.col("text")))
     column = [*page, "column_edge"]
-    lines = _with_rows(phrases, column, _LINE_GAP).groupBy(*column, "row_no").agg(_join_text(" ", "left"))
-    return lines.groupBy(*page).agg(_join_text("\n", "column_edge", "row_no"))
+    rows = _with_rows(_with_columns(phrases, page), column, _LINE_GAP)
+
+    # Each detail is a line of its own. One beside a name waits until that name, which may wrap, is complete.
+    is_detail = F.col("kind") == DETAIL
+    rows = rows.withColumn("has_name", F.bool_or(F.col("kind") == NAME).over(Window.partitionBy(*column, "row_no")))
+    after_name = F.min(F.expr("IF(has_name, NULL, row_no)")).over(Window.partitionBy(*column).orderBy(F.desc("row_no")))
+    read_at = F.when(is_detail, F.ifnull(after_name, F.lit(float("inf")))).otherwise(F.col("row_no"))
+    placed = rows.withColumns({"read_at": read_at, "aside": F.when(is_detail, F.struct("row_no", "left"))})
+    lines = placed.groupBy(*column, "read_at", "aside").agg(_join_text(" ", "left"))
+    return lines.groupBy(*page).agg(_join_text("\n", "column_edge", "read_at", "aside"))
 
 
 def _join_text(separator: str, *order: str) -> Column:
@@ -75,14 +88,15 @@ def _phrases(runs: DataFrame, page: Sequence[str]) -> DataFrame:
 def _with_columns(phrases: DataFrame, page: Sequence[str]) -> DataFrame:
     """Sweep from left to right over the ends of the phrases, and give each phrase its `column_edge`."""
     sweep = Window.partitionBy(*page).orderBy("x")
-    is_start = F.expr("step = 1")
-    crossing = F.zeroifnull(F.sum("step").over(sweep.rangeBetween(Window.unboundedPreceding, -1)))
-    starting = F.count_if(is_start).over(sweep.rangeBetween(0, _EDGE_TOLERANCE))
-    just_started = F.count_if(is_start).over(sweep.rangeBetween(-_EDGE_TOLERANCE, -1))
-    opens_column = is_start & (just_started == 0) & (starting >= crossing * _STARTS_PER_CROSSING)
-    return (
-        phrases.selectExpr("*", "stack(2, floor(left), 1, ceil(right), -1) AS (x, step)")
-        .withColumn("column_edge", F.when(opens_column, F.col("x")))
-        .withColumn("column_edge", F.max("column_edge").over(sweep))
-        .where(is_start)
+    is_start, counts, is_detail = F.expr("step = 1"), F.col("kind") != NOISE, F.col("kind") == DETAIL
+    starts, at_edge = is_start & counts, sweep.rangeBetween(0, _EDGE_TOLERANCE)
+    crossing = F.sum(F.when(counts, F.col("step"))).over(sweep.rangeBetween(Window.unboundedPreceding, -1))
+    just_started = F.count_if(starts).over(sweep.rangeBetween(-_EDGE_TOLERANCE, -1))
+    is_shared = F.count_if(starts).over(at_edge) >= F.zeroifnull(crossing) * _STARTS_PER_CROSSING
+    ends = phrases.selectExpr("*", "stack(2, floor(left), 1, ceil(right), -1) AS (x, step)").withColumns(
+        {"is_edge": starts & (just_started == 0) & is_shared, "leads": F.bool_or(starts & ~is_detail).over(at_edge)}
     )
+    # Where most details stand below their names, an edge of details alone is the end of an entry in a new column.
+    stacked = F.avg(F.when(starts & is_detail, F.col("leads").cast("int"))).over(Window.partitionBy(*page)) > 0.5
+    opened = ends.withColumn("column_edge", F.when(F.col("is_edge") & (F.col("leads") | stacked), F.col("x")))
+    return opened.withColumn("column_edge", F.max("column_edge").over(sweep)).where(is_start)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import strip_label
 from rollbook.operators.expand import expand_rows
-from rollbook.operators.partitioning import spread
 from rollbook.rules import ItemField, ListRules
 from rollbook.sources.markup import Markup, read_markup
 
@@ -21,7 +20,7 @@ def list_items(pages: DataFrame, rules: ListRules, keep_empty_pages: bool = Fals
     """
     blank = [(None,) * (1 + len(rules.fields))] if keep_empty_pages else []
     columns = ", ".join(["item_no INT", *[f"`{name}` STRING" for name in rules.field_names]])
-    items = expand_rows(spread(pages), "html", lambda html: _read_items(read_markup(html), rules) or blank, columns)
+    items = expand_rows(pages, "html", lambda html: _read_items(read_markup(html), rules) or blank, columns)
     labelled = [field for field in rules.fields if field.label]
     return items.withColumns({field.name: strip_label(F.col(field.name), field.label) for field in labelled})
 
@@ -32,7 +31,7 @@ def count_items(pages: DataFrame, rules: ListRules, strict: bool = False, key: s
     With `strict`, a page that is not ready fails the job that reads the result.
     """
     counted = expand_rows(
-        spread(pages), "html", lambda html: [(len(_find_items(read_markup(html), rules)),)], "item_count BIGINT"
+        pages, "html", lambda html: [(len(_find_items(read_markup(html), rules)),)], "item_count BIGINT"
     ).withColumn("ready", F.expr("item_count > 0"))
     if not strict:
         return counted

@@ -1,121 +1,90 @@
 """Exact nearest names by Levenshtein distance, within groups.
 
-In a group with few candidates, a name goes through their list, closest lengths first, and gives
-each up as soon as it cannot beat the best so far. A crowded group is searched in widening circles:
-a pass measures only candidates whose length and characters allow a distance within its radius,
-and a name that finds one there is settled, since nothing outside the circle can be nearer.
+An edit spoils at most one of the chunks into which a name is cut. So of any `r + 1` chunks, a
+candidate within `r` edits holds one whole, at nearly the same place. Each name looks up its rarest
+chunks in an index of the candidates' substrings. The radius grows from pass to pass, but never
+beyond the best distance that the name has met, and a name whose best lies within the radius is
+settled. A name too short for that many chunks looks candidates up by their length instead.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.partitioning import look_up, shuffle_partitions
-from rollbook.workspace import materialize
-
-FEW_CANDIDATES = 256
+from rollbook.operators.partitioning import look_up, tiled_join
+from rollbook.workspace import Store, materialize_as_table, scratch_tables
 
-_BEYOND_ANY_DISTANCE = 2**30
-_RADII = (2, 5, 10, 20, _BEYOND_ANY_DISTANCE)
-_COMPARISONS_PER_SALT = 1_000_000
-_MASKS = range(4)
+_RADII = (2, 6, 2**30)
+_LONG_CHUNK, _SHORT_CHUNK = 5, 3
+_LENGTH_BAND = 4
 
 
-def nearest_names(names: DataFrame, candidates: DataFrame, few: int = FEW_CANDIDATES) -> DataFrame:
+def nearest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct `(group, name)`, find the nearest of the `(group, candidate, candidate_id)` rows.
 
-    Returns those four columns and `distance`, for the names that equal no candidate. The lowest id
-    wins ties. A name in a group without candidates gets nulls.
+    Returns those four columns, the `distance` and how many pairs were `compared` to find it, for the
+    names that equal no candidate. The lowest id wins ties. A name in a group without candidates gets nulls.
     """
-    candidates = candidates.groupBy("group", "candidate").agg(F.min("candidate_id").alias("candidate_id"))
-    unlisted = names.distinct().join(candidates.selectExpr("group", "candidate AS name"), ["group", "name"], "anti")
-    sizes = candidates.groupBy("group").agg(F.count("*").alias("candidates"))
-    unlisted = materialize(look_up(unlisted, sizes, ["group"]).repartition(shuffle_partitions(names.sparkSession)))
-
-    short_lists = look_up(candidates, sizes.where(f"candidates <= {few}"), ["group"], "semi")
-    settled = _search_short_lists(unlisted.where(f"zeroifnull(candidates) <= {few}"), short_lists)
-    crowded = unlisted.where(f"candidates > {few}")
-    return settled if crowded.isEmpty() else settled.unionByName(_search_in_circles(crowded, candidates))
-
-
-def _search_short_lists(names: DataFrame, candidates: DataFrame) -> DataFrame:
-    def measured(candidate: Column, distance: Column) -> Column:
-        return candidate.withField("distance", distance)
-
-    def nearer(best: Column, rival: Column) -> Column:
-        distance = F.call_function("levenshtein", F.col("name"), rival["candidate"], best["distance"])
-        # Beyond the limit the distance comes back as -1, which the modulus turns into a huge one.
-        return F.least(best, measured(rival, F.pmod(distance, _BEYOND_ANY_DISTANCE)))
-
-    unmeasured = F.struct(F.lit(_BEYOND_ANY_DISTANCE).alias("distance"), "candidate_id", "candidate")
-    lists = candidates.groupBy("group").agg(F.collect_list(unmeasured).alias("rivals"))
-    length_gaps = F.transform("rivals", lambda it: measured(it, F.abs(F.length(it["candidate"]) - F.length("name"))))
-    nearest = F.aggregate(F.sort_array(length_gaps), F.get("rivals", 0), nearer)
-    return look_up(names, lists, ["group"]).select("group", "name", F.inline(F.array(nearest)))
-
-
-def _search_in_circles(pending: DataFrame, candidates: DataFrame) -> DataFrame:
-    tasks, found = shuffle_partitions(pending.sparkSession), []
-    salts = pending.groupBy("group").agg(
-        F.expr(f"CAST(least(ceil(sum(candidates) / {_COMPARISONS_PER_SALT}), {tasks}) AS INT) AS salts")
-    )
-    pending = materialize(_with_masks(look_up(pending, salts, ["group"]), "name", tasks))
-    candidates = materialize(_with_masks(look_up(candidates, salts, ["group"], "inner"), "candidate", tasks))
-    for radius in _RADII:
-        found.append(materialize(_keep_nearest(_within_radius(pending, candidates, radius, tasks))))
-        pending = materialize(pending.join(found[-1], ["group", "name"], "anti"))
-        if pending.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, found)
-
-
-def _keep_nearest(measured: DataFrame) -> DataFrame:
-    nearest = F.min(F.struct("distance", "candidate_id", "candidate")).alias("nearest")
-    return measured.groupBy("group", "name").agg(nearest).select("group", "name", "nearest.*")
-
-
-def _with_masks(rows: DataFrame, text: str, tasks: int) -> DataFrame:
-    """Add the text's length, and bit masks with a hashed bit for each character's nth occurrence."""
-    bits = f"transform(_chars, (c, i) -> pmod(hash(c, i - array_position(_chars, c)), {64 * len(_MASKS)}))"
-    mask = "aggregate(_bits, 0L, (mask, bit) -> IF(bit DIV 64 = {0}, mask | shiftleft(1L, bit % 64), mask))"
-    return (
-        rows.repartition(tasks, text)
-        .withColumn("_chars", F.sort_array(F.regexp_extract_all(text, F.lit("(?s)."), 0)))
-        .withColumn("_bits", F.expr(bits))
-        .selectExpr(
-            "* EXCEPT (_chars, _bits)",
-            f"length({text}) AS {text}_length",
-            *[f"{mask.format(word)} AS {text}_mask_{word}" for word in _MASKS],
+    with scratch_tables(names.sparkSession) as store:
+        candidates = store(candidates.groupBy("group", "candidate").agg(F.min("candidate_id").alias("candidate_id")))
+        index = store(_index(candidates))
+        unlisted = names.distinct().join(candidates.selectExpr("group", "candidate AS name"), ["group", "name"], "anti")
+
+        # Any candidate bounds the distance. The shortest is the cheapest to measure.
+        shortest = F.min_by(F.struct("candidate_id", "candidate"), F.struct(F.length("candidate"), "candidate_id"))
+        searches = look_up(unlisted, candidates.groupBy("group").agg(shortest.alias("first")), ["group"]).selectExpr(
+            "group",
+            "name",
+            "struct(levenshtein(name, first.candidate) AS distance, first.candidate_id, first.candidate) AS best",
+            "0 AS searched",
+            "1L AS compared",
         )
+        for radius in _RADII:
+            searches = _widen(store(searches), index, radius, store)
+        return materialize_as_table(searches.select("group", "name", "best.*", "compared"))
+
+
+def _index(candidates: DataFrame) -> DataFrame:
+    """Return each candidate under a `key` for its length and for each substring, with the `place` of that."""
+    substrings = [
+        f"""transform(sequence(0, greatest(length(candidate) - {size}, 0)),
+                      place -> struct(xxhash64(group, substr(candidate, place + 1, {size})) AS key, place))"""
+        for size in (_LONG_CHUNK, _SHORT_CHUNK)
+    ]
+    length = f"array(struct(xxhash64(group, length(candidate) DIV {_LENGTH_BAND}) AS key, 0 AS place))"
+    return candidates.selectExpr(
+        "group AS candidate_group", "candidate", "candidate_id", f"inline(concat({', '.join(substrings)}, {length}))"
     )
 
 
-def _within_radius(names: DataFrame, candidates: DataFrame, radius: int, tasks: int) -> DataFrame:
-    """Join names to the candidates at most `radius` edits away, by bands of length and by salt."""
-    keys = ["group", "band", "salt"]
-    probes = names.selectExpr(
-        "* EXCEPT (salts)",
-        "pmod(hash(name), salts) AS salt",
-        f"explode(sequence(greatest(name_length - {radius}, 0) DIV {radius}, name_length DIV {radius} + 1)) AS band",
+def _widen(searches: DataFrame, index: DataFrame, radius: int, store: Store) -> DataFrame:
+    """Measure the candidates that may lie within `radius` of each name that is not yet settled."""
+    pending = searches.where("best.distance > searched").selectExpr(
+        "group", "name", "best.distance AS bound", f"least(best.distance, {radius}) AS radius"
     )
-    targets = candidates.selectExpr(
-        "* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt", f"candidate_length DIV {radius} AS band"
+    probes = store(_probes(pending, index))
+    near = "group = candidate_group AND greatest(abs(start - place), abs(length(name) - length(candidate))) <= radius"
+    pairs = tiled_join(probes, index, "key").where(near)
+    # Beyond the bound the distance comes back as -1, which the modulus turns into a huge one.
+    distance = f"pmod(levenshtein(name, candidate, bound), {_RADII[-1]}) AS distance"
+    measured = pairs.selectExpr("group", "name", f"struct({distance}, candidate_id, candidate)", "0", "1L")
+    return (
+        searches.union(measured)
+        .groupBy("group", "name")
+        .agg(F.min("best").alias("best"), F.lit(radius).alias("searched"), F.sum("compared").alias("compared"))
     )
 
-    def surplus(one: str, other: str) -> str:
-        return " + ".join(f"bit_count({one}_mask_{word} & ~{other}_mask_{word})" for word in _MASKS)
 
-    # Each character that only one text has takes an edit, and so does each that the other is longer by.
-    least_distance = (
-        f"greatest({surplus('name', 'candidate')} + greatest(candidate_length - name_length, 0),"
-        f" {surplus('candidate', 'name')} + greatest(name_length - candidate_length, 0))"
-    )
-    # The generator keeps the costly measurement from being pushed into the join, ahead of the bound.
-    return (
-        probes.repartition(tasks, *keys)
-        .join(targets.hint("merge"), keys)
-        .where(f"{least_distance} <= {radius}")
-        .withColumn("distance", F.expr(f"explode(array(levenshtein(name, candidate, {radius})))"))
-        .where("distance >= 0")
-    )
+def _probes(pending: DataFrame, index: DataFrame) -> DataFrame:
+    """Return each name with the keys to look up, and where in the name each `start`s."""
+    size = " ".join(f"WHEN length(name) DIV {size} > radius THEN {size}" for size in (_LONG_CHUNK, _SHORT_CHUNK))
+    sized = pending.selectExpr("*", f"CASE {size} END AS size")
+    chunks = sized.where("size IS NOT NULL").selectExpr("*", "explode(sequence(0, length(name) - size, size)) AS start")
+    chunks = chunks.selectExpr("*", "xxhash64(group, substr(name, start + 1, size)) AS key")
+    rarity = F.row_number().over(Window.partitionBy("group", "name").orderBy("count", "start"))
+    counted = look_up(chunks, index.groupBy("key").count(), ["key"]).withColumn("rarity", rarity)
+    rarest = counted.where("rarity <= radius + 1 AND count > 0")
+
+    bands = "sequence(greatest(length(name) - radius, 0) DIV {0}, (length(name) + radius) DIV {0})".format(_LENGTH_BAND)
+    lengths = sized.where("size IS NULL").selectExpr("*", f"explode({bands}) AS band")
+    lengths = lengths.selectExpr(*pending.columns, "xxhash64(group, band) AS key", "0 AS start")
+    return rarest.select(lengths.columns).union(lengths)

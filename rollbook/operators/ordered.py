@@ -8,22 +8,42 @@ a window over the whole group. Rows that are cut into blocks carry two columns:
 * `SPLIT` is true at least for the groups that have several blocks. Only these are summarised.
 """
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.operators.partitioning import shuffle_partitions
-from rollbook.workspace import materialize
+from rollbook.operators.partitioning import look_up, shuffle_partitions
+from rollbook.workspace import Store, materialize_as_table
 
 BLOCK = "_block"
 SPLIT = "_split"
 
 MAX_WINDOW_ROWS = 50_000
+"""A group of up to this many rows is one block."""
 
-# Bounds the broadcast list of long groups. A group that misses it has under 0.01% of the rows.
-_MAX_LONG_GROUPS = 10_000
+# `monotonically_increasing_id` counts rows in this many bits, below the number of their partition.
+_ROW_BITS = 33
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, store: Store) -> DataFrame:
+    """Add column `name`, which counts all rows from 0 in `order`.
+
+    The rows are sorted in ranges and stored. Only the size of each range is collected.
+    """
+    placed = store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    rows_before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return placed.withColumn(name, F.get(long_array(list(rows_before)), partition) + F.col(name) % (1 << _ROW_BITS))
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """Return a constant array that is a single literal in the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "ARRAY<BIGINT>")
 
 
 @dataclass(frozen=True)
@@ -41,13 +61,9 @@ class Ordering:
         """The columns that identify a block."""
         return [*self.keys, BLOCK]
 
-    def partition_keys(self, rows: DataFrame) -> list[str]:
-        """Return the columns that identify a block, or a group if `rows` have no blocks."""
-        return self.block_keys if BLOCK in rows.columns else list(self.keys)
-
-    def within_block(self, rows: DataFrame) -> WindowSpec:
-        """Return the ordered window over the `partition_keys`."""
-        return Window.partitionBy(*self.partition_keys(rows)).orderBy(*self.order)
+    def within_block(self) -> WindowSpec:
+        """Return the ordered window over the rows of one block."""
+        return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
     def across_blocks(self) -> WindowSpec:
         """Return the window over the block summaries of one group."""
@@ -57,36 +73,24 @@ class Ordering:
         """Give each row its block's summary. The rows are partitioned by block and do not move."""
         return rows.join(summaries.hint("shuffle_hash"), self.block_keys, "left")
 
-    def apply(
-        self, rows: DataFrame, step: Callable[[DataFrame], DataFrame], max_rows: int = MAX_WINDOW_ROWS
-    ) -> DataFrame:
-        """Run `step` over rows that have no natural blocks, cutting groups longer than `max_rows`.
+    def in_blocks(self, rows: DataFrame, max_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+        """Add `BLOCK` and `SPLIT` to rows that have no natural blocks and are cheap to read again.
 
-        Group sizes are counted at once, so `rows` should be cheap to read again. Short groups
-        reach `step` as they are. Long ones are cut by range partitioning, which follows the data
-        whatever its distribution, and checkpointed, so that a retried task sees the same cuts.
+        Every group above `max_rows` is cut by range partitioning, which follows the data whatever
+        its distribution, and stored, so that a retried task sees the same cuts.
         """
-        sizes = rows.groupBy(*self.keys).count().where(F.col("count") > max_rows)
-        long_groups = sizes.orderBy(F.desc("count")).limit(_MAX_LONG_GROUPS).collect()
-        if not long_groups:
-            return step(rows)
-
-        spark = rows.sparkSession
-        long_keys = F.broadcast(spark.createDataFrame(long_groups, sizes.schema).drop("count"))
-        wanted_blocks = sum(group["count"] for group in long_groups) // max_rows + 1
-        blocks = min(wanted_blocks, shuffle_partitions(spark))
-        long_rows = rows.join(long_keys, list(self.keys), "semi").repartitionByRange(blocks, *self.keys, *self.order)
-        long_rows = materialize(long_rows.withColumn(BLOCK, F.spark_partition_id())).withColumn(SPLIT, F.lit(True))
-        short_rows = rows.join(long_keys, list(self.keys), "anti")
-        return step(short_rows).unionByName(step(long_rows).drop(BLOCK, SPLIT))
+        keys = list(self.keys)
+        long_keys = rows.groupBy(keys).count().where(F.col("count") > max_rows).select(keys)
+        ranged = look_up(rows, long_keys, keys, "semi").repartitionByRange(
+            shuffle_partitions(rows.sparkSession), *keys, *self.order
+        )
+        long_rows = materialize_as_table(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        short_rows = look_up(rows, long_rows.select(keys).distinct(), keys, "anti").withColumn(BLOCK, F.lit(0))
+        return short_rows.withColumn(SPLIT, F.lit(False)).unionByName(long_rows.withColumn(SPLIT, F.lit(True)))
 
     def running_total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add column `name`: the sum of `value` over the group, up to and including the row."""
-        so_far = F.sum(value).over(self.within_block(rows).rowsBetween(Window.unboundedPreceding, 0))
-        totalled = rows.withColumn(name, so_far)
-        if BLOCK not in rows.columns:
-            return totalled
-
+        so_far = F.sum(value).over(self.within_block().rowsBetween(Window.unboundedPreceding, 0))
         earlier_blocks = self.across_blocks().rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
             rows.where(SPLIT)
@@ -94,20 +98,16 @@ class Ordering:
             .agg(F.sum(value).alias("_total"))
             .select(*self.block_keys, F.sum("_total").over(earlier_blocks).alias("_offset"))
         )
-        totalled = self.join_summaries(totalled, offsets)
+        totalled = self.join_summaries(rows.withColumn(name, so_far), offsets)
         return totalled.withColumn(name, F.col(name) + F.zeroifnull("_offset")).drop("_offset")
 
     def number(self, rows: DataFrame, name: str, max_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
         """Add column `name`: the row's place in its group, from 1."""
-        return self.apply(rows, lambda part: self.running_total(part, name, F.lit(1)), max_rows)
+        return self.running_total(self.in_blocks(rows, max_rows), name, F.lit(1))
 
     def neighbours(self, rows: DataFrame, wanted: Mapping[str, tuple[str, int]]) -> DataFrame:
         """Add a column for each `name: (column, step)`: the value in the row before (-1) or after (1)."""
-        window = self.within_block(rows)
-        if BLOCK not in rows.columns:
-            return rows.withColumns({name: F.lead(*source).over(window) for name, source in wanted.items()})
-
-        place, blocks = F.struct(*self.order), self.across_blocks()
+        window, place, blocks = self.within_block(), F.struct(*self.order), self.across_blocks()
         inside, block_ends, beyond = {}, [], {}
         for name, (column, step) in wanted.items():
             # Wrapping a value in a struct tells a null value from a missing neighbour.

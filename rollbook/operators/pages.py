@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollbook.functions.text import all_of
-from rollbook.operators.ordered import BLOCK, SPLIT
-from rollbook.operators.partitioning import spread
+from rollbook.operators.ordered import BLOCK, SPLIT, Ordering
 
 PAGES_PER_BLOCK = 128
 """The most pages of one document that a task has to hold together."""
@@ -30,36 +28,28 @@ def page_block() -> Column:
 
 def good_pages(pages: DataFrame, key: str = "doc_id") -> DataFrame:
     """Return each good page once, partitioned by page, for steps that do not look beyond the page."""
-    good = pages.where(is_good_page()).select(key, "page_no", "text")
-    return spread(good, key, "page_no").dropDuplicates([key, "page_no"])
+    return pages.where(is_good_page()).select(key, "page_no", "text").dropDuplicates([key, "page_no"])
 
 
 def pages_in_order(pages: DataFrame, key: str = "doc_id") -> DataFrame:
     """Return each good page once, partitioned for steps that follow the reading order across pages.
 
-    The page numbers are probed at once. If any document is long, all are cut into blocks, as
-    `ordered` describes; otherwise each is one group. Either way the text is shuffled just once.
+    Documents are cut into blocks of pages, as `ordered` describes. The text is shuffled just once.
     """
-    if pages.where(_OUTSIDE_FIRST_BLOCK).isEmpty():
-        return _gather(pages, key).selectExpr(f"`{key}`", "inline(pages)")
     return _gather_blocks(pages, key).selectExpr(f"`{key}`", BLOCK, SPLIT, "inline(pages)")
 
 
-def _gather(pages: DataFrame, *keys: str) -> DataFrame:
-    """Collect the good pages of each group in the sorted array `pages`. Copies drop out before the shuffle."""
-    # A join would add the null tests to its own branch only, and the branches could not share the shuffle.
-    good = pages.where(is_good_page() & all_of(map(F.isnotnull, keys))).select(*keys, "page_no", "text")
-    return spread(good, *keys).groupBy(*keys).agg(F.expr("sort_array(collect_set(struct(page_no, text))) AS pages"))
-
-
 def _gather_blocks(pages: DataFrame, key: str) -> DataFrame:
+    """Collect the good pages of each block in the sorted array `pages`. Copies drop out before the shuffle."""
     split_blocks = (
         pages.where(_OUTSIDE_FIRST_BLOCK)
         .select(key, F.explode(F.array(page_block(), F.lit(0))).alias(BLOCK))
         .groupBy(key, BLOCK)
         .agg(F.expr(f"true AS {SPLIT}"))
     )
-    blocks = _gather(pages.withColumn(BLOCK, page_block()), key, BLOCK)
+    # The join would add the null tests to its own branch only, and the branches could not share the shuffle.
+    good = pages.withColumn(BLOCK, page_block()).where(is_good_page() & F.isnotnull(key) & F.isnotnull(BLOCK))
+    blocks = good.groupBy(key, BLOCK).agg(F.expr("sort_array(collect_set(struct(page_no, text))) AS pages"))
     return blocks.join(split_blocks.hint("shuffle_hash"), [key, BLOCK], "left")
 
 
@@ -80,6 +70,34 @@ def text_parts(pages: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
+def part_digests(pages: DataFrame, part_bytes: int = 4096, key: str = "doc_id") -> DataFrame:
+    """Cut the UTF-8 bytes of each document's text, as `text_parts` joins it, into equal parts and digest each.
+
+    Returns `part_no` from 1, `byte_offset`, `byte_length` and `part_sha256`. Cuts ignore pages and
+    characters, so equal texts give equal digests however they are paged, and any number of tasks can
+    work on one document. A document without good pages has one empty part.
+    """
+    contents = pages_in_order(pages, key).withColumn("bytes", F.expr("binary(text || chr(10))")).drop("text")
+    placed = Ordering((key,), ("page_no",)).running_total(contents, "end", F.length("bytes").cast("long"))
+    start = F.col("end") - F.length("bytes")
+
+    def share_of(part: Column) -> Column:
+        skipped = part * part_bytes - start
+        length = F.least(skipped, F.lit(0)) + part_bytes
+        piece = F.substring("bytes", (F.greatest(skipped, F.lit(0)) + 1).cast("int"), length.cast("int"))
+        return F.struct(part.alias("part"), piece.cast("string").alias("piece"))
+
+    spanned = F.expr(f"sequence((end - length(bytes)) DIV {part_bytes}, (end - 1) DIV {part_bytes})")
+    pieces = placed.select(key, "page_no", F.inline(F.transform(spanned, share_of)))
+    beginnings = pages.select(key).distinct().selectExpr("*", "0 AS page_no", "0L AS part", "'' AS piece")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("page_no", "piece")))["piece"], "").cast("binary")
+    return (
+        pieces.union(beginnings)
+        .groupBy(key, (F.col("part") + 1).alias("part_no"), (F.col("part") * part_bytes).alias("byte_offset"))
+        .agg(F.length(joined).cast("long").alias("byte_length"), F.sha2(joined, 256).alias("part_sha256"))
+    )
+
+
 def text_digests(parts: DataFrame, key: str = "doc_id") -> DataFrame:
     """Return `text_sha256` for each document in the output of `text_parts`.
 

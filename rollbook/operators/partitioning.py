@@ -1,15 +1,12 @@
-"""Keep work spread over the cluster, both for small inputs and for hot keys."""
+"""Joins that keep the work on a hot key spread over the cluster."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import all_of
 
-_SMALLEST_SCAN_SPLIT = 4 << 20
-_SMALLEST_USEFUL_TASK = 32 << 10
-_CHEAP_TO_SHUFFLE = 64 << 20
 _MAX_BROADCAST_BYTES = 64 << 20
 
 
@@ -18,24 +15,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a small input, on `keys` if given, ahead of a step that is heavy on the CPU.
-
-    Spark sizes tasks by bytes, so a few megabytes of compressed text would be parsed on one
-    core. An input that fills the cluster by itself is returned as it is, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = _estimated_bytes(rows)
-    if estimated_bytes >= cores * _SMALLEST_SCAN_SPLIT:
-        return rows
-    tasks = min(cores, estimated_bytes // _SMALLEST_USEFUL_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 1 else rows
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has one row per key, to `rows`, in which a key may be hot.
 
@@ -55,11 +34,17 @@ def look_up_batch(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: s
     A large table should not be shuffled for the sake of a small batch. So the batch is measured,
     and broadcast if it is small enough; if not, the join shuffles as usual.
     """
-    if _estimated_bytes(rows) > _CHEAP_TO_SHUFFLE:
-        batch_bytes = batch.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
-        if batch_bytes <= _MAX_BROADCAST_BYTES:
-            batch = F.broadcast(batch)
-    return look_up(rows, batch, keys, how)
+    return look_up(rows, broadcast_if_small(batch, batch.agg(total_bytes()).first()[0]), keys, how)
+
+
+def total_bytes() -> Column:
+    """Aggregate: measure about how many bytes the rows take."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark `rows` for broadcasting if their measured size allows it."""
+    return F.broadcast(rows) if measured_bytes <= _MAX_BROADCAST_BYTES else rows
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_filled, matches
-from rollbook.operators.ordered import Ordering
+from rollbook.operators.ordered import numbered
 from rollbook.workspace import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -38,12 +38,10 @@ def value_counts(rows: DataFrame, column: str, by: Sequence[str] = (), count_as:
     return rows.where(F.isnotnull(column)).groupBy(*by, column).agg(F.count("*").alias(count_as))
 
 
-def rank_counts(counts: DataFrame, column: str, by: Sequence[str] = (), count_as: str = "count") -> DataFrame:
-    """Add `place`: from 1 in each group, by falling count and then by value, however many values there are."""
-    ordering = Ordering(("_group",), ("_rarity", column))
-    sortable = counts.withColumns({"_group": F.struct(F.lit(0), *by), "_rarity": F.negative(count_as)})
-    ranked = ordering.number(materialize(sortable), "place")
-    return ranked.select(*counts.columns, F.col("place").cast("int"))
+def rank_counts(counts: DataFrame, column: str, count_as: str = "count") -> DataFrame:
+    """Add `place`: from 1, by falling count and then by value, however many values there are."""
+    ranked = numbered(counts, [F.desc(count_as), column], "place", materialize)
+    return ranked.withColumn("place", (F.col("place") + 1).cast("int"))
 
 
 def top_values(rows: DataFrame, column: str, k: int, by: Sequence[str] = (), count_as: str = "count") -> DataFrame:

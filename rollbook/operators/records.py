@@ -51,9 +51,6 @@ def assemble(lines: DataFrame, rules: TextRules, key: str = "doc_id") -> DataFra
     opening line are gathered in a record with `record_no` 0.
     """
     fields = rules.line_fields
-    if BLOCK not in lines.columns:
-        return fold_within(lines, rules, [key]).selectExpr(f"`{key}`", "record_no", *PLACE_PARTS, *fields)
-
     seams = _seams(fold_within(lines.where(SPLIT), rules, [key, BLOCK]), key, fields)
     return (
         reading_order(key)

@@ -20,10 +20,9 @@ def repair_and_classify(lines: DataFrame, rules: TextRules, repairs: RepairRules
 
     A rejoined line keeps the place of its first half. The halves may lie on different pages.
     """
-    in_blocks = BLOCK in lines.columns
-    lines = _with_borrowed_lines(lines, key) if in_blocks else lines.selectExpr("*", "false AS _borrowed")
+    lines = _with_borrowed_lines(lines, key)
     # SPLIT follows from the block. Naming it lets a filter on it pass below the windows.
-    over = f"OVER (PARTITION BY `{key}`{f', {BLOCK}, {SPLIT}' if in_blocks else ''} ORDER BY page_no, line_no)"
+    over = f"OVER (PARTITION BY `{key}`, {BLOCK}, {SPLIT} ORDER BY page_no, line_no)"
     line = F.col("line")
     fresh_type = line_type(line, rules)
     current_type = F.when(F.col("_is_head"), fresh_type).otherwise(F.col("line_type")).alias("line_type")
@@ -36,8 +35,8 @@ def repair_and_classify(lines: DataFrame, rules: TextRules, repairs: RepairRules
             .select(*lines.columns, current_type)
         )
 
-    glued = java_pattern(rf"(?<={repairs.glued_after}){re.escape(repairs.glued_word)}\Z")
-    unglued = F.when(line.endswith(repairs.glued_word), F.regexp_replace(line, glued, "")).otherwise(line)
+    glued = java_pattern(rf"({repairs.glued_after}){re.escape(repairs.glued_word)}\Z")
+    unglued = F.when(line.endswith(repairs.glued_word), F.regexp_replace(line, glued, "$1")).otherwise(line)
     typed = lines.withColumn("line", unglued).withColumn("line_type", fresh_type)
 
     is_cut = line.endswith("-") & F.col("line_type").isin(*repairs.link_types)

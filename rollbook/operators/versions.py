@@ -26,7 +26,7 @@ def differences(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def with_previous(rows: DataFrame, ordering: Ordering, column: str, name: str) -> DataFrame:
     """Add column `name`: the value of `column` in the row before, null in a group's first row."""
-    return ordering.apply(rows, lambda part: ordering.neighbours(part, {name: (column, -1)}))
+    return ordering.neighbours(ordering.in_blocks(rows), {name: (column, -1)})
 
 
 def version_history(
@@ -38,17 +38,14 @@ def version_history(
     until the next version's, `valid_to`, which is null for the last.
     """
     time = ordering.order[0]
-
-    def collapse(part: DataFrame) -> DataFrame:
-        linked = ordering.neighbours(part, {"_before": ("_values", -1), "_until": (time, 1)})
-        numbered = ordering.running_total(linked, "version_no", F.expr("IF(_before <=> _values, 0, 1)"))
-        return numbered.groupBy(*ordering.keys, "version_no", "_values").agg(
-            F.min(time).alias("valid_from"),
-            F.expr("IF(every(_until IS NOT NULL), max(_until), NULL) AS valid_to"),
-            F.count("*").alias("sightings"),
-        )
-
     packed = rows.select(*ordering.keys, *ordering.order, F.struct(*values).alias("_values"))
-    return ordering.apply(packed, collapse, max_rows).select(
+    linked = ordering.neighbours(ordering.in_blocks(packed, max_rows), {"_before": ("_values", -1), "_until": (time, 1)})
+    counted = ordering.running_total(linked, "version_no", F.expr("IF(_before <=> _values, 0, 1)"))
+    versions = counted.groupBy(*ordering.keys, "version_no", "_values").agg(
+        F.min(time).alias("valid_from"),
+        F.expr("IF(every(_until IS NOT NULL), max(_until), NULL) AS valid_to"),
+        F.count("*").alias("sightings"),
+    )
+    return versions.select(
         *ordering.keys, F.col("version_no").cast("int"), "_values.*", "valid_from", "valid_to", "sightings"
     )

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import split_cells, unquote
 from rollbook.functions.text import first_match, or_empty
-from rollbook.operators.partitioning import spread
 from rollbook.presets import COMMON_FIELDS, PRINT_FIELDS, PRINT_HEADER, WEB_TO_COMMON
 from rollbook.sinks.tables import replace_table
-from rollbook.sources.csv_files import split_csv_files
-from rollbook.sources.files import scan_files
-from rollbook.workspace import materialize
+from rollbook.sources.csv_files import csv_headers, csv_rows, split_csv_files
+from rollbook.sources.files import list_files
 
 # The field that each header name fills. A file has the first layout whose first name it uses.
 LAYOUTS = {"print": dict(zip(PRINT_HEADER, PRINT_FIELDS)), "web": WEB_TO_COMMON}
@@ -28,14 +26,15 @@ class CsvImport:
 
 def import_csv_folder(spark: SparkSession, input_path: str, output_folder: str, pattern: str = "*") -> CsvImport:
     """Load a folder tree of CSV files into one table; list those of no known layout in `set_aside`."""
-    files = materialize(_with_layout(scan_files(spark, input_path, pattern, include_empty=True)).drop("content"))
-    others = files.where(~F.col("layout").isin(*LAYOUTS)).select("path", "layout", "header")
-    return CsvImport(_records(files), replace_table(others.hint("rebalance"), f"{output_folder}/set_aside"))
+    listing = list_files(spark, input_path, pattern)
+    others = csv_headers(listing).select("path", _layout(), "header").where(~F.col("layout").isin(*LAYOUTS))
+    return CsvImport(_records(csv_rows(listing)), replace_table(others.hint("rebalance"), f"{output_folder}/set_aside"))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
     """Return the data records of `(path, content)` rows under the common field names. Absent cells are `''`."""
-    return _records(_with_layout(files))
+    records = split_csv_files(files.select("path", "content")).select("path", "header", F.explode("records"))
+    return _records(records.withColumn("cells", F.transform(split_cells(F.col("col")), unquote)))
 
 
 def audit_csv_files(files: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def audit_csv_files(files: DataFrame) -> DataFrame:
         return first_match((F.col("layout") == layout, measure(list(names))) for layout, names in LAYOUTS.items())
 
     ragged = F.filter("records", lambda record: F.size(split_cells(record)) != F.size("header"))
-    return _with_layout(files).select(
+    return split_csv_files(files.select("path", "content")).select("*", _layout()).select(
         "path",
         "layout",
         F.expr("coalesce(startswith(content, X'EFBBBF'), false) AS has_bom"),
@@ -57,13 +56,14 @@ def audit_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
+def _layout() -> Column:
     known = [(F.array_contains("header", next(iter(names))), layout) for layout, names in LAYOUTS.items()]
-    layout = first_match([(F.isnull("header"), "empty"), *known], "unknown")
-    return split_csv_files(spread(files.select("path", "content"))).withColumn("layout", layout)
+    return first_match([(F.isnull("header"), "empty"), *known], "unknown").alias("layout")
 
 
-def _records(files: DataFrame) -> DataFrame:
+def _records(rows: DataFrame) -> DataFrame:
+    """Pick the common fields from rows of `(path, header, cells)`."""
+
     def position(field: str) -> Column:
         return first_match(
             (F.col("layout") == layout, F.array_position("header", name).cast("int") - 1)
@@ -72,10 +72,5 @@ def _records(files: DataFrame) -> DataFrame:
             if names[name] == field
         )
 
-    return (
-        files.where(F.col("layout").isin(*LAYOUTS))
-        .select("path", "layout", "records", *[position(field).alias(field) for field in COMMON_FIELDS])
-        .withColumn("records", F.explode("records"))
-        .withColumn("cells", split_cells(F.col("records")))
-        .select("path", "layout", *[unquote(or_empty(F.get("cells", field))).alias(field) for field in COMMON_FIELDS])
-    )
+    fields = [or_empty(F.get("cells", position(field))).alias(field) for field in COMMON_FIELDS]
+    return rows.select("*", _layout()).where(F.col("layout").isin(*LAYOUTS)).select("path", "layout", *fields)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.lines import LINE_PLACE, classify, count_kept_lines, drop_noise, route, split_lines, strip_lines
-from rollbook.operators.ordered import BLOCK, Ordering
+from rollbook.operators.ordered import Ordering
 from rollbook.operators.pages import is_good_page, pages_in_order
-from rollbook.operators.partitioning import look_up, spread
+from rollbook.operators.partitioning import look_up
 from rollbook.operators.records import is_complete, lines_are_complete, reading_order, segment
 from rollbook.plans.extraction import all_records, extract_records, record_lines
 from rollbook.presets import PRINTED_DIRECTORY
@@ -19,33 +19,33 @@ STAGES = ("good_pages", "failed_pages", "raw_lines", "kept_lines", "records_open
 _RESULT_BANNER = r"^(?:Showing )?([0-9]{1,9}) Results\z"
 
 
-def stage_counts(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
+def stage_counts(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: str = "doc_id") -> DataFrame:
     """Count each document's pages, lines and records at the `STAGES` of the extraction."""
     good_text = F.when(is_good_page(), F.col("text"))
-    per_page = spread(pages).select(
-        "doc_id",
+    per_page = pages.select(
+        key,
         "page_no",
         is_good_page().cast("int").alias("good_pages"),
         (~is_good_page()).cast("int").alias("failed_pages"),
         F.array_size(F.split(good_text, "\n")).alias("raw_lines"),
         count_kept_lines(good_text, rules).alias("kept_lines"),
     )
-    per_record = all_records(pages, rules).select(
-        "doc_id",
+    per_record = all_records(pages, rules, key).select(
+        key,
         F.expr("CAST(record_no > 0 AS INT) AS records_opened"),
         is_complete(rules).cast("int").alias("records_kept"),
     )
     return (
         per_page.distinct()
         .unionByName(per_record, allowMissingColumns=True)
-        .groupBy("doc_id")
+        .groupBy(key)
         .agg(*[F.zeroifnull(F.sum(stage)).alias(stage) for stage in STAGES])
     )
 
 
 def run_totals(counts: DataFrame) -> dict[str, int]:
-    """Add up the output of `stage_counts` over all documents."""
-    totals = [F.zeroifnull(F.sum(stage)).alias(stage) for stage in STAGES]
+    """Add up, over all documents, those of the `STAGES` that `counts` has."""
+    totals = [F.zeroifnull(F.sum(stage)).alias(stage) for stage in STAGES if stage in counts.columns]
     return counts.agg(F.count("*").alias("documents"), *totals).first().asDict()
 
 
@@ -108,7 +108,7 @@ def announced_and_extracted(pages: DataFrame, rules: TextRules = PRINTED_DIRECTO
 
 def _lines_of_suspects(lines: DataFrame) -> DataFrame:
     """Keep, without a shuffle, the field lines of records in which a filled field may have been set again."""
-    parts = reading_order("doc_id").partition_keys(lines)
+    parts = reading_order("doc_id").block_keys
     part = Window.partitionBy(*parts)
     may_go_on_elsewhere = F.col("record_no").isin(F.min("record_no").over(part), F.max("record_no").over(part))
     set_again = F.expr("exists(own, a -> a.value != '' AND exists(own, b -> b.field = a.field AND b > a))")
@@ -116,7 +116,7 @@ def _lines_of_suspects(lines: DataFrame) -> DataFrame:
         lines.where("field IS NOT NULL")
         .groupBy(*parts, "record_no")
         .agg(F.expr("collect_list(struct(page_no, line_no, field, value)) AS own"))
-        .withColumn("is_suspect", set_again | may_go_on_elsewhere if BLOCK in parts else set_again)
+        .withColumn("is_suspect", set_again | may_go_on_elsewhere)
         .where("is_suspect")
         .select("doc_id", "record_no", F.inline("own"))
     )
@@ -162,7 +162,7 @@ def records_across_pages(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY)
     by_page = Ordering(("doc_id",), ("page_no",))
     counted = by_page.running_total(pages_in_order(pages), "good_so_far", F.lit(1))
     lines = route(segment(classify(drop_noise(strip_lines(split_lines(counted)), rules), rules)), rules)
-    record_on_page = Window.partitionBy(*by_page.partition_keys(lines), "page_no", "record_no")
+    record_on_page = Window.partitionBy(*by_page.block_keys, "page_no", "record_no")
     lines = lines.where("field IS NOT NULL").withColumn("page_lines", F.count("*").over(record_on_page))
     spans = lines.groupBy("doc_id", "record_no").agg(
         F.min_by("value", F.expr(LINE_PLACE)).alias(rules.name_field),

@@ -3,15 +3,19 @@
 Each job writes subfolders of its output folder and leaves everything else there alone.
 """
 
-from dataclasses import dataclass, replace
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import any_of
+from rollbook.operators.lines import count_kept_lines
+from rollbook.operators.ordered import numbered
 from rollbook.operators.pages import text_digests, text_parts
-from rollbook.operators.partitioning import spread
-from rollbook.operators.profiling import rank_counts, with_zero_rows
+from rollbook.operators.profiling import with_zero_rows
 from rollbook.operators.records import order_columns
+from rollbook.plans.document_audits import run_totals
 from rollbook.plans.extraction import extract_records, incomplete_records
 from rollbook.presets import PRINT_FIELDS, PRINT_HEADER, PRINTED_DIRECTORY
 from rollbook.rules import RepairRules, TextRules
@@ -20,20 +24,20 @@ from rollbook.sinks.tables import replace_table
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.decoding import PageDecoder, decode_errors, decode_files, pdf_pages
 from rollbook.sources.files import scan_files
-from rollbook.workspace import cached, materialize
+from rollbook.workspace import materialize, side_by_side
 
-TOP_GRADE_RANGES = 10
-
-_TOTALS = ("schools", "with_phone", "with_rating")
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class PrintRun:
-    """What a run of the print job stored. Reading these does not repeat the extraction."""
+    """What a run of the print job stored. Reading these repeats neither decoding nor extraction."""
 
     records: DataFrame
     summary: DataFrame
     errors: DataFrame | None = None
+    report: DataFrame | None = None
+    """For a run on files, the `file_report`."""
 
 
 def convert_folder(
@@ -70,9 +74,37 @@ def convert_files(
     Failed pages and unreadable files go to the table `errors`. With `strict`, an unreadable
     file fails the job before anything is written.
     """
-    with cached(decode_files(spread(files.select("path", "content")), decoder, strict)) as pages:
-        run = convert_pages(pages, output_folder, rules=rules, repairs=repairs, key="path")
-        return replace(run, errors=replace_table(decode_errors(pages).hint("rebalance"), f"{output_folder}/errors"))
+    pages = materialize(decode_files(files.select("path", "content"), decoder, strict))
+    run, errors = side_by_side(
+        files.sparkSession,
+        lambda: convert_pages(pages, output_folder, rules=rules, repairs=repairs, key="path"),
+        lambda: replace_table(decode_errors(pages).hint("rebalance"), f"{output_folder}/errors"),
+    )
+    return PrintRun(run.records, run.summary, errors, file_report(pages, run.records, rules))
+
+
+def file_report(pages: DataFrame, records: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
+    """Account for each file: its `status`, its good and failed pages, and the lines and records kept of it."""
+    counted = pages.select("path", "status", count_kept_lines(F.col("text"), rules).alias("lines"))
+    status = "IF(any(status = 'file_error'), 'unreadable', IF(any(status = 'page_error'), 'partial', 'ok'))"
+    return (
+        counted.unionByName(records.select("path", "record_no"), allowMissingColumns=True)
+        .groupBy("path")
+        .agg(
+            F.expr(status).alias("status"),
+            F.expr("count_if(status = 'ok') AS good_pages"),
+            F.expr("count_if(status = 'page_error') AS failed_pages"),
+            F.zeroifnull(F.sum("lines")).alias("kept_lines"),
+            F.count("record_no").alias("records_kept"),
+        )
+    )
+
+
+def save_report(run: PrintRun, output_folder: str) -> DataFrame:
+    """Store the report of a run on files in `report`, log its totals, and return it."""
+    report = replace_table(run.report, f"{output_folder}/report")
+    logger.info("Totals of the run: %s", run_totals(report))
+    return report
 
 
 def convert_pages(
@@ -88,10 +120,12 @@ def convert_pages(
     With no records neither is written, and those of an earlier run stay.
     """
     records = materialize(extract_records(pages, rules, key, repairs))
-    summary = summarize_records(records)
-    if write_print_csv(records.select(*rules.fields), f"{output_folder}/csv"):
-        summary = replace_table(summary, f"{output_folder}/summary")
-    return PrintRun(records, summary)
+    written, summary = side_by_side(
+        pages.sparkSession,
+        lambda: write_print_csv(records.select(*rules.fields), f"{output_folder}/csv"),
+        lambda: summarize_records(records, rules),
+    )
+    return PrintRun(records, replace_table(summary, f"{output_folder}/summary") if written else summary)
 
 
 def with_print_header(rows: DataFrame) -> DataFrame:
@@ -104,32 +138,33 @@ def write_print_csv(rows: DataFrame, folder: str) -> bool:
     return write_quoted_csv(with_print_header(rows), folder)
 
 
-def summarize_records(records: DataFrame) -> DataFrame:
-    """Report `(section, item, place, schools)`: three totals, the top grade ranges and every rating.
+def summarize_records(records: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
+    """Report `(section, item, place, schools)`: the number of records, and the totals and rankings of `rules`.
 
-    The records are read once.
+    The records are read once. Fields that the rules no longer have are passed over.
     """
-    counted = """stack(5,
-        'totals', 'schools',
-        'totals', IF(phone_number != '', 'with_phone', NULL),
-        'totals', IF(sqrp_rating != '', 'with_rating', NULL),
-        'grade_levels', grade_levels,
-        'sqrp_rating', sqrp_rating) AS (section, item)"""
-    mentions = records.selectExpr(counted, "1 AS schools").where("item IS NOT NULL")
-    counts = with_zero_rows(mentions, ["section", "item"], [("totals", item) for item in _TOTALS])
-    place = f"IF(section = 'totals', CAST(array_position(array{_TOTALS}, item) AS INT), place) AS place"
-    return (
-        rank_counts(counts, "item", by=["section"], count_as="schools")
-        .where(f"section != 'grade_levels' OR place <= {TOP_GRADE_RANGES}")
-        .selectExpr("section", "item", place, "schools")
-    )
+    totals = {item: f"{field} != ''" for item, field in rules.totals if field in rules.fields}
+    totals = {"schools": "true", **totals}
+    rankings = {field: limit for field, limit in rules.rankings if field in rules.fields}
+    counted = [f"'totals', IF({test}, '{item}', NULL)" for item, test in totals.items()]
+    counted += [f"'{field}', {field}" for field in rankings]
+    mentions = records.selectExpr(f"stack({len(counted)}, {', '.join(counted)}) AS (section, item)", "1 AS schools")
+    seeds = [("totals", item) for item in totals]
+    counts = with_zero_rows(mentions.where("item IS NOT NULL"), ["section", "item"], seeds)
+
+    as_listed = F.when(F.col("section") == "totals", F.array_position(F.lit(list(totals)), F.col("item")))
+    ranked = numbered(counts, ["section", as_listed, F.desc("schools"), "item"], "row", materialize)
+    firsts = F.broadcast(ranked.groupBy("section").agg(F.min("row").alias("first")))
+    ranked = ranked.join(firsts, "section").selectExpr("section", "item", "int(row - first + 1) AS place", "schools")
+    cut = any_of((F.col("section") == field) & (F.col("place") > limit) for field, limit in rankings.items() if limit)
+    return ranked.where(~cut)
 
 
 def save_and_preview(pages: DataFrame, csv_file: str, rows: int = 20) -> DataFrame:
     """Save all records as one CSV file in source order, load it again and return its first `rows`."""
     records = materialize(extract_records(pages))
     if write_ordered_csv_file(with_print_header(records), csv_file, order=["doc_id", "record_no"]):
-        loaded = read_csv(pages.sparkSession, csv_file).select(*PRINT_HEADER).toDF(*PRINT_FIELDS)
+        loaded = read_csv(pages.sparkSession, csv_file, only_lf=True).select(*PRINT_HEADER).toDF(*PRINT_FIELDS)
     else:
         loaded = records.select(*PRINT_FIELDS)
     # A multi-line CSV file is one partition, read from its start.

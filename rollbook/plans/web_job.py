@@ -6,15 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.csv_text import minimal_record
 from rollbook.functions.text import is_filled
 from rollbook.functions.times import utc_week
-from rollbook.operators.listings import list_items
+from rollbook.operators.listings import count_items, list_items
 from rollbook.presets import WEB_DIRECTORY, WEB_FIELDS
 from rollbook.rules import ListRules
 from rollbook.sinks.csv_files import write_minimal_csv
+from rollbook.sinks.files import write_files
 from rollbook.sinks.tables import replace_table
 from rollbook.sources.files import scan_html_files
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -70,6 +72,33 @@ def write_web_csv(rows: DataFrame, folder: str) -> None:
     write_minimal_csv(rows.select(*WEB_FIELDS), folder)
 
 
+def publish_listings(snapshots: DataFrame, output_folder: str, rules: ListRules = WEB_DIRECTORY) -> DataFrame:
+    """Write one ordered CSV file for each `url`, from its newest loaded snapshot, and return their manifest.
+
+    A file is named by a digest of its url, so a rerun replaces it. The manifest is stored in `manifest`.
+    Listings without a loaded snapshot keep any file that they have, and are named in `not_ready`.
+    """
+    readiness = count_items(snapshots.select("url", "fetched_at", "page_id", "html"), rules)
+    newest = F.max(F.when(F.col("ready"), F.struct("fetched_at", "page_id")))["page_id"].alias("page_id")
+    chosen = materialize_as_table(readiness.groupBy("url").agg(newest))
+    replace_table(chosen.where("page_id IS NULL").select("url"), f"{output_folder}/not_ready")
+
+    items = scrape_records(snapshots.join(chosen, ["url", "page_id"], "semi"), "url", "page_id", rules=rules)
+    line = F.struct("item_no", minimal_record(list(map(F.col, rules.field_names))).alias("text"))
+    listings = items.groupBy("url", "page_id").agg(F.sort_array(F.collect_set(line))["text"].alias("lines"))
+    content = F.concat_ws("\r\n", minimal_record(list(map(F.lit, rules.field_names))), "lines", F.lit(""))
+    files = listings.select(
+        "url",
+        "page_id",
+        F.concat(F.sha2("url", 256), F.lit(".csv")).alias("file_name"),
+        F.size("lines").cast("long").alias("records"),
+        F.sha2(content, 256).alias("sha256"),
+        content.cast("binary").alias("content"),
+    )
+    manifest = write_files(files, output_folder).selectExpr("* EXCEPT (sha256)", "sha256")
+    return replace_table(manifest, f"{output_folder}/manifest")
+
+
 def weekly_fill_rates(snapshots: DataFrame, rules: ListRules = WEB_DIRECTORY) -> DataFrame:
     """Return each field's fill rate by week, beside the rate before. A sudden fall means the markup changed."""
     fields = list(rules.field_names)

@@ -56,6 +56,8 @@ FIELD_FORMATS = {
     "school_profile_url": r"https://www\.schools\.example/school/[^/\s]+/?",
 }
 
+TOP_GRADE_RANGES = 10
+
 PRINTED_DIRECTORY = TextRules(
     # The headers, footers and banners that a browser prints around the entries.
     noise=(
@@ -83,6 +85,9 @@ PRINTED_DIRECTORY = TextRules(
     fields=PRINT_FIELDS,
     required=("school_name", "address"),
     defaults=(("charter_type", "Charter"),),
+    details=("phone", "charter_type", "grade_levels", "sqrp_rating", "sqrp_rating_line"),
+    totals=(("with_phone", "phone_number"), ("with_rating", "sqrp_rating")),
+    rankings=(("grade_levels", TOP_GRADE_RANGES), ("sqrp_rating", None)),
 )
 
 # Accepts any state, any print date, phones without a space and names in capitals.

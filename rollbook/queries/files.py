@@ -1,10 +1,12 @@
 """Queries on files that are packed into tables of `(path, modified_at, content)`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.partitioning import spread
 from rollbook.plans.csv_imports import audit_csv_files
 from rollbook.plans.extraction import extract_records
+from rollbook.presets import DIRECTORY_REPAIRS, LENIENT_DIRECTORY
 from rollbook.sources.decoding import (
     PageDecoder,
     decode_errors,
@@ -18,7 +20,7 @@ from rollbook.workspace import materialize
 
 
 def _decode_table(spark: SparkSession, data_dir: str, table: str, decoder: PageDecoder) -> DataFrame:
-    return decode_files(spread(read_table(spark, data_dir, table).select("path", "content")), decoder)
+    return decode_files(read_table(spark, data_dir, table).select("path", "content"), decoder)
 
 
 def extract_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,13 @@ def extract_free_layout_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_records(materialize(_decode_table(spark, data_dir, "pdf_files", pdf_pages_by_layout)), key="path")
 
 
+def extract_browser_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract school records from browser prints, with any print date and with wrapped lines mended."""
+    decoder = partial(pdf_pages_by_layout, rules=LENIENT_DIRECTORY)
+    pages = materialize(_decode_table(spark, data_dir, "browser_pdfs", decoder))
+    return extract_records(pages, LENIENT_DIRECTORY, key="path", repairs=DIRECTORY_REPAIRS)
+
+
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each handed-in CSV file for missing or extra columns, ragged rows and lack of data."""
     return audit_csv_files(read_table(spark, data_dir, "csv_exports"))

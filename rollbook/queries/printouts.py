@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.pages import part_digests
 from rollbook.plans import extraction, print_job
 from rollbook.presets import DIRECTORY_REPAIRS, LENIENT_DIRECTORY
 from rollbook.queries.shared_sql import EXTRACTION, PRINT_COLUMNS, extraction_steps
@@ -85,6 +86,11 @@ texts AS (
 SELECT doc_id, good_pages, length(whole) AS text_length, sha256(whole) AS text_sha256 FROM texts"""
 
 
+def document_part_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest each document's whole text in parts of 4,096 bytes, so that a saved text can be verified piecewise."""
+    return part_digests(read_table(spark, data_dir, "printout_pages"), part_bytes=4096)
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the stripped lines without blanks, headers, footers, page numbers, print dates and banners."""
     return extraction.cleaned_lines(read_table(spark, data_dir, "printout_pages")).select(*_PLACE, "line")

@@ -9,9 +9,8 @@ from rollbook.functions import text
 from rollbook.operators import lines, profiling, records
 from rollbook.operators.pages import good_pages
 from rollbook.plans import extraction
-from rollbook.plans.print_job import TOP_GRADE_RANGES
 from rollbook.plans.web_job import scrape_records
-from rollbook.presets import FIELD_FORMATS, PRINT_FIELDS, PRINTED_DIRECTORY, WEB_DIRECTORY
+from rollbook.presets import FIELD_FORMATS, PRINT_FIELDS, PRINTED_DIRECTORY, TOP_GRADE_RANGES, WEB_DIRECTORY
 from rollbook.queries.shared_sql import EXTRACTION, LINE_IS_UPPER, PRINT_COLUMNS, pattern
 from rollbook.rules import ItemField
 from rollbook.sources.tables import read_table

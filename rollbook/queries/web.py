@@ -15,6 +15,11 @@ def web_directory_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_job.convert_web_pages(snapshots, run_folder(spark, "web-records")).records
 
 
+def publish_listing_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each listing's newest loaded page as one ordered CSV file, and return a manifest of the files."""
+    return web_job.publish_listings(read_table(spark, data_dir, "web_snapshots"), run_folder(spark, "listings"))
+
+
 def web_page_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which saved pages hold a loaded school list, and how many items each has."""
     return count_items(read_table(spark, data_dir, "web_snapshots").select("page_id", "url", "html"), WEB_DIRECTORY)

@@ -89,6 +89,9 @@ class TextRules:
         fields: The record's columns. The first receives the name.
         required: Fields without which a record is rejected.
         defaults: `(field, value)` for fields that are not `''` when unset.
+        details: The line types that a page may print beside an entry's name and not below it.
+        totals: `(item, field)` for each count of filled fields that the summary reports.
+        rankings: `(field, how many)` for each field whose most frequent values it lists; `None` for all.
     """
 
     noise: tuple[NoiseRule, ...]
@@ -97,6 +100,9 @@ class TextRules:
     fields: tuple[str, ...]
     required: tuple[str, ...]
     defaults: tuple[tuple[str, str], ...] = ()
+    details: tuple[str, ...] = ()
+    totals: tuple[tuple[str, str], ...] = ()
+    rankings: tuple[tuple[str, int | None], ...] = ()
 
     def __post_init__(self):
         used = {rule.field for rule in self.lines if rule.field} | set(self.required) | set(dict(self.defaults))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import find_paths, locate, require_replaceable
 from rollbook.functions.csv_text import minimal_record
-from rollbook.workspace import run_folder
+from rollbook.sinks.files import join_files
+from rollbook.workspace import scratch_folder
 
 _QUOTED_DIALECT = {
     "quoteAll": True,
@@ -42,43 +43,25 @@ def write_quoted_csv(rows: DataFrame, folder: str) -> bool:
 def write_ordered_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> bool:
     """Like `write_quoted_csv`, but write one file, sorted by the `order` columns, which are left out.
 
-    Sorting and encoding run in parallel. Only joining the finished parts is serial, as it must
-    be for a single file; their bytes are streamed, in constant memory.
+    The executors sort and encode the rows in parts and then join these. The file appears only once it is whole.
     """
     if rows.isEmpty():
         return False
     spark, cells = rows.sparkSession, rows.orderBy(*order).drop(*order)
-    staging = run_folder(spark, "csv-parts")
-    cells.write.option("maxRecordsPerFile", 0).csv(staging, **_QUOTED_DIALECT)
-    parts = sorted(find_paths(spark, staging, "part-*"), key=lambda part: (len(part), part))
-    _concatenate(spark, (quoted_header(cells.columns) + "\n").encode(), parts, path)
+    with scratch_folder(spark) as scratch:
+        cells.write.option("maxRecordsPerFile", 0).csv(f"{scratch}/parts", **_QUOTED_DIALECT)
+        parts = sorted(find_paths(spark, f"{scratch}/parts", "part-*"), key=lambda part: (len(part), part))
+        join_files(spark, (quoted_header(cells.columns) + "\n").encode(), parts, path)
     return True
 
 
-def _concatenate(spark: SparkSession, header: bytes, parts: Sequence[str], path: str) -> None:
-    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-    system, location = locate(spark, path)
-    target = system.create(location, True)
-    try:
-        target.write(header)
-        for part in parts:
-            part_system, part_location = locate(spark, part)
-            source = part_system.open(part_location)
-            try:
-                copy_bytes(source, target, 1 << 20)
-            finally:
-                source.close()
-    finally:
-        target.close()
-
-
 def write_minimal_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite `folder` with files that quote only where needed, end records in CRLF and each have the header.
 
     With no rows the header is still written. Missing parent folders are created.
 
     Told to end records in CRLF, Spark's CSV writer also rewrites the LFs inside cells. So the
-    records go through its text writer, which names the files `part-*.txt`.
+    records go through its text writer, and its files are then renamed to `part-*.csv`.
     """
     require_replaceable(rows.sparkSession, folder)
     header = minimal_record([F.lit(name) for name in rows.columns])
@@ -88,3 +71,7 @@ def write_minimal_csv(rows: DataFrame, folder: str) -> None:
     if rows.select(F.spark_partition_id()).head() != (0,):
         lines = rows.sparkSession.range(1, numPartitions=1).select(header).union(lines)
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
+    for part in find_paths(rows.sparkSession, folder, "part-*.txt"):
+        system, location = locate(rows.sparkSession, part)
+        if not system.rename(location, locate(rows.sparkSession, part.removesuffix("txt") + "csv")[1]):
+            raise OSError(f"Could not rename {part}")

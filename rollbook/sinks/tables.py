@@ -1,20 +1,27 @@
 """Parquet tables: replaced whole, or changed batch by batch so as to survive a stop at any moment.
 
-Each batch goes to a new folder, which counts only once Spark has marked it `_SUCCESS`. No batch is
+Each batch goes to a new folder, which counts only once it is marked complete. No batch is
 overwritten or deleted, so readers always see whole ones. A table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.filesystem import find_paths, literal_path, require_replaceable
-from rollbook.operators.partitioning import rows_with_keys
+from rollbook.filesystem import exists, find_paths, literal_path, read_text, require_replaceable, write_new_text
+from rollbook.operators.partitioning import broadcast_if_small, look_up, total_bytes
+from rollbook.session import session_setting
+
+BUCKETS_SETTING = "spark.rollbook.table.buckets"
+"""How many buckets a new `KeyedTable` gets unless it is told; without the setting, one for each core."""
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def text_columns(names: Sequence[str]) -> str:
@@ -29,53 +36,68 @@ def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
+def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    # Left alone, Spark lists the folders with a task for each, however few cores there are.
+    with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return spark.read.schema(schema).parquet(*map(literal_path, folders))
+
+
 class AppendTable:
-    """Rows appended in numbered batches, each batch at most once."""
+    """Rows appended in numbered batches, each batch at most once. Appending looks at no other batch."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, StructType.fromDDL(schema)
 
-    def batches(self) -> dict[int, str]:
-        """Return the folder of each finished batch, by number."""
-        folders = [marker.rpartition("/")[0] for marker in find_paths(self.spark, self.folder, "*/_SUCCESS")]
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in sorted(folders)}
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store `rows` as batch `batch_id`, unless an earlier attempt already did."""
-        if not find_paths(self.spark, self.folder, f"{batch_id:010d}-*/_SUCCESS"):
-            attempt = f"{self.folder}/{batch_id:010d}-{uuid.uuid4().hex}"
+        if not self._finished(batch_id):
+            attempt = f"{self.folder}/{batch_id}/{uuid.uuid4().hex}"
             rows.to(self.schema).write.option(_MARK_SUCCESS, True).parquet(attempt)
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """Return the rows of all finished batches, or of those in `folders`."""
-        folders = list(self.batches().values()) if folders is None else folders
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(literal_path, folders))
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """Return the rows of all finished batches, or of one."""
+        return _read_folders(self.spark, self.schema, self._finished("*" if batch_id is None else batch_id))
+
+    def _finished(self, batches: int | str) -> list[str]:
+        return [mark.rpartition("/")[0] for mark in find_paths(self.spark, self.folder, f"{batches}/*/_SUCCESS")]
 
 
 class KeyedTable:
     """One current row per key, changed by upserts and deletes.
 
-    A merge writes only the rows that change. A read takes each key's latest row, and every
-    `compact_every` merges that result is stored as a snapshot, from which later reads start.
+    Rows lie in `buckets` by a hash of the key columns `bucket_by`; choose about one for each gigabyte
+    that the table will hold. A merge writes only the rows that change, and a read takes the latest
+    row of each key from the buckets that it needs. A bucket with more than `compact_every` folders
+    is rewritten as one. Each merge ends with a numbered manifest that names the folders in use.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_every: int = 16):
-        self.keys, self.columns, self._compact_every = list(keys), StructType.fromDDL(schema).names, compact_every
-        stored_schema = f"{schema}, _version BIGINT, _is_live BOOLEAN"
-        self._changes = AppendTable(spark, f"{folder}/changes", stored_schema)
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", stored_schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+        compact_every: int = 16,
+    ):
+        self.spark, self.folder, self.keys, self.columns = spark, folder, list(keys), StructType.fromDDL(schema).names
+        self._schema = StructType.fromDDL(f"{schema}, _version BIGINT, _is_live BOOLEAN")
+        self._bucket_by, self._compact_every = list(bucket_by or keys), compact_every
+        buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+        self._merges, self._manifest = 0, {"version": -1, "buckets": [[] for _ in range(buckets)]}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or only those that agree with a row of `matching` in its key columns."""
-        stored = self._changes.read(self._folders()[0])
-        if matching is not None:
-            stored = rows_with_keys(stored, matching)
-        values = [name for name in self.columns if name not in self.keys]
-        latest = F.max_by(F.struct("_is_live", *values), F.struct("_version", "_is_live")).alias("_row")
-        current = stored.groupBy(*self.keys).agg(latest).where("_row._is_live")
-        return current.select(*[name if name in self.keys else f"_row.{name}" for name in self.columns])
+        """Return the current rows, or those that agree with a row of `matching`, which has the `bucket_by` columns."""
+        buckets = self._current()["buckets"]
+        if matching is None or not any(buckets):
+            return self._latest(self._stored(buckets, range(len(buckets))))
+        wanted = matching.distinct()
+        touched, size = wanted.agg(F.collect_set(self._bucket()), total_bytes()).first()
+        stored = self._stored(buckets, touched)
+        return self._latest(look_up(stored, broadcast_if_small(wanted, size), wanted.columns, "semi"))
 
     def merge(
         self,
@@ -88,29 +110,69 @@ class KeyedTable:
 
         An upsert that fails the condition `keep` removes its key too.
 
-        Streams pass their batch number as `version`: a version that is already stored is skipped,
+        Streams pass their batch number as `version`: a version that the table has reached is skipped,
         so a batch that is replayed after a stop takes effect once.
         """
-        if version is None:
-            version = max([-1, *self._changes.batches(), *self._snapshots.batches()]) + 1
+        manifest = self._current()
+        version = manifest["version"] + 1 if version is None else version
+        if version <= manifest["version"]:
+            return
         changes = upserts.select(*self.columns, F.lit(True if keep is None else keep).alias("_is_live"))
         if deletes is not None:
             removed = deletes.select(*self.keys, F.lit(False).alias("_is_live"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._changes.append(changes.withColumn("_version", F.lit(version)), version)
+        buckets = [old + new for old, new in zip(manifest["buckets"], self._write(changes, version))]
 
-        if version - max(self._snapshots.batches(), default=-1) >= self._compact_every:
-            snapshot = self.read().withColumns({"_version": F.lit(version), "_is_live": F.lit(True)})
-            self._snapshots.append(snapshot, version)
+        if scattered := [bucket for bucket, parts in enumerate(buckets) if len(parts) > self._compact_every]:
+            current = self._latest(self._stored(buckets, scattered)).withColumn("_is_live", F.lit(True))
+            compacted = self._write(current, version)
+            for bucket in scattered:
+                buckets[bucket] = compacted[bucket]
+        manifest = {"version": version, "buckets": buckets}
+        write_new_text(self.spark, self._manifest_path(self._merges), json.dumps(manifest))
 
     def superseded_folders(self) -> list[str]:
-        """Return the folders that new reads no longer need, for a retention job to remove."""
-        return self._folders()[1]
-
-    def _folders(self) -> tuple[list[str], list[str]]:
-        """Split the finished folders into those that hold the current rows and those that are superseded."""
-        snapshots, changes = self._snapshots.batches(), self._changes.batches()
-        base = max(snapshots, default=-1)
-        current = [folder for version, folder in snapshots.items() if version == base]
-        current += [folder for version, folder in changes.items() if version > base]
-        return current, [folder for version, folder in [*snapshots.items(), *changes.items()] if version < base]
+        """Return the folders that new reads no longer need, for a retention job to remove between merges."""
+        in_use = {f"{part}/_bucket={n}" for n, parts in enumerate(self._current()["buckets"]) for part in parts}
+        folders = find_paths(self.spark, self.folder, "rows/*/_bucket=*")
+        return [folder for folder in folders if folder.rpartition("/rows/")[2] not in in_use]
+
+    def _current(self) -> dict:
+        """Return the newest manifest. They are numbered without gaps, so a few probes find it without a listing."""
+
+        def is_unused(number: int) -> bool:
+            return not exists(self.spark, self._manifest_path(number))
+
+        ahead = 1
+        while not is_unused(self._merges + ahead - 1):
+            ahead *= 2
+        if ahead > 1:
+            self._merges += bisect_left(range(self._merges, self._merges + ahead - 1), True, key=is_unused)
+            self._manifest = json.loads(read_text(self.spark, self._manifest_path(self._merges - 1)))
+        return self._manifest
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.folder}/manifests/{number}.json"
+
+    def _bucket(self) -> Column:
+        typed = [F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by]
+        return F.pmod(F.hash(*typed), len(self._manifest["buckets"]))
+
+    def _write(self, rows: DataFrame, version: int) -> list[list[str]]:
+        """Write a new part, and return for each bucket a list with its name if the bucket got rows."""
+        part, count = f"{version}-{uuid.uuid4().hex}", len(self._manifest["buckets"])
+        typed = rows.withColumn("_version", F.lit(version)).to(self._schema).withColumn("_bucket", self._bucket())
+        typed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.folder}/rows/{part}")
+        folders = find_paths(self.spark, self.folder, f"rows/{part}/_bucket=*")
+        filled = {int(folder.rpartition("=")[2]) for folder in folders}
+        return [[part] if bucket in filled else [] for bucket in range(count)]
+
+    def _stored(self, buckets: list[list[str]], wanted: Iterable[int]) -> DataFrame:
+        folders = [f"{self.folder}/rows/{part}/_bucket={bucket}" for bucket in wanted for part in buckets[bucket]]
+        return _read_folders(self.spark, self._schema, folders)
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        values = [name for name in self.columns if name not in self.keys]
+        latest = F.max_by(F.struct("_is_live", *values), F.struct("_version", "_is_live")).alias("_row")
+        current = stored.groupBy(*self.keys).agg(latest).where("_row._is_live")
+        return current.select(*[name if name in self.keys else f"_row.{name}" for name in self.columns])

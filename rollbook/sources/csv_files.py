@@ -1,19 +1,66 @@
 """Read CSV: files that share a header, files that each have their own, and raw lines."""
 
+import csv
+import io
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import literal_path
+from rollbook.filesystem import literal_path, locate_in_task
 from rollbook.functions.csv_text import split_cells, split_records, unquote
+from rollbook.functions.text import or_empty
+from rollbook.operators.expand import expand_rows
+from rollbook.sources.files import deal_out, list_files
+
+_LONGEST_CELL = 2**31 - 1
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read files with one common header as strings, empty cells being `''`.
+def read_csv(spark: SparkSession, path: str, multi_line: bool = True, only_lf: bool = False) -> DataFrame:
+    """Read files with one common header as strings, empty cells being `''`. Cells come back unchanged.
 
-    Where no cell holds a line break, turn `multi_line` off so that large files can be split.
+    Spark's reader would turn a CRLF inside a cell into an LF if the records end in CRLF, so it is used
+    only where that cannot happen. Set `only_lf` if the records end in LF. Turn `multi_line` off if no
+    cell holds a line break, which also lets large files be split.
     """
-    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-    return spark.read.csv(literal_path(path), **options).fillna("")
+    if only_lf or not multi_line:
+        options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
+        return spark.read.csv(literal_path(path), lineSep="\n" if only_lf else None, **options).fillna("")
+
+    listing = list_files(spark, path).where("length > 0 AND NOT path RLIKE '(^|/)(_SUCCESS$|_temporary/)'")
+    first = csv_headers(listing.orderBy("path").limit(1)).head()
+    header = (first and first.header) or []
+    agrees = F.assert_true(F.col("header") == F.lit(header), F.concat(F.lit("Another header in "), "path"))
+    cells = [or_empty(F.get("cells", place)).alias(name or f"_c{place}") for place, name in enumerate(header)]
+    return csv_rows(listing).where(agrees.isNull()).select(cells)
+
+
+def csv_headers(listing: DataFrame) -> DataFrame:
+    """Return the `path` and `header` cells of each listed file; null if it has no record."""
+    return expand_rows(_located(listing), "file", lambda file: [(next(_records(file), None),)], "header ARRAY<STRING>")
+
+
+def csv_rows(listing: DataFrame) -> DataFrame:
+    """Return `path`, `header` and `cells` for each data record of the listed files, which are streamed."""
+
+    def rows(file: str) -> Iterator[tuple]:
+        records = _records(file)
+        header = next(records, None)
+        return ((header, cells) for cells in records)
+
+    return expand_rows(_located(listing), "file", rows, "header ARRAY<STRING>, cells ARRAY<STRING>")
+
+
+def _located(listing: DataFrame) -> DataFrame:
+    return deal_out(listing).selectExpr("path", "root || path AS file")
+
+
+def _records(file: str) -> Iterator[list[str]]:
+    """Yield the records of a UTF-8 file, without a leading byte order mark and without empty lines."""
+    csv.field_size_limit(_LONGEST_CELL)
+    system, path = locate_in_task(file)
+    with io.TextIOWrapper(system.open_input_file(path), "utf-8-sig", "replace", newline="") as text:
+        yield from filter(None, csv.reader(text))
 
 
 def split_csv_files(files: DataFrame) -> DataFrame:

@@ -7,11 +7,15 @@ from functools import partial
 from operator import methodcaller
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import or_empty, strip
 from rollbook.operators.expand import expand_rows
-from rollbook.operators.layout import RUN_TYPE, text_in_reading_order
+from rollbook.operators.layout import DETAIL, NAME, NOISE, RUN_TYPE, text_in_reading_order
+from rollbook.operators.lines import is_noise, line_type
+from rollbook.presets import PRINTED_DIRECTORY
+from rollbook.rules import UNKNOWN, TextRules
 from rollbook.sources import pdf
 from rollbook.sources.pdf_glyphs import page_runs
 
@@ -80,11 +84,20 @@ def pdf_pages(files: DataFrame) -> DataFrame:
     return python_decoder(pdf.open_pages, pdf.page_text)(files)
 
 
-def pdf_pages_by_layout(files: DataFrame) -> DataFrame:
-    """Decode PDFs as browsers print them: embedded fonts, glyphs placed one by one, several columns."""
+def pdf_pages_by_layout(files: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
+    """Decode PDFs as browsers print them: embedded fonts, glyphs placed one by one, several columns.
+
+    The `rules` tell a column of entries from details that stand beside the names.
+    """
+    kinds = F.create_map(*map(F.lit, [UNKNOWN, NAME, *(word for name in rules.details for word in (name, DETAIL))]))
+
+    def kind_of(text: Column) -> Column:
+        line = strip(text)
+        return F.when(is_noise(line, rules), NOISE).otherwise(or_empty(F.try_element_at(kinds, line_type(line, rules))))
+
     read_runs = partial(read_pages, open_pages=pdf.open_pages, read_page=page_runs)
     drawn = expand_rows(files, "content", read_runs, f"page_no INT, runs ARRAY<{RUN_TYPE}>, error STRING")
-    return text_in_reading_order(drawn).withColumn("text", F.expr("IF(error IS NULL, text, NULL)"))
+    return text_in_reading_order(drawn, kind_of).withColumn("text", F.expr("IF(error IS NULL, text, NULL)"))
 
 
 def pypdf_pages(files: DataFrame) -> DataFrame:

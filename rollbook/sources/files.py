@@ -1,58 +1,112 @@
 """Folders of files as tables of `(path, modified_at, content)`.
 
-Spark lists a folder on one machine and opens its files one by one, which suits up to some
-millions of them. Beyond that, pack the files into Parquet with these three columns; every
-job takes such a table in place of a folder.
+The executors list the tree and read the files. Spark's own file source would list on one machine,
+pass over empty files and names that start with `_` or `.`, and fail on a name with a colon.
 """
 
-from urllib.parse import unquote, urlsplit
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
+from functools import cache, partial, reduce
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import base_folder, literal_path, locate, require_path
-from rollbook.session import session_setting
+from rollbook.filesystem import base_folder, locate, locate_in_task, require_path
+from rollbook.operators.expand import expand_rows
+from rollbook.operators.partitioning import shuffle_partitions
+from rollbook.sources.tables import FILES_SCHEMA
+from rollbook.workspace import materialize
 
 PDF_NAMES = "*.[pP][dD][fF]"
 HTML_NAMES = "*.{[hH][tT][mM],[hH][tT][mM][lL]}"
 
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+LISTING_SCHEMA = "root STRING, path STRING, modified_at TIMESTAMP, length BIGINT"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+ENTRIES_PER_TASK = 10_000
+"""A task that has listed this many entries hands the folders that it has not reached to other tasks."""
+
+_BYTES_PER_BATCH = 16 << 20
 
 
 def scan_files(spark: SparkSession, path: str, pattern: str = "*", include_empty: bool = False) -> DataFrame:
-    """Read a file, or the files of a folder tree whose names match the glob `pattern`.
+    """Read the files that `list_files` finds. Files of no bytes give a row only with `include_empty`."""
+    listing = list_files(spark, path, pattern)
+    return read_files(listing if include_empty else listing.where("length > 0"))
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*", per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """List a file, or the files of a folder tree whose names match the glob `pattern`, in `LISTING_SCHEMA`.
 
-    Paths are relative to the folder. As everywhere in Spark, names that start with `_` or `.`
-    are hidden. Files of no bytes give a row only with `include_empty`.
+    Each `path` is relative to the folder `root`. Only Hadoop's checksums of other files are left out.
 
     Raises:
         FileNotFoundError: `path` does not exist.
     """
     require_path(spark, path)
     root = base_folder(spark, path)
-    # Left alone, Spark lists the tree with a task for every subfolder, however few cores there are.
-    with session_setting(spark, _LISTING_TASKS, max(2 * spark.sparkContext.defaultParallelism, 32)):
-        scan = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = relative_files(scan, root)
-    return files.unionByName(_empty_files(scan, files, root), allowMissingColumns=True) if include_empty else files
-
-
-def relative_files(scan: DataFrame, root: str) -> DataFrame:
-    """Turn rows of Spark's `binaryFile` source into files with paths relative to `root`."""
-    relative_path = F.substr("path", F.lit(len(root) + 1)).alias("path")
-    return scan.select(relative_path, F.col("modificationTime").alias("modified_at"), "content")
-
-
-def _empty_files(scan: DataFrame, files: DataFrame, root: str) -> DataFrame:
-    """Spark lists empty files but never reads them, so they are its listing less what it reads."""
-    spark = scan.sparkSession
-    prefix = locate(spark, root)[1].toUri().getPath().rstrip("/") + "/"
-    listed = pa.array((unquote(urlsplit(uri).path).removeprefix(prefix) for uri in scan.inputFiles()), pa.string())
-    unread = spark.createDataFrame(pa.table({"path": listed})).join(files.select("path"), "path", "anti")
-    return unread.withColumn("content", F.lit(b""))
+    walk = partial(_walk, root, _alternatives(pattern), per_task)
+    start = locate(spark, path)[1].toString()[len(root) :]
+    pending, listed = spark.range(1, numPartitions=1).select(F.lit(start).alias("start")), []
+    while True:
+        listed.append(materialize(expand_rows(pending, "start", walk, LISTING_SCHEMA)))
+        folders = listed[-1].where("length IS NULL").selectExpr("path AS start")
+        if folders.isEmpty():
+            return reduce(DataFrame.union, listed).where("length IS NOT NULL")
+        pending = folders.repartition(shuffle_partitions(spark), "start")
+
+
+def deal_out(listing: DataFrame) -> DataFrame:
+    """Spread the rows of a listing over the cluster. They are small, but each stands for a whole file."""
+    return listing.repartition(shuffle_partitions(listing.sparkSession), "path")
+
+
+def read_files(listing: DataFrame) -> DataFrame:
+    """Read the files of a listing as `(path, modified_at, content)`."""
+    return deal_out(listing).mapInArrow(_read_contents, FILES_SCHEMA)
+
+
+def _alternatives(pattern: str) -> list[str]:
+    """Write out the choices in braces of a glob."""
+    if not (choice := re.search(r"\{([^{}]*)\}", pattern)):
+        return [pattern]
+    before, after = pattern[: choice.start()], pattern[choice.end() :]
+    return [plain for option in choice[1].split(",") for plain in _alternatives(before + option + after)]
+
+
+def _walk(root: str, patterns: list[str], budget: int, start: str) -> Iterator[tuple]:
+    """Yield the files from `start` down and, without a length, the folders left when the budget is spent."""
+    system, base = locate_in_task(root)
+    pending = deque([system.get_file_info(f"{base}/{start}".rstrip("/"))])
+    while pending and budget > 0:
+        entry = pending.popleft()
+        entries = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(entry.path))
+        budget -= len(entries) + 1
+        pending.extend(entry for entry in entries if entry.type == fs.FileType.Directory)
+        checksums = {f".{entry.base_name}.crc" for entry in entries}
+        for entry in entries:
+            name = entry.base_name
+            if entry.is_file and name not in checksums and any(fnmatchcase(name, glob) for glob in patterns):
+                yield root, entry.path[len(base) + 1 :], entry.mtime_ns // 1000, entry.size
+    yield from ((root, folder.path[len(base) + 1 :], None, None) for folder in pending)
+
+
+def _read_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    located = cache(locate_in_task)
+    for batch in batches:
+        contents, held = [], 0
+        for end, (root, path) in enumerate(zip(batch["root"].to_pylist(), batch["path"].to_pylist()), start=1):
+            system, base = located(root)
+            with system.open_input_stream(f"{base}/{path}", compression=None) as file:
+                contents.append(file.readall())
+            held += len(contents[-1])
+            if held >= _BYTES_PER_BATCH or end == len(batch):
+                files = batch.slice(end - len(contents), len(contents)).select(["path", "modified_at"])
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
 
 
 def describe_files(files: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ class Markup(NamedTuple):
     last_texts: dict[int, int]
     texts: list[str]
 
-    def text(self, element: int) -> str:
-        """Return the element's text nodes joined with nothing between them."""
-        return "".join(self.texts[self.first_texts[element] : self.last_texts[element]])
+    def text(self, element: int, separator: str = "") -> str:
+        """Return the element's text nodes, by default joined with nothing between them."""
+        return separator.join(filter(None, self.texts[self.first_texts[element] : self.last_texts[element]]))
 
 
 class _TagCache(dict):

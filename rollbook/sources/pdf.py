@@ -8,6 +8,9 @@ import zlib
 from collections.abc import Iterator
 from typing import Any, NamedTuple
 
+MAX_STREAM_BYTES = 64 << 20
+"""A page whose content inflates beyond this is reported as failed, before it can use up the worker's memory."""
+
 _TOKEN = re.compile(
     rb"(?:[\s\0]|%[^\r\n]*+)*+(?:"
     rb"\((?P<string>(?:[^\\()]++|\\.)*+)\)|(?P<nested>\()|(?P<open><<|\[)|(?P<close>>>|\])|<(?P<hex>[^>]*+)>"
@@ -52,7 +55,10 @@ class Page(NamedTuple):
         for name in filters if isinstance(filters, list) else [filters]:
             if name != "/FlateDecode":
                 raise PdfError(f"unsupported stream filter {name}")
-            data = zlib.decompress(data)
+            inflater = zlib.decompressobj()
+            data = inflater.decompress(data, MAX_STREAM_BYTES)
+            if not inflater.eof:
+                raise PdfError(f"a stream is cut short or inflates to more than {MAX_STREAM_BYTES} bytes")
         return data
 
 
@@ -60,7 +66,7 @@ def open_pages(content: bytes) -> list[Page]:
     """Return a file's pages in page-tree order."""
     if not content.startswith(b"%PDF-"):
         raise PdfError("no PDF header")
-    if not _FILE_END.search(content[-1024:]):
+    if not _FILE_END.match(content, max(content.rfind(b"startxref"), 0)):
         raise PdfError("no closing trailer")
     objects, trailer = _read_objects(content)
     if "/Encrypt" in trailer:

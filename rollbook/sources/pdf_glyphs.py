@@ -10,6 +10,7 @@ _IDENTITY = (1, 0, 0, 1, 0, 0)
 _STATE_OPERATORS = {"Tc": "char_spacing", "Tw": "word_spacing", "Tz": "percent_wide", "TL": "leading"}
 # In thousandths of the font size. The standard fonts come without widths.
 _TYPICAL_WIDTH = 500
+_STEEPEST_SLOPE = 0.01
 
 
 class Run(NamedTuple):
@@ -100,6 +101,8 @@ def _draw(page: Page, content, resources, style: _Style) -> Iterator[Run]:
             a, b, _, d, x, y = _multiply(line, style.to_page)
             for piece in operands[-1] if operator == "TJ" else operands[-1:]:
                 text, width = _measure(piece, style)
+                if text.strip() and abs(b) >= _STEEPEST_SLOPE * a:
+                    raise PdfError("the page has text that is not upright")
                 if text:
                     yield Run(x + a * advance, x + a * (advance + width), y + b * advance, abs(style.size * d), text)
                 advance += width

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 FILES_SCHEMA = "path STRING, modified_at TIMESTAMP, content BINARY"
+SNAPSHOTS_SCHEMA = "page_id BIGINT, url STRING, fetched_at TIMESTAMP, html STRING"
 
 SCHEMAS = {
     "pdf_files": FILES_SCHEMA,
+    "browser_pdfs": FILES_SCHEMA,
     "printout_files": FILES_SCHEMA,
     "csv_exports": FILES_SCHEMA,
     "printouts": "doc_id BIGINT, region_id BIGINT, printed_at TIMESTAMP, page_count INT",
     "printout_pages": "doc_id BIGINT, page_no INT, text STRING, error STRING, decoded_at TIMESTAMP",
-    "web_snapshots": "page_id BIGINT, url STRING, fetched_at TIMESTAMP, html STRING",
+    "web_snapshots": SNAPSHOTS_SCHEMA,
+    "redesigned_snapshots": SNAPSHOTS_SCHEMA,
     "pages": "page_id BIGINT, url STRING, html STRING",
     "scrape_archive": (
         "run_id BIGINT, item_no INT, url STRING, scraped_at TIMESTAMP, name STRING, link STRING,"

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import utc_date
 from rollbook.operators.lines import LINE_PLACE, PLACE_PARTS, count_kept_lines, route
-from rollbook.operators.pages import is_good_page
-from rollbook.operators.partitioning import look_up_batch
-from rollbook.operators.records import fill_defaults, fold_within, is_complete, reading_order, segment
+from rollbook.operators.ordered import BLOCK, SPLIT
+from rollbook.operators.pages import is_good_page, page_block
+from rollbook.operators.records import fill_defaults, fold_within, is_complete, segment
 from rollbook.plans.extraction import classified_lines
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import TextRules
-from rollbook.sinks.tables import AppendTable, KeyedTable, text_columns
+from rollbook.sinks.tables import KeyedTable, text_columns
 from rollbook.streaming.runner import StreamJob
-from rollbook.workspace import cached, materialize
+from rollbook.workspace import materialize
 
 _PLACE = ("doc_id", "page_no", "line_no")
 _PLACE_SCHEMA = "doc_id BIGINT, page_no INT, line_no INT"
@@ -24,8 +24,8 @@ class AssembledRecords(StreamJob):
 
     Each page is folded on its own. A record between two names of one page is final at once.
     Other pages can only touch a page's *open ends*: what precedes its first name, and its last
-    record. These are stored, and a batch joins up its own open ends with those around them.
-    So no page is ever too late, and no text is parsed twice.
+    record. These are stored, and a batch rewrites only the records that its own open ends
+    begin, continue or cut short. So no page is ever too late, and no text is parsed twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: TextRules = PRINTED_DIRECTORY):
@@ -33,44 +33,36 @@ class AssembledRecords(StreamJob):
         self.rules = rules
         self.records = KeyedTable(spark, f"{folder}/records", f"{_PLACE_SCHEMA}, {text_columns(rules.fields)}", _PLACE)
         piece_schema = f"{_PLACE_SCHEMA}, is_start BOOLEAN, {text_columns(rules.line_fields)}"
-        self.open_ends = AppendTable(spark, f"{folder}/open_ends", piece_schema)
+        self.open_ends = KeyedTable(spark, f"{folder}/open_ends", piece_schema, _PLACE, bucket_by=["doc_id"])
 
     def store_batch(self, pages: DataFrame, batch_id: int) -> None:
         """Add, alter and withdraw the records that one batch of pages touches."""
-        rules, columns = self.rules, self.open_ends.schema.names
+        rules, columns = self.rules, self.open_ends.columns
         folded = fold_within(route(classified_lines(pages, rules), rules), rules, ["doc_id", "page_no"])
         is_open = "record_no IN (0, max(record_no) OVER (PARTITION BY doc_id, page_no)) AS _is_open"
         pieces = folded.selectExpr("doc_id", *PLACE_PARTS, "record_no > 0 AS is_start", *rules.line_fields, is_open)
 
-        with cached(pieces):
-            new_ends, final = pieces.where("_is_open").select(*columns), pieces.where("NOT _is_open")
-            with cached(new_ends.union(self._open_ends_around(new_ends).select(*columns)).distinct()) as ends:
-                joined = self._join_up(ends)
-                records = fill_defaults(joined.union(final.select(*joined.columns)), rules)
-                self.records.merge(records, keep=is_complete(rules), version=batch_id)
-            self.open_ends.append(new_ends, batch_id)
-
-    def _open_ends_around(self, new_ends: DataFrame) -> DataFrame:
-        """Return each document's stored ends from the last name before its new pages up to the first after them."""
-        arrived = new_ends.groupBy("doc_id").agg(F.expr("struct(min(page_no) AS low, max(page_no) AS high) AS _new"))
-        stored = self.open_ends.read().selectExpr("*", f"{LINE_PLACE} AS place")
-        nearest_names = [
-            F.expr("max(place) FILTER (WHERE is_start AND page_no < _new.low) AS _name_before"),
-            F.expr("min(place) FILTER (WHERE is_start AND page_no > _new.high) AS _name_after"),
-        ]
-        reach = materialize(look_up_batch(stored, arrived, ["doc_id"]).groupBy("doc_id").agg(*nearest_names))
-        in_reach = "(place < _name_before OR place >= _name_after) IS NOT TRUE"
-        return look_up_batch(stored, reach, ["doc_id"]).where(in_reach)
-
-    def _join_up(self, ends: DataFrame) -> DataFrame:
-        """Fold each opening piece together with the pieces that continue it."""
+        pieces = materialize(pieces)
+        new_ends, final = pieces.where("_is_open").select(*columns), pieces.where("NOT _is_open")
+        joined = self._touched_records(new_ends)
+        records = fill_defaults(joined.union(final.select(*joined.columns)), rules)
+        self.records.merge(records, keep=is_complete(rules), version=batch_id)
+        self.open_ends.merge(new_ends, version=batch_id)
+
+    def _touched_records(self, new_ends: DataFrame) -> DataFrame:
+        """Fold the records that hold a new piece or end at a new name, each with all its stored pieces."""
+        stored = self.open_ends.read(matching=new_ends.select("doc_id")).join(new_ends, list(_PLACE), "anti")
+        ends = materialize(new_ends.selectExpr("*", "true AS is_new").unionByName(stored, allowMissingColumns=True))
+        # A name that is new also tells the record before it, with a row that has no piece.
+        piece = f"IF(told = record_no, {LINE_PLACE}, NULL)"
         fields = self.rules.line_fields
-        last_values = [F.expr(f"max_by({name}, nvl2({name}, {LINE_PLACE}, NULL)) AS {name}") for name in fields]
+        last_values = [F.expr(f"max_by({name}, nvl2({name}, {piece}, NULL)) AS {name}") for name in fields]
         return (
-            reading_order("doc_id")
-            .apply(ends, segment)
-            .groupBy("doc_id", "record_no")
-            .agg(F.expr(f"min({LINE_PLACE}) AS place"), *last_values)
+            segment(ends.withColumns({BLOCK: page_block(), SPLIT: F.lit(True)}))
+            .selectExpr("*", "explode(sequence(record_no - IF(is_new AND is_start, 1, 0), record_no)) AS told")
+            .groupBy("doc_id", "told")
+            .agg(F.expr(f"min({piece}) AS place"), F.bool_or("is_new").alias("is_touched"), *last_values)
+            .where("is_touched AND told > 0")
             .selectExpr("doc_id", *PLACE_PARTS, *fields)
         )
 
@@ -83,7 +75,7 @@ class DecodeHealth(StreamJob):
     """Counts pages received, pages failed and usable lines for each day of decoding.
 
     A redelivery counts once however late it comes, so the stream's state holds the key of every
-    page and has no watermark. For a large corpus, configure the RocksDB state store.
+    page and has no watermark. It lies in RocksDB, on disk, unless the session has chosen another store.
     """
 
     output_mode = "update"
@@ -92,7 +84,7 @@ class DecodeHealth(StreamJob):
         super().__init__(folder)
         self.rules = rules
         schema = "decode_date DATE, received_pages BIGINT, failed_pages BIGINT, failure_rate DOUBLE, kept_lines BIGINT"
-        self.days = KeyedTable(spark, f"{folder}/days", schema, ["decode_date"])
+        self.days = KeyedTable(spark, f"{folder}/days", schema, ["decode_date"], buckets=1)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         """Reduce each page to a few numbers, drop redeliveries and keep running totals per day."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import utc_month
-from rollbook.operators.partitioning import rows_with_keys, spread
+from rollbook.operators.partitioning import rows_with_keys
 from rollbook.plans.extraction import extract_records
 from rollbook.presets import PRINT_FIELDS
 from rollbook.sinks.tables import AppendTable, KeyedTable, text_columns
@@ -18,7 +18,7 @@ _ERRORS = f"{_FILE}, page_no INT, status STRING, error STRING"
 
 
 def _decode(files: DataFrame, decoder: PageDecoder) -> DataFrame:
-    return decode_files(spread(files.select("path", "modified_at", "content")), decoder)
+    return decode_files(files.select("path", "modified_at", "content"), decoder)
 
 
 def _file_records(pages: DataFrame) -> DataFrame:
@@ -84,9 +84,9 @@ class CurrentDirectories:
     def __init__(self, spark: SparkSession, folder: str, decoder: PageDecoder = form_feed_pages):
         self.decoder = decoder
         schema = f"folder STRING, record_no BIGINT, {_FILE}, {text_columns(PRINT_FIELDS)}"
-        self.records = KeyedTable(spark, f"{folder}/records", schema, ["folder", "record_no"])
+        self.records = KeyedTable(spark, f"{folder}/records", schema, ["folder", "record_no"], bucket_by=["folder"])
         self.errors = KeyedTable(spark, f"{folder}/errors", _ERRORS, ["path", "modified_at", "page_no"])
-        self.finished = AppendTable(spark, f"{folder}/finished", _FILE)
+        self.finished = KeyedTable(spark, f"{folder}/finished", _FILE, ["path", "modified_at"])
 
     def refresh(self, files: DataFrame) -> None:
         """Take in the files that no earlier run has finished.
@@ -94,13 +94,14 @@ class CurrentDirectories:
         They are marked finished last, and the steps before that can be repeated,
         so a run that stops halfway is completed by offering its files again.
         """
-        unfinished = files.select("path", "modified_at").subtract(self.finished.read())
+        offered = files.select("path", "modified_at")
+        unfinished = offered.subtract(self.finished.read(matching=offered))
         with cached(_decode(rows_with_keys(files, unfinished), self.decoder)) as pages:
             self.errors.merge(decode_errors(pages).hint("rebalance"))
             folder = F.regexp_extract("path", "(?s)^(.*)/", 1)
             with cached(_file_records(pages).withColumn("folder", folder)) as records:
                 keep_newest_editions(self.records, records, "folder", ["modified_at", "path"])
-            self.finished.append(pages.select("path", "modified_at").distinct(), len(self.finished.batches()))
+            self.finished.merge(pages.select("path", "modified_at").distinct())
 
     def read(self) -> DataFrame:
         """Return the current records of every folder."""

@@ -1,27 +1,53 @@
 """Stream sources, and the one way in which every stream here is run."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.filesystem import base_folder, literal_path, require_path
-from rollbook.sources.files import BINARY_FILE_SCHEMA, relative_files
+from rollbook.filesystem import literal_path, require_path
+from rollbook.session import session_setting
+from rollbook.sinks.tables import AppendTable, KeyedTable
+from rollbook.sources.files import LISTING_SCHEMA, list_files, read_files
 from rollbook.sources.tables import SCHEMAS
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_OFF_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # By default a file source ignores files that are a week older than the newest it has seen.
 _EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
 
 
-def watch_files(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = 10_000) -> DataFrame:
-    """Stream the files that appear in a folder tree as `(path, modified_at, content)`.
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder tree whose new files a `StreamJob` can follow."""
+
+    spark: SparkSession
+    folder: str
+    pattern: str
+
+    def ticks(self) -> DataFrame:
+        """Return a stream that has one row in each batch, to prompt a look at the folder."""
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    def batch(self, ledger: str, batch_id: int) -> DataFrame:
+        """List the files that no earlier batch has had. They are noted in `ledger`, so a replay gets the same."""
+        arrivals = AppendTable(self.spark, f"{ledger}/arrivals", LISTING_SCHEMA)
+        seen = KeyedTable(self.spark, f"{ledger}/seen", "path STRING", ["path"])
+        arrivals.append(list_files(self.spark, self.folder, self.pattern).join(seen.read(), "path", "anti"), batch_id)
+        seen.merge(arrivals.read(batch_id), version=batch_id)
+        return arrivals.read(batch_id)
+
+
+def watch_files(spark: SparkSession, folder: str, pattern: str = "*") -> WatchedFolder:
+    """Offer the files that appear in a folder tree, whatever their names and sizes, as `(path, modified_at, content)`.
 
-    Move files in only when they are complete. Spark reads each path once, and skips files of no bytes.
+    Move files in only when they are complete, since each path is read once.
     """
     require_path(spark, folder)
-    reader = spark.readStream.options(**_EVERY_FILE, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch)
-    scan = reader.load(literal_path(folder), "binaryFile", BINARY_FILE_SCHEMA)
-    return relative_files(scan, base_folder(spark, folder))
+    return WatchedFolder(spark, folder, pattern)
 
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -38,14 +64,24 @@ class StreamJob(ABC):
     def __init__(self, folder: str):
         self.folder = folder
 
-    def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, source: DataFrame | WatchedFolder, every: str | None = None) -> StreamingQuery:
         """Start on a stream, or resume where the last run stopped.
 
         With `every`, such as `"1 minute"`, the job keeps watching; without, it ends when it has caught up.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(rows).writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)
-        return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress").start()
+        if isinstance(source, WatchedFolder):
+            rows, store = source.ticks(), partial(self._store_arrivals, source)
+        else:
+            rows, store = self.prepare(source), self.store_batch
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(store).trigger(**trigger)
+        with session_setting(rows.sparkSession, _STATE_STORE, _OFF_HEAP_STORE):
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
+
+    def _store_arrivals(self, source: WatchedFolder, _tick: DataFrame, batch_id: int) -> None:
+        arrivals = source.batch(f"{self.folder}/ledger", batch_id)
+        if not arrivals.isEmpty():
+            self.store_batch(read_files(arrivals), batch_id)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Apply the steps that keep their state in the stream itself, if there are any."""

@@ -1,6 +1,6 @@
 """Tables that follow the web listing, from snapshots of its pages and from scraped rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_filled
@@ -12,7 +12,7 @@ from rollbook.sinks.tables import AppendTable, KeyedTable, text_columns
 from rollbook.sources.tables import SCHEMAS
 from rollbook.streaming.editions import keep_newest_editions
 from rollbook.streaming.runner import StreamJob
-from rollbook.workspace import cached
+from rollbook.workspace import cached, materialize
 
 
 class CurrentListings(StreamJob):
@@ -22,7 +22,7 @@ class CurrentListings(StreamJob):
         super().__init__(folder)
         self.rules = rules
         schema = f"url STRING, item_no INT, page_id BIGINT, fetched_at TIMESTAMP, {text_columns(rules.field_names)}"
-        self.records = KeyedTable(spark, f"{folder}/records", schema, ["url", "item_no"])
+        self.records = KeyedTable(spark, f"{folder}/records", schema, ["url", "item_no"], bucket_by=["url"])
         self.not_ready = AppendTable(spark, f"{folder}/not_ready", "url STRING, page_id BIGINT, fetched_at TIMESTAMP")
 
     def store_batch(self, snapshots: DataFrame, batch_id: int) -> None:
@@ -60,16 +60,15 @@ class PageVisits(StreamJob):
             "url STRING, started_at TIMESTAMP, ended_at TIMESTAMP, snapshots BIGINT,"
             " first_ready_at TIMESTAMP, outcome STRING"
         )
-        self.visits = KeyedTable(spark, f"{folder}/visits", schema, ["url", "started_at"])
+        self.visits = KeyedTable(spark, f"{folder}/visits", schema, ["url", "started_at"], bucket_by=["url"])
 
     def store_batch(self, snapshots: DataFrame, batch_id: int) -> None:
         """Merge one batch of snapshots into the stored visits."""
         # Snapshots in one slot, a gap wide, always share a visit. So however often a listing
-        # is fetched, the window below gets at most one row per slot and one per stored visit.
-        slot = F.expr(f"unix_micros(fetched_at) - pmod(unix_micros(fetched_at), {self.gap_micros}) AS slot")
-        slots = (
+        # is fetched, the window below gets one row per slot and a few stored visits around each.
+        slots = materialize(
             count_items(snapshots.select("url", "fetched_at", "html"), self.rules)
-            .groupBy("url", slot)
+            .groupBy("url", self._slot("fetched_at").alias("slot"))
             .agg(
                 F.min("fetched_at").alias("started_at"),
                 F.max("fetched_at").alias("ended_at"),
@@ -77,7 +76,9 @@ class PageVisits(StreamJob):
                 F.expr("min(fetched_at) FILTER (WHERE ready) AS first_ready_at"),
             )
         )
-        stored = self.visits.read(matching=snapshots.select("url"))
+        within_reach = F.explode(F.sequence(self._slot("started_at") - 1, self._slot("ended_at") + 1))
+        stored = self.visits.read(matching=slots.select("url")).withColumn("slot", within_reach)
+        stored = stored.join(slots, ["url", "slot"], "semi").drop("slot").distinct()
         timeline = Window.partitionBy("url").orderBy("started_at", "slot")
         reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         follows_gap = F.unix_micros("started_at") - F.unix_micros(reached) > self.gap_micros
@@ -99,6 +100,9 @@ class PageVisits(StreamJob):
             swallowed = pieces.where("slot IS NULL AND NOT follows_gap")
             self.visits.merge(visits.where("new_slots > 0"), swallowed, batch_id)
 
+    def _slot(self, time: str) -> Column:
+        return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {self.gap_micros})) DIV {self.gap_micros}")
+
     def read(self) -> DataFrame:
         """Return the visits so far."""
         return self.visits.read()

@@ -3,8 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.filesystem import literal_path, locate
@@ -78,10 +81,16 @@ def _write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` and cache them for the actions of a `with` block. Lost partitions are recomputed."""
+    """Cache `rows` for the actions of a `with` block, the first of which fills the cache. Lost parts are recomputed."""
     rows.persist()
     try:
-        rows.write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, so that small ones leave no cores idle. Return their results."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
