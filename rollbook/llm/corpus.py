@@ -1,8 +1,5 @@
 """The tables of a training corpus, and the column expressions that all of its operators agree on."""
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +29,3 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def text_digest() -> Column:
     """Return 128 bits that stand for a text, which is enough to tell apart all texts of any corpus."""
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
-
-
-def long_array(values: Sequence[int]) -> Column:
-    """Return a constant array that is a single literal in the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "ARRAY<BIGINT>")
