@@ -10,7 +10,7 @@ shingles. Equal texts count as one throughout. The pairs in a signature's bucket
    many links as connect them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import lists_by_owner, owners_of, text_slices
+from rollbook.llm.arrays import lists_by_owner, owners_of
+from rollbook.llm.census import Census, map_with_census
 from rollbook.llm.corpus import document_id, ids_and_texts, text_digest
 from rollbook.llm.part_enum import PartEnum, rarest_needed
-from rollbook.llm.shared_keys import corpus_counts, with_shared_keys
 from rollbook.operators.components import smallest_connected
 from rollbook.operators.partitioning import look_up
 from rollbook.workspace import Store, materialize_as_table, scratch_tables
@@ -35,6 +35,7 @@ BLOCK_SHINGLES = 131_072
 # A short text counts as this many shingles, which bounds the number of texts in a block.
 _LEAST_WEIGHT = 256
 _MATRIX_COLUMNS = 4096
+_SETS = "doc_id LONG, digest BINARY, n_shingles LONG, oddness DOUBLE, signatures ARRAY<LONG>, shingles ARRAY<LONG>"
 
 
 def jaccard_components(
@@ -110,42 +111,36 @@ def _components(docs: DataFrame, scheme: PartEnum, block_shingles: int, store: S
 def _signed_sets(docs: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
     """Return each row's set size and the needed signatures that it shares; if there are any, also its shingles."""
 
-    def all_signatures(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        signatures = scheme.signatures(scheme.shingle_sets(texts))
-        yield signatures.keys.ravel(), signatures.owners
-
-    screened = with_shared_keys(ids_and_texts(docs), all_signatures, store).withColumn("digest", text_digest())
-    return screened.mapInArrow(
-        partial(_choose_signatures, scheme),
-        "doc_id BIGINT, digest BINARY, n_shingles BIGINT, oddness DOUBLE,"
-        " signatures ARRAY<BIGINT>, shingles ARRAY<BIGINT>",
+    def all_signatures(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
+        yield scheme.signatures(scheme.shingle_sets(rows["text"])).keys.ravel(), 0
+
+    texts = ids_and_texts(docs).withColumn("digest", text_digest())
+    return map_with_census(texts, all_signatures, partial(_choose_signatures, scheme), _SETS, store)
+
+
+def _choose_signatures(scheme: PartEnum, rows: pa.RecordBatch, census: Census) -> Iterator[pa.RecordBatch]:
+    sets = scheme.shingle_sets(rows["text"])
+    signatures = scheme.signatures(sets)
+    keys, owners = signatures.keys.ravel(), signatures.owners
+    counts, _ = census.look_up(keys)
+    chosen = rarest_needed(signatures, counts) & (counts > 1)
+    # The original of many near copies has the fewest signatures that are its own.
+    oddness = np.bincount(owners, 1 / counts, len(rows)) / np.bincount(owners, minlength=len(rows)).clip(1)
+
+    holders = owners_of(sets.sizes)
+    wanted = (np.bincount(owners[chosen], minlength=len(rows)) > 0)[holders]
+    yield pa.record_batch(
+        {
+            "doc_id": rows["doc_id"],
+            "digest": rows["digest"],
+            "n_shingles": sets.sizes,
+            "oddness": oddness,
+            "signatures": lists_by_owner(keys[chosen], owners[chosen], len(rows)),
+            "shingles": lists_by_owner(sets.shingles[wanted].view(np.int64), holders[wanted], len(rows)),
+        }
     )
 
 
-def _choose_signatures(scheme: PartEnum, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
-        sets = scheme.shingle_sets(rows["text"])
-        signatures = scheme.signatures(sets)
-        keys, owners = signatures.keys.ravel(), signatures.owners
-        counts = corpus_counts(keys, rows["shared"])
-        chosen = rarest_needed(signatures, counts) & (counts > 1)
-        # The original of many near copies has the fewest signatures that are its own.
-        oddness = np.bincount(owners, 1 / counts, len(rows)) / np.bincount(owners, minlength=len(rows)).clip(1)
-
-        holders = owners_of(sets.sizes)
-        wanted = (np.bincount(owners[chosen], minlength=len(rows)) > 0)[holders]
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "digest": rows["digest"],
-                "n_shingles": sets.sizes,
-                "oddness": oddness,
-                "signatures": lists_by_owner(keys[chosen], owners[chosen], len(rows)),
-                "shingles": lists_by_owner(sets.shingles[wanted].view(np.int64), holders[wanted], len(rows)),
-            }
-        )
-
-
 def _candidate_texts(sets: DataFrame) -> DataFrame:
     """Return one numbered `node` for each distinct text that shares a signature, if only with its own copies."""
     same_for_all = [F.first(name).alias(name) for name in ("n_shingles", "oddness", "signatures", "shingles")]

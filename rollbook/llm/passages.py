@@ -5,11 +5,11 @@ tokens, and it is *repeated* if an equal one starts earlier in the corpus. A `Ma
 such that any two equal windows hold an equal anchor at the same offset, and compares the windows
 around equal anchors. This module brings those windows together:
 
-1. Anchor keys alone are shuffled, to learn which occur more than once.
-2. The excerpt around each such anchor, a *piece*, is sent to the task of its key, which finds the
-   repeated windows. Every slice of text is first matched against itself, so that of any number of
-   copies only the first is sent. An anchor that is very common in the corpus is not used as a key;
-   each window around it is sent by its own hash.
+1. The anchors are counted. Each one that recurs gets a *home*: one of the segments of text in which
+   it occurs, the same for all its occurrences and mostly for its neighbours too.
+2. The windows around such anchors travel to their home, merged into excerpts, and are compared there.
+   The occurrences of a very common anchor are split among several homes. The windows that are the
+   earliest of their kind in such a part then meet once more, each by its own hash.
 3. The repeated spans are joined to their documents and cut out.
 """
 
@@ -25,23 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import SLICE_BYTES, bounds_of, lists_by_owner, ranges, run_starts, text_slices
+from rollbook.llm.arrays import SLICE_BYTES, lists_by_owner, ranges, run_starts, scramble, text_slices
+from rollbook.llm.census import Census, map_with_census
 from rollbook.llm.corpus import ids_and_texts
-from rollbook.llm.shared_keys import corpus_counts, with_shared_keys
 from rollbook.operators.partitioning import look_up
 from rollbook.workspace import materialize_as_table, scratch_tables
 
-CROWD = 256
-"""The windows around an anchor that occurs more often than this are spread by their own hashes."""
+CROWD = 1024
+"""About how many occurrences of one anchor may go to one home."""
 
-_PIECES = pa.schema(
-    {
-        **dict.fromkeys(["key", "doc_id", "text_key"], pa.int64()),
-        **dict.fromkeys(["start", "end", "lead"], pa.int32()),
-        "text": pa.binary(),
-    }
-)
-_SPANS = "doc_id BIGINT, text_key BIGINT, start INT, end INT"
+_SEGMENT_TOKENS = 512
+# A row without text is a span that is known to be repeated.
+_EXCERPTS = "home BIGINT, doc_id BIGINT, text_key BIGINT, start INT, end INT, is_split BOOLEAN, text BINARY"
 
 
 class Tokens(Protocol):
@@ -68,10 +63,11 @@ class Pieces(NamedTuple):
         """Select pieces by a mask or by their numbers."""
         return Pieces(*(field[selection] for field in self))
 
-    def with_window_at(self, lead: int) -> np.ndarray:
-        """Return the numbers of the pieces that have a window starting `lead` tokens before the anchor."""
-        starts = self.anchor - lead
-        return np.flatnonzero((starts >= self.first) & (starts < self.first + self.count))
+    def by_lead(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield each distance at which a window starts before its anchor, with the pieces that have such a window."""
+        longest = self.anchor - self.first
+        for lead in range(longest.max() + 1):
+            yield lead, np.flatnonzero((lead <= longest) & (lead > longest - self.count))
 
 
 class Matcher(Protocol):
@@ -90,11 +86,11 @@ class Matcher(Protocol):
     def window_keys(self, tokens: Tokens) -> np.ndarray:
         """Hash the window that starts at each token."""
 
-    def classes(self, tokens: Tokens, pieces: Pieces) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def equal_windows(self, tokens: Tokens, pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Compare the windows of pieces that are sorted by key.
 
-        Yield for each lead the pieces `with_window_at` it, and for each a small number that two of
-        them have in common exactly if their keys and windows are equal.
+        Yield, in one or more parts, their starts and a small number for each. Two windows get the same
+        number exactly if they are equal and hold an anchor of the same key at the same offset.
         """
 
 
@@ -103,18 +99,17 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, crowd: int = CROWD) -> Dat
 
     A span is a struct of `start` and `end`, which count tokens from 0; the end is not included.
     """
-    texts = ids_and_texts(docs)
+    texts = ids_and_texts(docs).withColumn("text_key", F.xxhash64("text"))
     with scratch_tables(docs.sparkSession) as store:
-        screened = with_shared_keys(texts.where("doc_id IS NOT NULL"), partial(_anchor_keys, matcher), store)
-        pieces = screened.where("shared IS NOT NULL").mapInArrow(
-            partial(_send_pieces, matcher, crowd), f"key BIGINT, {_SPANS}, lead INT, text BINARY"
-        )
-        gathered = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-        spans = gathered.mapInArrow(partial(_match_pieces, matcher, crowd), _SPANS)
+        steps = partial(_anchors, matcher), partial(_send_home, matcher, crowd)
+        spans = map_with_census(texts.where("doc_id IS NOT NULL"), *steps, _EXCERPTS, store)
+        for single_windows in (False, True):
+            gathered = spans.repartition("home").sortWithinPartitions("home", "doc_id", "start")
+            spans = gathered.mapInArrow(partial(_match, matcher, single_windows), _EXCERPTS)
         by_document = spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         by_document = materialize_as_table(by_document)
 
-    marked = look_up(texts.withColumn("text_key", F.xxhash64("text")), by_document, ["doc_id", "text_key"])
+    marked = look_up(texts, by_document, ["doc_id", "text_key"])
     return marked.mapInArrow(
         partial(_cut_spans, matcher),
         "doc_id BIGINT, n_tokens BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY",
@@ -134,11 +129,27 @@ class _Stretch:
         rows = np.searchsorted(self.tokens.bounds, positions, side="right") - 1
         return rows, positions - self.tokens.bounds[rows] + self.offsets[rows]
 
-    def spans(self, starts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
-        """Return the columns that place stretches of tokens in their documents."""
-        rows, starts = self.locate(starts)
-        documents = {name: self.rows[name].take(rows) for name in ("doc_id", "text_key")}
-        return {**documents, "start": starts.astype(np.int32), "end": (starts + lengths).astype(np.int32)}
+    def segments(self, positions: np.ndarray) -> np.ndarray:
+        """Return a 32-bit hash of the segment in which each token lies."""
+        rows, positions = self.locate(positions)
+        documents = scramble(self.rows["doc_id"].to_numpy()).view(np.int64)
+        return scramble(documents[rows] + positions // _SEGMENT_TOKENS + 1).astype(np.uint32)
+
+    def excerpts(
+        self, starts: np.ndarray, ends: np.ndarray, homes: np.ndarray | None = None, is_split: np.ndarray | bool = False
+    ) -> pa.RecordBatch:
+        """Return a row of `_EXCERPTS` for each stretch of tokens; without `homes`, one without text."""
+        rows, places = self.locate(starts)
+        return pa.record_batch(
+            {
+                "home": self.rows["doc_id"].take(rows) if homes is None else homes,
+                **{name: self.rows[name].take(rows) for name in ("doc_id", "text_key")},
+                "start": places.astype(np.int32),
+                "end": (places + ends - starts).astype(np.int32),
+                "is_split": np.full(len(rows), is_split),
+                "text": pa.nulls(len(rows), pa.binary()) if homes is None else self.tokens.excerpts(starts, ends),
+            }
+        )
 
 
 def _stretches(matcher: Matcher, rows: pa.RecordBatch) -> Iterator[_Stretch]:
@@ -153,62 +164,55 @@ def _stretches(matcher: Matcher, rows: pa.RecordBatch) -> Iterator[_Stretch]:
         yield _Stretch(rows, part, (bounds - tokens.bounds)[:-1])
 
 
-def _anchor_keys(matcher: Matcher, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for stretch in _stretches(matcher, pa.record_batch({"text": texts})):
+def _anchors(matcher: Matcher, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the key of each anchor, tagged with its segment. The least tag of a key is its home."""
+    for stretch in _stretches(matcher, rows):
         pieces = matcher.pieces(stretch.tokens, stretch.offsets)
-        yield pieces.key, stretch.locate(pieces.anchor)[0]
-
+        yield pieces.key, stretch.segments(pieces.anchor)
 
-def _send_pieces(matcher: Matcher, crowd: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield the pieces that are still undecided and, as rows without text, the spans known to be repeated."""
-    for rows in text_slices(batches):
-        for stretch in _stretches(matcher, rows):
-            pieces = _shared_pieces(matcher, crowd, stretch)
-            repeated = _repeated_windows(matcher, stretch, pieces)
-
-            spans = _covered_spans(matcher, stretch, repeated)
-            nothing = pa.nulls(len(spans["start"]))
-            yield pa.record_batch({"key": spans["doc_id"], **spans, "lead": nothing, "text": nothing}).cast(_PIECES)
-
-            found = bounds_of(repeated)
-            pieces = pieces.take(found[pieces.first + pieces.count] - found[pieces.first] < pieces.count)
-            lengths = pieces.count + matcher.width - 1
-            excerpts = stretch.tokens.excerpts(pieces.first, pieces.first + lengths)
-            columns = {"key": pieces.key, **stretch.spans(pieces.first, lengths), "lead": pieces.anchor - pieces.first}
-            yield pa.record_batch({**columns, "text": excerpts}).cast(_PIECES)
-
-
-def _shared_pieces(matcher: Matcher, crowd: int, stretch: _Stretch) -> Pieces:
-    """Return the pieces whose anchor is shared, those of a crowded anchor as one piece for each window."""
-    pieces = matcher.pieces(stretch.tokens, stretch.offsets)
-    counts = corpus_counts(pieces.key, stretch.rows["shared"])
-    usual, crowded = pieces.take((counts > 1) & (counts <= crowd)), pieces.take(counts > crowd)
-    if not len(crowded.key):
-        return usual
-    starts = np.unique(ranges(crowded.first, crowded.count))
-    singles = Pieces(matcher.window_keys(stretch.tokens)[starts], starts, starts, np.ones_like(starts))
-    return Pieces(*map(np.concatenate, zip(usual, singles)))
-
-
-def _match_pieces(matcher: Matcher, crowd: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield the repeated spans of pieces that arrive sorted by key and then by their place in the corpus."""
-    carried = pa.RecordBatch.from_pylist([], _PIECES)
-    for rows in text_slices(batches):
-        decided = rows["text"].is_null()
-        yield rows.filter(decided).select(["doc_id", "text_key", "start", "end"])
 
-        rows = pa.concat_batches([carried, rows.filter(pc.invert(decided)).cast(_PIECES)])
-        if not len(rows):
+def _send_home(matcher: Matcher, crowd: int, rows: pa.RecordBatch, census: Census) -> Iterator[pa.RecordBatch]:
+    """Yield the windows around recurring anchors. Those that follow each other to the same home make one excerpt."""
+    for stretch in _stretches(matcher, rows):
+        pieces = matcher.pieces(stretch.tokens, stretch.offsets)
+        counts, tags = census.look_up(pieces.key)
+        pieces, counts, tags = pieces.take(counts > 1), counts[counts > 1], tags[counts > 1]
+        # A power of two, so that neighbouring anchors with slightly different counts are split alike.
+        parts = 1 << np.frexp((counts - 1) // crowd)[1].astype(np.int64)
+        homes = scramble((stretch.segments(pieces.anchor) % parts + parts << 32) + tags).view(np.int64)
+
+        order = np.argsort(homes, kind="stable")
+        homes, firsts, ends = homes[order], pieces.first[order], (pieces.first + pieces.count)[order]
+        opens = run_starts(homes) | (firsts > np.roll(ends, 1))
+        ends = ends[np.roll(opens, -1)] + matcher.width - 1
+        yield stretch.excerpts(firsts[opens], ends, homes[opens], parts[order][opens] > 1)
+
+
+def _match(matcher: Matcher, single_windows: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the repeated spans of excerpts that arrive sorted by home and place, and the windows still in doubt."""
+    carried = []
+    for rows in text_slices(batches, SLICE_BYTES // 2):
+        yield rows.filter(rows["text"].is_null())
+        if rows["text"].null_count == len(rows):
             continue
+        fresh = rows.filter(rows["text"].is_valid())
+        rows = pa.concat_batches([*carried, fresh])
         stretch = _Stretch(rows, matcher.tokenize(rows["text"]), rows["start"].to_numpy())
-        keys, firsts = rows["key"].to_numpy(), stretch.tokens.bounds[:-1]
-        counts = np.diff(stretch.tokens.bounds) - matcher.width + 1
-        repeated = _repeated_windows(matcher, stretch, Pieces(keys, firsts + rows["lead"].to_numpy(), firsts, counts))
-        yield pa.record_batch(_covered_spans(matcher, stretch, repeated))
+        # Single windows come from anywhere, so their anchors are counted from their own start.
+        pieces = matcher.pieces(stretch.tokens, np.zeros(len(rows), np.int64) if single_windows else stretch.offsets)
+        repeated = _repeated_windows(matcher, stretch, pieces)
+        firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+        yield stretch.excerpts(firsts, ends + matcher.width - 1)
+
+        if (is_split := fresh["is_split"].to_numpy(zero_copy_only=False)).any():
+            bounds = stretch.tokens.bounds[-len(fresh) - 1 :]
+            starts = ranges(bounds[:-1][is_split], np.diff(bounds)[is_split] - matcher.width + 1)
+            starts = starts[~repeated[starts]]
+            yield stretch.excerpts(starts, starts + matcher.width, matcher.window_keys(stretch.tokens)[starts])
 
-        # The last key may go on in the next slice. An anchor has at most `crowd` pieces; the
-        # pieces of a window's own hash are all alike, and only the earliest matters.
-        carried = rows.filter(keys == keys[-1]).slice(0, crowd)
+        # The last home may go on in the next slice. Of equal single windows, only the earliest matters there.
+        last = rows.filter(pc.equal(rows["home"], rows["home"][-1]))
+        carried = [last.filter(~pd.Index(last["text"].to_pandas()).duplicated()) if single_windows else last]
 
 
 def _repeated_windows(matcher: Matcher, stretch: _Stretch, pieces: Pieces) -> np.ndarray:
@@ -217,22 +221,15 @@ def _repeated_windows(matcher: Matcher, stretch: _Stretch, pieces: Pieces) -> np
     pieces = pieces.take(pd.Index(pieces.key).duplicated(keep=False))
     if not len(pieces.key):
         return repeated
-    pieces = pieces.take(np.argsort(pieces.key, kind="stable"))
-
-    rows, positions = stretch.locate(pieces.anchor)
-    documents = np.unique(stretch.rows["doc_id"].to_numpy(), return_inverse=True)[1]
-    places = (documents[rows] << 32) + (positions if matcher.within_documents else 0)
-    for lead, members, classes in matcher.classes(stretch.tokens, pieces):
-        earliest = np.full(len(members), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, classes, places[members])
-        repeated[pieces.anchor[members[places[members] > earliest[classes]]] - lead] = True
-    return repeated
-
 
-def _covered_spans(matcher: Matcher, stretch: _Stretch, repeated: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
-    """Return one span for each run of repeated windows."""
-    firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-    return stretch.spans(firsts, ends - firsts + matcher.width - 1)
+    lengths = np.diff(stretch.tokens.bounds)
+    documents = np.unique(stretch.rows["doc_id"].to_numpy(), return_inverse=True)[1] << 32
+    places = ranges(documents + stretch.offsets, lengths) if matcher.within_documents else np.repeat(documents, lengths)
+    for starts, classes in matcher.equal_windows(stretch.tokens, pieces.take(np.argsort(pieces.key))):
+        own, earliest = places[starts], np.full(len(starts), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, classes, own)
+        repeated[starts[own > earliest[classes]]] = True
+    return repeated
 
 
 def _cut_spans(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

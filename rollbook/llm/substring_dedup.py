@@ -105,7 +105,7 @@ class CoverMatcher:
         """Hash each window."""
         return window_hashes(tokens.hashes(), self.width).view(np.int64)
 
-    def classes(self, tokens: Words, pieces: Pieces) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def equal_windows(self, tokens: Words, pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Extend all anchors at once. A class of pieces splits wherever their next words differ."""
         words = tokens.numbers()
 
@@ -116,9 +116,8 @@ class CoverMatcher:
         anchored = reduce(extended, range(self.anchor_words), pd.factorize(pieces.key)[0])
         leftwards = list(accumulate(range(-1, -self.period, -1), extended, initial=anchored))
         rightwards = list(accumulate(range(self.anchor_words, self.width), extended, initial=anchored))
-        for lead, (left, right) in enumerate(zip(leftwards, reversed(rightwards))):
-            members = pieces.with_window_at(lead)
-            yield lead, members, _refined(left[members], right[members])
+        for lead, members in pieces.by_lead():
+            yield pieces.anchor[members] - lead, _refined(leftwards[lead][members], rightwards[-1 - lead][members])
 
 
 def _refined(classes: np.ndarray, values: np.ndarray) -> np.ndarray:

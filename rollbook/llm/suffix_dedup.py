@@ -1,10 +1,9 @@
 """Remove the byte strings that an earlier document already holds, by sorting suffixes.
 
 Suffixes with a common prefix of `min_bytes` lie next to each other in the suffix array of the corpus.
-That array is never built in one place. Suffixes are dealt into buckets by the minimizer of their first
-`min_bytes` bytes and by their distance from it, on which all suffixes with such a prefix in common
-agree. Each bucket is sorted by `suffix_sort`. A suffix that is alone in its bucket needs no sorting
-and is never shuffled.
+That array is never built in one place. Suffixes are dealt into buckets by what all those with such a
+prefix in common agree on: its minimizer, their distance from that, and its first and last byte. Each
+bucket is sorted by `suffix_sort`. A suffix whose minimizer is unique needs no sorting and stays behind.
 """
 
 from collections.abc import Iterator
@@ -82,10 +81,16 @@ class SuffixMatcher:
         """Hash the first `width` bytes of each suffix."""
         return window_hashes(tokens.values, self.width).view(np.int64)
 
-    def classes(self, tokens: _Bytes, pieces: Pieces) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Sort the buckets at each distance from the minimizer, and number the runs that share `width` bytes."""
-        sorter = SuffixSorter(tokens.values, self.width)
-        for lead in range((pieces.anchor - pieces.first).max() + 1):
-            members = pieces.with_window_at(lead)
-            order, repeats_previous = sorter.sort(pieces.anchor[members] - lead, run_starts(pieces.key[members]))
-            yield lead, members[order], np.cumsum(~repeats_previous) - 1
+    def equal_windows(self, tokens: _Bytes, pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sort the suffixes in their buckets, and number the runs of the suffix array that share `width` bytes."""
+        suffixes, opens_bucket, values = [], [], tokens.values
+        minimizers = np.cumsum(run_starts(pieces.key)) << 16
+        for lead, own in pieces.by_lead():
+            starts = pieces.anchor[own] - lead
+            buckets = minimizers[own] + values[starts] * np.int64(256) + values[starts + self.width - 1]
+            by_bucket = np.argsort(buckets, kind="stable")
+            suffixes.append(starts[by_bucket])
+            opens_bucket.append(run_starts(buckets[by_bucket]))
+        suffixes = np.concatenate(suffixes)
+        order, repeats_previous = SuffixSorter(values, self.width).sort(suffixes, np.concatenate(opens_bucket))
+        yield suffixes[order], np.cumsum(~repeats_previous) - 1

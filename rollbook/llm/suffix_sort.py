@@ -6,6 +6,7 @@ takes logarithmic time. A bottom-up mergesort makes these comparisons for all bu
 result is then checked on the bytes themselves, and redone with another base if a collision misled it.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
@@ -27,20 +28,28 @@ class PrefixHashes:
             self.powers = np.concatenate([self.powers, further])
         self.sums = np.concatenate([[0], np.cumsum(data * self.powers % modulus) % modulus])
 
-    def agree(self, left: np.ndarray, right: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        """Tell whether the substrings of `length` bytes at `left` and at `right` hash alike."""
-        at_left, at_right = self.sums[left + length] - self.sums[left], self.sums[right + length] - self.sums[right]
-        return (at_left * self.powers[right] - at_right * self.powers[left]) % self.modulus == 0
+    def agreement(self, left: np.ndarray, right: np.ndarray) -> Callable[[np.ndarray | int], np.ndarray]:
+        """Return a test of whether the substrings of some length at `left` and at `right` hash alike."""
+        left_scale, right_scale = self.powers[right], self.powers[left]
+        left_origin, right_origin = self.sums[left], self.sums[right]
+
+        def agree(length: np.ndarray | int) -> np.ndarray:
+            difference = (self.sums[left + length] - left_origin) * left_scale
+            difference -= (self.sums[right + length] - right_origin) * right_scale
+            # NumPy divides by a constant several times faster than it takes the remainder.
+            return difference // self.modulus * self.modulus == difference
+
+        return agree
 
     def common_extensions(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Return for how many bytes, up to `depth`, each two suffixes agree."""
         lengths = np.full(len(left), self.depth)
-        differing = np.flatnonzero(~self.agree(left, right, self.depth))
-        left, right = left[differing], right[differing]
-        low, high = np.zeros_like(left), np.full_like(left, self.depth)
+        differing = np.flatnonzero(~self.agreement(left, right)(self.depth))
+        agree = self.agreement(left[differing], right[differing])
+        low, high = np.zeros_like(differing), np.full_like(differing, self.depth)
         while (high - low > 1).any():
             middle = (low + high) >> 1
-            agreed = self.agree(left, right, middle)
+            agreed = agree(middle)
             low, high = np.where(agreed, middle, low), np.where(agreed, high, middle)
         lengths[differing] = low
         return lengths
@@ -111,6 +120,8 @@ def _merge(
     for step in [*(run >> shift for shift in range(1, run.bit_length())), 1]:
         probes = order[left_starts + preceding + step - 1]
         preceding += step * hashes.in_order(suffixes[probes], suffixes[order[right]])
+    # Collisions could make these counts fall, and the result must stay a permutation even then.
+    preceding = np.maximum.accumulate(left_starts + preceding) - left_starts
 
     merged = ranges(middles - run, ends - middles + run)
     left_entries, right_entries = order[ranges(middles - run, np.full_like(middles, run))], order[right]
