@@ -28,7 +28,7 @@ def readings(page: Markup, element: int, separator: str = "") -> Iterator[Readin
     if text := page.text(element, separator):
         yield Reading("text", "", text)
     if label := _LABEL.match(text):
-        yield Reading("labelled", "".join(label[0].split()), text[label.end() :].strip())
+        yield Reading("labelled", "".join(label[0].split()), text.replace(label[0], "").strip())
     if link := page.tags[element].attributes.get("href"):
         yield Reading("link", "", link)
 
@@ -59,17 +59,19 @@ def selectors(page: Markup, item: int) -> Iterator[tuple[int, list[str]]]:
         yield element, names[element]
 
 
-def items_around(page: Markup, schools: Mapping[int, str]) -> set[int]:
-    """Return the outermost elements that hold just one of `schools`, given by the elements that name them.
+def items_and_lists(page: Markup, schools: Mapping[int, str]) -> tuple[set[int], set[int]]:
+    """Return the outermost elements that hold just one of `schools`, and the elements that hold several.
 
-    A page that names fewer than two schools does not show where one item ends and the next begins.
+    Schools are given by the elements that name them. A page with fewer than two does not show where
+    one item ends and the next begins.
     """
     held: dict[int, set[str]] = {}
     for element, school in schools.items():
         while element >= 0 and len(held.setdefault(element, set())) < 2:
             held[element].add(school)
             element = page.parents[element]
-    return {element for element, own in held.items() if len(own) == 1 and len(held.get(page.parents[element], ())) > 1}
+    lists = {element for element, own in held.items() if len(own) > 1}
+    return {element for element in held.keys() - lists if page.parents[element] in lists}, lists
 
 
 def _classes(tag: Tag) -> list[str]:

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.links import last_segment
@@ -26,6 +26,8 @@ from rollbook.workspace import materialize
 
 # The fields that tell one school from another. An element is a record only if it has one of them.
 _IDENTIFYING = ("name", "link", "address")
+# Stands for the question whether elements of a design mostly hold one school, as items do, or several.
+_ITEM_ITSELF = ""
 
 
 def learn_rules(pages: DataFrame, known_records: DataFrame) -> DataFrame:
@@ -43,6 +45,8 @@ def learn_rules(pages: DataFrame, known_records: DataFrame) -> DataFrame:
     counts = [F.expr(f"sum(IF(field = '{field}', votes, 0)) AS {field}") for field in WEB_FIELDS]
     tallies = votes.groupBy("design", "selector").agg(F.expr("sum(IF(field IS NULL, votes, 0)) AS seen"), *counts)
     rules = tallies.unpivot(["design", "selector", "seen"], list(WEB_FIELDS), "field", "hits").where("hits * 2 > seen")
+    is_item = F.bool_or(F.col("selector") == _ITEM_ITSELF).over(Window.partitionBy("design"))
+    rules = rules.withColumn("is_item", is_item).where(F.col("is_item") & (F.col("selector") != _ITEM_ITSELF))
     return rules.select("design", "selector", "field", "hits", "seen")
 
 
@@ -106,7 +110,11 @@ def _votes(evidence: dict) -> Iterator[tuple]:
     fields = {(hit["element"], hit["way"]): hit["fields"] for hit in hits}
     possible = page_designs.designs(page)
     named = {hit["element"]: hit["key"] for hit in hits if hit["fields"] == ["name"] and hit["way"] == "text"}
-    for item in page_designs.items_around(page, named):
+    items, lists = page_designs.items_and_lists(page, named)
+    for element in items | lists:
+        for design in page_designs.own_designs(page, element, possible[element]):
+            votes.update((design, _ITEM_ITSELF, field) for field in ([None, "name"] if element in items else [None]))
+    for item in items:
         picks = list(_picks(page, item))
         labelled = {element for _, element, reading in picks if reading.label}
         found = {field for _, element, reading in picks for field in fields.get((element, reading.way), ())}

@@ -39,7 +39,8 @@ def version_history(
     """
     time = ordering.order[0]
     packed = rows.select(*ordering.keys, *ordering.order, F.struct(*values).alias("_values"))
-    linked = ordering.neighbours(ordering.in_blocks(packed, max_rows), {"_before": ("_values", -1), "_until": (time, 1)})
+    blocks = ordering.in_blocks(packed, max_rows)
+    linked = ordering.neighbours(blocks, {"_before": ("_values", -1), "_until": (time, 1)})
     counted = ordering.running_total(linked, "version_no", F.expr("IF(_before <=> _values, 0, 1)"))
     versions = counted.groupBy(*ordering.keys, "version_no", "_values").agg(
         F.min(time).alias("valid_from"),

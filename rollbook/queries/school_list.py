@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import profiling
 from rollbook.plans import list_reports, print_job
-from rollbook.presets import FIELD_FORMATS, PRINT_FIELDS
+from rollbook.presets import FIELD_FORMATS, PRINT_FIELDS, TOP_GRADE_RANGES
 from rollbook.queries.shared_sql import PRINT_COLUMNS, pattern, stripped, upper
 from rollbook.sinks.csv_files import quoted_header
 from rollbook.sources.csv_files import read_data_lines
@@ -44,7 +44,7 @@ FROM school_list WHERE sqrp_rating IS NOT NULL GROUP BY sqrp_rating"""
 def top_grade_ranges_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ten most frequent grade ranges of each region."""
     entries = read_table(spark, data_dir, "school_list")
-    return profiling.top_values(entries, "grade_levels", print_job.TOP_GRADE_RANGES, ["region_id"], count_as="schools")
+    return profiling.top_values(entries, "grade_levels", TOP_GRADE_RANGES, ["region_id"], count_as="schools")
 
 
 TOP_GRADE_RANGES_SQL = """

@@ -72,6 +72,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def sized_store(store: Store, rows: int, rows_per_file: int = 500_000) -> Store:
+    """Adapt `store` to tables of about `rows` rows, which the session's many partitions would cut into tiny files."""
+
+    def store_in_few_files(table: DataFrame) -> DataFrame:
+        return store(table.coalesce(max(rows // rows_per_file, table.sparkSession.sparkContext.defaultParallelism)))
+
+    return store_in_few_files
+
+
 def _write_table(rows: DataFrame, folder: str) -> DataFrame:
     # Nothing is recomputed from before a written table, so its shuffle files can go at once.
     with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):

@@ -24,6 +24,7 @@ ROWS = [
     ("é🍁", '""', "\0"),
     ("a", "b", "c"),
 ]
+AS_READ = [tuple(cell or "" for cell in row) for row in ROWS]
 
 
 def python_csv(**dialect):
@@ -35,12 +36,14 @@ def python_csv(**dialect):
 def test_quoted_dialect(spark, tmp_path):
     assert write_quoted_csv(frame(spark, ROWS, SCHEMA).coalesce(1), str(tmp_path))
     assert written_bytes(tmp_path) == [python_csv(quoting=csv.QUOTE_ALL, lineterminator="\n")]
-    assert tuples(read_csv(spark, str(tmp_path))) == [tuple(cell or "" for cell in row) for row in ROWS]
+    assert tuples(read_csv(spark, str(tmp_path))) == tuples(read_csv(spark, str(tmp_path), only_lf=True)) == AS_READ
 
 
 def test_minimal_dialect(spark, tmp_path):
     write_minimal_csv(frame(spark, ROWS, SCHEMA).coalesce(1), f"{tmp_path}/new/folder")
     assert written_bytes(tmp_path / "new/folder") == [python_csv()]
+    assert len(list(tmp_path.glob("new/folder/part-*.csv"))) == 1
+    assert tuples(read_csv(spark, f"{tmp_path}/new/folder")) == AS_READ
 
 
 @pytest.mark.parametrize(("write", "header"), [(write_quoted_csv, b'"a","b"\n'), (write_minimal_csv, b"a,b\r\n")])

@@ -9,7 +9,7 @@ import pytest
 from pyspark import cloudpickle
 
 from rollbook.plans.extraction import extract_records
-from rollbook.queries.files import extract_free_layout_pdfs, extract_pdf_pages
+from rollbook.queries.files import extract_browser_pdfs, extract_free_layout_pdfs, extract_pdf_pages
 from rollbook.sources import pdf
 from rollbook.sources.decoding import (
     decode_files,
@@ -161,6 +161,38 @@ def test_browser_prints_are_read_column_by_column(spark, columns):
     assert {row.status for row in decode_files(files, pdf_pages).collect()} == {"page_error"}
 
 
+@pytest.mark.parametrize("flush", ["left", "right"])
+def test_details_beside_the_names_stay_with_their_school(spark, flush):
+    page = []
+    for number in range(8):
+        x, y = 20 + 500 * (number // 4), 40 + 48 * (number % 4)
+        name, address, *details = school(number)
+        # The first half of a wrapped name opens a record that the second half replaces.
+        main_text = ["Wrapped Alliance -"] * (number % 2) + [name, address]
+        page += [(x, y + 16 * row, line) for row, line in enumerate(main_text)]
+        page += [(x + 330 - 7 * len(line) * (flush == "right"), y + 16 * row, line) for row, line in enumerate(details)]
+    files = frame(spark, [("print.pdf", browser_pdf([page], random.Random(0).shuffle))], "path STRING, content BINARY")
+
+    records = extract_records(materialize(decode_files(files, pdf_pages_by_layout)), key="path").orderBy("record_no")
+    found = tuples(records.select("school_name", "address", "phone_number", "grade_levels"))
+    assert found == [tuple(school(number)) for number in range(8)]
+
+
+def test_turned_text_and_compression_bombs_fail_their_page_and_padding_is_harmless(spark):
+    shown = b"BT /F1 9 Tf %s 99 99 Tm (Oak) Tj ET"
+    streams = [stream(shown % matrix) for matrix in (b"0 1 -1 0", b"-1 0 0 -1", b"1 0 0 1")]
+    content = pdf_of_streams([*streams, stream(b" " * (pdf.MAX_STREAM_BYTES + 1), compress=True)]) + b"\n" * 5000
+    statuses = [status for _, status, _ in decode(spark, pdf_pages_by_layout, content)]
+    assert statuses == ["page_error", "page_error", "ok", "page_error"]
+
+
+def test_browser_prints_of_the_sample_give_filled_records(spark, sample):
+    records = extract_browser_pdfs(spark, sample.folder).collect()
+    assert len(records) > 200
+    for field in ("phone_number", "grade_levels", "sqrp_rating", "school_profile_url"):
+        assert sum(record[field] != "" for record in records) > 0.85 * len(records)
+
+
 def test_layout_follows_forms_kerning_and_character_ranges(spark):
     font = b"<< /Subtype /Type0 /DescendantFonts [<< /W [1 3 500 4 [900 900]] >>] /ToUnicode 5 0 R >>"
     extras = {

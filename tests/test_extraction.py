@@ -6,6 +6,7 @@ import pytest
 
 from rollbook.operators.pages import PAGES_PER_BLOCK
 from rollbook.plans.extraction import classified_lines, extract_records, incomplete_records
+from rollbook.plans.print_job import convert_pages
 from rollbook.presets import DIRECTORY_REPAIRS, LENIENT_DIRECTORY, PRINTED_DIRECTORY
 from rollbook.rules import LineRule, NoiseRule, TextRules, equal_to, matching_fully, name_like, starting_with
 from tests.support.frames import assert_same_rows, pages_of, tuples
@@ -112,6 +113,12 @@ def test_repairs_reach_across_pages_and_are_off_by_default(spark, per_page, page
     ]
 
 
+def test_a_glued_word_is_cut_off_after_any_decimal_digit(spark):
+    address = "1 Oak St, Alton, IL 6060\U0001d7d7"
+    records = extract_records(pages_of(spark, {1: [OAK, address + "Charter"]}), repairs=DIRECTORY_REPAIRS)
+    assert tuples(records.select("address")) == [(address,)]
+
+
 def test_lenient_rules(spark):
     pages = pages_of(spark, {1: ["NORTH ANNEX", "1/2/24, 9:00 am", "1 Elm St, Gary, IN 46402", "(312)555-0100"]})
     assert tuples(extract_records(pages, LENIENT_DIRECTORY).select("school_name", "address", "phone_number")) == [
@@ -119,7 +126,7 @@ def test_lenient_rules(spark):
     ]
 
 
-def test_rules_for_another_kind_of_directory(spark):
+def test_rules_for_another_kind_of_directory(spark, tmp_path):
     menu = TextRules(
         noise=(NoiseRule("remark", starting_with("#")),),
         lines=(
@@ -130,9 +137,12 @@ def test_rules_for_another_kind_of_directory(spark):
         fields=("dish", "price", "side"),
         required=("dish", "price"),
         defaults=(("side", "bread"),),
+        rankings=(("side", 1),),
     )
     pages = pages_of(spark, {1: ["Soup", "# of the day", "$4", "Stew", "With: rice", "$9", "Cake"]})
-    assert_same_rows(extract_records(pages, menu), [(1, 1, "Soup", "$4", "bread"), (1, 2, "Stew", "$9", "rice")])
+    run = convert_pages(pages, str(tmp_path), rules=menu)
+    assert_same_rows(run.records, [(1, 1, "Soup", "$4", "bread"), (1, 2, "Stew", "$9", "rice")])
+    assert_same_rows(run.summary, [("totals", "schools", 1, 2), ("side", "bread", 1, 1)])
 
 
 def test_mistakes_in_rules_are_caught_at_once():

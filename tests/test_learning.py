@@ -105,7 +105,7 @@ def test_matching_is_accurate_on_pairs_whose_labels_play_no_part(spark, sample,
 def test_learned_selectors_follow_renamed_classes(spark, sample):
     def in_usual_markup(html):
         phones = re.sub(r'(?i)<(\w+) class="(?:tele)?phone">(.*?)</\1>', r'<div class="phone">\2</div>', html or "")
-        names = re.sub("<h3>([^<]+)</h3>", r"<a>\1</a>", phones)
+        names = re.sub("<h3>([^<]+)</h3>", r"<a>\1</a>", re.sub("<a [^>]*><img [^>]*></a>", "", phones))
         return names.replace("schools-list-v2", "schools-list")
 
     snapshots = sample.rows("web_snapshots")
@@ -135,5 +135,42 @@ def test_selectors_are_learned_after_a_complete_redesign(spark, tmp_path):
     assert_same_rows(records, [(1, n, *school) for n, school in enumerate(schools, start=1)])
 
 
+def test_rare_designs_are_learned_beside_a_common_one_and_unknown_pages_are_set_aside(spark, tmp_path):
+    def school(n):
+        return f"School {n}", f"/s/{n}/", f"{n} Oak St, Alton IL", f"555-{n}", "K - 8", "Charter", f"Trust {n % 2}"
+
+    def page(design, numbers):
+        def card(name, link, address, *others):
+            values = ["<i></i>" + " ".join(f"<span>{word}</span>" for word in address.split()), *others]
+            # A class means another field in each design, and every third design has none.
+            classes = [f" class=slot{(n + design) % 5}" * (design % 3 > 0) for n in range(5)]
+            cells = "".join(f"<p{attribute}>{value}</p>" for attribute, value in zip(classes, values))
+            return f"<div class=card><a href=/map>Map</a><b><a href={link}>{name}</a></b>{cells}<p>Fax: 1</p></div>"
+
+        cards = "".join(card(*school(n)) for n in numbers)
+        return f"<main class=list{design}><div class=advert><p>Enrol now</p></div>{cards}</main>"
+
+    shown = [(0, [n, n + 1, 9000]) for n in range(3000)] + [(design, [1, 2, 3, 9001]) for design in range(1, 21)]
+    htmls = [*(page(*one) for one in shown), page(99, [9002, 9003]), None]
+    known = frame(spark, [(1, n, "u", at(), *school(n)) for n in range(3001)], "scrape_archive")
+    pages = frame(spark, list(enumerate(htmls)), "page_id BIGINT, html STRING")
+
+    records = extract_with_learned_selectors(pages, known, str(tmp_path), separator=" ")
+    expected = [(page_id, i + 1, *school(n)) for page_id, (_, own) in enumerate(shown) for i, n in enumerate(own)]
+    assert_same_rows(records, expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/set_aside"), [(3020,), (3021,)])
+
+
+def test_redesigned_sample_pages_give_every_linked_school(spark, sample):
+    anchors = r"""(?is)<a href=["']?([^"'> ]*/school/[^"'> ]+)[^>]*>(?!<img)(?:\s|<b>)*[^<\s]"""
+    pages = sample.rows("redesigned_snapshots")
+    wanted = Counter((page_id, link) for page_id, *_, html in pages for link in re.findall(anchors, html or ""))
+    records = models.extract_redesigned_listings(spark, sample.folder).collect()
+    found = Counter((record.page_id, record.link) for record in records)
+    assert (found & wanted).total() >= 0.99 * max(found.total(), wanted.total())
+    assert sum(bool(re.match(r"\d+ .+, IL \d{5}", record.address)) for record in records) > 0.9 * len(records)
+    assert not any("Fax" in record.phone or ":" in record.grades for record in records)
+
+
 def test_nothing_is_extracted_where_nothing_is_known(spark, empty):
     assert models.learn_listing_selectors(spark, empty.folder).isEmpty()

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from rollbook.operators import partitioning
 from rollbook.operators.ordered import BLOCK
 from rollbook.plans.extraction import extract_records
 from rollbook.plans.web_job import scrape_records
@@ -15,9 +14,7 @@ from tests.support.frames import final_plan
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(monkeypatch, configure):
-    """Plan as for an input that fills the cluster and is too large to broadcast."""
-    monkeypatch.setattr(partitioning, "_SMALLEST_SCAN_SPLIT", 0)
+def without_broadcasts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
 
 
@@ -34,11 +31,14 @@ def test_page_text_is_read_and_shuffled_once_and_never_by_whole_document(spark,
     assert "Exchange" not in plan[: plan.index("collect_set")]
 
 
-def test_blocks_are_stitched_only_where_order_matters_and_a_document_is_long(spark, awkward):
-    short_documents = read_table(spark, awkward.folder, "printout_pages").where("page_no BETWEEN 1 AND 9")
-    for result in (extract_records(short_documents), printouts.classify_lines(spark, awkward.folder)):
-        plan = final_plan(result)
-        assert plan.count("Exchange") == 1 and "Join" not in plan
+def test_blocks_are_stitched_only_where_order_matters(spark, awkward):
+    plan = final_plan(printouts.classify_lines(spark, awkward.folder))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_planning_an_extraction_reads_no_page(spark):
+    unreadable = spark.range(3).selectExpr("id AS doc_id", "int(raise_error('read')) AS page_no", "'' AS text")
+    assert extract_records(unreadable.selectExpr("*", "string(NULL) AS error")).columns[0] == "doc_id"
 
 
 def test_web_records_need_one_python_pass_and_no_shuffle(spark, sample):

@@ -5,12 +5,14 @@ import hashlib
 
 import pytest
 
-from rollbook.plans.print_job import convert_folder, save_and_preview, save_document_texts
+from rollbook.operators.pages import part_digests
+from rollbook.plans.print_job import convert_folder, save_and_preview, save_document_texts, save_report
 from rollbook.presets import PRINT_HEADER
 from rollbook.queries.printouts import SCHOOL_RECORDS_SQL
+from rollbook.sinks.files import join_files
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.decoding import form_feed_pages
-from rollbook.sources.files import PDF_NAMES, describe_files, scan_files
+from rollbook.sources.files import PDF_NAMES, describe_files, list_files, scan_files
 from rollbook.sources.tables import read_table
 from tests.support.frames import assert_same_rows, pages_of, tuples, write_files, written_bytes
 from tests.support.pdfs import plain_pdf
@@ -72,6 +74,34 @@ def test_a_missing_input_or_a_strict_failure_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_the_report_accounts_for_every_file_whatever_its_name(spark, tmp_path, caplog):
+    whole = plain_pdf([f"{NAME}\n{ADDRESS}\n{NAME}", ""])
+    files = {"_b.pdf": DIRECTORY, "_2025/.c.pdf": whole, "print 10:30.pdf": whole, "a.pdf.gz": whole, "empty.pdf": b""}
+    run = convert_folder(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
+    with caplog.at_level("INFO", "rollbook"):
+        report = save_report(run, f"{tmp_path}/out")
+
+    complete = [(path, "ok", 2, 0, 3, 1) for path, content in files.items() if content == whole]
+    assert_same_rows(report, [("_b.pdf", "partial", 2, 1, 4, 1), ("empty.pdf", "unreadable", 0, 0, 0, 0), *complete])
+    assert "'kept_lines': 13, 'records_kept': 4" in caplog.text
+
+
+def test_a_large_tree_is_listed_by_several_tasks_without_checksum_files(spark, tmp_path):
+    files = {f"{n % 3}/{n % 4}/{n}.txt": b"x" * n for n in range(30)}
+    folder = write_files(tmp_path, {**files, "0/0/.0.txt.crc": b"checksum"})
+    listed = list_files(spark, folder, per_task=2).select("path", "length")
+    assert_same_rows(listed, [(path, len(content)) for path, content in files.items()])
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+def test_a_joined_file_appears_only_when_it_is_whole(spark, tmp_path, in_place):
+    folder = "file:" + write_files(tmp_path, {"a": b"one,", "b": b"", "c": b"two", "not a file/x": b""})
+    join_files(spark, b"head:", [f"{folder}/{name}" for name in "abc"], f"{tmp_path}/new/joined", in_place)
+    with pytest.raises(Exception, match="directory"):
+        join_files(spark, b"new", [f"{folder}/a", f"{folder}/not a file"], f"{tmp_path}/new/joined", in_place)
+    assert (tmp_path / "new/joined").read_bytes() == b"head:one,two"
+
+
 def test_a_scan_picks_files_by_name(spark, tmp_path):
     folder = write_files(tmp_path, {"x/a b.Pdf": DIRECTORY, "x/b.pdf": b"text", "x/c.pdf": b"", "x/d.txt": b"text"})
     assert_same_rows(
@@ -102,3 +132,13 @@ def test_the_saved_parts_add_up_to_the_text_of_the_document(spark, tmp_path):
     assert_same_rows(save_document_texts(pages, f"{tmp_path}/texts"), expected)
     parts = spark.read.parquet(f"{tmp_path}/texts").where("doc_id = 1").orderBy("part_no").collect()
     assert len(parts) > 1 and "".join(part.text for part in parts) == whole
+
+
+@pytest.mark.parametrize("size", [7, 4096])
+def test_part_digests_ignore_page_and_character_boundaries(spark, awkward, size):
+    texts = {}
+    for doc_id, _, text, error, _ in sorted(set(awkward.rows("printout_pages")), key=lambda page: page[:2]):
+        texts[doc_id] = texts.get(doc_id, b"") + (b"" if text is None or error is not None else f"{text}\n".encode())
+    parts = [(n, at, text[at : at + size]) for n, text in texts.items() for at in range(0, len(text) or 1, size)]
+    expected = [(doc_id, at // size + 1, at, len(part), hashlib.sha256(part).hexdigest()) for doc_id, at, part in parts]
+    assert_same_rows(part_digests(read_table(spark, awkward.folder, "printout_pages"), size), expected)

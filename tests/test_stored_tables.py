@@ -14,6 +14,10 @@ from tests.support.frames import assert_same_rows, frame, tuples, write_files
 SCHEMA = "key INT, value STRING"
 
 
+def folders_read(rows):
+    return {Path(file).parts[-3:-1] for file in rows.inputFiles()}
+
+
 def test_replacing_a_table_adds_no_rows(spark, tmp_path):
     rows = frame(spark, [(1, "a")], SCHEMA)
     assert [replace_table(rows, f"{tmp_path}/table [1]").count() for _ in range(2)] == [1, 1]
@@ -40,7 +44,7 @@ def test_a_batch_is_appended_once_and_a_failed_attempt_not_at_all(spark, tmp_pat
 
 
 def test_upserts_and_deletes_hold_through_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2, compact_every=3), {}
     for step in range(7):
         upserts, deleted = {step % 4: f"v{step}", None: f"n{step}"}, step * 3 % 4
         table.merge(frame(spark, list(upserts.items()), SCHEMA), frame(spark, [(deleted,)], "key INT"))
@@ -48,11 +52,24 @@ def test_upserts_and_deletes_hold_through_compaction(spark, tmp_path):
         expected.update(upserts)
         assert_same_rows(table.read(), expected.items())
 
-    read_folders = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert len(read_folders) == 2 and not read_folders & {Path(folder).name for folder in table.superseded_folders()}
+    read_folders = folders_read(table.read())
+    superseded = {Path(folder).parts[-2:] for folder in table.superseded_folders()}
+    assert len(read_folders) <= 2 * 3 and superseded and not read_folders & superseded
+    assert_same_rows(KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).read(), expected.items())
     assert tuples(table.read(matching=frame(spark, [(2,), (9,)], "key INT"))) == [(2, "v6")]
 
 
+def test_a_batch_of_one_key_reads_writes_and_compacts_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=8, compact_every=1)
+    table.merge(frame(spark, [(key, "old") for key in range(200)], SCHEMA))
+    before, batch = folders_read(table.read()), frame(spark, [(7, "new")], SCHEMA)
+    table.merge(batch)
+
+    found = table.read(matching=batch.selectExpr("bigint(key) AS key"))
+    assert tuples(found) == [(7, "new")] and len(folders_read(found)) == 1
+    assert len(before) == 8 and folders_read(table.read()) - before == folders_read(found)
+
+
 def test_an_upsert_that_is_not_to_be_kept_removes_its_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.merge(frame(spark, [(1, "a"), (2, "b")], SCHEMA))

@@ -9,7 +9,7 @@ import pytest
 
 from rollbook.plans.extraction import extract_records
 from rollbook.queries.shared_sql import EXTRACTION, FORM_FEED_PAGES, PRINT_COLUMNS, extraction_steps
-from rollbook.sinks.tables import AppendTable
+from rollbook.sinks.tables import AppendTable, KeyedTable
 from rollbook.streaming.pages import AssembledRecords, DecodeHealth
 from rollbook.streaming.printouts import CurrentDirectories, MonthlyRatings, PrintoutLog
 from rollbook.streaming.runner import watch_files, watch_table
@@ -29,15 +29,19 @@ def deliveries(data, table, count=3):
 @contextmanager
 def stopped_after(writes):
     """Expect the block to be stopped just after its nth write to a table has been committed."""
-    append, done = AppendTable.append, []
+    done = []
 
-    def append_then_stop(*arguments):
-        done.append(append(*arguments))
-        if len(done) == writes:
-            raise RuntimeError("stopped on purpose")
+    def then_stop(write):
+        def write_then_stop(*arguments, **options):
+            done.append(write(*arguments, **options))
+            if len(done) == writes:
+                raise RuntimeError("stopped on purpose")
+
+        return write_then_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(AppendTable, "append", append_then_stop)
+        patch.setattr(AppendTable, "append", then_stop(AppendTable.append))
+        patch.setattr(KeyedTable, "merge", then_stop(KeyedTable.merge))
         yield
 
 
@@ -92,6 +96,18 @@ def test_a_watched_folder_takes_in_files_however_old(spark, tmp_path):
     assert_same_rows(log.read().select("path", "modified_at"), [("new/a 1.txt", at(days=400)), ("old/b.txt", at())])
 
 
+def test_a_watched_folder_logs_every_file_once_though_more_come_during_a_stop(spark, tmp_path):
+    log, listing = PrintoutLog(spark, f"{tmp_path}/store"), b"Oak Hill Academy\f1 Oak St, Alton, IL 62002"
+    folder = write_files(tmp_path / "inbox", {"_a.txt": listing, "empty.txt": b""})
+    with stopped_after(writes=3):
+        log.follow(watch_files(spark, folder)).awaitTermination()
+    write_files(folder, {".later/print 10:30.txt": listing, "also empty.txt": b""})
+    log.follow(watch_files(spark, folder)).awaitTermination()
+
+    assert_same_rows(log.read().select("path"), [("_a.txt",), (".later/print 10:30.txt",)])
+    assert_same_rows(log.errors.read().select("path"), [("empty.txt",), ("also empty.txt",)])
+
+
 def test_monthly_ratings_count_no_file_twice(replay, file_records):
     keys = [(row[2].date().replace(day=1), row[8]) for row in file_records]
     schools, with_phone = Counter(keys), Counter(key for key, row in zip(keys, file_records) if row[5])
@@ -122,7 +138,17 @@ def test_late_pages_complete_alter_and_withdraw_records(spark, tmp_path):
         assert_same_rows(job.read().drop("page_no", "line_no"), tuples(so_far))
 
 
-def test_decode_health_counts_a_redelivered_page_once(replay, awkward):
+def test_two_late_pages_rewrite_only_the_records_next_to_them(spark, tmp_path):
+    job = AssembledRecords(spark, str(tmp_path))
+    school = ["Oak Hill Academy", "1 Oak St, Alton, IL 62002"]
+    job.store_batch(pages_of(spark, dict.fromkeys(range(1, 4000, 2), school)), 0)
+    job.store_batch(pages_of(spark, {2: ["Level 1"], 4000: ["Level 2"]}), 1)
+    written = spark.read.parquet(f"{tmp_path}/records/rows/1-*").select("page_no", "sqrp_rating")
+    assert_same_rows(written, [(1, "Level 1"), (3999, "Level 2")])
+    assert job.read().count() == 2000
+
+
+def test_decode_health_counts_a_redelivered_page_once_with_its_state_on_disk(replay, awkward, tmp_path):
     lines = Counter(tuples(awkward.sql(f"{EXTRACTION} SELECT doc_id, page_no FROM cleaned")))
     received, failed, kept = Counter(), Counter(), Counter()
     for doc_id, page_no, text, error, time in set(awkward.rows("printout_pages")):
@@ -131,6 +157,7 @@ def test_decode_health_counts_a_redelivered_page_once(replay, awkward):
         kept[time.date()] += lines[doc_id, page_no]
     days = replay(DecodeHealth, "printout_pages", writes_per_batch=1).read()
     assert_same_rows(days, [(day, n, failed[day], failed[day] / n, kept[day]) for day, n in received.items()])
+    assert any(tmp_path.glob("store/progress/state/**/*.sst"))
 
 
 def test_listings_hold_their_newest_loaded_snapshot(replay, awkward):

@@ -1,15 +1,22 @@
 """List extraction and the web job, on made-up pages."""
 
+import hashlib
 import random
 
 import pytest
 
 from rollbook.operators.listings import count_items
-from rollbook.plans.web_job import PageNotReadyError, convert_html_folder, convert_web_pages, scrape_records
+from rollbook.plans.web_job import (
+    PageNotReadyError,
+    convert_html_folder,
+    convert_web_pages,
+    publish_listings,
+    scrape_records,
+)
 from rollbook.presets import WEB_DIRECTORY, WEB_FIELDS
 from tests.support import brute_force
 from tests.support.awkward import HTML_PIECES
-from tests.support.frames import assert_same_rows, frame, tuples, write_files, written_bytes
+from tests.support.frames import assert_same_rows, at, frame, tuples, write_files, written_bytes
 
 HEADER = b"name,link,address,phone,grades,charter,network\r\n"
 
@@ -81,3 +88,22 @@ def test_strict_mode_fails_on_a_page_that_is_not_ready(spark, tmp_path):
     assert not (tmp_path / "out").exists()
     with pytest.raises(Exception, match="No list items on page 1"):
         count_items(pages, WEB_DIRECTORY, strict=True).count()
+
+
+def test_each_listing_gets_one_file_from_its_newest_loaded_page(spark, tmp_path):
+    def publish(*snapshots):
+        manifest = publish_listings(frame(spark, snapshots, "web_snapshots"), f"{tmp_path}/new/out").collect()
+        contents = {row.url: (tmp_path / "new/out" / row.file_name).read_bytes() for row in manifest}
+        for row, content in zip(manifest, contents.values()):
+            assert (row.byte_length, row.sha256) == (len(content), hashlib.sha256(content).hexdigest())
+        return {row.url: (row.page_id, row.records, contents[row.url]) for row in manifest}
+
+    def listing(*names):
+        return "<ul class=schools-list>" + "".join(f"<li><a>{name}</a></li>" for name in names)
+
+    ordered = HEADER + '"Z,\né",,,,,,\r\n,,,,,,\r\nA,,,,,,\r\nA,,,,,,\r\n'.encode()
+    first = [(1, "u", at(), listing("Old")), (2, "u", at(), listing("Z,\né", "", "A", "A")), (3, "u", at(9), None)]
+    assert publish(*first, (4, "U", at(), listing("B"))) == {"u": (2, 4, ordered), "U": (4, 1, HEADER + b"B,,,,,,\r\n")}
+    assert publish((5, "u", at(), "Loading"), (6, "U", at(), listing("C"))) == {"U": (6, 1, HEADER + b"C,,,,,,\r\n")}
+    assert sorted(file.read_bytes() for file in tmp_path.glob("new/out/*.csv")) == [ordered, HEADER + b"C,,,,,,\r\n"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/new/out/not_ready")) == [("u",)] and publish() == {}
