@@ -27,7 +27,7 @@ from rollbook.llm.corpus import document_id, ids_and_texts, text_digest
 from rollbook.llm.part_enum import PartEnum, rarest_needed
 from rollbook.operators.components import smallest_connected
 from rollbook.operators.partitioning import look_up
-from rollbook.workspace import Store, materialize_as_table, scratch_tables
+from rollbook.workspace import Store, materialize_as_table, scratch_tables, sized_store
 
 BLOCK_SHINGLES = 131_072
 """About how many shingles a block holds."""
@@ -35,6 +35,7 @@ BLOCK_SHINGLES = 131_072
 # A short text counts as this many shingles, which bounds the number of texts in a block.
 _LEAST_WEIGHT = 256
 _MATRIX_COLUMNS = 4096
+_TEXTS_PER_FILE = 20_000
 _SETS = "doc_id LONG, digest BINARY, n_shingles LONG, oddness DOUBLE, signatures ARRAY<LONG>, shingles ARRAY<LONG>"
 
 
@@ -62,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Rows without words all stay. Of repeated rows one stays. Ties in the id are settled by content.
     """
     with scratch_tables(docs.sparkSession) as store:
-        leaders = materialize_as_table(_components(docs, _scheme(shingle_words, threshold), BLOCK_SHINGLES, store)[1])
+        _, leaders = _components(docs, _scheme(shingle_words, threshold), BLOCK_SHINGLES, store)
     keyed = docs.select(F.struct("*").alias("document"), document_id().alias("doc_id"), text_digest().alias("digest"))
     judged = look_up(keyed, leaders, ["digest"])
     leading = judged.where("digest <=> leader.digest AND doc_id <=> leader.first_id")
@@ -98,6 +99,8 @@ def _scheme(shingle_words: int, threshold: float) -> PartEnum:
 def _components(docs: DataFrame, scheme: PartEnum, block_shingles: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """Return the sets, and for the `digest` of each text that may have a link, the `leader` of its component."""
     sets = store(_signed_sets(docs, scheme, store))
+    total = sets.count()
+    store, keep = (sized_store(one, total, _TEXTS_PER_FILE) for one in (store, materialize_as_table))
     texts = store(_candidate_texts(sets))
     checked = store(_check_against_pivots(texts, scheme))
     links = _check_in_blocks(checked, scheme, block_shingles, spanning=True).select("a", "b")
@@ -105,7 +108,8 @@ def _components(docs: DataFrame, scheme: PartEnum, block_shingles: int, store: S
 
     labelled = texts.join(labels, "node", "left").selectExpr("digest", "first_id", "coalesce(label, node) AS label")
     leader = F.min(F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest")).alias("leader")
-    return sets, look_up(labelled, labelled.groupBy("label").agg(leader), ["label"]).select("digest", "leader")
+    leaders = look_up(labelled, labelled.groupBy("label").agg(leader), ["label"]).select("digest", "leader")
+    return sets, keep(leaders)
 
 
 def _signed_sets(docs: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
