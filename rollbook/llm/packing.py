@@ -1,6 +1,6 @@
 """Pack tokenized documents into sequences of fixed length by bounded-space online best fit.
 
-Each task packs its documents as it tokenizes them, so token ids are never shuffled and memory does not
+Each task packs its documents as it tokenizes them, so nothing is shuffled and memory does not
 grow with the input. It keeps a fixed number of sequences open. A piece enters the one with the least
 room that holds it, found in a bitset of the rooms on offer. If none does, a new sequence opens and,
 at the limit, the fullest one is closed for it.
@@ -76,11 +76,9 @@ def pack_documents(
                 piece["sequence_id"], piece["offset"] = sequences.place(piece["length"])
             yield pa.RecordBatch.from_pylist(pieces, _PIECES)
 
-    # A hash deals out the documents, so that every task gets the same mix of lengths, and orders
-    # them, so that a retried task packs them in the same way. Rebalancing splits a crowd of equal rows.
+    # The sort makes a retried task pack its documents in the same way.
     texts = ids_and_texts(docs).withColumns({"text": F.make_valid_utf8("text"), "draw": F.xxhash64("doc_id", "text")})
-    dealt = texts.hint("rebalance", "draw").sortWithinPartitions("draw")
-    return dealt.mapInArrow(pack, from_arrow_schema(_PIECES))
+    return texts.sortWithinPartitions("draw").mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def join_sequences(pieces: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Turn texts into token ids with a `tokenizers` definition, encoding a word once and not at each use."""
 
 import json
+import re
+import struct
 from functools import cached_property
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,13 @@ from rollbook.llm.arrays import bounds_of
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 700_000
-_WORDS_PER_CALL = 64
+_REMEMBERED_WORDS = 1_500_000
+
+# The byte-level pattern leaves a run of Latin letters whole, with the space before it.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as characters from 256 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_AS_VOCABULARY = {byte: 256 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 class Encoder:
@@ -27,7 +33,7 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._by_word = _splits_at_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Return the ids of each text, as the bytes of an array of `ID_TYPE`."""
@@ -41,7 +47,7 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        ids = self._ids_of_words(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
         by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), ids)
         return pc.binary_join(by_text, b"").to_pylist()
 
@@ -52,27 +58,23 @@ class Encoder:
         tokenizer.no_truncation()
         return tokenizer
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for. The vocabulary writes a byte as one character."""
-        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        added = self._tokenizer.get_added_tokens_decoder()
-        lengths |= {number: len(token.content.encode()) for number, token in added.items()}
-        return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
-
-    def _ids_of_words(self, words: np.ndarray) -> pa.BinaryArray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        calls = [new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-
-        word_bounds = bounds_of(pc.binary_length(pa.array(new, pa.string())).to_numpy())
-        edges = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(new, (packed[start:end] for start, end in pairwise(edges.tolist()))))
-        return pa.array([self._known[word] for word in words], pa.binary())
+    def _ids_of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Return the ids of each of some distinct words. The words met first, mostly common ones, are remembered."""
+        is_wanted = pc.is_in(self._words, words)
+        known, known_ids = self._words.filter(is_wanted), self._ids.filter(is_wanted)
+        new = words.filter(pc.invert(pc.is_in(words, known)))
+        new_ids = pa.array(list(map(self._encode_word, new.to_numpy(zero_copy_only=False))), pa.binary())
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return pa.concat_arrays([known_ids, new_ids]).take(pc.index_in(words, pa.concat_arrays([known, new])))
+
+    def _encode_word(self, word: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            spelling = word.encode().decode("latin-1").translate(_AS_VOCABULARY)
+            ids = [token.id for token in self._tokenizer.model.tokenize(spelling)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _sure_splits(text: bytes) -> np.ndarray:
@@ -100,8 +102,10 @@ def _splits_at_words(definition: dict) -> bool:
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     plain = not (definition.get("normalizer") or splitter.get("add_prefix_space")) and model.get("type") == "BPE"
     unmarked = not any(map(model.get, ["dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"]))
-    added_tokens_reach_across = any(
-        any(map(token.get, ["lstrip", "rstrip", "single_word"])) or _sure_splits(f"a{token['content']}a".encode()).any()
-        for token in definition.get("added_tokens", [])
-    )
-    return byte_level and plain and unmarked and not added_tokens_reach_across
+    return byte_level and plain and unmarked and all(map(_stays_apart, definition.get("added_tokens", [])))
+
+
+def _stays_apart(added_token: dict) -> bool:
+    """Tell whether an added token can neither lie across a split, nor inside a plain word, nor reach beyond itself."""
+    content, reaches = added_token["content"], any(map(added_token.get, ["lstrip", "rstrip", "single_word"]))
+    return not (reaches or _PLAIN_WORD.fullmatch(content) or _sure_splits(f"a{content}a".encode()).any())
