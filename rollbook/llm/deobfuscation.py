@@ -8,14 +8,22 @@ learnt from the corpus, are least. Costs are negative natural logarithms of prob
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.arrays import Words, bounds_of, text_slices
 from rollbook.llm.corpus import whole_text
 
+VOCABULARY_SLICE_BYTES = 4 << 20
+"""Within this much text, each distinct token is dealt with once."""
+
 # The letters that each digit or symbol is written for. An asterisk masks a vowel.
 LOOK_ALIKES = {
     "0": "o",
@@ -49,8 +57,11 @@ _BACK_OFF_COST = 2.0
 _START, _END = "<", " "
 _PUNCTUATION = ".,:;?\"'"
 _SPACED_OUT = re.compile(r" \S(?: +\S){2,}(?!\w)")
-_AMBIGUOUS = re.compile(r"[\W\d_]|(.)\1")
-_REMEMBERED = 400_000
+_FIRST_DOUBT = re.compile(r"[\W\d_]|(.)\1")
+_REMEMBERED = 200_000
+
+# Arrow's own dialect, to find the few texts that need a closer look.
+_MAY_BE_SPACED_OUT = r"(^|\s)\S\s+\S\s+\S([^0-9A-Za-z]|$)"
 
 
 @dataclass(frozen=True)
@@ -66,8 +77,9 @@ class CharacterModel:
 
         Rarer ones are estimated from shorter ones, so the model is bounded and can be broadcast.
         """
-        tokens = docs.select(F.explode(F.split(F.translate(whole_text(), "\n\t\r", "   "), " ")).alias("token"))
-        words = tokens.groupBy("token").count().withColumn("word", F.btrim(F.lower("token"), F.lit(_PUNCTUATION)))
+        texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
+        words = texts.mapInArrow(_count_words, "word STRING, count BIGINT")
+        words = words.groupBy("word").agg(F.sum("count").alias("count"))
         plain = words.where(F.col("word").rlike(r"^\p{L}+$") & ~F.col("word").rlike(r"(.)\1\1"))
         letters = plain.select("count", F.split(F.concat(F.lit(_START), "word", F.lit(_END)), "").alias("letters"))
         longest = letters.selectExpr("*", "explode(sequence(1, size(letters))) AS start")
@@ -85,42 +97,52 @@ class CharacterModel:
         return len(gram) * _BACK_OFF_COST + math.log1p(self.counts.get("", 0))
 
 
-class Memo(dict):
-    """The results of a function for a bounded number of arguments. Index it in place of calling the function."""
+def _bare(tokens: pa.Array) -> pa.Array:
+    return pc.utf8_trim(pc.utf8_lower(tokens), _PUNCTUATION)
 
-    def __init__(self, function: Callable):
-        self._function = function
 
-    def __missing__(self, argument):
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        result = self[argument] = self._function(argument)
-        return result
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches, 2 * VOCABULARY_SLICE_BYTES):
+        tokens, counts = Words.of(rows["text"]).words.value_counts().flatten()
+        words = _bare(tokens).dictionary_encode()
+        yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices, counts).astype(np.int64)})
 
 
 class Restorer:
-    """Decodes texts under a model, each distinct token once."""
+    """Decodes texts under a model."""
 
     def __init__(self, model: CharacterModel):
         self._memory = model.order - 1
-        self._costs = Memo(model.cost)
-        self._tokens = Memo(self._restore_token)
+        self._cost = lru_cache(_REMEMBERED)(model.cost)
+        self._decode = lru_cache(_REMEMBERED)(self._viterbi)
+
+    def restore(self, texts: pa.Array) -> pa.Array:
+        """Return the likeliest words behind each text, in lower case and without punctuation, joined by spaces."""
+        tokens = Words.of(_rewritten(texts, pc.match_substring_regex(texts, _MAY_BE_SPACED_OUT), _close_up))
+        encoded = tokens.words.dictionary_encode()
+        distinct = _bare(encoded.dictionary)
+        doubtful = pc.or_(pc.invert(pc.utf8_is_alpha(distinct)), _has_double(distinct))
+        words = _rewritten(distinct, doubtful, self._restore_token).take(encoded.indices)
 
-    def restore(self, text: str) -> str:
-        """Return the likeliest words behind `text`, in lower case and without punctuation, joined by spaces."""
-        # Letters that are spaced out make one lattice, in which each gap may or may not part two words.
-        joined = _SPACED_OUT.sub(lambda run: " " + "_".join(run[0].split()), " " + text.replace("\n", " "))
-        return " ".join(filter(None, map(self._tokens.__getitem__, joined.split())))
+        filled = pc.binary_length(words).to_numpy() > 0
+        by_text = pa.ListArray.from_arrays(bounds_of(filled)[tokens.bounds].astype(np.int32), words.filter(filled))
+        return pc.binary_join(by_text, " ")
 
     def _restore_token(self, token: str) -> str:
-        token = token.lower().strip(_PUNCTUATION)
-        if not _AMBIGUOUS.search(token):
+        """Up to its first doubtful character a token has one reading, so the search starts there."""
+        if token.endswith(token[-1:] * 3) and not token[-1:].isalnum():
+            # A row of one symbol after a word is decoration.
+            token = token.rstrip(token[-1:] + _PUNCTUATION)
+        if not (doubt := _FIRST_DOUBT.search(token)):
             return token
-        return self._viterbi(token) if any(map(str.isalpha, token)) else ""
+        sure = token[: doubt.start()]
+        if not sure and not any(map(str.isalpha, token)):
+            return ""
+        return (sure + self._decode((_START + sure)[-self._memory :], token[len(sure) :])).strip()
 
-    def _viterbi(self, token: str) -> str:
+    def _viterbi(self, start: str, token: str) -> str:
         # For each context of the language model: the least cost of reaching it, and that path, last letter first.
-        paths = {_START: (0.0, None)}
+        paths = {start: (0.0, None)}
         for readings in (*_lattice(token), [(_END, 0.0)]):
             longer = {}
             for context, (cost, path) in paths.items():
@@ -129,7 +151,7 @@ class Restorer:
                     if not letter or (letter == _END and context == _START):
                         after, extended = context, path
                     else:
-                        total += self._costs[context + letter]
+                        total += self._cost(context + letter)
                         after = _START if letter == _END else (context + letter)[-self._memory :]
                         extended = (letter, path)
                     if after not in longer or total < longer[after][0]:
@@ -140,7 +162,26 @@ class Restorer:
         while path:
             letter, path = path
             letters.append(letter)
-        return "".join(reversed(letters)).strip()
+        return "".join(reversed(letters))
+
+
+def _rewritten(texts: pa.Array, chosen: pa.Array, rewrite: Callable[[str], str]) -> pa.Array:
+    changed = map(rewrite, texts.filter(chosen).to_numpy(zero_copy_only=False))
+    return pc.replace_with_mask(texts, chosen, pa.array(list(changed), texts.type))
+
+
+def _close_up(text: str) -> str:
+    """Make one token of letters that are spaced out. In its lattice, each gap may or may not part two words."""
+    return _SPACED_OUT.sub(lambda run: " " + "_".join(run[0].split()), " " + text.replace("\n", " "))
+
+
+def _has_double(tokens: pa.Array) -> np.ndarray:
+    """Tell for each token whether a character follows itself."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
+    characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    ends = np.cumsum(pc.utf8_length(tokens).to_numpy() + 1)
+    doubled = np.searchsorted(ends, np.flatnonzero(characters[1:] == characters[:-1]), side="right")
+    return np.bincount(doubled, minlength=len(tokens)) > 0
 
 
 def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:

@@ -5,10 +5,9 @@ beginnings of words, which cover inflected and compound forms. A document's valu
 densely it holds words with that stem, so a chance hit in a long text counts for little.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.arrays import Words, lists_by_owner, text_slices
 from rollbook.llm.corpus import document_id, ids_and_texts, whole_text
-from rollbook.llm.deobfuscation import CharacterModel, Memo, Restorer
+from rollbook.llm.deobfuscation import VOCABULARY_SLICE_BYTES, CharacterModel, Restorer
 from rollbook.workspace import scratch_tables
 
 THRESHOLD = 0.5
 
-# A stem is this many characters from the start of a word that has a space appended, or all of it.
-_STEM_LENGTHS = range(3, 9)
-_LONGEST_STEM = 40
+# A stem is this many characters from the start of a word that has a space appended. The last takes in whole words.
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 40)
 _LEAST_ODDS_RATIO = 3
 _SMOOTHING_WORDS = 100
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.003
@@ -69,15 +68,13 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = shared.value
-            restorer, lexicon = Restorer(model.characters), _Lexicon(model.stems)
+            model, restorer = shared.value, Restorer(shared.value.characters)
 
-            def evidence(text: pa.Scalar) -> float:
-                stems, densities = lexicon.densities(restorer.restore(text.as_py()))
-                return model.weights[stems] @ densities + model.bias
+            def evidence(texts: pa.Array) -> pa.Array:
+                rows, stems, densities = _densities(restorer.restore(texts), model.stems)
+                return pa.array(_logistic(np.bincount(rows, model.weights[stems] * densities, len(texts)) + model.bias))
 
-            for texts in batches:
-                yield pa.array(_logistic(np.fromiter(map(evidence, texts), float)))
+            yield from (_in_slices(texts, evidence) for texts in batches)
 
         return scores(F.make_valid_utf8(whole_text()))
 
@@ -103,32 +100,36 @@ def restored_text(spark: SparkSession, characters: CharacterModel) -> Column:
     @F.arrow_udf("string")
     def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(shared.value)
-        for texts in batches:
-            yield pa.array((restorer.restore(text.as_py()) for text in texts), pa.string())
+        yield from (_in_slices(texts, restorer.restore) for texts in batches)
 
     return restored(F.make_valid_utf8(whole_text()))
 
 
-class _Lexicon:
-    def __init__(self, stems: Sequence[str]):
-        self._numbers = {stem: number for number, stem in enumerate(stems)}
-        self._of_word = Memo(self._stems_of)
+def _in_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    slices = text_slices([pa.record_batch({"text": texts})], VOCABULARY_SLICE_BYTES)
+    return pa.concat_arrays([function(rows["text"]) for rows in slices])
 
-    def densities(self, restored: str) -> tuple[np.ndarray, np.ndarray]:
-        """Return the numbers of the stems in a text, and about how often each occurs in a hundred words."""
-        words = restored.split()
-        hits = Counter(chain.from_iterable(map(self._of_word.__getitem__, words)))
-        return np.fromiter(hits, np.int32), np.fromiter(hits.values(), float) * 100 / (len(words) + _SMOOTHING_WORDS)
 
-    def _stems_of(self, word: str) -> tuple[int, ...]:
-        stems = self._numbers.keys() & [f"{word} "[:length] for length in (*_STEM_LENGTHS, _LONGEST_STEM)]
-        return tuple(sorted(map(self._numbers.get, stems)))
+def _densities(restored: pa.Array, stems: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return for each stem in each text: the two numbers, and about how often it occurs in a hundred words."""
+    words, lexicon = Words.of(restored), pa.array(stems, pa.string())
+    encoded = words.words.dictionary_encode()
+    spaced = pc.binary_join_element_wise(encoded.dictionary, "", " ")
+    lengths, uses = pc.utf8_length(spaced).to_numpy(), encoded.indices.to_numpy()
+
+    hits = []
+    for shorter, length in pairwise([0, *_STEM_LENGTHS]):
+        numbers = pc.index_in(pc.utf8_slice_codeunits(spaced, 0, length), lexicon).fill_null(-1).to_numpy()
+        places = np.flatnonzero(((numbers >= 0) & (lengths > shorter))[uses])
+        hits.append((np.searchsorted(words.bounds, places, side="right") - 1 << 32) + numbers[uses[places]])
+    pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
+    return pairs >> 32, pairs.astype(np.int32), counts * 100 / (np.diff(words.bounds)[pairs >> 32] + _SMOOTHING_WORDS)
 
 
 def _telling_stems(sample: DataFrame, limit: int) -> list[str]:
     """Return the stems whose documents are toxic most beyond chance, by log-likelihood ratio."""
     base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    lengths = ", ".join(f"left(word || ' ', {length})" for length in (*_STEM_LENGTHS, _LONGEST_STEM))
+    lengths = ", ".join(f"left(word || ' ', {length})" for length in _STEM_LENGTHS)
     stems = f"array_distinct(flatten(transform(array_distinct(split(text, ' ')), word -> array({lengths}))))"
     counted = sample.selectExpr("toxic", f"explode({stems}) AS stem").groupBy("stem")
     counted = counted.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
@@ -149,10 +150,9 @@ def _examples(sample: DataFrame, stems: Sequence[str]) -> pa.Table:
     """Collect the label and the stem densities of each sampled document."""
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = _Lexicon(stems)
-        for rows in filter(len, batches):
-            found, densities = zip(*(lexicon.densities(text.as_py()) for text in rows["text"]))
-            columns = pa.array(found, pa.list_(pa.int32())), pa.array(densities, pa.list_(pa.float64()))
+        for rows in text_slices(batches, VOCABULARY_SLICE_BYTES):
+            owners, *found = _densities(rows["text"], stems)
+            columns = [lists_by_owner(values, owners, len(rows)) for values in found]
             yield pa.record_batch([rows["doc_id"], rows["toxic"], *columns], ["doc_id", "toxic", "stems", "densities"])
 
     schema = "doc_id BIGINT, toxic BOOLEAN, stems ARRAY<INT>, densities ARRAY<DOUBLE>"

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from rollbook.llm.deobfuscation import CharacterModel, Restorer
@@ -31,6 +32,10 @@ def sentence(chance, insults=()):
     return " ".join(chance.sample(words, len(words))).capitalize() + "."
 
 
+def restore(model, text):
+    return Restorer(model.characters).restore(pa.array(["", text, "..."]))[1].as_py()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
@@ -47,11 +52,11 @@ def test_the_character_model_counts_every_word(spark):
 
 @pytest.mark.parametrize(("written", "meant"), DISGUISES.items())
 def test_disguises_are_undone(model, written, meant):
-    assert Restorer(model.characters).restore(f"See the {written} book") == f"see the {meant} book"
+    assert restore(model, f"See the {written} book") == f"see the {meant} book"
 
 
 def test_plain_text_only_loses_case_and_punctuation(model):
-    restored = Restorer(model.characters).restore("A good, little street-book!\nWill I see 2024 ... unknown?")
+    restored = restore(model, "A good, little street-book!\nWill I see 2024 ... unknown?")
     assert restored == "a good little street book will i see unknown"
 
 
