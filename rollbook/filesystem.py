@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+DRAFT_SUFFIX = ".rollbook-draft"
+
 _SPARK_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.*.crc}"
 
 
@@ -64,6 +66,11 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def draft_name() -> str:
+    """Return a name for a file that is still being written."""
+    return f".{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = locate(spark, path)
@@ -74,7 +81,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that does not exist yet. It takes its name only once it is complete."""
     system, location = locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.partial")
+    draft = location.suffix(draft_name())
     with closing(system.create(draft)) as file:
         file.write(text.encode())
     if system.exists(location) or not system.rename(draft, location):
@@ -93,7 +100,7 @@ def locate_in_task(qualified_path: str) -> tuple[fs.FileSystem, str]:
 def whole_file(qualified_path: str) -> Iterator[pa.NativeFile]:
     """Open a file for a task to write. It takes its name, in place of any older file, only once it is complete."""
     system, path = locate_in_task(qualified_path)
-    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.partial")
+    draft = posixpath.join(posixpath.dirname(path), draft_name())
     system.create_dir(posixpath.dirname(path))
     with system.open_output_stream(draft, compression=None) as file:
         yield file

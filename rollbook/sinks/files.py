@@ -1,7 +1,6 @@
 """Write whole files under names of the caller's choosing. Only the executors touch their bytes."""
 
 import shutil
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
@@ -10,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import locate, locate_in_task, whole_file
+from rollbook.filesystem import draft_name, locate, locate_in_task, whole_file
 from rollbook.operators.expand import expand_rows
 
 
@@ -38,7 +37,7 @@ def join_files(spark: SparkSession, head: bytes, parts: Sequence[str], path: str
         return
 
     target = Path(locate_in_task(path)[1])
-    draft = target.with_name(f".{uuid.uuid4().hex}.partial")
+    draft = target.with_name(draft_name())
     draft.parent.mkdir(parents=True, exist_ok=True)
     draft.write_bytes(head)
     lengths = [system.getFileStatus(part).getLen() for system, part in (locate(spark, part) for part in parts)]

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import base_folder, locate, locate_in_task, require_path
+from rollbook.filesystem import DRAFT_SUFFIX, base_folder, locate, locate_in_task, require_path
 from rollbook.operators.expand import expand_rows
 from rollbook.operators.partitioning import shuffle_partitions
 from rollbook.sources.tables import FILES_SCHEMA
@@ -41,7 +41,7 @@ def scan_files(spark: SparkSession, path: str, pattern: str = "*", include_empty
 def list_files(spark: SparkSession, path: str, pattern: str = "*", per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """List a file, or the files of a folder tree whose names match the glob `pattern`, in `LISTING_SCHEMA`.
 
-    Each `path` is relative to the folder `root`. Only Hadoop's checksums of other files are left out.
+    Each `path` is relative to the folder `root`. Only Hadoop's checksums and this library's drafts are left out.
 
     Raises:
         FileNotFoundError: `path` does not exist.
@@ -89,7 +89,8 @@ def _walk(root: str, patterns: list[str], budget: int, start: str) -> Iterator[t
         checksums = {f".{entry.base_name}.crc" for entry in entries}
         for entry in entries:
             name = entry.base_name
-            if entry.is_file and name not in checksums and any(fnmatchcase(name, glob) for glob in patterns):
+            is_data = entry.is_file and name not in checksums and not name.endswith(DRAFT_SUFFIX)
+            if is_data and any(fnmatchcase(name, glob) for glob in patterns):
                 yield root, entry.path[len(base) + 1 :], entry.mtime_ns // 1000, entry.size
     yield from ((root, folder.path[len(base) + 1 :], None, None) for folder in pending)
 
