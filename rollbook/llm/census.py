@@ -24,7 +24,7 @@ from rollbook.workspace import Store
 CHUNK_BYTES = 6 << 20
 
 KeysOf = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray | int]]]
-"""Yields, in one or more parts, the keys of some rows and a 32-bit tag for each."""
+"""Yields, in one or more parts, the evenly spread keys of some rows and a 32-bit tag for each."""
 
 _TALLY = np.dtype([("key", "<i8"), ("count", "<u4"), ("tag", "<u4")])
 _ROW_BYTES = 64

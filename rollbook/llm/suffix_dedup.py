@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rollbook.llm.arrays import bounds_of, ranges, run_starts, window_hashes, window_steps
+from rollbook.llm.arrays import bounds_of, ranges, run_starts, scramble, window_hashes, window_steps
 from rollbook.llm.passages import CROWD, Pieces, remove_repeats
 from rollbook.llm.suffix_sort import SuffixSorter
 
@@ -75,7 +75,8 @@ class SuffixMatcher:
         firsts = np.flatnonzero(run_starts(minimizers))
         anchors = minimizers[firsts].astype(np.int64)
         counts = np.diff(firsts, append=len(minimizers))
-        return Pieces(keys[anchors].view(np.int64), anchors, firsts, counts).take(anchors >= 0)
+        # The least hashes are small numbers, and keys must be spread evenly.
+        return Pieces(scramble(keys[anchors]).view(np.int64), anchors, firsts, counts).take(anchors >= 0)
 
     def window_keys(self, tokens: _Bytes) -> np.ndarray:
         """Hash the first `width` bytes of each suffix."""

@@ -4,11 +4,12 @@ import random
 from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollbook.llm.arrays import SLICE_BYTES
 from rollbook.llm.substring_dedup import DIFFERENCE_COVERS, CoverMatcher, remove_repeated_words
-from rollbook.llm.suffix_dedup import remove_repeated_bytes
+from rollbook.llm.suffix_dedup import SuffixMatcher, remove_repeated_bytes
 from rollbook.llm.suffix_sort import PrefixHashes, SuffixSorter
 from tests.llm.corpora import documents, tangled_rows, words_of
 from tests.support.frames import assert_same_rows, tuples
@@ -77,6 +78,13 @@ def test_nothing_to_match(spark, remove, rows):
     assert_same_rows(remove(documents(spark, rows)).selectExpr("doc_id", "size(removed)"), [(n, 0) for n, _ in rows])
 
 
+def test_anchor_keys_are_spread_evenly():
+    matcher = SuffixMatcher(50)
+    tokens = matcher.tokenize(pa.array([random.Random(0).randbytes(100_000).hex()]))
+    loads = np.bincount((matcher.pieces(tokens, np.zeros(1, np.int64)).key >> 60) + 8, minlength=16)
+    assert loads.max() < 1.5 * loads.min()
+
+
 def test_the_listed_covers_are_perfect_and_others_are_refused():
     for period, cover in DIFFERENCE_COVERS.items():
         differences = sorted((a - b) % period for a, b in product(cover, repeat=2) if a != b)
