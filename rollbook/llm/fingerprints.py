@@ -41,7 +41,7 @@ class OrderMinHash:
         words = F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(WORD), 0)
         staged = rows.select(F.struct("*").alias("row"), words.alias("value"))
         # One projection for each step, so that its array is computed once and not for every use.
-        for step in (self._kmers(), self._ranked_occurrences(), self._signatures()):
+        for step in (self._kmers(), self._ranked_occurrences(), self._least_entries(), self._signatures()):
             staged = staged.selectExpr("row", f"{step} AS value")
         return staged.select(F.col("row").withField(f"`{name}`", F.col("value")).alias("row")).select("row.*")
 
@@ -62,18 +62,25 @@ class OrderMinHash:
         def occurs(back: str) -> str:
             return f"shiftrightunsigned(entry ^ get(value, at - ({back})), 32) = 0"
 
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(30)))
-        searched = f"aggregate(array({steps}), 1, (found, step) -> IF({occurs('found + step')}, found + step, found))"
+        # A binary search for the start of the run of equal k-mers.
+        further = "found + shiftleft(1, bit)"
+        searched = f"aggregate(sequence(int(log2(at)), 0), 1, (found, bit) -> IF({occurs(further)}, {further}, found))"
         rank = f"xxhash64(shiftright(entry, 32), IF({occurs('1')}, {searched}, 0))"
         return f"sort_array(transform(value, (entry, at) -> shiftleft({rank}, 32) | (entry & {_POSITION})))"
 
+    def _least_entries(self) -> str:
+        """Keep the least entries of each signature's range of hashes, beside the number of that signature."""
+        shift = 64 - self.signature_bits
+        is_least = f"NOT (shiftright(get(value, at - {self.tuple_size}), {shift}) <=> shiftright(entry, {shift}))"
+        numbered = f"struct(least AS entries, transform(least, entry -> int(shiftright(entry, {shift}))) AS numbers)"
+        return f"transform(array(filter(value, (entry, at) -> {is_least})), least -> {numbered})[0]"
+
     def _signatures(self) -> str:
-        """Take the least entries of each signature's range of hashes, put them in text order and hash them."""
+        """Put the entries of each signature in text order and hash them."""
         half, shift = 1 << self.signature_bits >> 1, 64 - self.signature_bits
-        is_least = f"NOT (shiftright(get(value, at - {self.tuple_size}), {shift}) <=> shiftright(entry, {shift}))"
-        own = f"filter(least, entry -> shiftright(entry, {shift}) = signature)"
+        nearby = f"slice(value.entries, int(greatest(array_position(value.numbers, signature), 1)), {self.tuple_size})"
+        own = f"filter({nearby}, entry -> shiftright(entry, {shift}) = signature)"
         in_text_order = f"sort_array(transform({own}, entry -> shiftleft(entry, 32) | shiftrightunsigned(entry, 32)))"
         hashed = f"aggregate({in_text_order}, int(NULL), (so_far, entry) -> hash(so_far, entry & {_POSITION}))"
         digits = f"coalesce(lpad(lower(hex({hashed} & {_POSITION})), {_DIGITS}, '0'), '{_NO_SIGNATURE}')"
-        signatures = f"array_join(transform(sequence({-half}, {half - 1}), signature -> {digits}), '')"
-        return f"transform(array(filter(value, (entry, at) -> {is_least})), least -> {signatures})[0]"
+        return f"array_join(transform(sequence({-half}, {half - 1}), signature -> {digits}), '')"
