@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.corpus import document_id, ids_and_texts, whole_text
 from rollbook.llm.suffix_array import BLOCK_ENTRIES, earlier_matches
 from rollbook.operators.partitioning import look_up
-from rollbook.workspace import Store, materialize_as_table, scratch_tables
+from rollbook.workspace import materialize_as_table, scratch_tables, sized_store
 
 _DOCUMENT = ["doc_id", "text_key"]
 _PADDING = " \t\x0b\x0c\r"
@@ -22,7 +22,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     run = F.struct("first_line", "last_line", "source_doc_id", "source_line")
     runs = repeated_runs(docs, min_lines, min_chars).groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list(run)))
     keyed = docs.select(F.struct("*"), document_id(), F.xxhash64(whole_text())).toDF("document", *_DOCUMENT)
-    marked = look_up(keyed, runs.toDF(*_DOCUMENT, "runs"), _DOCUMENT)
+    # The runs grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    marked = look_up(keyed, runs.toDF(*_DOCUMENT, "runs").hint("shuffle_hash"), _DOCUMENT)
     split = marked.selectExpr("document", "coalesce(runs, array()) AS runs", r"split(document.text, '\n') AS lines")
 
     # No run lies inside another, so each starts and ends after the one before.
@@ -52,43 +53,51 @@ def repeated_runs(
     Different texts under one id follow each other in the order of their hashes. Other columns are ignored.
     """
     with scratch_tables(docs.sparkSession) as store:
-        lines = store(_recurring_lines(docs, store))
-        matches = earlier_matches(lines, store, block_entries)
-        longest = F.min(F.struct("place", "matched", "source")).alias("run")
-        runs = matches.groupBy(F.expr("place + matched - 1 AS last")).agg(longest).select("last", "run.*")
+        lines = store(_hashed_lines(docs))
+        total = lines.count()
+        store, keep = sized_store(store, total), sized_store(materialize_as_table, total)
+        lines = store(_sequences(lines))
 
         firsts = lines.selectExpr("place", *_DOCUMENT, "line_no AS first_line", "chars_through - chars AS chars_before")
-        runs = runs.join(firsts, "place").join(lines.selectExpr("place AS last", "line_no", "chars_through"), "last")
+        matches = earlier_matches(lines, store, block_entries).join(firsts, "place")
+        longest = F.min_by(F.struct("*"), "place").alias("run")
+        runs = matches.groupBy(F.expr("place + matched - 1 AS last")).agg(longest).select("last", "run.*")
+        runs = runs.join(lines.selectExpr("place AS last", "line_no AS last_line", "chars_through"), "last")
         runs = runs.where(f"matched >= {min_lines} OR chars_through - chars_before >= {min_chars}")
+
         sources = lines.selectExpr("place AS source", "doc_id AS source_doc_id", "line_no AS source_line")
-        runs = runs.selectExpr("source", *_DOCUMENT, "first_line", "line_no AS last_line").join(sources, "source")
-        return materialize_as_table(runs.drop("source"))
+        return keep(runs.select("source", *_DOCUMENT, "first_line", "last_line").join(sources, "source").drop("source"))
 
 
-def _recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
-    """Return the sequences of line ids. A line that occurs once is in no repeat, so it only ends a sequence."""
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Return each line that is not blank with its `position` among those, and 128 bits for its text."""
     stripped = F.transform(
         F.split("text", "\n"),
         lambda line, index: F.struct((index + 1).alias("line_no"), F.btrim(line, F.lit(_PADDING)).alias("line")),
     )
     filled = F.posexplode(F.filter(stripped, lambda entry: entry["line"] != "")).alias("position", "entry")
     lines = ids_and_texts(docs).where("doc_id IS NOT NULL").withColumn("text_key", F.xxhash64("text"))
-    lines = lines.select(*_DOCUMENT, filled).selectExpr(
+    return lines.select(*_DOCUMENT, filled).selectExpr(
         *_DOCUMENT,
         "position",
         "entry.line_no",
         "length(entry.line) AS chars",
         "struct(xxhash64(entry.line), xxhash64(0, entry.line)) AS symbol",
     )
-    lines = store(lines)
-    recurring = look_up(lines, lines.groupBy("symbol").count().where("count > 1").drop("count"), ["symbol"], "semi")
 
-    in_order = recurring.distinct().repartitionByRange(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "position")
+
+def _sequences(lines: DataFrame) -> DataFrame:
+    """Return the sequences of line ids. A line that occurs once is in no repeat, so it only ends a sequence."""
+    recurring = lines.groupBy("symbol").count().where("count > 1").sortWithinPartitions("symbol")
+    ids = recurring.select("symbol", F.monotonically_increasing_id().alias("name"))
+    named = look_up(lines, ids, ["symbol"], "inner").drop("symbol")
+    in_order = named.repartitionByRange(*_DOCUMENT).distinct().sortWithinPartitions(*_DOCUMENT, "position")
     placed = in_order.withColumn("place", F.monotonically_increasing_id())
     sequence = Window.partitionBy(*_DOCUMENT, F.col("place") - F.col("position")).orderBy("place")
     whole = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return placed.withColumns(
         {
+            "next_name": F.lead("name", 1, -1).over(sequence),
             "length": F.count("*").over(whole),
             "end": F.max("place").over(whole) + 1,
             "chars_through": F.sum("chars").over(sequence),

@@ -12,7 +12,7 @@ from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import numbered
@@ -28,9 +28,9 @@ _MATCH_COLUMNS = ("slot", "place", "matched", "source", "lcp")
 def earlier_matches(symbols: DataFrame, store: Store, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """Return `(place, matched, source)`: the longest run from a place that also starts at a smaller one.
 
-    `symbols` has `symbol`, a unique `place` that rises by one within a sequence, the sequence's
-    `length`, and its `end`, which is the place after its last symbol. It should be cheap to read again.
-    Places whose symbol has not occurred before are left out.
+    `symbols` has a `name` for each symbol, which is not negative, a unique `place` that rises by one within
+    a sequence, the `next_name` in it or -1, the sequence's `length`, and its `end`, which is the place
+    after its last symbol. It should be cheap to read again. Places without such a run are left out.
     """
     passes = _name_prefixes(symbols, store)
     suffixes = reduce(DataFrame.union, (named.where(F.col("length") <= 1 << k) for k, named in enumerate(passes)))
@@ -43,29 +43,31 @@ def earlier_matches(symbols: DataFrame, store: Store, block_entries: int = BLOCK
 
     entries = array.join(_common_prefixes(array, passes), "slot", "left").fillna({"lcp": 0})
     matches = _match_in_intervals(entries.select("slot", "place", "lcp"), array.count(), block_entries, store)
-    return matches.union(copies.select("place", "remaining", "source"))
+    best = F.min(F.struct((-F.col("matched")).alias("shortfall"), "source")).alias("best")
+    longest = matches.union(copies.select("place", "remaining", "source")).groupBy("place").agg(best)
+    return longest.selectExpr("place", "-best.shortfall AS matched", "best.source")
 
 
 def _name_prefixes(symbols: DataFrame, store: Store) -> list[DataFrame]:
     """Return the table of each pass. `names` lists those that told more of a suffix; it sorts like the suffix."""
     longest = symbols.agg(F.max("length")).first()[0] or 0
-    kept = ["place", "length", "end", "name"]
-    passes = [store(_named(symbols, ["symbol"]).selectExpr(*kept, "array(name) AS names"))]
+    halves = ["name", "next_name"]
+    passes = [symbols.select("place", "length", "end", *halves, F.array("name").alias("names"))]
     while (span := 1 << len(passes) - 1) < longest:
-        second_half = F.lead("name", span, -1).over(Window.partitionBy("end").orderBy("place"))
-        paired = passes[-1].where(F.col("length") > span).withColumn("second_half", second_half)
-        named = _named(paired.withColumnRenamed("name", "first_half"), ["first_half", "second_half"])
-        names = f"IF(end - place > {span}, array_append(names, name), names) AS names"
-        passes.append(store(named.selectExpr(*kept, names)))
+        unfinished = passes[-1].where(F.col("length") > span)
+        pairs = unfinished.select(halves).distinct().orderBy(halves).withColumn("pair", F.monotonically_increasing_id())
+        renamed = look_up(unfinished, pairs, halves, "inner").selectExpr(
+            "place",
+            "length",
+            "end",
+            "pair AS name",
+            f"lead(pair, {2 * span}, -1) OVER (PARTITION BY end ORDER BY place) AS next_name",
+            f"IF(end - place > {span}, array_append(names, pair), names) AS names",
+        )
+        passes.append(store(renamed))
     return passes
 
 
-def _named(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add column `name`, a number that is equal and ordered as `columns` are."""
-    names = rows.select(columns).distinct().orderBy(columns).withColumn("name", F.monotonically_increasing_id())
-    return look_up(rows, names, columns, "inner")
-
-
 def _common_prefixes(array: DataFrame, passes: list[DataFrame]) -> DataFrame:
     """Return `(slot, lcp)` for the suffixes that start like the one before, adding up the spans with equal names."""
     own = array.selectExpr("slot", "names[0] AS head", "place AS a", "remaining AS a_remaining")
@@ -89,9 +91,7 @@ def _match_in_intervals(entries: DataFrame, slots: int, width: int, store: Store
         if width >= slots:
             break
         entries, width = found[-1].where("lcp IS NOT NULL"), width * min(width, _BLOCKS_MERGED)
-    best = F.min(F.struct((-F.col("matched")).alias("shortfall"), "source")).alias("best")
-    matches = reduce(DataFrame.union, found).where("matched > 0").groupBy("place").agg(best)
-    return matches.selectExpr("place", "-best.shortfall AS matched", "best.source")
+    return reduce(DataFrame.union, found).where("matched > 0").select("place", "matched", "source")
 
 
 def _walk_intervals(block: pa.Table) -> pa.Table:
