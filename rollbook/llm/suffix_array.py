@@ -1,27 +1,31 @@
 """A suffix array of many symbol sequences, built by prefix doubling in DataFrames.
 
 In pass `k` every suffix gets a *name* that orders it by its first `2 ** k` symbols. The next pass names
-the pair of that name and the one `2 ** k` places on. Only distinct pairs are sorted, so a symbol that
-fills much of the input is not a hot key, and a sequence drops out once it is named to its end.
+the pair of that name and the one `2 ** k` places on. A pair that fills much of the input becomes a
+splitter of that sort instead of a hot key, and a sequence drops out once it is named to its end.
 
 The names of all passes also give the longest common prefix (LCP) of neighbours in the array. Each
 interval of the array whose suffixes share a prefix is a repeat, and its earliest suffix the original.
 """
 
+import json
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import numbered
-from rollbook.operators.partitioning import look_up
+from rollbook.operators.ordered import long_array, numbered
+from rollbook.operators.partitioning import look_up, shuffle_partitions
 from rollbook.workspace import Store
 
 BLOCK_ENTRIES = 32_768
 
 _BLOCKS_MERGED = 1024
+_DIGIT_BITS = 4
+_RANGES_PER_PARTITION, _MAX_RANGES, _SAMPLES_PER_RANGE = 8, 65_536, 8
+_RANK_BITS = 32
 _MATCH_COLUMNS = ("slot", "place", "matched", "source", "lcp")
 
 
@@ -50,13 +54,12 @@ def earlier_matches(symbols: DataFrame, store: Store, block_entries: int = BLOCK
 
 def _name_prefixes(symbols: DataFrame, store: Store) -> list[DataFrame]:
     """Return the table of each pass. `names` lists those that told more of a suffix; it sorts like the suffix."""
-    longest = symbols.agg(F.max("length")).first()[0] or 0
-    halves = ["name", "next_name"]
-    passes = [symbols.select("place", "length", "end", *halves, F.array("name").alias("names"))]
-    while (span := 1 << len(passes) - 1) < longest:
-        unfinished = passes[-1].where(F.col("length") > span)
-        pairs = unfinished.select(halves).distinct().orderBy(halves).withColumn("pair", F.monotonically_increasing_id())
-        renamed = look_up(unfinished, pairs, halves, "inner").selectExpr(
+    # How many symbols lie in sequences that need one doubling, two, and so on.
+    sizes = dict(symbols.where("length > 1").groupBy(F.length(F.bin(F.col("length") - 1))).count().collect())
+    passes = [symbols.select("place", "length", "end", "name", "next_name", F.array("name").alias("names"))]
+    for k in range(max(sizes, default=0)):
+        span, total = 1 << k, sum(size for doublings, size in sizes.items() if doublings > k)
+        renamed = _name_pairs(passes[k].where(F.col("length") > span), total).selectExpr(
             "place",
             "length",
             "end",
@@ -68,20 +71,55 @@ def _name_prefixes(symbols: DataFrame, store: Store) -> list[DataFrame]:
     return passes
 
 
+def _name_pairs(rows: DataFrame, total: int) -> DataFrame:
+    """Add `pair` to `total` rows: a number that is equal and ordered as their `(name, next_name)` are.
+
+    This is a sample sort. Splitters cut the pairs into ranges, and each range ranks its own. A splitter
+    is the last pair of its range and needs no rank, so its rows may be spread over all tasks.
+    """
+    partitions, halves = shuffle_partitions(rows.sparkSession), F.array("name", "next_name")
+    stride = total // (min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES) * _SAMPLES_PER_RANGE) + 1
+    sample = rows.where(F.xxhash64("place") % stride == 0).select(halves).toArrow()[0].to_pylist()
+    chosen = [pair for pair, _ in groupby(sorted(sample)[::_SAMPLES_PER_RANGE])]
+
+    splitters = F.from_json(F.lit(json.dumps(chosen)), "ARRAY<ARRAY<BIGINT>>")
+    steps = long_array([1 << bit for bit in reversed(range(len(chosen).bit_length()))]).cast("ARRAY<INT>")
+    below = F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(splitters, n + step - 1) < halves, n + step).otherwise(n)
+    )
+    salt = F.when(F.get(splitters, "range") == halves, F.pmod("place", partitions * _RANGES_PER_PARTITION))
+    ranged = rows.withColumn("range", below).withColumn("salt", salt)
+    rank = F.dense_rank().over(Window.partitionBy("range", "salt").orderBy("name", "next_name"))
+    in_range = F.when(F.isnull("salt"), rank).otherwise((1 << _RANK_BITS) - 1)
+    return ranged.withColumn("pair", F.shiftleft(F.col("range").cast("long"), _RANK_BITS) + in_range)
+
+
 def _common_prefixes(array: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """Return `(slot, lcp)` for the suffixes that start like the one before, adding up the spans with equal names."""
+    """Return `(slot, lcp)` for the suffixes that start like the one before.
+
+    The LCP is found digit by digit from the top. A digit is how many spans in a row have equal names in one pass.
+    """
     own = array.selectExpr("slot", "names[0] AS head", "place AS a", "remaining AS a_remaining")
     before = array.selectExpr("slot + 1 AS slot", "names[0] AS head", "place AS b", "remaining AS b_remaining")
     pairs = own.join(before, ["slot", "head"])
     pairs = pairs.selectExpr("slot", "a", "b", "least(a_remaining, b_remaining) AS shorter", "0L AS lcp")
-    for k, named in reversed(list(enumerate(passes[:-1]))):
+    for k in reversed(range(0, len(passes) - 1, _DIGIT_BITS)):
+        ahead = _names_ahead(passes[k], 1 << k)
         for side in ("a", "b"):
-            pairs = pairs.join(named.selectExpr(f"place AS {side}", f"name AS {side}_name"), side, "left")
-        step = f"IF(a_name = b_name AND lcp + {1 << k} <= shorter, {1 << k}, 0)"
-        pairs = pairs.selectExpr("slot", f"a + {step} AS a", f"b + {step} AS b", "shorter", f"lcp + {step} AS lcp")
+            pairs = pairs.join(ahead.toDF(side, f"{side}_ahead"), side, "left")
+        equal = "array_position(array_append(zip_with(a_ahead, b_ahead, (x, y) -> x <=> y), false), false) - 1"
+        pairs = pairs.withColumn("step", F.expr(f"least(zeroifnull({equal}), (shorter - lcp) DIV {1 << k}) * {1 << k}"))
+        pairs = pairs.selectExpr("slot", "a + step AS a", "b + step AS b", "shorter", "lcp + step AS lcp")
     return pairs.select("slot", "lcp")
 
 
+def _names_ahead(named: DataFrame, span: int) -> DataFrame:
+    """Return each place with the names of the spans that follow each other from there, as many as a digit counts."""
+    sequence = Window.partitionBy("end").orderBy("place")
+    names = [F.lead("name", spans * span).over(sequence) for spans in range(1, (1 << _DIGIT_BITS) - 1)]
+    return named.select("place", F.array_compact(F.array("name", *names)))
+
+
 def _match_in_intervals(entries: DataFrame, slots: int, width: int, store: Store) -> DataFrame:
     """Walk the LCP intervals in blocks of the array, then those that cross a border in ever wider blocks."""
     found = []
