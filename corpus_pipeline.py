@@ -19,9 +19,9 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of repeated runs of lines, and the documents that this leaves without a word."""
+    """Delete every later copy of a line, alone or in a run, and the documents that this leaves without a word."""
     changed, document = F.col("n_removed") > 0, F.col("document")
-    kept = remove_repeated_lines(docs).where(~changed | document["text"].rlike(WORD))
+    kept = remove_repeated_lines(docs, min_lines=1).where(~changed | document["text"].rlike(WORD))
     if "n_chars" in docs.columns:
         length = F.length(document["text"]).cast(docs.schema["n_chars"].dataType)
         document = document.withField("n_chars", F.when(changed, length).otherwise(document["n_chars"]))

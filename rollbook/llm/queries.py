@@ -65,8 +65,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the later copies of repeated runs of lines, and return the texts that are left."""
-    result = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Delete every later copy of a line, alone or in a run, and return the texts that are left."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    result = remove_repeated_lines(docs, min_lines=1)
     return result.select("document.doc_id", "n_lines", "n_removed", "runs", "document.text")
 
 
