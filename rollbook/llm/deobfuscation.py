@@ -10,16 +10,20 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.filesystem import locate_in_task
 from rollbook.llm.arrays import Words, bounds_of, text_slices
 from rollbook.llm.corpus import whole_text
+from rollbook.workspace import materialize_as_table
 
 VOCABULARY_SLICE_BYTES = 4 << 20
 """Within this much text, each distinct token is dealt with once."""
@@ -59,6 +63,7 @@ _PUNCTUATION = ".,:;?\"'"
 _SPACED_OUT = re.compile(r" \S(?: +\S){2,}(?!\w)")
 _FIRST_DOUBT = re.compile(r"[\W\d_]|(.)\1")
 _REMEMBERED = 200_000
+_GRAMS_PER_LOOKUP = 500_000
 
 # Arrow's own dialect, to find the few texts that need a closer look.
 _MAY_BE_SPACED_OUT = r"(^|\s)\S\s+\S\s+\S([^0-9A-Za-z]|$)"
@@ -66,16 +71,20 @@ _MAY_BE_SPACED_OUT = r"(^|\s)\S\s+\S\s+\S([^0-9A-Za-z]|$)"
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """How often each sequence of up to `order` characters occurs in words, their start and end included."""
+    """How often each sequence of up to `order` characters occurs in words, their start and end included.
+
+    Where `counts` holds only the commonest sequences, `files` are those of a shared table with all of them.
+    """
 
     order: int
     counts: dict[str, int]
+    files: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 5, size: int = 300_000) -> "CharacterModel":
-        """Count over all words of all documents. The model keeps the `size` most frequent sequences.
+        """Count over all words of all documents, and keep every count in the shared folder.
 
-        Rarer ones are estimated from shorter ones, so the model is bounded and can be broadcast.
+        The `size` most frequent sequences are also held in memory, to be broadcast. That changes no result.
         """
         texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
         words = texts.mapInArrow(_count_words, "word STRING, count BIGINT")
@@ -86,11 +95,28 @@ class CharacterModel:
         longest = longest.groupBy(F.array_join(F.slice("letters", "start", order), "").alias("longest"))
         grams = longest.agg(F.sum("count").alias("count")).selectExpr("*", "explode(sequence(0, length(longest))) AS n")
         counted = grams.groupBy(F.left("longest", "n").alias("gram")).agg(F.sum("count").alias("count"))
-        kept = counted.orderBy(F.desc("count"), F.length("gram"), "gram").limit(size).toArrow()
-        return cls(order, dict(zip(kept["gram"].to_pylist(), kept["count"].to_pylist())))
+        table = materialize_as_table(counted)
+        kept = table.orderBy(F.desc("count"), F.length("gram"), "gram").limit(size).toArrow()
+        files = tuple(map(unquote, table.inputFiles())) if len(kept) == size else ()
+        return cls(order, dict(zip(kept["gram"].to_pylist(), kept["count"].to_pylist())), files)
+
+    def covering(self, grams: Iterable[str]) -> "CharacterModel":
+        """Return a model that holds every count on which the costs of `grams` depend, after one scan of the table."""
+        rare = pa.array([gram for gram in grams if gram not in self.counts], pa.string())
+        if not self.files or not len(rare):
+            return self
+        parts = [pc.utf8_slice_codeunits(rare, start, stop) for start in range(self.order) for stop in (self.order, -1)]
+        wanted = pc.field("gram").isin(pc.unique(pa.chunked_array(parts)))
+        systems, paths = zip(*map(locate_in_task, self.files))
+        found = pq.read_table(list(paths), filesystem=systems[0], filters=wanted, partitioning=None, use_threads=False)
+        counts = self.counts | dict(zip(found["gram"].to_pylist(), found["count"].to_pylist()))
+        return CharacterModel(self.order, counts, self.files)
 
     def cost(self, gram: str) -> float:
-        """Return the cost of the last character of `gram` after the others, backing off to fewer of them."""
+        """Return the cost of the last character of `gram` after the others, backing off to fewer of them.
+
+        The model must be one `covering` that gram.
+        """
         for dropped in range(len(gram)):
             if count := self.counts.get(gram[dropped:]):
                 return dropped * _BACK_OFF_COST + math.log(self.counts[gram[dropped:-1]] / count)
@@ -113,32 +139,64 @@ class Restorer:
 
     def __init__(self, model: CharacterModel):
         self._memory = model.order - 1
-        self._cost = lru_cache(_REMEMBERED)(model.cost)
-        self._decode = lru_cache(_REMEMBERED)(self._viterbi)
+        self._model = self._covering = model
+        self._cost = lru_cache(_REMEMBERED)(lambda gram: self._covering.cost(gram))
+        self._decoded = {}
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Return the likeliest words behind each text, in lower case and without punctuation, joined by spaces."""
-        tokens = Words.of(_rewritten(texts, pc.match_substring_regex(texts, _MAY_BE_SPACED_OUT), _close_up))
+        spaced_out = pc.match_substring_regex(texts, _MAY_BE_SPACED_OUT)
+        tokens = Words.of(_rewritten(texts, spaced_out, partial(map, _close_up)))
         encoded = tokens.words.dictionary_encode()
         distinct = _bare(encoded.dictionary)
         doubtful = pc.or_(pc.invert(pc.utf8_is_alpha(distinct)), _has_double(distinct))
-        words = _rewritten(distinct, doubtful, self._restore_token).take(encoded.indices)
+        words = _rewritten(distinct, doubtful, self._restore_tokens).take(encoded.indices)
 
         filled = pc.binary_length(words).to_numpy() > 0
         by_text = pa.ListArray.from_arrays(bounds_of(filled)[tokens.bounds].astype(np.int32), words.filter(filled))
         return pc.binary_join(by_text, " ")
 
-    def _restore_token(self, token: str) -> str:
-        """Up to its first doubtful character a token has one reading, so the search starts there."""
+    def _restore_tokens(self, tokens: Iterable[str]) -> list[str]:
+        if len(self._decoded) > _REMEMBERED:
+            self._decoded.clear()
+        parted = list(map(self._part, tokens))
+        waiting = list({search for _, search in parted if search and search not in self._decoded})
+        while waiting:
+            searches, grams = [], set()
+            while waiting and len(grams) < _GRAMS_PER_LOOKUP:
+                searches.append(waiting.pop())
+                if self._model.files:
+                    grams |= self._grams(*searches[-1])
+            self._covering = self._model.covering(grams)
+            self._decoded.update((search, self._viterbi(*search)) for search in searches)
+        return [(sure + self._decoded[search]).strip() if search else sure for sure, search in parted]
+
+    def _part(self, token: str) -> tuple[str, tuple[str, str] | None]:
+        """Return the start of a token that has one reading, then the context and the rest to search, if any."""
         if token.endswith(token[-1:] * 3) and not token[-1:].isalnum():
             # A row of one symbol after a word is decoration.
             token = token.rstrip(token[-1:] + _PUNCTUATION)
         if not (doubt := _FIRST_DOUBT.search(token)):
-            return token
+            return token, None
         sure = token[: doubt.start()]
         if not sure and not any(map(str.isalpha, token)):
-            return ""
-        return (sure + self._decode((_START + sure)[-self._memory :], token[len(sure) :])).strip()
+            return "", None
+        return sure, ((_START + sure)[-self._memory :], token[len(sure) :])
+
+    def _grams(self, start: str, token: str) -> set[str]:
+        """Return every sequence whose cost the search may ask for."""
+        contexts, grams = {start}, set()
+        for readings in (*_lattice(token), [(_END, 0.0)]):
+            following = set()
+            for letter, _ in readings:
+                if not letter:
+                    following |= contexts
+                    continue
+                for context in contexts:
+                    grams.add(gram := context + letter)
+                    following.add(_START if letter == _END else gram[-self._memory :])
+            contexts = following
+        return grams
 
     def _viterbi(self, start: str, token: str) -> str:
         # For each context of the language model: the least cost of reaching it, and that path, last letter first.
@@ -165,8 +223,8 @@ class Restorer:
         return "".join(reversed(letters))
 
 
-def _rewritten(texts: pa.Array, chosen: pa.Array, rewrite: Callable[[str], str]) -> pa.Array:
-    changed = map(rewrite, texts.filter(chosen).to_numpy(zero_copy_only=False))
+def _rewritten(texts: pa.Array, chosen: pa.Array, rewrite: Callable[[Iterable[str]], Iterable[str]]) -> pa.Array:
+    changed = rewrite(texts.filter(chosen).to_numpy(zero_copy_only=False))
     return pc.replace_with_mask(texts, chosen, pa.array(list(changed), texts.type))
 
 

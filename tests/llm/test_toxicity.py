@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from rollbook.llm.deobfuscation import CharacterModel, Restorer
-from rollbook.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
+from rollbook.llm.toxicity import ToxicityModel, drop_toxic, restored_text, score_toxicity
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support.frames import assert_same_rows, frame, tuples
 
@@ -50,6 +50,17 @@ def test_the_character_model_counts_every_word(spark):
     assert model.counts == {"": 11, "<": 3, " ": 3, "a": 2, "b": 3, "<a": 2, "ab": 2, "<b": 1, "b ": 3}
 
 
+@pytest.mark.parametrize("grams_per_lookup", [1, 500_000])
+def test_rare_words_are_decoded_by_counts_beyond_those_in_memory(spark, monkeypatch, grams_per_lookup):
+    monkeypatch.setattr("rollbook.llm.deobfuscation._GRAMS_PER_LOOKUP", grams_per_lookup, raising=False)
+    corpus = documents(spark, [(1, " ".join(HARMLESS * 20)), (2, "imbécile villain numskull " * 2)])
+    # Made-up disguises of the rare words.
+    docs = documents(spark, [(1, "1mb3c1l3 v1ll41n"), (2, "n*msk*ll g00d"), (3, "n u m s k u l l")])
+    for size in (5, 10_000):
+        restored = docs.select("doc_id", restored_text(spark, CharacterModel.fit(corpus, size=size)))
+        assert_same_rows(restored, [(1, "imbécile villain"), (2, "numskull good"), (3, "numskull")])
+
+
 @pytest.mark.parametrize(("written", "meant"), DISGUISES.items())
 def test_disguises_are_undone(model, written, meant):
     assert restore(model, f"See the {written} book") == f"see the {meant} book"
