@@ -4,6 +4,7 @@ Each written character has a few possible readings, each with a cost: a digit or
 letter, a separator may part two words or nothing, and a repeated character may be surplus. That makes
 a lattice. Viterbi search finds the path on which these costs and those of a character language model,
 learnt from the corpus, are least. Costs are negative natural logarithms of probabilities.
+A token without a letter has one more reading: as a number or decoration, which gives no word.
 """
 
 import math
@@ -53,6 +54,8 @@ LOOK_ALIKES = {
 _LOOK_ALIKE_COST = 1.0
 _DIGIT_AS_BREAK_COST = 5.0
 _SYMBOL_AS_BREAK_COST = 2.0
+_DIGIT_IN_NUMBER_COST = 3.0
+_SIGN_AS_DECORATION_COST = 6.0
 _IDLE_SEPARATOR_COST = 1.0
 _DOUBLING_COST = 6.0
 _STRETCHING_COST = 0.3
@@ -60,6 +63,8 @@ _BACK_OFF_COST = 2.0
 
 _START, _END = "<", " "
 _PUNCTUATION = ".,:;?\"'"
+# Unlike the other symbols, these are no punctuation, so they are seldom mere decoration.
+_SIGNS = "$@€"
 _SPACED_OUT = re.compile(r" \S(?: +\S){2,}(?!\w)")
 _FIRST_DOUBT = re.compile(r"[\W\d_]|(.)\1")
 _REMEMBERED = 200_000
@@ -173,20 +178,15 @@ class Restorer:
 
     def _part(self, token: str) -> tuple[str, tuple[str, str] | None]:
         """Return the start of a token that has one reading, then the context and the rest to search, if any."""
-        if token.endswith(token[-1:] * 3) and not token[-1:].isalnum():
-            # A row of one symbol after a word is decoration.
-            token = token.rstrip(token[-1:] + _PUNCTUATION)
         if not (doubt := _FIRST_DOUBT.search(token)):
             return token, None
         sure = token[: doubt.start()]
-        if not sure and not any(map(str.isalpha, token)):
-            return "", None
         return sure, ((_START + sure)[-self._memory :], token[len(sure) :])
 
     def _grams(self, start: str, token: str) -> set[str]:
         """Return every sequence whose cost the search may ask for."""
         contexts, grams = {start}, set()
-        for readings in (*_lattice(token), [(_END, 0.0)]):
+        for readings in (*_lattice(token, _is_letterless(start + token)), [(_END, 0.0)]):
             following = set()
             for letter, _ in readings:
                 if not letter:
@@ -199,9 +199,12 @@ class Restorer:
         return grams
 
     def _viterbi(self, start: str, token: str) -> str:
+        letterless = _is_letterless(start + token)
+        lattice = list(_lattice(token, letterless))
+        wordless_cost = sum(map(_wordless_cost, token, lattice)) if letterless else math.inf
         # For each context of the language model: the least cost of reaching it, and that path, last letter first.
         paths = {start: (0.0, None)}
-        for readings in (*_lattice(token), [(_END, 0.0)]):
+        for readings in (*lattice, [(_END, 0.0)]):
             longer = {}
             for context, (cost, path) in paths.items():
                 for letter, total in readings:
@@ -215,6 +218,9 @@ class Restorer:
                     if after not in longer or total < longer[after][0]:
                         longer[after] = (total, extended)
             paths = longer
+            # Costs only grow, so no path can win once they all cost as much as reading no word.
+            if letterless and all(cost >= wordless_cost for cost, _ in paths.values()):
+                return ""
 
         letters, path = [], paths[_START][1]
         while path:
@@ -242,15 +248,32 @@ def _has_double(tokens: pa.Array) -> np.ndarray:
     return np.bincount(doubled, minlength=len(tokens)) > 0
 
 
-def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
-    """Yield for each character its readings with their costs: a letter, the end of a word, or nothing."""
+def _is_letterless(token: str) -> bool:
+    return not any(map(str.isalpha, token))
+
+
+def _wordless_cost(character: str, readings: list[tuple[str, float]]) -> float:
+    """Return the least cost of a character as part of a number or of decoration."""
+    costs = [cost for letter, cost in readings if not letter.isalpha()]
+    return min([*costs, _DIGIT_IN_NUMBER_COST] if character.isdigit() else costs)
+
+
+def _lattice(token: str, letterless: bool) -> Iterator[list[tuple[str, float]]]:
+    """Yield for each character its readings with their costs: a letter, the end of a word, or nothing.
+
+    The digits of a `letterless` token are a number either all together or not at all, so here they are letters.
+    """
     for index, character in enumerate(token):
         if character.isalpha():
             readings = [(character, 0.0)]
         elif character in LOOK_ALIKES:
             readings = [(letter, _LOOK_ALIKE_COST) for letter in LOOK_ALIKES[character]]
-            readings.append((_END, _DIGIT_AS_BREAK_COST if character.isdigit() else _SYMBOL_AS_BREAK_COST))
-            readings.append(("", _DOUBLING_COST if character.isdigit() else _SYMBOL_AS_BREAK_COST))
+            if not character.isdigit():
+                decorative = letterless or character * 3 in token[max(index - 2, 0) : index + 3]
+                cost = _SIGN_AS_DECORATION_COST if decorative and character in _SIGNS else _SYMBOL_AS_BREAK_COST
+                readings += [(_END, cost), ("", cost)]
+            elif not letterless:
+                readings += [(_END, _DIGIT_AS_BREAK_COST), ("", _DOUBLING_COST)]
         else:
             readings = [(_END, 0.0), ("", _IDLE_SEPARATOR_COST)]
         if index and character == token[index - 1]:

@@ -66,6 +66,14 @@ def test_disguises_are_undone(model, written, meant):
     assert restore(model, f"See the {written} book") == f"see the {meant} book"
 
 
+def test_the_model_tells_words_without_letters_from_numbers_and_decoration(spark):
+    characters = CharacterModel.fit(documents(spark, [(1, " ".join([*HARMLESS * 10, "ass", "bigot"]))]))
+    # Made-up disguises, then tokens that disguise nothing.
+    meant = {"@$$": "ass", "455": "ass", "81607": "bigot", "8 1 6 0 7": "bigot", "a$$$": "ass", "@$$$$!": "ass"}
+    meant |= {"2024": "", "4": "", "3.14159": "", "$250": "", "!!!": "", "***": "", "good!!!": "good", "12" * 5000: ""}
+    assert Restorer(characters).restore(pa.array(list(meant))).to_pylist() == list(meant.values())
+
+
 def test_plain_text_only_loses_case_and_punctuation(model):
     restored = restore(model, "A good, little street-book!\nWill I see 2024 ... unknown?")
     assert restored == "a good little street book will i see unknown"
