@@ -41,6 +41,21 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, store: S
     return placed.withColumn(name, F.get(long_array(list(rows_before)), partition) + F.col(name) % (1 << _ROW_BITS))
 
 
+def end_to_end(rows: DataFrame, size: Column, keys: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Lay rows end to end. Return them with column `name`, the total `size` before each, and the total of all.
+
+    The order is arbitrary but fixed by the `keys`, which identify a row. Rows are hashed into lots, one
+    for each shuffle partition, and only the size of each lot is collected. The rows are read twice.
+    """
+    lots = shuffle_partitions(rows.sparkSession)
+    lot = F.pmod(F.xxhash64(*keys), lots).cast("int")
+    sizes = dict(rows.groupBy(lot).agg(F.sum(size)).collect())
+    lots_before = list(accumulate((sizes.get(number, 0) for number in range(lots)), initial=0))
+    earlier = Window.partitionBy(lot).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.get(long_array(lots_before), lot) + F.zeroifnull(F.sum(size).over(earlier))
+    return rows.withColumn(name, before), lots_before[-1]
+
+
 def long_array(values: Sequence[int]) -> Column:
     """Return a constant array that is a single literal in the plan, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "ARRAY<BIGINT>")
