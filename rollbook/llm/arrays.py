@@ -15,6 +15,9 @@ SLICE_BYTES = 1 << 20
 _GOLDEN = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xBF58476D1CE4E5B9)
 
+# Each byte in lower case if it is an ASCII letter or digit or part of another character, and else a space.
+_ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices in which column `text` holds at most `max_bytes`, besides that of the first row."""
@@ -25,6 +28,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             yield batch.slice(start, end - start)
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a list of things into slices whose sizes add up to at most `limit`, besides that of the first."""
+    cuts = np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // limit)).tolist()
+    return map(slice, cuts, [*cuts[1:], len(sizes)])
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the bytes of strings that are not null, end to end, and their bounds."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary())), b"")
+    return np.frombuffer(joined[0].as_buffer(), np.uint8), bounds
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Mark the first element of each run of equal values."""
     starts = np.ones(len(values), bool)
@@ -96,6 +112,21 @@ class Words:
         filled = pc.binary_length(words).to_numpy() > 0
         return cls(words.filter(filled), bounds_of(filled)[parts.offsets.to_numpy()])
 
+    @classmethod
+    def alphanumeric(cls, texts: pa.Array) -> "Words":
+        """Split `texts` at every ASCII character that is no letter or digit, and put A to Z in lower case."""
+        values, bounds = bytes_of(texts)
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(values.tobytes().translate(_ALPHANUMERIC))]
+        return cls.of(pa.Array.from_buffers(pa.string(), len(texts), buffers))
+
+    def filter(self, kept: np.ndarray) -> "Words":
+        """Keep the marked words."""
+        return Words(self.words.filter(kept), bounds_of(kept)[self.bounds])
+
+    def joined(self) -> pa.Array:
+        """Return the words of each text with single spaces between them."""
+        return pc.binary_join(pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.words), " ")
+
     def numbers(self) -> np.ndarray:
         """Return a number for each word, equal exactly for equal words."""
         return self.words.dictionary_encode().indices.to_numpy()
