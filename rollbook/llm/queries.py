@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import read_corpus_table
 from rollbook.llm.jaccard_join import jaccard_components
+from rollbook.llm.lexical_search import search_documents
+from rollbook.llm.license_scan import scan_licenses
+from rollbook.llm.license_templates import LICENSE_NAMES, TEMPLATES
 from rollbook.llm.line_dedup import remove_repeated_lines
 from rollbook.llm.mixing import plan_mixture
 from rollbook.llm.neighbours import nearest_neighbours
@@ -85,5 +88,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with its licenses, and tell where it names the MIT, Apache or General Public License."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"), TEMPLATES)
+    base = F.filter("matches", lambda match: match["template"].isin(*map(TEMPLATES.index, LICENSE_NAMES)))
+    return scanned.withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and return the best ten."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, k=10)
+
+
 def _n_removed() -> Column:
     return F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed")
