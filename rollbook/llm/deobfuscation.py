@@ -1,282 +1,118 @@
-"""Restore disguised words, such as `1d10t`, `i d i o t` or `idiooot`, by noisy-channel decoding.
+"""Restore disguised words in a corpus, under a character language model that is learnt from the same corpus.
 
-Each written character has a few possible readings, each with a cost: a digit or symbol may stand for a
-letter, a separator may part two words or nothing, and a repeated character may be surplus. That makes
-a lattice. Viterbi search finds the path on which these costs and those of a character language model,
-learnt from the corpus, are least. Costs are negative natural logarithms of probabilities.
-A token without a letter has one more reading: as a number or decoration, which gives no word.
+Most tokens have one reading. The others are *doubtful*, and each distinct one of those is decoded once,
+by `lattice`. The model is a table that grows with the corpus. The doubtful tokens are dealt into chunks,
+and a join brings each chunk the counts that its lattices need.
 """
 
-import math
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import locate_in_task
-from rollbook.llm.arrays import Words, bounds_of, text_slices
-from rollbook.llm.corpus import whole_text
-from rollbook.workspace import materialize_as_table
+from rollbook.llm.arrays import Words, text_slices
+from rollbook.llm.corpus import document_id, whole_text
+from rollbook.llm.doubtful_tokens import SplitWords, Tokens, bare
+from rollbook.llm.lattice import END, START, Decoder, needed_grams
+from rollbook.operators.partitioning import look_up
+from rollbook.workspace import Store, materialize_as_table, scratch_tables
 
 VOCABULARY_SLICE_BYTES = 4 << 20
 """Within this much text, each distinct token is dealt with once."""
 
-# The letters that each digit or symbol is written for. An asterisk masks a vowel.
-LOOK_ALIKES = {
-    "0": "o",
-    "1": "il",
-    "2": "z",
-    "3": "eéèê",
-    "4": "aä",
-    "5": "s",
-    "6": "gb",
-    "7": "t",
-    "8": "b",
-    "9": "g",
-    "!": "il",
-    "$": "s",
-    "(": "c",
-    "*": "aeiou",
-    "+": "t",
-    "@": "aä",
-    "|": "il",
-    "€": "e",
-}
-
-_LOOK_ALIKE_COST = 1.0
-_DIGIT_AS_BREAK_COST = 5.0
-_SYMBOL_AS_BREAK_COST = 2.0
-_DIGIT_IN_NUMBER_COST = 3.0
-_SIGN_AS_DECORATION_COST = 6.0
-_IDLE_SEPARATOR_COST = 1.0
-_DOUBLING_COST = 6.0
-_STRETCHING_COST = 0.3
-_BACK_OFF_COST = 2.0
-
-_START, _END = "<", " "
-_PUNCTUATION = ".,:;?\"'"
-# Unlike the other symbols, these are no punctuation, so they are seldom mere decoration.
-_SIGNS = "$@€"
-_SPACED_OUT = re.compile(r" \S(?: +\S){2,}(?!\w)")
-_FIRST_DOUBT = re.compile(r"[\W\d_]|(.)\1")
-_REMEMBERED = 200_000
-_GRAMS_PER_LOOKUP = 500_000
-
-# Arrow's own dialect, to find the few texts that need a closer look.
-_MAY_BE_SPACED_OUT = r"(^|\s)\S\s+\S\s+\S([^0-9A-Za-z]|$)"
+CHUNK_CHARACTERS = 100_000
+"""About how long the tokens of one chunk are together."""
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """How often each sequence of up to `order` characters occurs in words, their start and end included.
-
-    Where `counts` holds only the commonest sequences, `files` are those of a shared table with all of them.
-    """
+    """How often each sequence of up to `order` characters occurs in words, their start and end included."""
 
     order: int
-    counts: dict[str, int]
-    files: tuple[str, ...] = ()
+    counts: DataFrame
+    """Each `gram` with its `count`."""
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 5, size: int = 300_000) -> "CharacterModel":
-        """Count over all words of all documents, and keep every count in the shared folder.
-
-        The `size` most frequent sequences are also held in memory, to be broadcast. That changes no result.
-        """
-        texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
-        words = texts.mapInArrow(_count_words, "word STRING, count BIGINT")
+    def fit(cls, docs: DataFrame, order: int = 5) -> "CharacterModel":
+        """Count over all words of all documents, and keep every count in the shared folder."""
+        if order < 2:
+            raise ValueError("order must be at least 2.")
+        words = valid_texts(docs).select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
         words = words.groupBy("word").agg(F.sum("count").alias("count"))
         plain = words.where(F.col("word").rlike(r"^\p{L}+$") & ~F.col("word").rlike(r"(.)\1\1"))
-        letters = plain.select("count", F.split(F.concat(F.lit(_START), "word", F.lit(_END)), "").alias("letters"))
+        letters = plain.select("count", F.split(F.concat(F.lit(START), "word", F.lit(END)), "").alias("letters"))
         longest = letters.selectExpr("*", "explode(sequence(1, size(letters))) AS start")
         longest = longest.groupBy(F.array_join(F.slice("letters", "start", order), "").alias("longest"))
         grams = longest.agg(F.sum("count").alias("count")).selectExpr("*", "explode(sequence(0, length(longest))) AS n")
         counted = grams.groupBy(F.left("longest", "n").alias("gram")).agg(F.sum("count").alias("count"))
-        table = materialize_as_table(counted)
-        kept = table.orderBy(F.desc("count"), F.length("gram"), "gram").limit(size).toArrow()
-        files = tuple(map(unquote, table.inputFiles())) if len(kept) == size else ()
-        return cls(order, dict(zip(kept["gram"].to_pylist(), kept["count"].to_pylist())), files)
-
-    def covering(self, grams: Iterable[str]) -> "CharacterModel":
-        """Return a model that holds every count on which the costs of `grams` depend, after one scan of the table."""
-        rare = pa.array([gram for gram in grams if gram not in self.counts], pa.string())
-        if not self.files or not len(rare):
-            return self
-        parts = [pc.utf8_slice_codeunits(rare, start, stop) for start in range(self.order) for stop in (self.order, -1)]
-        wanted = pc.field("gram").isin(pc.unique(pa.chunked_array(parts)))
-        systems, paths = zip(*map(locate_in_task, self.files))
-        found = pq.read_table(list(paths), filesystem=systems[0], filters=wanted, partitioning=None, use_threads=False)
-        counts = self.counts | dict(zip(found["gram"].to_pylist(), found["count"].to_pylist()))
-        return CharacterModel(self.order, counts, self.files)
-
-    def cost(self, gram: str) -> float:
-        """Return the cost of the last character of `gram` after the others, backing off to fewer of them.
-
-        The model must be one `covering` that gram.
-        """
-        for dropped in range(len(gram)):
-            if count := self.counts.get(gram[dropped:]):
-                return dropped * _BACK_OFF_COST + math.log(self.counts[gram[dropped:-1]] / count)
-        return len(gram) * _BACK_OFF_COST + math.log1p(self.counts.get("", 0))
-
-
-def _bare(tokens: pa.Array) -> pa.Array:
-    return pc.utf8_trim(pc.utf8_lower(tokens), _PUNCTUATION)
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches, 2 * VOCABULARY_SLICE_BYTES):
-        tokens, counts = Words.of(rows["text"]).words.value_counts().flatten()
-        words = _bare(tokens).dictionary_encode()
-        yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices, counts).astype(np.int64)})
-
-
-class Restorer:
-    """Decodes texts under a model."""
-
-    def __init__(self, model: CharacterModel):
-        self._memory = model.order - 1
-        self._model = self._covering = model
-        self._cost = lru_cache(_REMEMBERED)(lambda gram: self._covering.cost(gram))
-        self._decoded = {}
-
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """Return the likeliest words behind each text, in lower case and without punctuation, joined by spaces."""
-        spaced_out = pc.match_substring_regex(texts, _MAY_BE_SPACED_OUT)
-        tokens = Words.of(_rewritten(texts, spaced_out, partial(map, _close_up)))
-        encoded = tokens.words.dictionary_encode()
-        distinct = _bare(encoded.dictionary)
-        doubtful = pc.or_(pc.invert(pc.utf8_is_alpha(distinct)), _has_double(distinct))
-        words = _rewritten(distinct, doubtful, self._restore_tokens).take(encoded.indices)
-
-        filled = pc.binary_length(words).to_numpy() > 0
-        by_text = pa.ListArray.from_arrays(bounds_of(filled)[tokens.bounds].astype(np.int32), words.filter(filled))
-        return pc.binary_join(by_text, " ")
-
-    def _restore_tokens(self, tokens: Iterable[str]) -> list[str]:
-        if len(self._decoded) > _REMEMBERED:
-            self._decoded.clear()
-        parted = list(map(self._part, tokens))
-        waiting = list({search for _, search in parted if search and search not in self._decoded})
-        while waiting:
-            searches, grams = [], set()
-            while waiting and len(grams) < _GRAMS_PER_LOOKUP:
-                searches.append(waiting.pop())
-                if self._model.files:
-                    grams |= self._grams(*searches[-1])
-            self._covering = self._model.covering(grams)
-            self._decoded.update((search, self._viterbi(*search)) for search in searches)
-        return [(sure + self._decoded[search]).strip() if search else sure for sure, search in parted]
+        return cls(order, materialize_as_table(counted))
 
-    def _part(self, token: str) -> tuple[str, tuple[str, str] | None]:
-        """Return the start of a token that has one reading, then the context and the rest to search, if any."""
-        if not (doubt := _FIRST_DOUBT.search(token)):
-            return token, None
-        sure = token[: doubt.start()]
-        return sure, ((_START + sure)[-self._memory :], token[len(sure) :])
+    def decode(self, tokens: DataFrame, store: Store) -> DataFrame:
+        """Return each distinct `token` with the likeliest `words` behind it, joined by spaces."""
+        order, distinct = self.order, store(tokens.select("token").dropna().distinct())
+        characters = distinct.agg(F.sum(F.length("token"))).first()[0] or 0
+        chunks = max(characters // CHUNK_CHARACTERS, tokens.sparkSession.sparkContext.defaultParallelism)
+        dealt = distinct.withColumn("chunk", F.pmod(F.xxhash64("token"), chunks).cast("int"))
 
-    def _grams(self, start: str, token: str) -> set[str]:
-        """Return every sequence whose cost the search may ask for."""
-        contexts, grams = {start}, set()
-        for readings in (*_lattice(token, _is_letterless(start + token)), [(_END, 0.0)]):
-            following = set()
-            for letter, _ in readings:
-                if not letter:
-                    following |= contexts
-                    continue
-                for context in contexts:
-                    grams.add(gram := context + letter)
-                    following.add(_START if letter == _END else gram[-self._memory :])
-            contexts = following
-        return grams
+        def by_chunk(rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+            gathered = rows.repartitionById(chunks, "chunk").groupBy("chunk")
+            return gathered.applyInArrow(lambda chunk: work(order, chunk), schema)
 
-    def _viterbi(self, start: str, token: str) -> str:
-        letterless = _is_letterless(start + token)
-        lattice = list(_lattice(token, letterless))
-        wordless_cost = sum(map(_wordless_cost, token, lattice)) if letterless else math.inf
-        # For each context of the language model: the least cost of reaching it, and that path, last letter first.
-        paths = {start: (0.0, None)}
-        for readings in (*lattice, [(_END, 0.0)]):
-            longer = {}
-            for context, (cost, path) in paths.items():
-                for letter, total in readings:
-                    total += cost
-                    if not letter or (letter == _END and context == _START):
-                        after, extended = context, path
-                    else:
-                        total += self._cost(context + letter)
-                        after = _START if letter == _END else (context + letter)[-self._memory :]
-                        extended = (letter, path)
-                    if after not in longer or total < longer[after][0]:
-                        longer[after] = (total, extended)
-            paths = longer
-            # Costs only grow, so no path can win once they all cost as much as reading no word.
-            if letterless and all(cost >= wordless_cost for cost, _ in paths.values()):
-                return ""
+        known = look_up(by_chunk(dealt, _list_grams, "chunk INT, gram STRING"), self.counts, ["gram"], "inner")
+        return by_chunk(dealt.unionByName(known, allowMissingColumns=True), _decode_chunk, "token STRING, words STRING")
 
-        letters, path = [], paths[_START][1]
-        while path:
-            letter, path = path
-            letters.append(letter)
-        return "".join(reversed(letters))
 
+def valid_texts(docs: DataFrame) -> DataFrame:
+    """Return only `doc_id` and a `text` that is valid UTF-8 and never null."""
+    return docs.select(document_id().alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
 
-def _rewritten(texts: pa.Array, chosen: pa.Array, rewrite: Callable[[Iterable[str]], Iterable[str]]) -> pa.Array:
-    changed = rewrite(texts.filter(chosen).to_numpy(zero_copy_only=False))
-    return pc.replace_with_mask(texts, chosen, pa.array(list(changed), texts.type))
 
+def restore_texts(docs: DataFrame, model: CharacterModel, watched: Sequence[str] = ()) -> DataFrame:
+    """Return for each row `doc_id` and the likeliest `text` behind it, in lower case and without punctuation.
 
-def _close_up(text: str) -> str:
-    """Make one token of letters that are spaced out. In its lattice, each gap may or may not part two words."""
-    return _SPACED_OUT.sub(lambda run: " " + "_".join(run[0].split()), " " + text.replace("\n", " "))
-
+    A space is in doubt between single characters, and where it may cut through one of the `watched` beginnings
+    of words. A null text gives an empty one, and a very long one is restored whole. Repeated rows and null
+    ids are kept, other columns are ignored, and no rows give no rows.
+    """
+    splits = SplitWords(watched)
 
-def _has_double(tokens: pa.Array) -> np.ndarray:
-    """Tell for each token whether a character follows itself."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
-    characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    ends = np.cumsum(pc.utf8_length(tokens).to_numpy() + 1)
-    doubled = np.searchsorted(ends, np.flatnonzero(characters[1:] == characters[:-1]), side="right")
-    return np.bincount(doubled, minlength=len(tokens)) > 0
+    def cut_at_doubts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, VOCABULARY_SLICE_BYTES):
+            tokens = Tokens.of(rows["text"], splits)
+            columns = {"doc_id": rows["doc_id"], "plain": tokens.between_doubts(), "token": tokens.doubts()}
+            yield pa.record_batch(columns)
 
+    with scratch_tables(docs.sparkSession) as store:
+        cut = valid_texts(docs).mapInArrow(cut_at_doubts, "doc_id BIGINT, plain ARRAY<STRING>, token ARRAY<STRING>")
+        cut = store(cut.withColumn("row", F.monotonically_increasing_id()))
+        pieces = cut.select("row", "doc_id", F.posexplode(F.arrays_zip("plain", "token")).alias("place", "piece"))
+        pieces = pieces.select("row", "doc_id", "place", "piece.*")
+        decoded = look_up(pieces, model.decode(pieces, store), ["token"])
+        in_order = F.sort_array(F.collect_list(F.struct("place", F.array("plain", "words").alias("parts"))))["parts"]
+        text = F.array_join(F.array_remove(F.flatten(in_order), ""), " ").alias("text")
+        return materialize_as_table(decoded.groupBy("row", "doc_id").agg(text).drop("row"))
 
-def _is_letterless(token: str) -> bool:
-    return not any(map(str.isalpha, token))
 
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches, 2 * VOCABULARY_SLICE_BYTES):
+        tokens, counts = Words.of(rows["text"]).words.value_counts().flatten()
+        words = bare(tokens).dictionary_encode()
+        yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices, counts).astype(np.int64)})
 
-def _wordless_cost(character: str, readings: list[tuple[str, float]]) -> float:
-    """Return the least cost of a character as part of a number or of decoration."""
-    costs = [cost for letter, cost in readings if not letter.isalpha()]
-    return min([*costs, _DIGIT_IN_NUMBER_COST] if character.isdigit() else costs)
 
+def _list_grams(order: int, chunk: pa.Table) -> pa.Table:
+    """Return the grams of a chunk's lattices, with the endings to which they back off and the contexts of those."""
+    needed = {gram for token in chunk["token"].to_pylist() for gram in needed_grams(token, order)}
+    whole = pa.array(list(needed), pa.string())
+    parts = [pc.utf8_slice_codeunits(whole, start, stop) for start in range(order) for stop in (order, -1)]
+    grams = pc.unique(pa.chunked_array(parts))
+    return pa.table({"chunk": pa.repeat(chunk["chunk"][0], len(grams)), "gram": grams})
 
-def _lattice(token: str, letterless: bool) -> Iterator[list[tuple[str, float]]]:
-    """Yield for each character its readings with their costs: a letter, the end of a word, or nothing.
 
-    The digits of a `letterless` token are a number either all together or not at all, so here they are letters.
-    """
-    for index, character in enumerate(token):
-        if character.isalpha():
-            readings = [(character, 0.0)]
-        elif character in LOOK_ALIKES:
-            readings = [(letter, _LOOK_ALIKE_COST) for letter in LOOK_ALIKES[character]]
-            if not character.isdigit():
-                decorative = letterless or character * 3 in token[max(index - 2, 0) : index + 3]
-                cost = _SIGN_AS_DECORATION_COST if decorative and character in _SIGNS else _SYMBOL_AS_BREAK_COST
-                readings += [(_END, cost), ("", cost)]
-            elif not letterless:
-                readings += [(_END, _DIGIT_AS_BREAK_COST), ("", _DOUBLING_COST)]
-        else:
-            readings = [(_END, 0.0), ("", _IDLE_SEPARATOR_COST)]
-        if index and character == token[index - 1]:
-            stretched = character * 3 in token[max(index - 2, 0) : index + 2]
-            readings.append(("", _STRETCHING_COST if stretched else _DOUBLING_COST))
-        yield readings
+def _decode_chunk(order: int, chunk: pa.Table) -> pa.Table:
+    tokens, grams, counts = (chunk[name].drop_null().to_numpy().tolist() for name in ("token", "gram", "count"))
+    return pa.table({"token": tokens, "words": list(map(Decoder(order, dict(zip(grams, counts))).decode, tokens))})

@@ -5,20 +5,23 @@ beginnings of words, which cover inflected and compound forms. A document's valu
 densely it holds words with that stem, so a chance hit in a long text counts for little.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Words, lists_by_owner, text_slices
-from rollbook.llm.corpus import document_id, ids_and_texts, whole_text
-from rollbook.llm.deobfuscation import VOCABULARY_SLICE_BYTES, CharacterModel, Restorer
-from rollbook.workspace import scratch_tables
+from rollbook.llm.arrays import Words, bounds_of, lists_by_owner, text_slices
+from rollbook.llm.corpus import document_id, whole_text
+from rollbook.llm.deobfuscation import VOCABULARY_SLICE_BYTES, CharacterModel, restore_texts, valid_texts
+from rollbook.llm.doubtful_tokens import SplitWords, Tokens
+from rollbook.operators.partitioning import look_up
+from rollbook.workspace import materialize_as_table, scratch_tables
 
 THRESHOLD = 0.5
 
@@ -28,6 +31,21 @@ _LEAST_ODDS_RATIO = 3
 _SMOOTHING_WORDS = 100
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.003
 _DESCENT_STEPS = 1500
+# Weights are whole multiples of this, so that their sums do not depend on the order of adding.
+_WEIGHT_UNIT = 2.0**-20
+_WEIGHED = "doc_id BIGINT, text_key BIGINT, n_words BIGINT, evidence BIGINT, doubts ARRAY<STRING>"
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Stems with their weights."""
+
+    stems: tuple[str, ...]
+    weights: np.ndarray
+
+    def evidence(self, words: pa.Array) -> np.ndarray:
+        """Return for each word the sum of the weights of its stems."""
+        return sum(np.append(self.weights, 0)[numbers] for numbers in _stem_numbers(words, self.stems))
 
 
 @dataclass(frozen=True)
@@ -35,99 +53,112 @@ class ToxicityModel:
     """A character model for restoring text, and a weighted lexicon for scoring it."""
 
     characters: CharacterModel
-    stems: tuple[str, ...]
-    weights: np.ndarray
+    lexicon: Lexicon
     bias: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_stems: int = 2_000
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> "ToxicityModel":
         """Learn the character model from all `docs`, and the lexicon from `labels` of `doc_id` and `toxic`.
 
-        At most `max_labelled` documents, chosen by a hash of their id, are used for the lexicon. Null
-        labels are ignored, and an id with several labels is toxic if any says so. An id with several
-        texts counts once. Without toxic examples the lexicon is empty and everything scores low.
+        At most `max_labelled` documents, chosen by a hash of their id, are used for the lexicon. Every stem
+        that is telling among them takes part, and an L1 penalty selects. Null labels are ignored, and an id
+        with several labels is toxic if any says so. An id with several texts counts once. Without toxic
+        examples, as in empty tables, the lexicon is empty and everything scores low.
         """
         characters = CharacterModel.fit(docs)
         known = labels.select(document_id().alias("doc_id"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
         chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-        sample = ids_and_texts(docs).join(F.broadcast(chosen.limit(max_labelled)), "doc_id")
-        sample = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-
         with scratch_tables(docs.sparkSession) as store:
-            sample = store(sample.withColumn("text", restored_text(docs.sparkSession, characters)))
-            stems = _telling_stems(sample, max_stems)
+            chosen = F.broadcast(store(chosen.limit(max_labelled)))
+            sample = valid_texts(docs).join(chosen, "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+            sample = restore_texts(sample, characters).join(chosen, "doc_id")
+            stems = _telling_stems(sample)
             examples = _examples(sample, stems)
         weights, bias = _regress(examples, len(stems))
-        return cls(characters, tuple(compress(stems, weights > 0)), weights[weights > 0], bias)
-
-    def score(self, spark: SparkSession) -> Column:
-        """Return the probability that the whole of column `text` is toxic. Null scores like an empty text."""
-        shared = spark.sparkContext.broadcast(self)
-
-        @F.arrow_udf("double")
-        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model, restorer = shared.value, Restorer(shared.value.characters)
-
-            def evidence(texts: pa.Array) -> pa.Array:
-                rows, stems, densities = _densities(restorer.restore(texts), model.stems)
-                return pa.array(_logistic(np.bincount(rows, model.weights[stems] * densities, len(texts)) + model.bias))
-
-            yield from (_in_slices(texts, evidence) for texts in batches)
-
-        return scores(F.make_valid_utf8(whole_text()))
+        weights = np.rint(weights / _WEIGHT_UNIT).astype(np.int64)
+        return cls(characters, Lexicon(tuple(compress(stems, weights > 0)), weights[weights > 0]), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return `doc_id`, `score` and `predicted` (1 from `THRESHOLD` on, else 0) for each row, null ids included.
 
-    Only the text enters a score, so repeated rows score alike and other columns are ignored.
+    The score is the probability that the whole text is toxic, however long it is, once `restore_texts` has
+    decoded it with the stems of the lexicon watched. Null scores like an empty text. Only the text enters a
+    score, so repeated rows score alike and other columns are ignored. No rows give no rows.
     """
-    scored = docs.select(document_id().alias("doc_id"), model.score(docs.sparkSession).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    return _scores(docs, model).select("doc_id", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Keep the rows, with all their columns, that score below `THRESHOLD`."""
-    return docs.where(model.score(docs.sparkSession) < THRESHOLD)
-
-
-def restored_text(spark: SparkSession, characters: CharacterModel) -> Column:
-    """Return the words that `Restorer` finds behind column `text`. Null gives none."""
-    shared = spark.sparkContext.broadcast(characters)
-
-    @F.arrow_udf("string")
-    def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer = Restorer(shared.value)
-        yield from (_in_slices(texts, restorer.restore) for texts in batches)
-
-    return restored(F.make_valid_utf8(whole_text()))
-
-
-def _in_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    slices = text_slices([pa.record_batch({"text": texts})], VOCABULARY_SLICE_BYTES)
-    return pa.concat_arrays([function(rows["text"]) for rows in slices])
+    """Keep the rows, with all their columns, to which `score_toxicity` gives less than `THRESHOLD`."""
+    toxic = _scores(docs, model).where(F.col("score") >= THRESHOLD).select("doc_id", "text_key")
+    keyed = docs.select(F.struct("*"), document_id(), F.xxhash64(F.make_valid_utf8(whole_text())))
+    # The toxic rows grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    kept = look_up(keyed.toDF("document", *toxic.columns), toxic.hint("shuffle_hash"), toxic.columns, "anti")
+    return kept.select("document.*")
+
+
+def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Score each row without moving its text: evidence adds up over words, so doubtful tokens are weighed apart."""
+    texts = valid_texts(docs).withColumn("text_key", F.xxhash64("text"))
+    with scratch_tables(docs.sparkSession) as store:
+        weighed = texts.mapInArrow(partial(_weigh_texts, model.lexicon), _WEIGHED)
+        weighed = store(weighed.withColumn("row", F.monotonically_increasing_id()))
+        doubts = weighed.select("row", F.explode("doubts").alias("token"))
+        decoded = model.characters.decode(doubts, store)
+        changes = decoded.mapInArrow(partial(_weigh_tokens, model.lexicon), "token STRING, n_words LONG, evidence LONG")
+        parts = look_up(doubts, changes, ["token"], "inner").unionByName(weighed, allowMissingColumns=True)
+
+        density = F.sum("evidence") * _WEIGHT_UNIT * 100 / (F.sum("n_words") + _SMOOTHING_WORDS)
+        score = (1 / (1 + F.exp(-density - model.bias))).alias("score")
+        named = [F.max(name).alias(name) for name in ("doc_id", "text_key")]
+        return materialize_as_table(parts.groupBy("row").agg(*named, score).drop("row"))
+
+
+def _weigh_texts(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each text, taking every doubtful token for one harmless word, and list those tokens."""
+    splits = SplitWords(lexicon.stems)
+    for rows in text_slices(batches, VOCABULARY_SLICE_BYTES):
+        tokens = Tokens.of(rows["text"], splits)
+        evidence = (lexicon.evidence(tokens.distinct) * ~tokens.is_doubtful)[tokens.uses]
+        sums = {"n_words": np.diff(tokens.bounds), "evidence": np.diff(bounds_of(evidence)[tokens.bounds])}
+        named = {name: rows[name] for name in ("doc_id", "text_key")}
+        yield pa.record_batch({**named, **sums, "doubts": tokens.doubts()})
+
+
+def _weigh_tokens(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the decoded tokens that are not just one harmless word, with what they add to a text beyond that."""
+    for rows in batches:
+        words = Words.of(rows["words"])
+        more_words = np.diff(words.bounds) - 1
+        evidence = np.diff(bounds_of(lexicon.evidence(words.words))[words.bounds])
+        changes = pa.record_batch({"token": rows["token"], "n_words": more_words, "evidence": evidence})
+        yield changes.filter((more_words != 0) | (evidence != 0))
+
+
+def _stem_numbers(words: pa.Array, stems: Sequence[str]) -> Iterator[np.ndarray]:
+    """Yield, for each length of stem, the number that each word's stem has among `stems`, or -1."""
+    spaced, known = pc.binary_join_element_wise(words, "", " "), pa.array(stems, pa.string())
+    lengths = pc.utf8_length(spaced).to_numpy()
+    for shorter, length in pairwise([0, *_STEM_LENGTHS]):
+        numbers = pc.index_in(pc.utf8_slice_codeunits(spaced, 0, length), known).fill_null(-1).to_numpy()
+        yield np.where(lengths > shorter, numbers, -1)
 
 
 def _densities(restored: pa.Array, stems: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return for each stem in each text: the two numbers, and about how often it occurs in a hundred words."""
-    words, lexicon = Words.of(restored), pa.array(stems, pa.string())
+    words = Words.of(restored)
     encoded = words.words.dictionary_encode()
-    spaced = pc.binary_join_element_wise(encoded.dictionary, "", " ")
-    lengths, uses = pc.utf8_length(spaced).to_numpy(), encoded.indices.to_numpy()
-
-    hits = []
-    for shorter, length in pairwise([0, *_STEM_LENGTHS]):
-        numbers = pc.index_in(pc.utf8_slice_codeunits(spaced, 0, length), lexicon).fill_null(-1).to_numpy()
-        places = np.flatnonzero(((numbers >= 0) & (lengths > shorter))[uses])
+    uses, hits = encoded.indices.to_numpy(), []
+    for numbers in _stem_numbers(encoded.dictionary, stems):
+        places = np.flatnonzero((numbers >= 0)[uses])
         hits.append((np.searchsorted(words.bounds, places, side="right") - 1 << 32) + numbers[uses[places]])
     pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
     return pairs >> 32, pairs.astype(np.int32), counts * 100 / (np.diff(words.bounds)[pairs >> 32] + _SMOOTHING_WORDS)
 
 
-def _telling_stems(sample: DataFrame, limit: int) -> list[str]:
-    """Return the stems whose documents are toxic most beyond chance, by log-likelihood ratio."""
+def _telling_stems(sample: DataFrame) -> list[str]:
+    """Return all stems of several toxic documents that raise the odds of toxicity by `_LEAST_ODDS_RATIO` or more."""
     base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     lengths = ", ".join(f"left(word || ' ', {length})" for length in _STEM_LENGTHS)
     stems = f"array_distinct(flatten(transform(array_distinct(split(text, ' ')), word -> array({lengths}))))"
@@ -135,15 +166,11 @@ def _telling_stems(sample: DataFrame, limit: int) -> list[str]:
     counted = counted.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    ratio = sum(
-        F.zeroifnull(seen * F.log(F.try_divide(seen, (toxic + clean) * rate)))
-        for seen, rate in ((toxic, base_rate), (clean, 1 - base_rate))
-    )
     telling = counted.where((toxic > 1) & (toxic * (1 - base_rate) >= clean * base_rate * _LEAST_ODDS_RATIO))
-    best = dict(telling.orderBy(ratio.desc(), "stem").limit(limit).select("stem", "toxic").collect())
+    marks = dict(telling.select("stem", "toxic").collect())
     # Where a longer stem marks the same toxic documents, the shorter one could only add false alarms.
-    vague = {stem[:length] for stem in best for length in range(len(stem)) if best.get(stem[:length]) == best[stem]}
-    return [stem for stem in best if stem not in vague]
+    vague = {stem[:length] for stem in marks for length in range(len(stem)) if marks.get(stem[:length]) == marks[stem]}
+    return sorted(marks.keys() - vague)
 
 
 def _examples(sample: DataFrame, stems: Sequence[str]) -> pa.Table:

@@ -1,12 +1,15 @@
 """Restoring disguised words, and scoring on held-out documents. All insults here are made up for the tests."""
 
+import math
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
-from rollbook.llm.deobfuscation import CharacterModel, Restorer
-from rollbook.llm.toxicity import ToxicityModel, drop_toxic, restored_text, score_toxicity
+from rollbook.llm.deobfuscation import CharacterModel, restore_texts
+from rollbook.llm.lattice import END, START, Decoder, lattice
+from rollbook.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support.frames import assert_same_rows, frame, tuples
 
@@ -22,6 +25,9 @@ DISGUISES = {
     "stuuuuupiiid": "stupid",
     "st*pid": "stupid",
     "l 0 0 0 s 3 r": "loser",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "m0 r0n": "moron",
     "y o u a r e s t u p i d": "you are stupid",
 }
 LABELS = "doc_id BIGINT, toxic INT"
@@ -32,8 +38,11 @@ def sentence(chance, insults=()):
     return " ".join(chance.sample(words, len(words))).capitalize() + "."
 
 
-def restore(model, text):
-    return Restorer(model.characters).restore(pa.array(["", text, "..."]))[1].as_py()
+def restore(spark, characters, texts):
+    restored = restore_texts(documents(spark, list(enumerate([None, *texts, "..."]))), characters, watched=INSULTS)
+    first, *found, last = (text for _, text in sorted(tuples(restored)))
+    assert first == last == ""
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -47,23 +56,24 @@ def model(spark):
 
 def test_the_character_model_counts_every_word(spark):
     model = CharacterModel.fit(documents(spark, [(1, "Ab, ab\nb 4b"), (2, None), (3, "aaab")]), order=2)
-    assert model.counts == {"": 11, "<": 3, " ": 3, "a": 2, "b": 3, "<a": 2, "ab": 2, "<b": 1, "b ": 3}
+    assert dict(tuples(model.counts)) == {"": 11, "<": 3, " ": 3, "a": 2, "b": 3, "<a": 2, "ab": 2, "<b": 1, "b ": 3}
 
 
-@pytest.mark.parametrize("grams_per_lookup", [1, 500_000])
-def test_rare_words_are_decoded_by_counts_beyond_those_in_memory(spark, monkeypatch, grams_per_lookup):
-    monkeypatch.setattr("rollbook.llm.deobfuscation._GRAMS_PER_LOOKUP", grams_per_lookup, raising=False)
-    corpus = documents(spark, [(1, " ".join(HARMLESS * 20)), (2, "imbécile villain numskull " * 2)])
+def test_rare_words_are_decoded_by_their_own_counts_on_a_store_that_only_spark_reads(spark, mount, monkeypatch):
+    monkeypatch.setattr("rollbook.workspace.shared_folder", lambda _: mount)
+    chance = random.Random(0)
+    filler = " ".join("".join(chance.sample("абвгдежзиклмнопрстуфхцчшыэюя", 9)) for _ in range(40_000))
+    corpus = documents(spark, [(1, " ".join(HARMLESS * 20)), (2, "imbécile villain numskull " * 2), (3, filler)])
+    characters = CharacterModel.fit(corpus)
+    assert characters.counts.count() > 300_000
     # Made-up disguises of the rare words.
-    docs = documents(spark, [(1, "1mb3c1l3 v1ll41n"), (2, "n*msk*ll g00d"), (3, "n u m s k u l l")])
-    for size in (5, 10_000):
-        restored = docs.select("doc_id", restored_text(spark, CharacterModel.fit(corpus, size=size)))
-        assert_same_rows(restored, [(1, "imbécile villain"), (2, "numskull good"), (3, "numskull")])
+    restored = restore(spark, characters, ["1mb3c1l3 v1ll41n", "n*msk*ll g00d", "n u m s k u l l"])
+    assert restored == ["imbécile villain", "numskull good", "numskull"]
 
 
-@pytest.mark.parametrize(("written", "meant"), DISGUISES.items())
-def test_disguises_are_undone(model, written, meant):
-    assert restore(model, f"See the {written} book") == f"see the {meant} book"
+def test_disguises_are_undone(spark, model):
+    restored = restore(spark, model.characters, [f"See the {written} book" for written in DISGUISES])
+    assert restored == [f"see the {meant} book" for meant in DISGUISES.values()]
 
 
 def test_the_model_tells_words_without_letters_from_numbers_and_decoration(spark):
@@ -71,12 +81,46 @@ def test_the_model_tells_words_without_letters_from_numbers_and_decoration(spark
     # Made-up disguises, then tokens that disguise nothing.
     meant = {"@$$": "ass", "455": "ass", "81607": "bigot", "8 1 6 0 7": "bigot", "a$$$": "ass", "@$$$$!": "ass"}
     meant |= {"2024": "", "4": "", "3.14159": "", "$250": "", "!!!": "", "***": "", "good!!!": "good", "12" * 5000: ""}
-    assert Restorer(characters).restore(pa.array(list(meant))).to_pylist() == list(meant.values())
+    assert restore(spark, characters, meant) == list(meant.values())
+
+
+def test_plain_text_only_loses_case_and_punctuation(spark, model):
+    texts = ["A good, little street-book!\nWill I see 2024 ... unknown?", "idiot the moron moon", "id", "iot"]
+    assert restore(spark, model.characters, texts) == ["a good little street book will i see unknown", *texts[1:]]
+
+
+def test_the_search_keeps_a_space_between_words_of_their_own(spark):
+    characters = CharacterModel.fit(documents(spark, [(1, "los er " * 500 + "loser idiot")]))
+    assert restore(spark, characters, ["los er", "id iot"]) == ["los er", "idiot"]
+
+
+def test_viterbi_finds_the_cheapest_of_all_paths(model):
+    decoder, chance = Decoder(5, dict(tuples(model.characters.counts))), random.Random(0)
+    for _ in range(400):
+        token, costs = "".join(chance.sample([*chance.choices("idootsl10$3*_- ", k=5), "t"], 6)), {}
+        for path in product(*lattice(token, letterless=False)):
+            words = "".join(letter for letter, _ in path).split()
+            marked = [START + word + END for word in words]
+            cost = sum(decoder.cost(word[max(n - 4, 0) : n + 1]) for word in marked for n in range(1, len(word)))
+            costs[" ".join(words)] = min(cost + sum(own for _, own in path), costs.get(" ".join(words), math.inf))
+        assert costs[decoder.decode(token)] == pytest.approx(min(costs.values()))
+
+
+def test_a_score_is_that_of_the_restored_text(spark, model):
+    chance = random.Random(2)
+    rows = [(n, sentence(chance, chance.choices([*DISGUISES, "2024", "good-idea"], k=n % 4))) for n in range(60)]
+    docs, expected = documents(spark, rows), {}
+    for doc_id, text in tuples(restore_texts(docs, model.characters, model.lexicon.stems)):
+        density = model.lexicon.evidence(pa.array(text.split())).sum() / 2**20 * 100 / (len(text.split()) + 100)
+        expected[doc_id] = 1 / (1 + math.exp(-density - model.bias))
+    assert dict(tuples(score_toxicity(docs, model).drop("predicted"))) == pytest.approx(expected)
 
 
-def test_plain_text_only_loses_case_and_punctuation(model):
-    restored = restore(model, "A good, little street-book!\nWill I see 2024 ... unknown?")
-    assert restored == "a good little street book will i see unknown"
+def test_thousands_of_telling_stems_all_get_their_weight(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjklm", "абвгдежзиклмнопрстуфхцчшщ", "npqrstvwxz")]
+    rows = list(enumerate([*[f"{insult} " * 9 for insult in insults] * 2, *["a fine day"] * 14_000]))
+    docs, labels = documents(spark, rows), [(n, int(text != "a fine day")) for n, text in rows]
+    assert len(ToxicityModel.fit(docs, frame(spark, labels, LABELS)).lexicon.stems) == len(insults) == 2500
 
 
 def test_held_out_documents_are_judged_alike_in_disguise(spark, model):
