@@ -6,20 +6,24 @@ centred on the query's own projection. Near vectors collide in most tables, so t
 reaches a threshold are measured exactly. Widening the windows stands for hashing again at a larger
 radius ("virtual rehashing"). It ends when the `k` nearest found lie within the radius.
 
-The vectors are dealt into blocks, each indexed and searched by one task, and the nearest of all
-blocks are merged. A crowd of equal vectors is spread evenly, since blocks go by id.
+The vectors are dealt into blocks, which are searched in passes of growing size. A query brings the
+last of its `k` nearest so far to each pass, and needs no wider radius than that. So the more vectors it has
+seen, the fewer it measures. A crowd of equal vectors is spread evenly, since blocks go by id.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from rollbook.workspace import materialize_as_table
+
+_PASS_GROWTH = 4
 _FIRST_RADIUS = 0.25
 _RADIUS_GROWTH = 1.4
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -61,30 +65,39 @@ def nearest_neighbours(
     go to the smaller id. A query never finds its own id, nor a vector of another length, and gets
     fewer than `k` rows only if there are no more candidates. Rows take no part if their id is null, or
     their vector is null, empty, zero or has a null or non-finite component. Where rows repeat an id,
-    the pair of ids appears once, with its best score.
+    the pair of ids appears once, with its best score. An empty table on either side gives no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    row_blocks = max(math.ceil(vectors.count() / index.block_rows), cores)
-    query_blocks = max(math.ceil(queries.count() / index.block_queries), 1)
-
-    def dealt(rows: DataFrame, is_query: bool, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            f"{is_query} AS is_query",
-            "size(embedding) AS dimension",
-            f"int(pmod(xxhash64(vec_id, embedding), {own[1]})) AS {own[0]}",
-            f"explode(sequence(0, {other[1] - 1})) AS {other[0]}",
-        )
-
-    by_row, by_query = ("row_block", row_blocks), ("query_block", query_blocks)
-    tiles = dealt(vectors, False, by_row, by_query).unionByName(dealt(queries, True, by_query, by_row))
-    tile = ["row_block", "query_block", "dimension"]
-    found = (
-        tiles.repartition(row_blocks * query_blocks * 2, *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: _search_tile(index, k, rows), "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-    )
+    row_blocks = max(math.ceil(vectors.count() / index.block_rows), 1)
+    query_blocks = math.ceil(queries.count() / index.block_queries)
+    vectors = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), row_blocks))
+
+    found = _search_blocks(vectors, range(1), queries.selectExpr("*", "double(NULL) AS bar"), query_blocks, k, index)
+    nearest, searched = _ranked(found, k), 1
+    while searched < row_blocks:
+        nearest, blocks = materialize_as_table(nearest), range(searched, min(searched * _PASS_GROWTH, row_blocks))
+        bars = nearest.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
+        found = _search_blocks(vectors, blocks, queries.join(bars, "vec_id", "left"), query_blocks, k, index)
+        nearest, searched = _ranked(found.union(nearest.drop("rank")), k), blocks.stop
+    return nearest
+
+
+def _search_blocks(
+    vectors: DataFrame, blocks: range, queries: DataFrame, query_blocks: int, k: int, index: CollisionCounting
+) -> DataFrame:
+    """Let each block of queries meet each of these `blocks` of vectors in a task of its own."""
+    across = max(query_blocks, vectors.sparkSession.sparkContext.defaultParallelism // len(blocks), 1)
+    tiles, first_tile = across * len(blocks), (F.col("block") - blocks.start) * across
+    chosen = vectors.where(F.col("block").between(blocks.start, blocks.stop - 1))
+    rows = chosen.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + across - 1)))
+    own = F.pmod(F.xxhash64("vec_id"), across)
+    visits = queries.withColumn("tile", F.explode(F.sequence(own, F.lit(tiles - 1), F.lit(across))))
+    met = rows.unionByName(visits, allowMissingColumns=True).withColumn("tile", F.col("tile").cast("int"))
+    gathered = met.repartitionById(tiles, "tile").groupBy("tile", F.size("embedding"))
+    return gathered.applyInArrow(lambda tile: _search_tile(index, k, tile), from_arrow_schema(_FOUND))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -107,25 +120,32 @@ class SortedProjections:
         # All tables lie in one array, each shifted beyond the range of the one before.
         self.extent = math.sqrt(vectors.shape[1]) + 1
         self.shifts = np.arange(len(projected)) * 2 * self.extent
+        self.ends = np.arange(len(projected) + 1) * len(ids)
         self.rows = np.argsort(projected, axis=1).ravel()
         self.keys = (np.sort(projected, axis=1) + self.shifts[:, None]).ravel()
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Return the ids and cosines of the `k` nearest found, and the number of vectors that were measured."""
+    def search(self, query_id: int, query: np.ndarray, k: int, bar: float | None = None) -> tuple:
+        """Return the ids and cosines of the `k` nearest found, and the number of vectors that were measured.
+
+        If only cosines from `bar` on are of interest, the windows go straight to the radius of that.
+        """
         (query,), (norm,) = _scaled(query[None])
         centres = self.directions @ (query / norm)
         lows = highs = np.searchsorted(self.keys, centres + self.shifts)
         collisions, waiting = np.zeros(len(self.ids), np.int64), self.ids != query_id
         ids, scores, measured = self.ids[:0], np.empty(0), 0
 
-        radius = _FIRST_RADIUS
+        radius = _FIRST_RADIUS if bar is None else max(_distance(bar), _FIRST_RADIUS)
         while True:
             reach = self.settings.half_width * radius
             edges = (centres + [[-reach], [reach]]).clip(-self.extent, self.extent) + self.shifts
             wider_lows, wider_highs = np.searchsorted(self.keys, edges)
-            rims = zip([*wider_lows.tolist(), *highs.tolist()], [*lows.tolist(), *wider_highs.tolist()])
-            entered = np.concatenate([self.rows[start:end] for start, end in rims])
-            collisions += np.bincount(entered, minlength=len(collisions))
+            inside = (wider_highs - wider_lows).sum()
+            # Once the windows hold most of each table, it is quicker to count what they leave out.
+            if inside - (highs - lows).sum() < len(self.rows) - inside:
+                collisions += self._count([wider_lows, highs], [lows, wider_highs])
+            else:
+                collisions = len(lows) - self._count([self.ends[:-1], wider_highs], [wider_lows, self.ends[1:]])
             lows, highs = wider_lows, wider_highs
 
             frequent = np.flatnonzero(waiting & (collisions >= self.threshold))
@@ -135,11 +155,20 @@ class SortedProjections:
                 cosines = (self.vectors[frequent] * query).sum(axis=1) / (self.norms[frequent] * norm)
                 ids, scores = _best(np.append(ids, self.ids[frequent]), np.append(scores, cosines), k)
 
-            needed = math.sqrt(max(0.0, 2 - 2 * scores[-1])) if len(ids) == k else math.inf
-            if needed <= radius or not waiting.any():
+            needed = _distance(scores[-1]) if len(ids) == k else math.inf
+            if bar is not None or needed <= radius or not waiting.any():
                 return ids, scores, measured
             radius = min(needed, radius * _RADIUS_GROWTH)
 
+    def _count(self, starts: list[np.ndarray], ends: list[np.ndarray]) -> np.ndarray:
+        """Count how often each vector lies in some stretches of the tables."""
+        stretches = map(slice, np.concatenate(starts).tolist(), np.concatenate(ends).tolist())
+        return np.bincount(np.concatenate([self.rows[stretch] for stretch in stretches]), minlength=len(self.ids))
+
+
+def _distance(cosine: float) -> float:
+    return math.sqrt(max(0.0, 2 - 2 * cosine))
+
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the vectors and their norms, scaled by powers of two: exact, and safe from overflow."""
@@ -155,11 +184,12 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def _search_tile(settings: CollisionCounting, k: int, tile: pa.Table) -> pa.Table:
-    ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
+    ids, is_query = tile["vec_id"].to_numpy(), tile["block"].is_null().to_numpy()
     if is_query.all() or not is_query.any():
         return _FOUND.empty_table()
     vectors = tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     index = SortedProjections(ids[~is_query], vectors[~is_query], settings)
-    found, scores, _ = zip(*map(partial(index.search, k=k), ids[is_query], vectors[is_query]))
+    queries = zip(ids[is_query], vectors[is_query], tile["bar"].filter(is_query).to_pylist())
+    found, scores, _ = zip(*(index.search(query_id, query, k, bar) for query_id, query, bar in queries))
     query_ids = np.repeat(ids[is_query], [len(nearest) for nearest in found])
     return pa.table([query_ids, np.concatenate(found), np.concatenate(scores)], schema=_FOUND)

@@ -38,6 +38,14 @@ def test_a_full_block_reaches_the_recall_without_measuring_most_vectors():
     assert hits >= 475 and np.mean(measured) < len(vectors) / 3
 
 
+def test_the_more_vectors_a_query_has_seen_the_fewer_it_measures():
+    vectors = np.random.default_rng(0).normal(size=(65_536, 64))
+    index, similar = SortedProjections(np.arange(-1024, 0), vectors[-1024:], CollisionCounting()), cosines(vectors)
+    bars = [np.sort(similar[:, :seen])[:, -5] for seen in (1024, 8192, 64_000)]
+    measured = [sum(index.search(query, vectors[query], 5, own[query])[2] for query in range(100)) for own in bars]
+    assert measured[0] > 1.3 * measured[1] > 1.3**2 * measured[2]
+
+
 def test_ties_repeated_ids_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0, 0.0]), (2, [0.0, 1e300]), (2, [-1.0, 0.0]), (3, [1.0])]
