@@ -3,7 +3,8 @@
 A record runs from one opening line to the next, across pages but never across documents.
 Lines arrive partitioned by `pages.pages_in_order` and are folded where they lie. For a
 document that is cut into blocks, one *seam* row per block then tells how many records came
-before the block and what later blocks add to its last record.
+before the block and what later blocks add to its last record. Seams and records are both read
+from one folded result, so each line is classified and folded once.
 """
 
 from collections.abc import Sequence
@@ -28,19 +29,21 @@ def segment(lines: DataFrame, key: str = "doc_id") -> DataFrame:
     return numbered.where("record_no > 0")
 
 
-def fold_within(lines: DataFrame, rules: TextRules, parts: Sequence[str]) -> DataFrame:
+def fold_within(lines: DataFrame, rules: TextRules, parts: Sequence[str], count_lines: bool = False) -> DataFrame:
     """Fold each part of a text on its own: a row per `record_no`, with the `place` of its first line.
 
-    What a part holds before its first opening line is record 0.
+    What a part holds before its first opening line is record 0. Lines that set no field take
+    part only with `count_lines`, which adds the number of all `lines`.
     """
     part = ", ".join(f"`{name}`" for name in parts)
     so_far = f"PARTITION BY {part} ORDER BY page_no, line_no ROWS UNBOUNDED PRECEDING"
     last_values = [f"max_by(value, IF(field = '{name}', {LINE_PLACE}, NULL)) AS {name}" for name in rules.line_fields]
+    counts = ["count(*) AS lines"] if count_lines else []
     return (
         lines.selectExpr("*", f"count_if(is_start) OVER ({so_far}) AS record_no")
-        .where("field IS NOT NULL")
+        .where(F.isnotnull("field") | count_lines)
         .groupBy(*parts, "record_no")
-        .agg(F.expr(f"min({LINE_PLACE}) AS place"), *map(F.expr, last_values))
+        .agg(F.expr(f"min({LINE_PLACE}) AS place"), *map(F.expr, last_values + counts))
     )
 
 
@@ -50,11 +53,24 @@ def assemble(lines: DataFrame, rules: TextRules, key: str = "doc_id") -> DataFra
     `page_no` and `line_no` locate the record's first line. Fields that come before any
     opening line are gathered in a record with `record_no` 0.
     """
+    return stitch_blocks(fold_blocks(lines, rules, key), rules, key)
+
+
+def fold_blocks(lines: DataFrame, rules: TextRules, key: str = "doc_id", count_lines: bool = False) -> DataFrame:
+    """Run `fold_within` on each block, behind one shuffle that all uses of the result in a query share."""
+    folded = fold_within(lines, rules, [key, BLOCK, SPLIT], count_lines)
+    contents = F.struct(*[name for name in folded.columns if name not in (key, BLOCK)])
+    # Spark would drop a shuffle by the keys in their present order, and it reuses one only if all uses
+    # ask the same of it. The generator keeps their filters and projections from being pushed below it.
+    return folded.repartition(BLOCK, key).select(key, BLOCK, F.inline(F.array(contents)))
+
+
+def stitch_blocks(folded: DataFrame, rules: TextRules, key: str = "doc_id") -> DataFrame:
+    """Turn the result of `fold_blocks` into that of `assemble`."""
     fields = rules.line_fields
-    seams = _seams(fold_within(lines.where(SPLIT), rules, [key, BLOCK]), key, fields)
     return (
         reading_order(key)
-        .join_summaries(fold_within(lines, rules, [key, BLOCK]), seams)
+        .join_summaries(folded, _seams(folded.where(SPLIT), key, fields))
         .where("record_no > 0 OR _offset IS NULL")
         .selectExpr(
             f"`{key}`",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import first_match
 from rollbook.operators.lines import classify, drop_noise, route, split_lines, strip_lines
 from rollbook.operators.pages import good_pages, pages_in_order
-from rollbook.operators.records import assemble, fill_defaults, is_complete, segment
+from rollbook.operators.records import assemble, fill_defaults, fold_blocks, is_complete, segment
 from rollbook.operators.repairs import repair_and_classify
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import RepairRules, TextRules
@@ -36,6 +36,12 @@ def record_lines(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: st
     return route(segment(classify(_cleaned_lines_in_order(pages, rules, key), rules), key), rules)
 
 
+def folded_blocks(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: str = "doc_id") -> DataFrame:
+    """Return the pieces of records in each block of pages, each with the number of its cleaned `lines`."""
+    lines = route(classify(_cleaned_lines_in_order(pages, rules, key), rules), rules)
+    return fold_blocks(lines, rules, key, count_lines=True)
+
+
 def assembled_records(
     pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: str = "doc_id", repairs: RepairRules | None = None
 ) -> DataFrame:
