@@ -1,34 +1,40 @@
-"""Path operations: through Hadoop where a job is planned, and through Arrow's file systems inside its tasks."""
+"""Path operations for planning a job, through the session's Hadoop file systems."""
 
-import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 DRAFT_SUFFIX = ".rollbook-draft"
+REPLACED_SUFFIX = ".rollbook-replaced"
 
-_SPARK_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+_OUTPUT_NAMES = f"{{part-*,_SUCCESS,_temporary,.*.crc,.*{DRAFT_SUFFIX}}}"
 
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system of `path` and the fully qualified Hadoop path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return `path` in the absolute form, with its scheme, that means the same on every machine."""
+    return locate(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at `path`."""
     system, location = locate(spark, path)
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` unless `path` exists."""
     if not exists(spark, path):
@@ -38,12 +44,12 @@ def require_path(spark: SparkSession, path: str) -> None:
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Raise `FileExistsError` unless `folder` is absent or holds only files like those that Spark writes.
 
-    Overwriting empties a folder first, which a mistyped path must not turn against other data.
+    New output takes the place of the whole folder, which a mistyped path must not turn against other data.
     """
     system, location = locate(spark, folder)
     if not system.exists(location):
         return
-    spark_files = system.globStatus(locate(spark, f"{literal_path(folder)}/{_SPARK_OUTPUT_NAMES}")[1])
+    spark_files = system.globStatus(locate(spark, f"{literal_path(folder)}/{_OUTPUT_NAMES}")[1])
     if len(system.listStatus(location)) > len(spark_files or ()):
         raise FileExistsError(f"Will not overwrite {folder}, which holds more than the output of an earlier run.")
 
@@ -67,41 +73,5 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def draft_name() -> str:
-    """Return a name for a file that is still being written."""
+    """Return a name for a file or folder that is still being written."""
     return f".{uuid.uuid4().hex}{DRAFT_SUFFIX}"
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
-    system, location = locate(spark, path)
-    with closing(system.open(location)) as file:
-        return bytes(file.readAllBytes()).decode()
-
-
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file that does not exist yet. It takes its name only once it is complete."""
-    system, location = locate(spark, path)
-    draft = location.suffix(draft_name())
-    with closing(system.create(draft)) as file:
-        file.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"Another writer has made {path}.")
-
-
-def locate_in_task(qualified_path: str) -> tuple[fs.FileSystem, str]:
-    """Return the Arrow file system of a path that Hadoop has qualified, and the path within it."""
-    scheme, _, rest = qualified_path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.strip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
-@contextmanager
-def whole_file(qualified_path: str) -> Iterator[pa.NativeFile]:
-    """Open a file for a task to write. It takes its name, in place of any older file, only once it is complete."""
-    system, path = locate_in_task(qualified_path)
-    draft = posixpath.join(posixpath.dirname(path), draft_name())
-    system.create_dir(posixpath.dirname(path))
-    with system.open_output_stream(draft, compression=None) as file:
-        yield file
-    system.move(draft, path)

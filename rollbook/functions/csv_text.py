@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import or_empty
+from rollbook.functions.text import or_empty, or_null
 
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_CELL = rf'(?:"{_UP_TO_CLOSING_QUOTE})?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 
@@ -14,6 +16,22 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, "\\A\ufeff", ""), F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """Return the first of the `split_records`, without looking at the others; null if there is none."""
+    return or_null(F.regexp_extract(text, rf"\A\ufeff?+(?:\r?\n)*+({_RECORD})", 1))
+
+
+def rest_of_open_record(text: Column) -> Column:
+    """For text that begins inside quotes, return the rest of that record with its line end; `''` if it goes on."""
+    closed_cell = rf'(?:"{_UP_TO_CLOSING_QUOTE}|(?!")){_UNQUOTED}'
+    return F.regexp_extract(text, rf"\A{_UP_TO_CLOSING_QUOTE}{_UNQUOTED}(?:,{closed_cell})*+\r?\n", 0)
+
+
+def after_last_closing_quote(lines: Column) -> Column:
+    """Drop whole lines of CSV up to the last odd run of quotes that cannot open a cell, if they have one."""
+    return F.regexp_replace(lines, r'(?s)\A.*[^,\n"](?:"")*+"', "")
+
+
 def split_cells(record: Column) -> Column:
     """Cut one record into its cells, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
@@ -25,12 +43,21 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def quoted_record(values: list[Column]) -> Column:
+    """Join values into a record that quotes them all."""
+    return F.concat_ws(",", *[_quote(or_empty(value.cast("string"))) for value in values])
+
+
+def _quote(value: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def minimal_record(values: list[Column]) -> Column:
     """Join values into a record, quoting only those with a comma, a quote or a line break."""
 
     def cell(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         # A lone empty cell would be an empty line, which readers skip.
-        return F.when(value.rlike(r'[,"\r\n]' if len(values) > 1 else r'[,"\r\n]|\A\z'), quoted).otherwise(value)
+        needs_quotes = value.rlike(r'[,"\r\n]' if len(values) > 1 else r'[,"\r\n]|\A\z')
+        return F.when(needs_quotes, _quote(value)).otherwise(value)
 
     return F.concat_ws(",", *[cell(or_empty(value.cast("string"))) for value in values])

@@ -2,9 +2,9 @@
 
 Browsers draw glyphs one at a time, often without spaces, and side by side in several columns.
 Runs of text are gathered into rows by their baseline and into phrases by the gaps between them.
-A left edge that many phrases share and few cross begins a column, unless only details start there,
+A left edge that many phrases share and few cross begins a column, unless mostly details start there,
 such as phone numbers beside names: those belong to the entries on their left. All of it happens
-within pages, behind one shuffle.
+within pages, so rows that are partitioned by page do not move.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,34 +12,40 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RUN_TYPE = "STRUCT<left: DOUBLE, right: DOUBLE, baseline: DOUBLE, size: DOUBLE, text: STRING>"
+_RUN_COLUMNS = ("drawn", "left", "right", "baseline", "size", "text")
 
 # What a phrase may be, as far as the layout is concerned. Any other kind is part of an entry's main text.
-NOISE, NAME, DETAIL = "noise", "name", "detail"
+# A fragment fits no rule and opens no record: it ends a wrapped name or, further right, is an odd detail.
+NOISE, NAME, DETAIL, FRAGMENT = "noise", "name", "detail", "fragment"
 
 # Distances as multiples of the font size.
 _BASELINE_GAP = 0.05
 _LINE_GAP = 0.5
 _WORD_GAP = 0.15
 _PHRASE_GAP = 1.2
+_INDENT = 3
 
 # Left edges this many points apart count as one.
 _EDGE_TOLERANCE = 2
 # Headers and footers may cross a column's edge, if this many phrases start there for each.
 _STARTS_PER_CROSSING = 3
+# An edge with more details than this for each other phrase is one of details, some of them malformed.
+_DETAILS_PER_LEADER = 2
 
 
-def text_in_reading_order(pages: DataFrame, kind_of: Callable[[Column], Column]) -> DataFrame:
-    """Replace `runs`, an array of `RUN_TYPE`, by `text`: column after column, with an LF between lines.
+def text_in_reading_order(runs: DataFrame, kind_of: Callable[[Column], Column]) -> DataFrame:
+    """Join the `glyphs.placed_runs` of each page into its `text`: column after column, with an LF between lines.
 
     `kind_of` tells the kind of a phrase from its text. The other columns must identify the page.
     A page without runs has the text `''`.
     """
-    page = [name for name in pages.columns if name != "runs"]
-    runs = pages.repartition(*page).select(*page, F.posexplode_outer("runs").alias("drawn", "run"))
-    phrases = _phrases(runs.select(*page, "drawn", "run.*"), page).withColumn("kind", kind_of(F.col("text")))
+    page = [name for name in runs.columns if name not in _RUN_COLUMNS]
+    phrases = _phrases(runs, page).withColumn("kind", kind_of(F.col("text")))
     column = [*page, "column_edge"]
     rows = _with_rows(_with_columns(phrases, page), column, _LINE_GAP)
+    margin = F.min(F.when(F.col("kind") != NOISE, F.col("left"))).over(Window.partitionBy(*column))
+    by_place = F.when(F.col("left") - margin > _INDENT * F.col("size"), DETAIL).otherwise(NAME)
+    rows = rows.withColumn("kind", F.when(F.col("kind") == FRAGMENT, by_place).otherwise(F.col("kind")))
 
     # Each detail is a line of its own. One beside a name waits until that name, which may wrap, is complete.
     is_detail = F.col("kind") == DETAIL
@@ -93,8 +99,10 @@ def _with_columns(phrases: DataFrame, page: Sequence[str]) -> DataFrame:
     crossing = F.sum(F.when(counts, F.col("step"))).over(sweep.rangeBetween(Window.unboundedPreceding, -1))
     just_started = F.count_if(starts).over(sweep.rangeBetween(-_EDGE_TOLERANCE, -1))
     is_shared = F.count_if(starts).over(at_edge) >= F.zeroifnull(crossing) * _STARTS_PER_CROSSING
+    leaders = F.count_if(starts & ~F.col("kind").isin(DETAIL, FRAGMENT)).over(at_edge)
+    leads = leaders * _DETAILS_PER_LEADER >= F.greatest(F.count_if(starts & is_detail).over(at_edge), F.lit(1))
     ends = phrases.selectExpr("*", "stack(2, floor(left), 1, ceil(right), -1) AS (x, step)").withColumns(
-        {"is_edge": starts & (just_started == 0) & is_shared, "leads": F.bool_or(starts & ~is_detail).over(at_edge)}
+        {"is_edge": starts & (just_started == 0) & is_shared, "leads": leads}
     )
     # Where most details stand below their names, an edge of details alone is the end of an entry in a new column.
     stacked = F.avg(F.when(starts & is_detail, F.col("leads").cast("int"))).over(Window.partitionBy(*page)) > 0.5

@@ -37,9 +37,9 @@ def look_up_batch(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: s
     return look_up(rows, broadcast_if_small(batch, batch.agg(total_bytes()).first()[0]), keys, how)
 
 
-def total_bytes() -> Column:
-    """Aggregate: measure about how many bytes the rows take."""
-    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+def total_bytes(*columns: str) -> Column:
+    """Aggregate: measure about how many bytes the rows take, or only their `columns`."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*(columns or "*"))))))
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.csv_text import split_cells, unquote
-from rollbook.functions.text import first_match, or_empty
+from rollbook.functions.csv_text import split_cells
+from rollbook.functions.text import first_match
 from rollbook.presets import COMMON_FIELDS, PRINT_FIELDS, PRINT_HEADER, WEB_TO_COMMON
 from rollbook.sinks.tables import replace_table
-from rollbook.sources.csv_files import csv_headers, csv_rows, split_csv_files
-from rollbook.sources.files import list_files
+from rollbook.sources.csv_files import cell, range_records, record_ranges, split_csv_files
+from rollbook.sources.files import READ_ERROR, list_files
 
 # The field that each header name fills. A file has the first layout whose first name it uses.
 LAYOUTS = {"print": dict(zip(PRINT_HEADER, PRINT_FIELDS)), "web": WEB_TO_COMMON}
@@ -26,15 +26,23 @@ class CsvImport:
 
 def import_csv_folder(spark: SparkSession, input_path: str, output_folder: str, pattern: str = "*") -> CsvImport:
     """Load a folder tree of CSV files into one table; list those of no known layout in `set_aside`."""
-    listing = list_files(spark, input_path, pattern)
-    others = csv_headers(listing).select("path", _layout(), "header").where(~F.col("layout").isin(*LAYOUTS))
-    return CsvImport(_records(csv_rows(listing)), replace_table(others.hint("rebalance"), f"{output_folder}/set_aside"))
+    return import_csv_files(list_files(spark, input_path, pattern), output_folder)
+
+
+def import_csv_files(listing: DataFrame, output_folder: str) -> CsvImport:
+    """Load the listed files. One that is set aside has the layout `unknown`, `empty` or `unreadable`."""
+    layout = F.when(F.isnotnull(READ_ERROR), "unreadable").otherwise(_layout())
+    ranges, is_known = record_ranges(listing).withColumn("layout", layout), F.col("layout").isin(*LAYOUTS)
+    others = ranges.where(F.col("opens_file") & ~is_known).select("path", "layout", "header")
+    records = range_records(ranges.where(is_known).select("*", _positions()), "layout", "positions")
+    return CsvImport(_common_fields(records), replace_table(others.hint("rebalance"), f"{output_folder}/set_aside"))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
     """Return the data records of `(path, content)` rows under the common field names. Absent cells are `''`."""
-    records = split_csv_files(files.select("path", "content")).select("path", "header", F.explode("records"))
-    return _records(records.withColumn("cells", F.transform(split_cells(F.col("col")), unquote)))
+    known = split_csv_files(files.select("path", "content")).select("*", _layout())
+    known = known.where(F.col("layout").isin(*LAYOUTS)).select("path", "layout", _positions(), "records")
+    return _common_fields(known.withColumn("row", F.explode("records")).withColumn("cells", split_cells(F.col("row"))))
 
 
 def audit_csv_files(files: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def audit_csv_files(files: DataFrame) -> DataFrame:
         F.size("records").cast("long").alias("data_records"),
         F.size(ragged).cast("long").alias("ragged_records"),
         per_layout(lambda names: F.size(F.array_except(F.lit(names), "header"))).alias("missing_columns"),
-        per_layout(lambda names: F.size(F.filter("header", lambda cell: ~cell.isin(names)))).alias("extra_columns"),
+        per_layout(lambda names: F.size(F.filter("header", lambda name: ~name.isin(names)))).alias("extra_columns"),
     )
 
 
@@ -61,8 +69,8 @@ def _layout() -> Column:
     return first_match([(F.isnull("header"), "empty"), *known], "unknown").alias("layout")
 
 
-def _records(rows: DataFrame) -> DataFrame:
-    """Pick the common fields from rows of `(path, header, cells)`."""
+def _positions() -> Column:
+    """Tell from a file's `layout` and `header` which cell holds each of the common fields."""
 
     def position(field: str) -> Column:
         return first_match(
@@ -72,5 +80,9 @@ def _records(rows: DataFrame) -> DataFrame:
             if names[name] == field
         )
 
-    fields = [or_empty(F.get("cells", position(field))).alias(field) for field in COMMON_FIELDS]
-    return rows.select("*", _layout()).where(F.col("layout").isin(*LAYOUTS)).select("path", "layout", *fields)
+    return F.array(*map(position, COMMON_FIELDS)).alias("positions")
+
+
+def _common_fields(records: DataFrame) -> DataFrame:
+    fields = [cell(F.get("positions", index)).alias(field) for index, field in enumerate(COMMON_FIELDS)]
+    return records.select("path", "layout", *fields)

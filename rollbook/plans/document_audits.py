@@ -1,14 +1,21 @@
 """Reports on how well documents came through delivery and extraction."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.lines import LINE_PLACE, classify, count_kept_lines, drop_noise, route, split_lines, strip_lines
+from rollbook.operators.lines import LINE_PLACE, classify, drop_noise, route, split_lines, strip_lines
 from rollbook.operators.ordered import Ordering
 from rollbook.operators.pages import is_good_page, pages_in_order
 from rollbook.operators.partitioning import look_up
-from rollbook.operators.records import is_complete, lines_are_complete, reading_order, segment
-from rollbook.plans.extraction import all_records, extract_records, record_lines
+from rollbook.operators.records import (
+    fill_defaults,
+    is_complete,
+    lines_are_complete,
+    reading_order,
+    segment,
+    stitch_blocks,
+)
+from rollbook.plans.extraction import extract_records, folded_blocks, record_lines
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import TextRules
 from rollbook.workspace import materialize
@@ -20,7 +27,7 @@ _RESULT_BANNER = r"^(?:Showing )?([0-9]{1,9}) Results\z"
 
 
 def stage_counts(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: str = "doc_id") -> DataFrame:
-    """Count each document's pages, lines and records at the `STAGES` of the extraction."""
+    """Count each document's pages, lines and records at the `STAGES` of the extraction, cleaning its text once."""
     good_text = F.when(is_good_page(), F.col("text"))
     per_page = pages.select(
         key,
@@ -28,25 +35,27 @@ def stage_counts(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY, key: st
         is_good_page().cast("int").alias("good_pages"),
         (~is_good_page()).cast("int").alias("failed_pages"),
         F.array_size(F.split(good_text, "\n")).alias("raw_lines"),
-        count_kept_lines(good_text, rules).alias("kept_lines"),
     )
-    per_record = all_records(pages, rules, key).select(
+    folded = folded_blocks(pages, rules, key)
+    per_record = fill_defaults(stitch_blocks(folded, rules, key), rules).select(
         key,
         F.expr("CAST(record_no > 0 AS INT) AS records_opened"),
         is_complete(rules).cast("int").alias("records_kept"),
     )
     return (
         per_page.distinct()
+        .unionByName(folded.select(key, F.col("lines").alias("kept_lines")), allowMissingColumns=True)
         .unionByName(per_record, allowMissingColumns=True)
         .groupBy(key)
         .agg(*[F.zeroifnull(F.sum(stage)).alias(stage) for stage in STAGES])
     )
 
 
-def run_totals(counts: DataFrame) -> dict[str, int]:
-    """Add up, over all documents, those of the `STAGES` that `counts` has."""
-    totals = [F.zeroifnull(F.sum(stage)).alias(stage) for stage in STAGES if stage in counts.columns]
-    return counts.agg(F.count("*").alias("documents"), *totals).first().asDict()
+def observe_totals(counts: DataFrame) -> tuple[DataFrame, Observation]:
+    """Have the first action on `counts` also count its documents and add up those of the `STAGES` that it has."""
+    sums = [F.zeroifnull(F.sum(stage)).alias(stage) for stage in STAGES if stage in counts.columns]
+    totals = Observation()
+    return counts.observe(totals, F.count("*").alias("documents"), *sums), totals
 
 
 def audit_delivery(pages: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Each job writes subfolders of its output folder and leaves everything else there
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import any_of
@@ -15,7 +15,7 @@ from rollbook.operators.ordered import numbered
 from rollbook.operators.pages import text_digests, text_parts
 from rollbook.operators.profiling import with_zero_rows
 from rollbook.operators.records import order_columns
-from rollbook.plans.document_audits import run_totals
+from rollbook.plans.document_audits import observe_totals
 from rollbook.plans.extraction import extract_records, incomplete_records
 from rollbook.presets import PRINT_FIELDS, PRINT_HEADER, PRINTED_DIRECTORY
 from rollbook.rules import RepairRules, TextRules
@@ -23,7 +23,7 @@ from rollbook.sinks.csv_files import write_ordered_csv_file, write_quoted_csv
 from rollbook.sinks.tables import replace_table
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.decoding import PageDecoder, decode_errors, decode_files, pdf_pages
-from rollbook.sources.files import scan_files
+from rollbook.sources.files import file_contents, scan_files
 from rollbook.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
@@ -35,6 +35,8 @@ class PrintRun:
 
     records: DataFrame
     summary: DataFrame
+    totals: dict[str, int]
+    """`records_kept` and, for files, `good_pages`, `failed_pages` and `unreadable_files`, all counted in passing."""
     errors: DataFrame | None = None
     report: DataFrame | None = None
     """For a run on files, the `file_report`."""
@@ -74,13 +76,15 @@ def convert_files(
     Failed pages and unreadable files go to the table `errors`. With `strict`, an unreadable
     file fails the job before anything is written.
     """
-    pages = materialize(decode_files(files.select("path", "content"), decoder, strict))
+    statuses = {"good_pages": "ok", "failed_pages": "page_error", "unreadable_files": "file_error"}
+    decoded, counts = Observation(), [F.count_if(F.col("status") == own).alias(name) for name, own in statuses.items()]
+    pages = materialize(decode_files(file_contents(files, "path"), decoder, strict).observe(decoded, *counts))
     run, errors = side_by_side(
         files.sparkSession,
         lambda: convert_pages(pages, output_folder, rules=rules, repairs=repairs, key="path"),
         lambda: replace_table(decode_errors(pages).hint("rebalance"), f"{output_folder}/errors"),
     )
-    return PrintRun(run.records, run.summary, errors, file_report(pages, run.records, rules))
+    return PrintRun(run.records, run.summary, decoded.get | run.totals, errors, file_report(pages, run.records, rules))
 
 
 def file_report(pages: DataFrame, records: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
@@ -102,8 +106,9 @@ def file_report(pages: DataFrame, records: DataFrame, rules: TextRules = PRINTED
 
 def save_report(run: PrintRun, output_folder: str) -> DataFrame:
     """Store the report of a run on files in `report`, log its totals, and return it."""
-    report = replace_table(run.report, f"{output_folder}/report")
-    logger.info("Totals of the run: %s", run_totals(report))
+    report, totals = observe_totals(run.report)
+    report = replace_table(report, f"{output_folder}/report")
+    logger.info("Totals of the run: %s", totals.get)
     return report
 
 
@@ -125,7 +130,8 @@ def convert_pages(
         lambda: write_print_csv(records.select(*rules.fields), f"{output_folder}/csv"),
         lambda: summarize_records(records, rules),
     )
-    return PrintRun(records, replace_table(summary, f"{output_folder}/summary") if written else summary)
+    summary = replace_table(summary, f"{output_folder}/summary") if written else summary
+    return PrintRun(records, summary, {"records_kept": written})
 
 
 def with_print_header(rows: DataFrame) -> DataFrame:
@@ -133,8 +139,8 @@ def with_print_header(rows: DataFrame) -> DataFrame:
     return order_columns(rows, PRINT_FIELDS).withColumnsRenamed(dict(zip(PRINT_FIELDS, PRINT_HEADER)))
 
 
-def write_print_csv(rows: DataFrame, folder: str) -> bool:
-    """Write any table of records as fully quoted CSV under the print header, unless it is empty."""
+def write_print_csv(rows: DataFrame, folder: str) -> int:
+    """Write any table of records as fully quoted CSV under the print header, unless it is empty. Count its rows."""
     return write_quoted_csv(with_print_header(rows), folder)
 
 
@@ -143,33 +149,52 @@ def summarize_records(records: DataFrame, rules: TextRules = PRINTED_DIRECTORY)
 
     The records are read once. Fields that the rules no longer have are passed over.
     """
-    totals = {item: f"{field} != ''" for item, field in rules.totals if field in rules.fields}
-    totals = {"schools": "true", **totals}
-    rankings = {field: limit for field, limit in rules.rankings if field in rules.fields}
-    counted = [f"'totals', IF({test}, '{item}', NULL)" for item, test in totals.items()]
-    counted += [f"'{field}', {field}" for field in rankings]
-    mentions = records.selectExpr(f"stack({len(counted)}, {', '.join(counted)}) AS (section, item)", "1 AS schools")
-    seeds = [("totals", item) for item in totals]
-    counts = with_zero_rows(mentions.where("item IS NOT NULL"), ["section", "item"], seeds)
-
-    as_listed = F.when(F.col("section") == "totals", F.array_position(F.lit(list(totals)), F.col("item")))
-    ranked = numbered(counts, ["section", as_listed, F.desc("schools"), "item"], "row", materialize)
+    seeds = [("totals", item) for item in _totals(rules)]
+    counts = with_zero_rows(_mentions(records, rules), ["section", "item"], seeds)
+    ranked = numbered(counts, ["section", *_within_section(rules)], "row", materialize)
     firsts = F.broadcast(ranked.groupBy("section").agg(F.min("row").alias("first")))
     ranked = ranked.join(firsts, "section").selectExpr("section", "item", "int(row - first + 1) AS place", "schools")
-    cut = any_of((F.col("section") == field) & (F.col("place") > limit) for field, limit in rankings.items() if limit)
-    return ranked.where(~cut)
+    return ranked.where(_is_reported(rules))
+
+
+def summarize_each(records: DataFrame, key: str, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
+    """Return the report of `summarize_records` for each file that has records, named in column `key`."""
+    counts = _mentions(records, rules, key).groupBy(key, "section", "item").agg(F.sum("schools").alias("schools"))
+    place = F.row_number().over(Window.partitionBy(key, "section").orderBy(*_within_section(rules)))
+    return counts.select(key, "section", "item", place.alias("place"), "schools").where(_is_reported(rules))
+
+
+def _totals(rules: TextRules) -> dict[str, str]:
+    """Return the test by which a record counts towards each total."""
+    return {"schools": "true", **{item: f"{field} != ''" for item, field in rules.totals if field in rules.fields}}
+
+
+def _mentions(records: DataFrame, rules: TextRules, *keys: str) -> DataFrame:
+    """Return what each record adds to the `schools` of each `section` and `item`."""
+    added = [f"'totals', '{item}', IF({test}, 1, 0)" for item, test in _totals(rules).items()]
+    added += [f"'{field}', {field}, 1" for field, _ in rules.rankings if field in rules.fields]
+    stacked = f"stack({len(added)}, {', '.join(added)}) AS (section, item, schools)"
+    return records.selectExpr(*keys, stacked).where("item IS NOT NULL")
+
+
+def _within_section(rules: TextRules) -> list[Column]:
+    as_listed = F.when(F.col("section") == "totals", F.array_position(F.lit(list(_totals(rules))), F.col("item")))
+    return [as_listed, F.desc("schools"), F.col("item")]
+
+
+def _is_reported(rules: TextRules) -> Column:
+    return ~any_of((F.col("section") == field) & (F.col("place") > limit) for field, limit in rules.rankings if limit)
 
 
 def save_and_preview(pages: DataFrame, csv_file: str, rows: int = 20) -> DataFrame:
     """Save all records as one CSV file in source order, load it again and return its first `rows`."""
     records = materialize(extract_records(pages))
     if write_ordered_csv_file(with_print_header(records), csv_file, order=["doc_id", "record_no"]):
-        loaded = read_csv(pages.sparkSession, csv_file, only_lf=True).select(*PRINT_HEADER).toDF(*PRINT_FIELDS)
+        loaded = read_csv(pages.sparkSession, csv_file, "place").select(*PRINT_HEADER, "place")
     else:
-        loaded = records.select(*PRINT_FIELDS)
-    # A multi-line CSV file is one partition, read from its start.
-    row_no = F.row_number().over(Window.orderBy("_position")).alias("row_no")
-    return loaded.withColumn("_position", F.monotonically_increasing_id()).limit(rows).select(row_no, *PRINT_FIELDS)
+        loaded = records.select(*PRINT_FIELDS, "record_no")
+    first = loaded.toDF(*PRINT_FIELDS, "place").orderBy("place").limit(rows)
+    return first.select(F.row_number().over(Window.orderBy("place")).alias("row_no"), *PRINT_FIELDS)
 
 
 def quarantine_incomplete(pages: DataFrame, folder: str, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:

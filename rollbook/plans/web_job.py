@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import minimal_record
@@ -15,7 +15,7 @@ from rollbook.rules import ListRules
 from rollbook.sinks.csv_files import write_minimal_csv
 from rollbook.sinks.files import write_files
 from rollbook.sinks.tables import replace_table
-from rollbook.sources.files import scan_html_files
+from rollbook.sources.files import READ_ERROR, scan_html_files
 from rollbook.workspace import materialize, materialize_as_table
 
 logger = logging.getLogger(__name__)
@@ -46,6 +46,19 @@ def convert_html_folder(
     return convert_web_pages(scan_html_files(spark, input_path), output_folder, rules=rules, strict=strict)
 
 
+def ingest_html_folder(spark: SparkSession, input_path: str, table_folder: str) -> DataFrame:
+    """Decode the HTML files of a folder tree, each by its own encoding, into a page table for `convert_web_pages`.
+
+    Every file gets a row, as `scan_html_files` describes it. Returns the stored table.
+    """
+    seen, grounds = Observation(), ("bom", "meta", "content")
+    counts = [F.count_if(F.col("decided_by") == ground).alias(ground) for ground in grounds]
+    pages = scan_html_files(spark, input_path).observe(seen, *counts, F.count(READ_ERROR).alias("unreadable"))
+    stored = replace_table(pages, table_folder)
+    logger.info("Pages by what decided their encoding: %s", seen.get)
+    return stored
+
+
 def convert_web_pages(
     pages: DataFrame, output_folder: str, *, rules: ListRules = WEB_DIRECTORY, strict: bool = False
 ) -> WebRun:
@@ -61,8 +74,8 @@ def convert_web_pages(
     if strict and (page := not_ready.head()):
         raise PageNotReadyError(f"No list items on page {page.page_id}")
 
-    write_minimal_csv(records.select(*rules.field_names), f"{output_folder}/csv")
-    run = WebRun(records, replace_table(not_ready.hint("rebalance"), f"{output_folder}/not_ready"), records.count())
+    saved = write_minimal_csv(records.select(*rules.field_names), f"{output_folder}/csv")
+    run = WebRun(records, replace_table(not_ready.hint("rebalance"), f"{output_folder}/not_ready"), saved)
     logger.info("Saved %d records to %s/csv", run.records_saved, output_folder)
     return run
 
@@ -92,11 +105,9 @@ def publish_listings(snapshots: DataFrame, output_folder: str, rules: ListRules
         "page_id",
         F.concat(F.sha2("url", 256), F.lit(".csv")).alias("file_name"),
         F.size("lines").cast("long").alias("records"),
-        F.sha2(content, 256).alias("sha256"),
-        content.cast("binary").alias("content"),
+        content.alias("content"),
     )
-    manifest = write_files(files, output_folder).selectExpr("* EXCEPT (sha256)", "sha256")
-    return replace_table(manifest, f"{output_folder}/manifest")
+    return replace_table(write_files(files, output_folder), f"{output_folder}/manifest")
 
 
 def weekly_fill_rates(snapshots: DataFrame, rules: ListRules = WEB_DIRECTORY) -> DataFrame:

@@ -15,8 +15,10 @@ logger = logging.getLogger(__name__)
 
 def document_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's pages, lines and records at every stage, and log the totals of the run."""
-    counts = materialize(document_audits.stage_counts(read_table(spark, data_dir, "printout_pages")))
-    logger.info("Extraction totals: %s", document_audits.run_totals(counts))
+    counts = document_audits.stage_counts(read_table(spark, data_dir, "printout_pages"))
+    counts, totals = document_audits.observe_totals(counts)
+    counts = materialize(counts)
+    logger.info("Extraction totals: %s", totals.get)
     return counts
 
 

@@ -1,13 +1,17 @@
-"""Write CSV, fully or minimally quoted. Cells are written unchanged, in UTF-8."""
+"""Write CSV, fully or minimally quoted. Cells are written unchanged, in UTF-8.
+
+Each writer computes its rows once, counts them on the way, and leaves the old output if it fails.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import find_paths, locate, require_replaceable
+from rollbook.filesystem import find_paths, locate
 from rollbook.functions.csv_text import minimal_record
-from rollbook.sinks.files import join_files
+from rollbook.sinks.commit import commit_folder, draft_folder
+from rollbook.sinks.files import carry_out, join_files, write_files
 from rollbook.workspace import scratch_folder
 
 _QUOTED_DIALECT = {
@@ -20,6 +24,7 @@ _QUOTED_DIALECT = {
 
 # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
 _FIRST_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1} = 0"
+_PART_NAME = "concat('part-', lpad(spark_partition_id(), 10, '0'), '.csv') AS file_name"
 
 
 def quoted_header(columns: Sequence[str]) -> str:
@@ -27,51 +32,61 @@ def quoted_header(columns: Sequence[str]) -> str:
     return ",".join('"' + name.replace('"', '""') + '"' for name in columns)
 
 
-def write_quoted_csv(rows: DataFrame, folder: str) -> bool:
-    """Overwrite `folder` with files that quote every cell, end records in LF and each have the header.
+def write_quoted_csv(rows: DataFrame, folder: str) -> int:
+    """Replace `folder` by files that quote every cell, end records in LF and each have the header.
 
-    With no rows nothing is written, so that a failed extraction cannot wipe out the last good
-    one. Returns whether anything was written.
+    With no rows the folder is left as it is, so that a failed extraction cannot wipe out the last good
+    one. Returns the number of rows.
     """
-    if rows.isEmpty():
-        return False
-    require_replaceable(rows.sparkSession, folder)
-    rows.write.csv(folder, mode="overwrite", header=True, **_QUOTED_DIALECT)
-    return True
+    rows, written = _counted(rows)
+    with draft_folder(rows.sparkSession, folder) as draft:
+        rows.write.csv(draft, header=True, **_QUOTED_DIALECT)
+        if written.get["rows"]:
+            commit_folder(rows.sparkSession, draft, folder)
+    return written.get["rows"]
 
 
-def write_ordered_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> bool:
+def write_ordered_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> int:
     """Like `write_quoted_csv`, but write one file, sorted by the `order` columns, which are left out.
 
     The executors sort and encode the rows in parts and then join these. The file appears only once it is whole.
     """
-    if rows.isEmpty():
-        return False
-    spark, cells = rows.sparkSession, rows.orderBy(*order).drop(*order)
+    spark, (cells, written) = rows.sparkSession, _counted(rows.orderBy(*order).drop(*order))
     with scratch_folder(spark) as scratch:
         cells.write.option("maxRecordsPerFile", 0).csv(f"{scratch}/parts", **_QUOTED_DIALECT)
-        parts = sorted(find_paths(spark, f"{scratch}/parts", "part-*"), key=lambda part: (len(part), part))
-        join_files(spark, (quoted_header(cells.columns) + "\n").encode(), parts, path)
-    return True
+        if written.get["rows"]:
+            parts = sorted(find_paths(spark, f"{scratch}/parts", "part-*"), key=lambda part: (len(part), part))
+            join_files(spark, (quoted_header(cells.columns) + "\n").encode(), parts, path)
+    return written.get["rows"]
 
 
-def write_minimal_csv(rows: DataFrame, folder: str) -> None:
-    """Overwrite `folder` with files that quote only where needed, end records in CRLF and each have the header.
+def write_minimal_csv(rows: DataFrame, folder: str) -> int:
+    """Replace `folder` by files that quote only where needed, end records in CRLF and each have the header.
 
-    With no rows the header is still written. Missing parent folders are created.
+    With no rows the header is still written. Missing parent folders are created. Returns the number of rows.
 
-    Told to end records in CRLF, Spark's CSV writer also rewrites the LFs inside cells. So the
-    records go through its text writer, and its files are then renamed to `part-*.csv`.
+    Told to end records in CRLF, Spark's CSV writer also rewrites the LFs inside cells. So each task
+    streams its records into a `part-*.csv` itself, and the folder appears with all of them and `_SUCCESS`.
     """
-    require_replaceable(rows.sparkSession, folder)
+    spark, (rows, written) = rows.sparkSession, _counted(rows)
     header = minimal_record([F.lit(name) for name in rows.columns])
-    record = minimal_record([rows[index] for index in range(len(rows.columns))])
-    lines = rows.select(F.concat_ws("\r\n", F.when(F.expr(_FIRST_IN_PARTITION), header), record))
-    # Spark writes a file for the first partition even if that has no row to carry the header.
-    if rows.select(F.spark_partition_id()).head() != (0,):
-        lines = rows.sparkSession.range(1, numPartitions=1).select(header).union(lines)
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
-    for part in find_paths(rows.sparkSession, folder, "part-*.txt"):
-        system, location = locate(rows.sparkSession, part)
-        if not system.rename(location, locate(rows.sparkSession, part.removesuffix("txt") + "csv")[1]):
-            raise OSError(f"Could not rename {part}")
+    rows = rows.toDF(*map(str, range(len(rows.columns))))
+    record = minimal_record([rows[name] for name in rows.columns])
+
+    def write_parts(source: DataFrame, *lines) -> None:
+        content = F.concat_ws("\r\n", *lines, F.lit("")).alias("content")
+        carry_out(write_files(source.select(F.expr(_PART_NAME), content), draft))
+
+    with draft_folder(spark, folder) as draft:
+        write_parts(rows, F.when(F.expr(_FIRST_IN_PARTITION), header), record)
+        if not written.get["rows"]:
+            write_parts(spark.range(1, numPartitions=1), header)
+        system, mark = locate(spark, f"{draft}/_SUCCESS")
+        system.create(mark).close()
+        commit_folder(spark, draft, folder)
+    return written.get["rows"]
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    written = Observation()
+    return rows.observe(written, F.count("*").alias("rows")), written

@@ -1,77 +1,111 @@
-"""Write whole files under names of the caller's choosing. Only the executors touch their bytes."""
+"""Write whole files under names of the caller's choosing, on any file system that the session can reach.
 
-import shutil
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+Only the executors touch their bytes. A file takes its name, in place of any older one, only once it
+is whole, so a task that fails leaves no half of a file and one that is retried does no harm.
+"""
+
+from collections.abc import Sequence
 from itertools import accumulate
-from pathlib import Path
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollbook.filesystem import draft_name, locate, locate_in_task, whole_file
-from rollbook.operators.expand import expand_rows
-
+from rollbook.filesystem import locate, make_folder, qualified
+from rollbook.jvm import file_tasks, java_schema
+from rollbook.sinks.commit import draft_beside
+from rollbook.sources.files import read_lines
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Return `files` without `content`, writing each content to `<folder>/<file_name>` as its row is computed.
+JoinMethod = Literal["in_place", "concat", "stream"]
 
-    A file replaces an older one of its name at a stroke, so a retried task does no harm. Other files stay.
-    """
-    system, location = locate(files.sparkSession, folder)
-    system.mkdirs(location)
-    target = F.concat(F.lit(location.toString() + "/"), "file_name").alias("target")
-    addressed = files.withColumn("content", F.struct(target, "content"))
-    return expand_rows(addressed, "content", _write, "byte_length BIGINT")
+_COPY_BYTES = 16 << 20
 
 
-def join_files(spark: SparkSession, head: bytes, parts: Sequence[str], path: str, in_place: bool | None = None) -> None:
-    """Make one file of `head` and the bytes of `parts`. It takes its name only once it is whole.
+def stream_files(pieces: DataFrame, strict: bool = True) -> DataFrame:
+    """Write each run of consecutive rows with the same absolute `target` as a file of their `content`.
 
-    A mounted file system can be written `in_place`, each part by a task of its own. Other stores
-    allow one writer for a file, so there a single task streams the parts.
+    This happens as the result is computed. It has a row for each file: the other columns of its first
+    piece, and the `byte_length` and `sha256` of what was written. A task holds one piece at a time.
+    A file that cannot be written fails the job or, if that is not `strict`, gets a `write_error`.
     """
-    path = locate(spark, path)[1].toString()
-    if not (path.startswith("file:") if in_place is None else in_place):
-        _run_tasks(spark, [partial(_stream_parts, head, parts, path)])
-        return
-
-    target = Path(locate_in_task(path)[1])
-    draft = target.with_name(draft_name())
-    draft.parent.mkdir(parents=True, exist_ok=True)
-    draft.write_bytes(head)
-    lengths = [system.getFileStatus(part).getLen() for system, part in (locate(spark, part) for part in parts)]
-    offsets = accumulate(lengths, initial=len(head))
-    _run_tasks(spark, [partial(_copy_into, draft, offset, part) for part, offset in zip(parts, offsets)])
-    draft.replace(target)
+    spark = pieces.sparkSession
+    others = [f"`{name}`" for name in pieces.columns if name != "content"]
+    noted = pieces.select("target", F.col("content").cast("binary"), F.struct(*others).alias("note"))
+    outcome = StructType.fromDDL("byte_length BIGINT, sha256 STRING, write_error STRING")
+    schema = java_schema(spark, StructType([noted.schema["note"], *outcome]))
+    files = DataFrame(file_tasks(spark).write(noted._jdf, schema), spark).select("note.*", *outcome.names)
+    if not strict:
+        return files
+    is_written = "assert_true(write_error IS NULL, concat_ws(' ', 'Cannot write', target, write_error)) IS NULL"
+    return files.where(is_written).drop("write_error")
 
 
-def _write(file: dict) -> Iterator[tuple[int]]:
-    with whole_file(file["target"]) as output:
-        written = output.write(file["content"])
-    yield (written,)
-
-
-def _run_tasks(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
-    tasks = spark.range(len(actions), numPartitions=max(len(actions), 1))
-    done = expand_rows(tasks, "id", lambda number: [(actions[number](),)], "nothing INT")
-    done.write.save(format="noop", mode="append")
-
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Run `stream_files` on rows whose target is `<folder>/<file_name>`. Other files in the folder stay."""
+    make_folder(files.sparkSession, folder)
+    target = F.concat(F.lit(qualified(files.sparkSession, folder) + "/"), "file_name")
+    return stream_files(files.withColumn("target", target)).drop("target")
 
-def _copy(part: str, output) -> None:
-    system, path = locate_in_task(part)
-    with system.open_input_stream(path, compression=None) as source:
-        shutil.copyfileobj(source, output)
 
+def carry_out(writes: DataFrame) -> None:
+    """Compute rows only for the files that this writes."""
+    writes.write.save(format="noop", mode="append")
 
-def _copy_into(draft: Path, offset: int, part: str) -> None:
-    with draft.open("r+b") as output:
-        output.seek(offset)
-        _copy(part, output)
 
+def join_files(
+    spark: SparkSession, head: bytes, parts: Sequence[str], path: str, method: JoinMethod | None = None
+) -> None:
+    """Make one file of `head` and the bytes of `parts`, by the best `method` that the store behind `path` has.
 
-def _stream_parts(head: bytes, parts: Sequence[str], path: str) -> None:
-    with whole_file(path) as output:
-        output.write(head)
-        for part in parts:
-            _copy(part, output)
+    A mounted file system is written `in_place`, each part by a task of its own. To HDFS the parts are
+    copied in parallel, and its `concat` then links their blocks. A store with neither allows one writer
+    for a file, so there one task must `stream` the parts.
+    """
+    folder, _, name = qualified(spark, path).rpartition("/")
+    make_folder(spark, folder + "/")
+    tasks = file_tasks(spark)
+    location = tasks.resolve(locate(spark, folder + "/")[1])
+    system, path = tasks.system(location), f"{location.toString().rstrip('/')}/{name}"
+    if method is None:
+        can_concat = system.hasPathCapability(location, "fs.capability.paths.concat")
+        method = "in_place" if path.startswith("file:") else "concat" if can_concat else "stream"
+
+    if method == "stream":
+        carry_out(stream_files(_pieces(spark, head, parts, tasks=1).withColumn("target", F.lit(path))))
+        return
+    pieces = _pieces(spark, head, parts, tasks=len(parts) + 1)
+    with draft_beside(spark, path) as draft:
+        joined = locate(spark, f"{draft}/joined")[1]
+        system.create(joined).close()
+        if method == "in_place":
+            columns = (F.lit(joined.toString()), F.col("offset"), F.col("content"))
+            carry_out(pieces.select(Column(tasks.writeAt(*(column._jc for column in columns)))))
+        else:
+            filled = pieces.where("length(content) > 0").selectExpr("string(part) AS file_name", "part", "content")
+            copies = sorted(part for (part,) in write_files(filled, draft).select("part").collect())
+            sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(copies))
+            sources[:] = [locate(spark, f"{draft}/{part}")[1] for part in copies]
+            if copies:
+                system.concat(joined, sources)
+        tasks.publish(joined, locate(spark, path)[1])
+
+
+def _pieces(spark: SparkSession, head: bytes, parts: Sequence[str], tasks: int) -> DataFrame:
+    """Read the bytes to be joined as rows of `part`, `offset` in the whole and `content`, in order within each task."""
+    lengths = [system.getFileStatus(part).getLen() for system, part in (locate(spark, part) for part in parts)]
+    listed = {
+        "part": pa.array(range(len(parts) + 1), pa.int32()),
+        "source": pa.array([None, *parts], pa.string()),
+        "length": [0, *lengths],
+        "before": [0, *accumulate(lengths, initial=len(head))][:-1],
+    }
+    start = F.expr(f"explode(sequence(0L, greatest(length - 1, 0L), {_COPY_BYTES}L))")
+    blocks = spark.createDataFrame(pa.table(listed)).withColumn("start", start)
+    blocks = blocks.repartitionById(tasks, "part").sortWithinPartitions("part", "start")
+    lines = read_lines(spark, F.col("source"), F.col("start"), F.col("start") + _COPY_BYTES)
+    read = blocks.withColumn("lines", F.when(F.col("part") > 0, lines))
+    read = read.where("assert_true(lines.error IS NULL, concat('Cannot read ', source, ': ', lines.error)) IS NULL")
+    content = F.ifnull("lines.content", F.lit(head)).alias("content")
+    return read.select("part", (F.col("before") + F.zeroifnull("lines.offset")).alias("offset"), content)

@@ -1,21 +1,21 @@
 """Parquet tables: replaced whole, or changed batch by batch so as to survive a stop at any moment.
 
-Each batch goes to a new folder, which counts only once it is marked complete. No batch is
-overwritten or deleted, so readers always see whole ones. A table has one writer at a time.
+Each batch goes to a new folder, which counts only once it is complete. No batch is overwritten
+or deleted, so readers always see whole ones. A table has one writer at a time.
 """
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.filesystem import exists, find_paths, literal_path, read_text, require_replaceable, write_new_text
+from rollbook.filesystem import find_paths, literal_path, make_folder
 from rollbook.operators.partitioning import broadcast_if_small, look_up, total_bytes
 from rollbook.session import session_setting
+from rollbook.sinks.commit import commit_folder, draft_beside, draft_folder, move
+from rollbook.workspace import materialize
 
 BUCKETS_SETTING = "spark.rollbook.table.buckets"
 """How many buckets a new `KeyedTable` gets unless it is told; without the setting, one for each core."""
@@ -30,9 +30,10 @@ def text_columns(names: Sequence[str]) -> str:
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Overwrite the Parquet table in `folder` and return its stored rows."""
-    require_replaceable(rows.sparkSession, folder)
-    rows.write.parquet(folder, mode="overwrite")
+    """Replace the Parquet table in `folder` and return its stored rows. If that fails, the old table stays."""
+    with draft_folder(rows.sparkSession, folder) as draft:
+        rows.write.parquet(draft)
+        commit_folder(rows.sparkSession, draft, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
@@ -65,12 +66,11 @@ class AppendTable:
 
 
 class KeyedTable:
-    """One current row per key, changed by upserts and deletes.
+    """One row per key, in plain Parquet folders `version=<n>/bucket=<b>`.
 
-    Rows lie in `buckets` by a hash of the key columns `bucket_by`; choose about one for each gigabyte
-    that the table will hold. A merge writes only the rows that change, and a read takes the latest
-    row of each key from the buckets that it needs. A bucket with more than `compact_every` folders
-    is rewritten as one. Each merge ends with a numbered manifest that names the folders in use.
+    Rows lie in `buckets` by a hash of `bucket_by`, which are key columns or expressions of them; choose
+    about one bucket for each gigabyte that the table will hold. A merge joins its batch to the buckets
+    that it touches and writes these anew, as the next version. A bucket's rows are those of its newest folder.
     """
 
     def __init__(
@@ -79,25 +79,22 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        bucket_by: Sequence[str] | None = None,
+        bucket_by: Sequence[Column | str] | None = None,
         buckets: int | None = None,
-        compact_every: int = 16,
     ):
-        self.spark, self.folder, self.keys, self.columns = spark, folder, list(keys), StructType.fromDDL(schema).names
-        self._schema = StructType.fromDDL(f"{schema}, _version BIGINT, _is_live BOOLEAN")
-        self._bucket_by, self._compact_every = list(bucket_by or keys), compact_every
-        buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-        self._merges, self._manifest = 0, {"version": -1, "buckets": [[] for _ in range(buckets)]}
+        self.spark, self.folder, self.keys, self.schema = spark, folder, list(keys), StructType.fromDDL(schema)
+        self.columns, self._bucket_by = self.schema.names, list(bucket_by or keys)
+        self._new_buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or those that agree with a row of `matching`, which has the `bucket_by` columns."""
-        buckets = self._current()["buckets"]
-        if matching is None or not any(buckets):
-            return self._latest(self._stored(buckets, range(len(buckets))))
-        wanted = matching.distinct()
-        touched, size = wanted.agg(F.collect_set(self._bucket()), total_bytes()).first()
-        stored = self._stored(buckets, touched)
-        return self._latest(look_up(stored, broadcast_if_small(wanted, size), wanted.columns, "semi"))
+        """Return all rows, or those that agree with a row of `matching`, whose key columns decide the bucket."""
+        versions = self._versions()
+        buckets = self._buckets(versions)
+        if matching is None or not versions:
+            return self._stored(versions, range(buckets))
+        wanted = matching.to(StructType([self.schema[name] for name in matching.columns])).distinct()
+        touched, size = wanted.agg(F.collect_set(self._bucket(buckets)), total_bytes()).first()
+        return look_up(self._stored(versions, touched), broadcast_if_small(wanted, size), wanted.columns, "semi")
 
     def merge(
         self,
@@ -113,66 +110,63 @@ class KeyedTable:
         Streams pass their batch number as `version`: a version that the table has reached is skipped,
         so a batch that is replayed after a stop takes effect once.
         """
-        manifest = self._current()
-        version = manifest["version"] + 1 if version is None else version
-        if version <= manifest["version"]:
+        versions = self._versions()
+        reached, buckets = max(versions, default=-1), self._buckets(versions)
+        version = reached + 1 if version is None else version
+        if version <= reached:
             return
-        changes = upserts.select(*self.columns, F.lit(True if keep is None else keep).alias("_is_live"))
+        batch = upserts.select(*self.columns, F.lit(True if keep is None else keep).alias("_stays"))
         if deletes is not None:
-            removed = deletes.select(*self.keys, F.lit(False).alias("_is_live"))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        buckets = [old + new for old, new in zip(manifest["buckets"], self._write(changes, version))]
-
-        if scattered := [bucket for bucket, parts in enumerate(buckets) if len(parts) > self._compact_every]:
-            current = self._latest(self._stored(buckets, scattered)).withColumn("_is_live", F.lit(True))
-            compacted = self._write(current, version)
-            for bucket in scattered:
-                buckets[bucket] = compacted[bucket]
-        manifest = {"version": version, "buckets": buckets}
-        write_new_text(self.spark, self._manifest_path(self._merges), json.dumps(manifest))
+            batch = batch.unionByName(deletes.select(*self.keys), allowMissingColumns=True)
+        batch, seen = batch.to(StructType([*self.schema]).add("_stays", "boolean")), Observation()
+        measures = F.collect_set(self._bucket(buckets)).alias("touched"), total_bytes(*self.keys).alias("key_bytes")
+        batch = materialize(batch.observe(seen, *measures))
+
+        changed = broadcast_if_small(batch.select(*self.keys), seen.get["key_bytes"])
+        unchanged = look_up(self._stored(versions, seen.get["touched"]), changed, self.keys, "anti")
+        rows = unchanged.unionByName(batch.where("_stays").drop("_stays").dropDuplicates(self.keys))
+        rows = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        with draft_beside(self.spark, self._folder_of(version)) as draft:
+            rows.write.partitionBy("bucket").parquet(draft)
+            # Spark writes no folder for a bucket without rows.
+            for bucket in seen.get["touched"] if versions else range(buckets):
+                make_folder(self.spark, f"{draft}/bucket={bucket}")
+            move(self.spark, draft, self._folder_of(version))
 
     def superseded_folders(self) -> list[str]:
-        """Return the folders that new reads no longer need, for a retention job to remove between merges."""
-        in_use = {f"{part}/_bucket={n}" for n, parts in enumerate(self._current()["buckets"]) for part in parts}
-        folders = find_paths(self.spark, self.folder, "rows/*/_bucket=*")
-        return [folder for folder in folders if folder.rpartition("/rows/")[2] not in in_use]
-
-    def _current(self) -> dict:
-        """Return the newest manifest. They are numbered without gaps, so a few probes find it without a listing."""
-
-        def is_unused(number: int) -> bool:
-            return not exists(self.spark, self._manifest_path(number))
-
-        ahead = 1
-        while not is_unused(self._merges + ahead - 1):
-            ahead *= 2
-        if ahead > 1:
-            self._merges += bisect_left(range(self._merges, self._merges + ahead - 1), True, key=is_unused)
-            self._manifest = json.loads(read_text(self.spark, self._manifest_path(self._merges - 1)))
-        return self._manifest
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.folder}/manifests/{number}.json"
-
-    def _bucket(self) -> Column:
-        typed = [F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by]
-        return F.pmod(F.hash(*typed), len(self._manifest["buckets"]))
-
-    def _write(self, rows: DataFrame, version: int) -> list[list[str]]:
-        """Write a new part, and return for each bucket a list with its name if the bucket got rows."""
-        part, count = f"{version}-{uuid.uuid4().hex}", len(self._manifest["buckets"])
-        typed = rows.withColumn("_version", F.lit(version)).to(self._schema).withColumn("_bucket", self._bucket())
-        typed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.folder}/rows/{part}")
-        folders = find_paths(self.spark, self.folder, f"rows/{part}/_bucket=*")
-        filled = {int(folder.rpartition("=")[2]) for folder in folders}
-        return [[part] if bucket in filled else [] for bucket in range(count)]
-
-    def _stored(self, buckets: list[list[str]], wanted: Iterable[int]) -> DataFrame:
-        folders = [f"{self.folder}/rows/{part}/_bucket={bucket}" for bucket in wanted for part in buckets[bucket]]
-        return _read_folders(self.spark, self._schema, folders)
-
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        values = [name for name in self.columns if name not in self.keys]
-        latest = F.max_by(F.struct("_is_live", *values), F.struct("_version", "_is_live")).alias("_row")
-        current = stored.groupBy(*self.keys).agg(latest).where("_row._is_live")
-        return current.select(*[name if name in self.keys else f"_row.{name}" for name in self.columns])
+        """Return the folders whose files new reads no longer need, for a retention job to empty."""
+        versions = self._versions()
+        in_use = set(self._newest_folders(versions, range(self._buckets(versions))))
+        return [folder for version in versions for folder in self._written(version).values() if folder not in in_use]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*self._bucket_by), buckets)
+
+    def _folder_of(self, version: int) -> str:
+        return f"{self.folder}/version={version}"
+
+    def _versions(self) -> list[int]:
+        return sorted(_numbered_folders(self.spark, self.folder, "version"))
+
+    def _written(self, version: int) -> dict[int, str]:
+        return _numbered_folders(self.spark, self._folder_of(version), "bucket")
+
+    def _buckets(self, versions: Sequence[int]) -> int:
+        """Return the number of buckets, which the first version has fixed by having a folder for each."""
+        return len(self._written(versions[0])) if versions else self._new_buckets
+
+    def _newest_folders(self, versions: Sequence[int], buckets: Iterable[int]) -> list[str]:
+        wanted, folders = set(buckets), []
+        for version in reversed(versions):
+            if wanted:
+                written = self._written(version)
+                folders += [written[bucket] for bucket in wanted & written.keys()]
+                wanted -= written.keys()
+        return folders
+
+    def _stored(self, versions: Sequence[int], buckets: Iterable[int]) -> DataFrame:
+        return _read_folders(self.spark, self.schema, self._newest_folders(versions, buckets))
+
+
+def _numbered_folders(spark: SparkSession, parent: str, name: str) -> dict[int, str]:
+    return {int(folder.rpartition("=")[2]): folder for folder in find_paths(spark, parent, f"{name}=*")}

@@ -1,73 +1,156 @@
-"""Read CSV: files that share a header, files that each have their own, and raw lines."""
+"""Read CSV in the JVM with every cell unchanged, a large file by many tasks.
 
-import csv
-import io
-from collections.abc import Iterator
+Spark's own reader gives a whole file to one task if cells may hold line breaks, turns a CRLF inside
+a cell into an LF, and applies one header to all files. Here files are first cut into *ranges* of whole
+records, which are then parsed independently. No text is shuffled.
 
-from pyspark.sql import DataFrame, SparkSession
+A line break ends a record unless it lies inside quotes, and it does if an odd number of quotes came
+before. So each block of a file reports how many quotes it has, and a prefix sum over these reports
+tells every block how it starts. An odd run of quotes in the middle of a cell leaves any reader outside
+quotes, as it is either a closing or a stray one. The sum restarts there, so that `5" disk` upsets nothing.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import literal_path, locate_in_task
-from rollbook.functions.csv_text import split_cells, split_records, unquote
+from rollbook.filesystem import literal_path
+from rollbook.functions.csv_text import (
+    after_last_closing_quote,
+    first_record,
+    rest_of_open_record,
+    split_cells,
+    split_records,
+    unquote,
+)
 from rollbook.functions.text import or_empty
-from rollbook.operators.expand import expand_rows
-from rollbook.sources.files import deal_out, list_files
+from rollbook.operators.partitioning import shuffle_partitions
+from rollbook.sources.files import READ_ERROR, deal_out, list_files, read_lines
+from rollbook.workspace import materialize
 
-_LONGEST_CELL = 2**31 - 1
+BLOCK_BYTES = 8 << 20
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True, only_lf: bool = False) -> DataFrame:
-    """Read files with one common header as strings, empty cells being `''`. Cells come back unchanged.
+def read_csv(spark: SparkSession, path: str, place: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Read UTF-8 files with one common header as strings, empty and absent cells being `''`.
 
-    Spark's reader would turn a CRLF inside a cell into an LF if the records end in CRLF, so it is used
-    only where that cannot happen. Set `only_lf` if the records end in LF. Turn `multi_line` off if no
-    cell holds a line break, which also lets large files be split.
-    """
-    if only_lf or not multi_line:
-        options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-        return spark.read.csv(literal_path(path), lineSep="\n" if only_lf else None, **options).fillna("")
+    Records end in LF or CRLF. Byte order marks, empty lines and cells beyond the header are skipped.
+    With `place`, a last column of that name sorts the rows as they stand in the files.
 
+    Raises:
+        FileNotFoundError: `path` does not exist.
+        OSError: A file cannot be read.
+        ValueError: Two files have different headers.
+    """
     listing = list_files(spark, path).where("length > 0 AND NOT path RLIKE '(^|/)(_SUCCESS$|_temporary/)'")
-    first = csv_headers(listing.orderBy("path").limit(1)).head()
-    header = (first and first.header) or []
-    agrees = F.assert_true(F.col("header") == F.lit(header), F.concat(F.lit("Another header in "), "path"))
-    cells = [or_empty(F.get("cells", place)).alias(name or f"_c{place}") for place, name in enumerate(header)]
-    return csv_rows(listing).where(agrees.isNull()).select(cells)
+    ranges = record_ranges(listing, block_bytes)
+    openings = ranges.where(f"opens_file AND (header IS NOT NULL OR {READ_ERROR} IS NOT NULL)")
+    kinds = openings.groupBy(READ_ERROR, "header").agg(F.min("path").alias("path"))
+    kinds = kinds.orderBy(F.desc(READ_ERROR), "path").take(2)
+    if kinds and kinds[0][READ_ERROR]:
+        raise OSError(f"Cannot read {kinds[0].path}: {kinds[0][READ_ERROR]}")
+    if len(kinds) > 1:
+        raise ValueError(f"Another header in {kinds[1].path} than in {kinds[0].path}")
+
+    columns = [cell(index).alias(name or f"_c{index}") for index, name in enumerate(kinds[0].header if kinds else [])]
+    if place:
+        columns.append(F.struct("path", "start", "index").alias(place))
+    return range_records(ranges).select(columns)
+
+
+def record_ranges(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Cut each listed file into ranges of whole records, of about `block_bytes`, and store these.
+
+    A range has its file's `root` and `path`, a `start` and a `length`. One range of each file `opens_file`.
+    All have the file's `header` cells, null if it has no record, and its `read_error`, if any.
+    """
+    whole_file = Window.partitionBy("path")
+    in_order = whole_file.orderBy("block")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    summed = _block_reports(listing, block_bytes).withColumn("total", F.zeroifnull(F.sum("quotes").over(before)))
+    at_restart = F.zeroifnull(F.max(F.when(F.col("restarts"), F.col("total"))).over(before))
+    judged = summed.withColumns(
+        {"in_quotes": (F.col("total") - at_restart) % 2 == 1, "error": F.max("error").over(whole_file)}
+    )
+    # Blank blocks start no range, so the first range has the header. The last block stands in for a blank file.
+    starts = judged.withColumn("start", F.expr("offset + IF(in_quotes, nullif(rest, 0), 0)")).where(
+        f"start IS NOT NULL AND (has_text OR block + {block_bytes} >= length)"
+    )
+    ranges = starts.withColumns(
+        {
+            "length": F.ifnull(F.lead("start").over(in_order), "length") - F.col("start"),
+            "opens_file": F.row_number().over(in_order) == 1,
+        }
+    )
+    opened = ranges.withColumn("lines", F.when(F.col("opens_file"), _lines_of_range(listing.sparkSession)))
+    header = F.transform(split_cells(first_record(_text_of_range())), unquote)
+    located = ["root", "path", "start", "length", "opens_file"]
+    opened = opened.select(*located, header.alias("header"), F.ifnull("error", "lines.error").alias(READ_ERROR))
+    shared = [F.max(name).over(whole_file).alias(name) for name in ("header", READ_ERROR)]
+    return materialize(opened.select(*located, *shared))
+
 
+def _block_reports(listing: DataFrame, block_bytes: int) -> DataFrame:
+    """Sum up the lines that begin in each block. A file of one block starts outside quotes, and is not read here.
+
+    They lie at `offset`. If the count of `quotes` `restarts` among them, it is the count since then.
+    Should they start inside quotes, that record ends after `rest` bytes, or not here if that is 0.
+    """
+    spark, block = listing.sparkSession, F.col("block")
+    blocks = listing.withColumn("block", F.expr(f"explode(sequence(0L, greatest(length - 1, 0L), {block_bytes}L))"))
+    lines = read_lines(spark, F.concat("root", "path"), block, block + block_bytes)
+    read = blocks.repartition(shuffle_partitions(spark), "path", "block")
+    read = read.withColumn("lines", F.when(F.col("length") > block_bytes, lines))
+
+    # Latin-1 gives one character for each byte, and a byte order mark counts as three empty lines.
+    text = F.decode("lines.content", "ISO-8859-1")
+    read = read.withColumn("text", F.when(block == 0, F.regexp_replace(text, r"\Aï»¿", "\n\n\n")).otherwise(text))
+    reports = read.withColumn("counted", after_last_closing_quote(F.col("text"))).select(
+        "root",
+        "path",
+        "length",
+        "block",
+        "lines.error",
+        F.ifnull("lines.offset", block).alias("offset"),
+        F.expr("""octet_length(counted) - octet_length(replace(counted, '"')) AS quotes"""),
+        F.expr("octet_length(counted) < octet_length(text) AS restarts"),
+        F.length(rest_of_open_record(F.col("text"))).alias("rest"),
+        F.col("text").rlike(r"[^\r\n]|\r(?!\n)").alias("has_text"),
+    )
+    # The reports are tiny, but each file's header is read behind this shuffle, so it must not shrink to one task.
+    return reports.repartition(shuffle_partitions(spark), "path")
 
-def csv_headers(listing: DataFrame) -> DataFrame:
-    """Return the `path` and `header` cells of each listed file; null if it has no record."""
-    return expand_rows(_located(listing), "file", lambda file: [(next(_records(file), None),)], "header ARRAY<STRING>")
 
+def range_records(ranges: DataFrame, *kept: str) -> DataFrame:
+    """Return the data records of `record_ranges`: `path`, the range's `start`, an `index` in it, and `cells`.
 
-def csv_rows(listing: DataFrame) -> DataFrame:
-    """Return `path`, `header` and `cells` for each data record of the listed files, which are streamed."""
+    Use `cell` to get at the values. The `kept` columns of a range are repeated for its records. A file
+    that can no longer be read fails the job, since other tasks may already have passed on a part of it.
+    """
+    located = ["path", "start", "opens_file", *kept]
+    dealt = deal_out(ranges.select("root", "length", *located), "start")
+    read = dealt.withColumn("lines", _lines_of_range(ranges.sparkSession))
+    read = read.where("assert_true(lines.error IS NULL, concat('Cannot read ', path, ': ', lines.error)) IS NULL")
+    records = read.select(*located, F.posexplode(split_records(_text_of_range())).alias("index", "record"))
+    data = records.where("index > 0 OR NOT opens_file")
+    return data.select("path", "start", "index", *kept, split_cells(F.col("record")).alias("cells"))
 
-    def rows(file: str) -> Iterator[tuple]:
-        records = _records(file)
-        header = next(records, None)
-        return ((header, cells) for cells in records)
 
-    return expand_rows(_located(listing), "file", rows, "header ARRAY<STRING>, cells ARRAY<STRING>")
+def cell(index: Column | int) -> Column:
+    """Return the value at `index`, from 0, of a row of `range_records`; `''` if there is none."""
+    return or_empty(unquote(F.get("cells", index)))
 
 
-def _located(listing: DataFrame) -> DataFrame:
-    return deal_out(listing).selectExpr("path", "root || path AS file")
+def _lines_of_range(spark: SparkSession) -> Column:
+    return read_lines(spark, F.concat("root", "path"), F.col("start"), F.col("start") + F.col("length"))
 
 
-def _records(file: str) -> Iterator[list[str]]:
-    """Yield the records of a UTF-8 file, without a leading byte order mark and without empty lines."""
-    csv.field_size_limit(_LONGEST_CELL)
-    system, path = locate_in_task(file)
-    with io.TextIOWrapper(system.open_input_file(path), "utf-8-sig", "replace", newline="") as text:
-        yield from filter(None, csv.reader(text))
+def _text_of_range() -> Column:
+    """Decode column `lines`. The empty line before a later range keeps a U+FEFF from passing for a byte order mark."""
+    return F.expr("IF(start = 0, '', chr(10)) || make_valid_utf8(CAST(lines.content AS STRING))")
 
 
 def split_csv_files(files: DataFrame) -> DataFrame:
-    """Add to each file its `header` cells, null if it has no record, and its unsplit data `records`.
-
-    Spark's CSV source applies one header to all files, so files with their own are cut up here.
-    """
+    """Add to each packed file its `header` cells, null if it has no record, and its unsplit data `records`."""
     records = split_records(F.expr("make_valid_utf8(coalesce(CAST(content AS STRING), ''))"))
     # The generator keeps later filters from cutting the file up again.
     return files.withColumn("records", F.explode(F.array(records))).withColumns(

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import or_empty, strip
 from rollbook.operators.expand import expand_rows
-from rollbook.operators.layout import DETAIL, NAME, NOISE, RUN_TYPE, text_in_reading_order
+from rollbook.operators.glyphs import DRAWING_TYPE, placed_runs
+from rollbook.operators.layout import DETAIL, FRAGMENT, NAME, NOISE, text_in_reading_order
 from rollbook.operators.lines import is_noise, line_type
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import UNKNOWN, TextRules
 from rollbook.sources import pdf
-from rollbook.sources.pdf_glyphs import page_runs
+from rollbook.sources.files import READ_ERROR
+from rollbook.sources.pdf_glyphs import CANVASES_TYPE, canvases, drawing
+from rollbook.workspace import materialize, materialize_as_table
 
 PageDecoder = Callable[[DataFrame], DataFrame]
 """Replaces `content` by `page_no`, `text` and `error`, keeping the other columns.
@@ -51,22 +54,21 @@ def read_pages(
     content: bytes | None, open_pages: Callable[[bytes], Iterable[Any]], read_page: Callable[[Any], Any]
 ) -> Iterator[tuple]:
     """Yield `(page_no, what read_page returns, error)` for one file, turning exceptions into errors."""
+    pages, error = _attempt(lambda data: list(open_pages(data)), content) if content else (None, "the file is empty")
+    if error:
+        yield None, None, error
+    for page_no, page in enumerate(pages or (), start=1):
+        yield page_no, *_attempt(read_page, page)
+
+
+def _attempt(read: Callable[[Any], Any], data: Any) -> tuple[Any, str | None]:
+    """Return what `read` makes of the data, or else why it cannot."""
     try:
-        if not content:
-            raise ValueError("the file is empty")
-        pages = list(open_pages(content))
+        return read(data), None
     except (ImportError, MemoryError):
         raise
     except Exception as failure:
-        yield None, None, repr(failure)
-        return
-    for page_no, page in enumerate(pages, start=1):
-        try:
-            yield page_no, read_page(page), None
-        except (ImportError, MemoryError):
-            raise
-        except Exception as failure:
-            yield page_no, None, repr(failure)
+        return None, repr(failure)
 
 
 def python_decoder(open_pages: Callable[[bytes], Iterable[Any]], page_text: Callable[[Any], str]) -> PageDecoder:
@@ -79,25 +81,57 @@ def python_decoder(open_pages: Callable[[bytes], Iterable[Any]], page_text: Call
     return lambda files: expand_rows(files, "content", read_texts, "page_no INT, text STRING, error STRING")
 
 
-def pdf_pages(files: DataFrame) -> DataFrame:
-    """Decode PDFs that show their text line by line in a WinAnsi font."""
-    return python_decoder(pdf.open_pages, pdf.page_text)(files)
+def pdf_pages(files: DataFrame, max_stream_bytes: int = pdf.MAX_STREAM_BYTES) -> DataFrame:
+    """Decode PDFs that show their text line by line in a WinAnsi font.
 
+    A file is only cut into its pages where it is read; these are then spread over the cluster.
+    A page whose content inflates beyond `max_stream_bytes` fails.
+    """
+    open_pages = partial(pdf.open_pages, max_stream_bytes=max_stream_bytes)
+    cut = partial(read_pages, open_pages=open_pages, read_page=pdf.plain_stream)
+    pages = expand_rows(files, "content", cut, "page_no INT, page BINARY, error STRING")
+    return _read_anywhere(pages, pdf.shown_text, "text STRING")
 
-def pdf_pages_by_layout(files: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
-    """Decode PDFs as browsers print them: embedded fonts, glyphs placed one by one, several columns.
 
-    The `rules` tell a column of entries from details that stand beside the names.
+def pdf_pages_by_layout(
+    files: DataFrame, rules: TextRules = PRINTED_DIRECTORY, max_stream_bytes: int = pdf.MAX_STREAM_BYTES
+) -> DataFrame:
+    """Like `pdf_pages`, for PDFs as browsers print them: embedded fonts, glyphs placed one by one, several columns.
+
+    Files become a table of pages and one of fonts, and pages become glyph codes; both steps run at once
+    and are stored. The `rules` tell a column of entries from details that stand beside the names.
     """
-    kinds = F.create_map(*map(F.lit, [UNKNOWN, NAME, *(word for name in rules.details for word in (name, DETAIL))]))
+    open_pages = partial(pdf.open_pages, max_stream_bytes=max_stream_bytes)
+
+    def cut(content: bytes | None) -> Iterator[tuple]:
+        fonts = {}
+        yield from ((*page, None, None) for page in read_pages(content, open_pages, partial(canvases, fonts=fonts)))
+        yield from ((None, None, None, font["font"], font["glyphs"]) for font in fonts.values())
 
     def kind_of(text: Column) -> Column:
         line = strip(text)
+        unknown = F.when(rules.opens_record(line), NAME).otherwise(FRAGMENT)
+        kinds = F.create_map(F.lit(UNKNOWN), unknown, *[F.lit(word) for own in rules.details for word in (own, DETAIL)])
         return F.when(is_noise(line, rules), NOISE).otherwise(or_empty(F.try_element_at(kinds, line_type(line, rules))))
 
-    read_runs = partial(read_pages, open_pages=pdf.open_pages, read_page=page_runs)
-    drawn = expand_rows(files, "content", read_runs, f"page_no INT, runs ARRAY<{RUN_TYPE}>, error STRING")
-    return text_in_reading_order(drawn, kind_of).withColumn("text", F.expr("IF(error IS NULL, text, NULL)"))
+    font_columns = "font BINARY, glyphs ARRAY<STRUCT<code: INT, text: STRING, width: DOUBLE>>"
+    columns = f"page_no INT, page {CANVASES_TYPE}, error STRING, {font_columns}"
+    parts = materialize_as_table(expand_rows(files, "content", cut, columns))
+    fonts = parts.select("font", F.inline("glyphs")).distinct()
+    drawn = _read_anywhere(parts.where("font IS NULL").drop("font", "glyphs"), drawing, f"drawing {DRAWING_TYPE}")
+    runs = placed_runs(materialize(drawn.withColumn("page", F.monotonically_increasing_id())), fonts, "page")
+    return text_in_reading_order(runs, kind_of).drop("page").withColumn("text", F.expr("IF(error IS NULL, text, NULL)"))
+
+
+def _read_anywhere(pages: DataFrame, read_page: Callable[[Any], Any], column: str) -> DataFrame:
+    """Spread pages over the cluster, and replace `page` by the `column` that `read_page` gives, or by an `error`."""
+    place = [name for name in pages.columns if name not in ("page", "error")]
+    spread = pages.repartition(*place).select(*place, F.struct("page", "error").alias("page"))
+
+    def read(cut: dict) -> list[tuple]:
+        return [(None, cut["error"]) if cut["error"] else _attempt(read_page, cut["page"])]
+
+    return expand_rows(spread, "page", read, f"{column}, error STRING")
 
 
 def pypdf_pages(files: DataFrame) -> DataFrame:
@@ -110,10 +144,13 @@ def pypdf_pages(files: DataFrame) -> DataFrame:
 def decode_files(files: DataFrame, decoder: PageDecoder, strict: bool = False) -> DataFrame:
     """Decode `files` and give each row a `status`: `ok`, `page_error` or `file_error`.
 
-    With `strict`, an unreadable file fails the job that reads the result.
+    A file's `read_error`, if it has one, becomes its `error`. With `strict`, an unreadable file
+    fails the job that reads the result.
     """
     status = "CASE WHEN page_no IS NULL THEN 'file_error' WHEN error IS NOT NULL THEN 'page_error' ELSE 'ok' END"
     pages = decoder(files).selectExpr("* EXCEPT (text, error)", f"{status} AS status", "text", "error")
+    if READ_ERROR in files.columns:
+        pages = pages.withColumn("error", F.ifnull(READ_ERROR, "error")).drop(READ_ERROR)
     if not strict:
         return pages
     return pages.where("assert_true(page_no IS NOT NULL, concat('Cannot read ', path, ': ', error)) IS NULL")

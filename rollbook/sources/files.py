@@ -1,117 +1,144 @@
-"""Folders of files as tables of `(path, modified_at, content)`.
+"""Files as tables of `(path, modified_at, content, read_error)`, on any file system that the session can reach.
 
-The executors list the tree and read the files. Spark's own file source would list on one machine,
-pass over empty files and names that start with `_` or `.`, and fail on a name with a colon.
+The executors list the tree and read the files, in the JVM. Spark's own file source would hold the
+listing on one machine, pass over empty files and names that start with `_` or `.`, fail on a name
+with a colon, and either fail on a file that cannot be read or drop it without a trace.
 """
 
 import re
-from collections import deque
-from collections.abc import Iterable, Iterator
-from fnmatch import fnmatchcase
-from functools import cache, partial, reduce
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import DRAFT_SUFFIX, base_folder, locate, locate_in_task, require_path
-from rollbook.operators.expand import expand_rows
+from rollbook.filesystem import DRAFT_SUFFIX, REPLACED_SUFFIX, base_folder, qualified, require_path
+from rollbook.jvm import file_tasks, java_schema
+from rollbook.operators.ordered import end_to_end
 from rollbook.operators.partitioning import shuffle_partitions
-from rollbook.sources.tables import FILES_SCHEMA
-from rollbook.workspace import materialize
+from rollbook.sources.encodings import decode_html
+from rollbook.workspace import materialize_as_table
 
 PDF_NAMES = "*.[pP][dD][fF]"
 HTML_NAMES = "*.{[hH][tT][mM],[hH][tT][mM][lL]}"
 
 LISTING_SCHEMA = "root STRING, path STRING, modified_at TIMESTAMP, length BIGINT"
 
+READ_ERROR = "read_error"
+"""The column that tells why a file has no content; null if it was read."""
+
+NO_SUCH_FILE = "the file does not exist"
+
 ENTRIES_PER_TASK = 10_000
-"""A task that has listed this many entries hands the folders that it has not reached to other tasks."""
+"""A listing is stored in pages of this many entries. A task that has filled one leaves further folders to others."""
 
-_BYTES_PER_BATCH = 16 << 20
+BYTES_PER_TASK = 64 << 20
 
+MAX_READ_BYTES = 1 << 30
+"""A file is read into one cell. By default a larger one gives an error row, before it can use up the memory."""
 
-def scan_files(spark: SparkSession, path: str, pattern: str = "*", include_empty: bool = False) -> DataFrame:
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 16 << 10
+_WORKING_FILES = rf"({re.escape(DRAFT_SUFFIX)}|{re.escape(REPLACED_SUFFIX)})(/|\z)"
+_ABSOLUTE = r"\A([A-Za-z][A-Za-z0-9+.-]*:)?/"
+
+
+def scan_files(
+    spark: SparkSession, path: str, pattern: str = "*", include_empty: bool = False, max_bytes: int = MAX_READ_BYTES
+) -> DataFrame:
     """Read the files that `list_files` finds. Files of no bytes give a row only with `include_empty`."""
     listing = list_files(spark, path, pattern)
-    return read_files(listing if include_empty else listing.where("length > 0"))
+    return read_files(listing if include_empty else listing.where("length > 0"), max_bytes)
 
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*", per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """List a file, or the files of a folder tree whose names match the glob `pattern`, in `LISTING_SCHEMA`.
 
-    Each `path` is relative to the folder `root`. Only Hadoop's checksums and this library's drafts are left out.
+    Each `path` is relative to the folder `root`. Only Hadoop's checksums and this library's drafts and
+    replaced outputs are left out. Entries stream from the store's cursor into pages of `per_task` in the
+    shared folder, so no machine holds the listing of a folder, however large it is.
 
     Raises:
         FileNotFoundError: `path` does not exist.
     """
     require_path(spark, path)
-    root = base_folder(spark, path)
-    walk = partial(_walk, root, _alternatives(pattern), per_task)
-    start = locate(spark, path)[1].toString()[len(root) :]
-    pending, listed = spark.range(1, numPartitions=1).select(F.lit(start).alias("start")), []
+    root, tasks = base_folder(spark, path), file_tasks(spark)
+    schema = java_schema(spark, "root STRING, path STRING, millis BIGINT, length BIGINT")
+    pending = spark.range(1, numPartitions=1).select(F.lit(root), F.lit(qualified(spark, path)[len(root) :]))
+    pages = []
     while True:
-        listed.append(materialize(expand_rows(pending, "start", walk, LISTING_SCHEMA)))
-        folders = listed[-1].where("length IS NULL").selectExpr("path AS start")
-        if folders.isEmpty():
-            return reduce(DataFrame.union, listed).where("length IS NOT NULL")
-        pending = folders.repartition(shuffle_partitions(spark), "start")
-
-
-def deal_out(listing: DataFrame) -> DataFrame:
-    """Spread the rows of a listing over the cluster. They are small, but each stands for a whole file."""
-    return listing.repartition(shuffle_partitions(listing.sparkSession), "path")
-
-
-def read_files(listing: DataFrame) -> DataFrame:
-    """Read the files of a listing as `(path, modified_at, content)`."""
-    return deal_out(listing).mapInArrow(_read_contents, FILES_SCHEMA)
-
-
-def _alternatives(pattern: str) -> list[str]:
-    """Write out the choices in braces of a glob."""
-    if not (choice := re.search(r"\{([^{}]*)\}", pattern)):
-        return [pattern]
-    before, after = pattern[: choice.start()], pattern[choice.end() :]
-    return [plain for option in choice[1].split(",") for plain in _alternatives(before + option + after)]
-
-
-def _walk(root: str, patterns: list[str], budget: int, start: str) -> Iterator[tuple]:
-    """Yield the files from `start` down and, without a length, the folders left when the budget is spent."""
-    system, base = locate_in_task(root)
-    pending = deque([system.get_file_info(f"{base}/{start}".rstrip("/"))])
-    while pending and budget > 0:
-        entry = pending.popleft()
-        entries = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(entry.path))
-        budget -= len(entries) + 1
-        pending.extend(entry for entry in entries if entry.type == fs.FileType.Directory)
-        checksums = {f".{entry.base_name}.crc" for entry in entries}
-        for entry in entries:
-            name = entry.base_name
-            is_data = entry.is_file and name not in checksums and not name.endswith(DRAFT_SUFFIX)
-            if is_data and any(fnmatchcase(name, glob) for glob in patterns):
-                yield root, entry.path[len(base) + 1 :], entry.mtime_ns // 1000, entry.size
-    yield from ((root, folder.path[len(base) + 1 :], None, None) for folder in pending)
-
-
-def _read_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    located = cache(locate_in_task)
-    for batch in batches:
-        contents, held = [], 0
-        for end, (root, path) in enumerate(zip(batch["root"].to_pylist(), batch["path"].to_pylist()), start=1):
-            system, base = located(root)
-            with system.open_input_stream(f"{base}/{path}", compression=None) as file:
-                contents.append(file.readall())
-            held += len(contents[-1])
-            if held >= _BYTES_PER_BATCH or end == len(batch):
-                files = batch.slice(end - len(contents), len(contents)).select(["path", "modified_at"])
-                yield files.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+        found, seen = DataFrame(tasks.list(pending._jdf, pattern, per_task, schema), spark), Observation()
+        found = found.where(~F.col("path").rlike(_WORKING_FILES))
+        found = found.select("root", "path", F.timestamp_millis("millis").alias("modified_at"), "length")
+        found = found.observe(seen, F.count_if(F.isnull("length")).alias("folders"))
+        pages.append(materialize_as_table(found, rows_per_file=per_task))
+        if not seen.get["folders"]:
+            return reduce(DataFrame.union, pages).where("length IS NOT NULL")
+        folders = pages[-1].where("length IS NULL").select("root", "path")
+        pending = folders.repartition(min(seen.get["folders"], shuffle_partitions(spark)), "path")
+
+
+def list_paths(paths: DataFrame) -> DataFrame:
+    """Make a listing of the files that column `path` names, wherever they lie. One that is not there has length 0."""
+    spark = paths.sparkSession
+    spread = paths.select("path").repartition(shuffle_partitions(spark), "path").distinct()
+    rooted = spread.select(root_of(spark, F.col("path")).alias("root"), "path")
+    file = read_lines(spark, F.concat("root", "path"), end=0)
+    unknown_time = F.lit(None).cast("timestamp").alias("modified_at")
+    return materialize_as_table(rooted.select("*", unknown_time, F.zeroifnull(file["length"]).alias("length")))
+
+
+def root_of(spark: SparkSession, path: Column) -> Column:
+    """Return what must go before `path` for it to mean the same on every machine; nothing if it is absolute."""
+    return F.when(path.rlike(_ABSOLUTE) | (path == ""), "").otherwise(qualified(spark, ".").rstrip("/") + "/")
+
+
+def deal_out(listing: DataFrame, *parts: str, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Spread the rows of a stored listing so that all tasks get about the same number of bytes to read.
+
+    Each row stands for `length` bytes. If a file has several rows, the columns `parts` tell them apart.
+    """
+    weight = F.col("length") + _OPENING_BYTES
+    placed, total = end_to_end(listing, weight, ["path", *parts], "_before")
+    tasks = max(-(-total // bytes_per_task), listing.sparkSession.sparkContext.defaultParallelism)
+    task = F.floor((F.col("_before") + weight / 2) * (tasks / max(total, 1))).cast("int")
+    return placed.repartitionById(tasks, task).drop("_before")
+
+
+def read_files(listing: DataFrame, max_bytes: int = MAX_READ_BYTES) -> DataFrame:
+    """Read the files of a listing as `(path, modified_at, content, read_error)`.
+
+    A file that has gone since it was listed, cannot be opened or exceeds `max_bytes` keeps its row,
+    without content. A read that fails is tried three times before it counts as an error.
+    """
+    file = read_lines(listing.sparkSession, F.concat("root", "path"), max_bytes=max_bytes)
+    read = deal_out(listing).select("path", "modified_at", file.alias("file"))
+    return read.select("path", "modified_at", "file.content", F.col("file.error").alias(READ_ERROR))
+
+
+def read_lines(
+    spark: SparkSession,
+    path: Column,
+    start: Column | int = 0,
+    end: Column | int = 2**63 - 1,
+    max_bytes: int = MAX_READ_BYTES,
+) -> Column:
+    """Read the lines of a file that begin from byte `start` up to `end`; by default, all of its bytes.
+
+    Ranges that adjoin thus share out a file exactly. The result is a struct of the file's `length`,
+    null only if it does not exist, the `offset` and `content` of the lines, and an `error`.
+    """
+    bounds = [F.lit(bound).cast("long")._jc for bound in (start, end)]
+    fields = java_schema(spark, "length BIGINT, offset BIGINT, content BINARY, error STRING")
+    return Column(file_tasks(spark).read(path._jc, *bounds, min(max_bytes, 2**31 - 64), fields))
+
+
+def file_contents(files: DataFrame, *kept: str) -> DataFrame:
+    """Select the `kept` columns, the content and, if the rows came from `read_files`, why it is missing."""
+    return files.select(*kept, "content", *{READ_ERROR}.intersection(files.columns))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """Return each file's size, its SHA-256 digest and whether it starts like a PDF."""
+    """Return each file's size, its SHA-256 digest and whether it starts like a PDF; nulls if it was not read."""
     return files.select(
         "path",
         F.length("content").cast("long").alias("byte_length"),
@@ -121,7 +148,9 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def scan_html_files(spark: SparkSession, path: str, pattern: str = HTML_NAMES) -> DataFrame:
-    """Read saved UTF-8 web pages as `(page_id, fetched_at, html)`, the id being the relative path."""
-    return scan_files(spark, path, pattern, include_empty=True).selectExpr(
-        "path AS page_id", "modified_at AS fetched_at", "make_valid_utf8(CAST(content AS STRING)) AS html"
-    )
+    """Read saved web pages, each in its own encoding, with the columns that `decode_html` adds.
+
+    The `page_id` is the relative path and `fetched_at` the time of the file. A page with a `read_error` has no `html`.
+    """
+    files = scan_files(spark, path, pattern, include_empty=True)
+    return decode_html(files.withColumnsRenamed({"path": "page_id", "modified_at": "fetched_at"}))

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 MAX_STREAM_BYTES = 64 << 20
-"""A page whose content inflates beyond this is reported as failed, before it can use up the worker's memory."""
+"""By default, a page whose content inflates beyond this fails, before it can use up the worker's memory."""
 
 _TOKEN = re.compile(
     rb"(?:[\s\0]|%[^\r\n]*+)*+(?:"
@@ -41,6 +41,7 @@ class Page(NamedTuple):
 
     entries: dict
     objects: dict
+    max_stream_bytes: int
 
     def resolve(self, value: Any) -> Any:
         """Return the object that `value` points to, or else `value` itself."""
@@ -56,19 +57,19 @@ class Page(NamedTuple):
             if name != "/FlateDecode":
                 raise PdfError(f"unsupported stream filter {name}")
             inflater = zlib.decompressobj()
-            data = inflater.decompress(data, MAX_STREAM_BYTES)
+            data = inflater.decompress(data, self.max_stream_bytes)
             if not inflater.eof:
-                raise PdfError(f"a stream is cut short or inflates to more than {MAX_STREAM_BYTES} bytes")
+                raise PdfError(f"a stream is cut short or inflates to more than {self.max_stream_bytes} bytes")
         return data
 
 
-def open_pages(content: bytes) -> list[Page]:
+def open_pages(content: bytes, max_stream_bytes: int = MAX_STREAM_BYTES) -> list[Page]:
     """Return a file's pages in page-tree order."""
     if not content.startswith(b"%PDF-"):
         raise PdfError("no PDF header")
     if not _FILE_END.match(content, max(content.rfind(b"startxref"), 0)):
         raise PdfError("no closing trailer")
-    objects, trailer = _read_objects(content)
+    objects, trailer = _read_objects(content, max_stream_bytes)
     if "/Encrypt" in trailer:
         raise PdfError("the file is encrypted")
 
@@ -76,7 +77,7 @@ def open_pages(content: bytes) -> list[Page]:
     pending = [(objects[trailer["/Root"]]["/Pages"], {})]
     while pending:
         pointer, inherited = pending.pop()
-        node = Page(inherited | objects.get(pointer, {"/Contents": pointer}), objects)
+        node = Page(inherited | objects.get(pointer, {"/Contents": pointer}), objects, max_stream_bytes)
         if "/Kids" not in node.entries:
             pages.append(node)
         elif pointer not in visited:
@@ -85,14 +86,18 @@ def open_pages(content: bytes) -> list[Page]:
     return pages
 
 
-def page_text(page: Page) -> str:
-    """Return the WinAnsi strings of a page in drawing order, with an LF wherever a new line begins."""
+def plain_stream(page: Page) -> bytes:
+    """Return the content stream of a page whose fonts have one byte for each character."""
     fonts = page.resolve(page.resolve(page.entries.get("/Resources", {})).get("/Font", {}))
     if any(page.resolve(font).get("/Subtype") in ("/Type0", "/Type3") for font in fonts.values()):
         raise PdfError("the page's fonts have their own encodings; decode it by its layout")
+    return page.stream(page.entries.get("/Contents", []))
 
+
+def shown_text(stream: bytes) -> str:
+    """Return the WinAnsi strings of a content stream in drawing order, with an LF wherever a new line begins."""
     lines, on_new_line, baseline = [], True, None
-    for operator, operands in operations(page.stream(page.entries.get("/Contents", []))):
+    for operator, operands in operations(stream):
         if operator in ("BT", "T*", "'", '"') or (operator in ("Td", "TD") and operands[1]):
             on_new_line = True
         elif operator == "Tm" and operands[5] != baseline:
@@ -119,7 +124,7 @@ def operations(data: bytes) -> Iterator[tuple[str, list]]:
         kind, value, position = _read_value(data, position)
 
 
-def _read_objects(content: bytes) -> tuple[dict, dict]:
+def _read_objects(content: bytes, max_stream_bytes: int) -> tuple[dict, dict]:
     """Read front to back, so that updates win and a damaged offset table does no harm."""
     objects, trailer, position = {}, {}, 0
     while found := _OBJECT_OR_TRAILER.search(content, position):
@@ -134,7 +139,7 @@ def _read_objects(content: bytes) -> tuple[dict, dict]:
         if not found[1] or stream_type == "/XRef":
             trailer.update(value)
         elif stream_type == "/ObjStm":
-            packed, first = Page({}, objects).stream(value), int(value["/First"])
+            packed, first = Page({}, objects, max_stream_bytes).stream(value), int(value["/First"])
             index = map(int, packed[:first].split())
             objects.update((number, _read_value(packed, first + offset)[1]) for number, offset in zip(index, index))
         else:

@@ -1,11 +1,16 @@
-"""Where a PDF page draws which text. Putting it in reading order is left to `operators.layout`."""
+"""Turn the fonts and drawing commands of a PDF into rows. `operators.glyphs` makes placed text of them."""
 
+import hashlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from itertools import count
 
 from rollbook.sources.pdf import Page, PdfError, operations
 
+CANVASES_TYPE = """ARRAY<STRUCT<stream: BINARY, matrix: ARRAY<DOUBLE>, forms: MAP<STRING, INT>,
+    fonts: MAP<STRING, STRUCT<font: BINARY, is_composite: BOOLEAN, default_width: DOUBLE>>>>"""
+
 _IDENTITY = (1, 0, 0, 1, 0, 0)
 _STATE_OPERATORS = {"Tc": "char_spacing", "Tw": "word_spacing", "Tz": "percent_wide", "TL": "leading"}
 # In thousandths of the font size. The standard fonts come without widths.
@@ -13,40 +18,52 @@ _TYPICAL_WIDTH = 500
 _STEEPEST_SLOPE = 0.01
 
 
-class Run(NamedTuple):
-    """Text drawn in one go, from `left` to `right` on a baseline, in points from the page's lower left corner."""
-
-    left: float
-    right: float
-    baseline: float
-    size: float
-    text: str
-
-
-class _Font:
-    """The characters and widths of a font's codes. The glyph outlines are not needed."""
-
-    def __init__(self, page: Page, entries: dict):
-        self.is_composite = entries.get("/Subtype") == "/Type0"
-        self.unit = entries.get("/FontMatrix", [0.001])[0]
-        if self.is_composite and "/ToUnicode" not in entries:
-            raise PdfError("a font does not say which characters its glyphs show")
-        self.characters = _read_character_map(page.stream(entries.get("/ToUnicode", [])))
-        self.widths = dict(enumerate(page.resolve(entries.get("/Widths", [])), int(entries.get("/FirstChar", 0))))
-        self.default_width = _TYPICAL_WIDTH
-        if self.is_composite:
-            glyphs = page.resolve(page.resolve(entries["/DescendantFonts"])[0])
-            self.default_width, spans = glyphs.get("/DW", 1000), map(page.resolve, page.resolve(glyphs.get("/W", [])))
-            for first, rest in zip(spans, spans):
-                widths = rest if isinstance(rest, list) else [next(spans)] * min(int(rest - first) + 1, 1 << 16)
-                self.widths.update(enumerate(widths, int(first)))
-
-    def read(self, shown: bytes) -> tuple[str, int, float]:
-        """Return the text of a string, its number of glyphs, and their width at font size 1."""
-        codes = [high << 8 | low for high, low in zip(shown[::2], shown[1::2])] if self.is_composite else shown
-        fallback = "\ufffd" * len(codes) if self.is_composite else shown.decode("cp1252", "replace")
-        width = sum(self.widths.get(code, self.default_width) for code in codes)
-        return "".join(map(self.characters.get, codes, fallback)), len(codes), width * self.unit
+def canvases(page: Page, fonts: dict[int, dict]) -> list[dict]:
+    """Return the content of a page and then of its forms, so that it can be drawn without the rest of its file.
+
+    Fonts are only named here. Their maps are added to `fonts`, which all pages of a file share.
+    """
+    forms = [(page.entries.get("/Contents", []), _IDENTITY, page.entries.get("/Resources", {}))]
+    numbers, found = {}, []
+    for content, matrix, resources in forms:
+        canvas = {"stream": page.stream(content), "matrix": list(map(float, matrix)), "forms": {}, "fonts": {}}
+        for name, form in _mentioned(page, resources, "/XObject", canvas["stream"]):
+            if form.get("/Subtype") == "/Form":
+                canvas["forms"][name] = numbers.setdefault(id(form), len(forms))
+                if canvas["forms"][name] == len(forms):
+                    forms.append((form, form.get("/Matrix", _IDENTITY), form.get("/Resources", resources)))
+        for name, entries in _mentioned(page, resources, "/Font", canvas["stream"]):
+            # A font that cannot be read fails only a page that goes on to use it.
+            with suppress(PdfError):
+                canvas["fonts"][name] = fonts[id(entries)] = fonts.get(id(entries)) or _font(page, entries)
+        found.append(canvas)
+    return found
+
+
+def _mentioned(page: Page, resources, kind: str, stream: bytes) -> list[tuple[str, dict]]:
+    named = page.resolve(page.resolve(resources).get(kind, {}))
+    return [(name, page.resolve(value)) for name, value in named.items() if name.encode("latin-1") in stream]
+
+
+def _font(page: Page, entries: dict) -> dict:
+    """Return a font's `glyphs` as `(code, text, width at size 1)`, and a digest of these as its name."""
+    is_composite, unit = entries.get("/Subtype") == "/Type0", float(entries.get("/FontMatrix", [0.001])[0])
+    if is_composite and "/ToUnicode" not in entries:
+        raise PdfError("a font does not say which characters its glyphs show")
+    texts = {} if is_composite else dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
+    texts |= _read_character_map(page.stream(entries.get("/ToUnicode", [])))
+    widths = dict(enumerate(page.resolve(entries.get("/Widths", [])), int(entries.get("/FirstChar", 0))))
+    default = _TYPICAL_WIDTH
+    if is_composite:
+        descendant = page.resolve(page.resolve(entries["/DescendantFonts"])[0])
+        default, spans = descendant.get("/DW", 1000), map(page.resolve, page.resolve(descendant.get("/W", [])))
+        for first, rest in zip(spans, spans):
+            listed = rest if isinstance(rest, list) else [next(spans)] * min(int(rest - first) + 1, 1 << 16)
+            widths.update(enumerate(listed, int(first)))
+    codes = sorted(code for code in texts.keys() | widths.keys() if 0 <= code < 1 << 16)
+    glyphs = [(code, texts.get(code), widths.get(code, default) * unit) for code in codes]
+    name = hashlib.sha256(repr(glyphs).encode()).digest()[:16]
+    return {"font": name, "is_composite": is_composite, "default_width": default * unit, "glyphs": glyphs}
 
 
 @dataclass
@@ -54,7 +71,7 @@ class _Style:
     """The graphics state that bears on text; `q` saves it and `Q` restores it."""
 
     to_page: tuple = _IDENTITY
-    font: _Font | None = None
+    font: dict | None = None
     size: float = 0
     char_spacing: float = 0
     word_spacing: float = 0
@@ -62,59 +79,67 @@ class _Style:
     leading: float = 0
 
 
-def page_runs(page: Page) -> list[Run]:
-    """Return the page's runs of text in drawing order."""
-    return list(_draw(page, page.entries.get("/Contents", []), page.entries.get("/Resources", {}), _Style()))
-
-
-def _draw(page: Page, content, resources, style: _Style) -> Iterator[Run]:
-    def resource(kind: str, name: str) -> dict:
-        return page.resolve(page.resolve(page.resolve(resources)[kind])[name])
-
-    saved, fonts, line, advance = [], {}, _IDENTITY, 0
-    for operator, operands in operations(page.stream(content)):
+def drawing(page: list[dict]) -> tuple[list, list]:
+    """Follow the commands of a page's `canvases`, and return what it shows in the form of `glyphs.DRAWING_TYPE`.
+
+    Text that is not upright, such as a watermark, is left out. A page that has no other fails.
+    """
+    used, shown, has_tilted = {}, [], False
+    for line, (a, b, _, d, x, y), kerning, string, style in _strings(page, 0, _Style(), count()):
+        if abs(b) >= _STEEPEST_SLOPE * a:
+            has_tilted = True
+            continue
+        if style.font is None:
+            raise PdfError("text is shown in a font that is absent or cannot be read")
+        font, is_composite, default_width = map(style.font.get, ("font", "is_composite", "default_width"))
+        codes = [high << 8 | low for high, low in zip(string[::2], string[1::2])] if is_composite else string
+        glyphs = [used.setdefault((font, code, default_width), len(used)) for code in codes]
+        spacing = len(codes) * style.char_spacing + (0 if is_composite else string.count(b" ")) * style.word_spacing
+        stretch = a * style.percent_wide / 100
+        lengths = (-kerning / 1000 * style.size * stretch, style.size * stretch, spacing * stretch)
+        shown.append((line, glyphs, *map(float, (x, y, b / a, abs(style.size * d), *lengths))))
+    if has_tilted and not shown:
+        raise PdfError("the page has no upright text")
+    return list(used), shown
+
+
+def _strings(page: list[dict], number: int, style: _Style, lines: Iterator[int]) -> Iterator[tuple]:
+    """Yield each string of a canvas with the number and matrix of its line, the kerning before it, and its style."""
+    fonts, forms = dict(page[number]["fonts"]), dict(page[number]["forms"])
+    saved, matrix, line, kerning = [], _IDENTITY, next(lines), 0
+    for operator, operands in operations(page[number]["stream"]):
         if operator == "q":
             saved.append(replace(style))
         elif operator == "Q" and saved:
             style = saved.pop()
         elif operator == "cm":
             style.to_page = _multiply(operands, style.to_page)
-        elif operator == "Do" and (form := resource("/XObject", operands[0])).get("/Subtype") == "/Form":
-            placed = replace(style, to_page=_multiply(form.get("/Matrix", _IDENTITY), style.to_page))
-            yield from _draw(page, form, form.get("/Resources", resources), placed)
+        elif operator == "Do" and (form := forms.get(operands[0])):
+            placed = replace(style, to_page=_multiply(page[form]["matrix"], style.to_page))
+            yield from _strings(page, form, placed, lines)
         elif operator == "Tf":
             name, style.size = operands
-            style.font = fonts.get(name) or fonts.setdefault(name, _Font(page, resource("/Font", name)))
+            style.font = fonts.get(name)
         elif operator in _STATE_OPERATORS:
             setattr(style, _STATE_OPERATORS[operator], operands[0])
         elif operator in ("BT", "Tm"):
-            line, advance = operands or _IDENTITY, 0
+            matrix, line, kerning = operands or _IDENTITY, next(lines), 0
         elif operator in ("Td", "TD", "T*", "'", '"'):
             if operator == "TD":
                 style.leading = -operands[1]
             elif operator == '"':
                 style.word_spacing, style.char_spacing = operands[:2]
             move = operands if operator in ("Td", "TD") else (0, -style.leading)
-            line, advance = _multiply((1, 0, 0, 1, *move), line), 0
+            matrix, line, kerning = _multiply((1, 0, 0, 1, *move), matrix), next(lines), 0
 
         if operator in ("Tj", "TJ", "'", '"'):
-            a, b, _, d, x, y = _multiply(line, style.to_page)
+            to_page = _multiply(matrix, style.to_page)
             for piece in operands[-1] if operator == "TJ" else operands[-1:]:
-                text, width = _measure(piece, style)
-                if text.strip() and abs(b) >= _STEEPEST_SLOPE * a:
-                    raise PdfError("the page has text that is not upright")
-                if text:
-                    yield Run(x + a * advance, x + a * (advance + width), y + b * advance, abs(style.size * d), text)
-                advance += width
-
-
-def _measure(piece: bytes | float, style: _Style) -> tuple[str, float]:
-    """Return the text of a string or kerning step, and how far it moves the pen."""
-    if not isinstance(piece, bytes):
-        return "", -piece / 1000 * style.size * style.percent_wide / 100
-    text, glyphs, width = style.font.read(piece)
-    spacing = glyphs * style.char_spacing + (0 if style.font.is_composite else piece.count(b" ")) * style.word_spacing
-    return text, (width * style.size + spacing) * style.percent_wide / 100
+                if not isinstance(piece, bytes):
+                    kerning += piece
+                elif piece:
+                    yield line, to_page, kerning, piece, style
+                    kerning = 0
 
 
 def _multiply(first, second) -> tuple:

@@ -1,6 +1,6 @@
 """Tables that follow decoded pages, which arrive late, out of order and sometimes twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import utc_date
@@ -13,7 +13,7 @@ from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import TextRules
 from rollbook.sinks.tables import KeyedTable, text_columns
 from rollbook.streaming.runner import StreamJob
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, side_by_side
 
 _PLACE = ("doc_id", "page_no", "line_no")
 _PLACE_SCHEMA = "doc_id BIGINT, page_no INT, line_no INT"
@@ -24,16 +24,22 @@ class AssembledRecords(StreamJob):
 
     Each page is folded on its own. A record between two names of one page is final at once.
     Other pages can only touch a page's *open ends*: what precedes its first name, and its last
-    record. These are stored, and a batch rewrites only the records that its own open ends
+    record. These are stored, and a batch folds again only the records that its own open ends
     begin, continue or cut short. So no page is ever too late, and no text is parsed twice.
+
+    Rows are stored by block of pages, which spreads a long document over many buckets. A small
+    table tells which blocks have a name, so that a batch reads only the blocks around its pages.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: TextRules = PRINTED_DIRECTORY):
         super().__init__(folder)
         self.rules = rules
-        self.records = KeyedTable(spark, f"{folder}/records", f"{_PLACE_SCHEMA}, {text_columns(rules.fields)}", _PLACE)
-        piece_schema = f"{_PLACE_SCHEMA}, is_start BOOLEAN, {text_columns(rules.line_fields)}"
-        self.open_ends = KeyedTable(spark, f"{folder}/open_ends", piece_schema, _PLACE, bucket_by=["doc_id"])
+        record = f"{_PLACE_SCHEMA}, {text_columns(rules.fields)}"
+        piece = f"{_PLACE_SCHEMA}, {BLOCK} INT, is_start BOOLEAN, {text_columns(rules.line_fields)}"
+        block = f"doc_id BIGINT, {BLOCK} INT, is_start BOOLEAN"
+        self.records = KeyedTable(spark, f"{folder}/records", record, _PLACE, ["doc_id", page_block()])
+        self.open_ends = KeyedTable(spark, f"{folder}/open_ends", piece, [*_PLACE, BLOCK], ["doc_id", BLOCK])
+        self.blocks = KeyedTable(spark, f"{folder}/blocks", block, ["doc_id", BLOCK, "is_start"], ["doc_id"])
 
     def store_batch(self, pages: DataFrame, batch_id: int) -> None:
         """Add, alter and withdraw the records that one batch of pages touches."""
@@ -42,23 +48,43 @@ class AssembledRecords(StreamJob):
         is_open = "record_no IN (0, max(record_no) OVER (PARTITION BY doc_id, page_no)) AS _is_open"
         pieces = folded.selectExpr("doc_id", *PLACE_PARTS, "record_no > 0 AS is_start", *rules.line_fields, is_open)
 
-        pieces = materialize(pieces)
+        pieces = materialize(pieces.withColumn(BLOCK, page_block()))
         new_ends, final = pieces.where("_is_open").select(*columns), pieces.where("NOT _is_open")
         joined = self._touched_records(new_ends)
         records = fill_defaults(joined.union(final.select(*joined.columns)), rules)
-        self.records.merge(records, keep=is_complete(rules), version=batch_id)
-        self.open_ends.merge(new_ends, version=batch_id)
+        # Whichever of these a stop lets through, the replayed batch folds the same records.
+        side_by_side(
+            pages.sparkSession,
+            lambda: self.records.merge(records, keep=is_complete(rules), version=batch_id),
+            lambda: self.open_ends.merge(new_ends, version=batch_id),
+            lambda: self.blocks.merge(new_ends.select(*self.blocks.columns).distinct(), version=batch_id),
+        )
+
+    def ends_around(self, new_blocks: DataFrame) -> DataFrame:
+        """Read the stored open ends of these blocks, and of those up to the nearest with a name on either side."""
+        known = self.blocks.read(matching=new_blocks.select("doc_id"))
+        blocks = new_blocks.selectExpr("doc_id", BLOCK, "true AS is_new").unionByName(known, allowMissingColumns=True)
+        blocks = blocks.groupBy("doc_id", BLOCK).agg(F.expr("any(is_new) AS is_new"), F.expr("any(is_start) AS named"))
+        outwards = Window.partitionBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+        opens_reach = F.expr("CASE WHEN is_new THEN true WHEN named THEN false END")
+
+        def is_reached(direction: Column) -> Column:
+            return F.last(opens_reach, ignorenulls=True).over(outwards.orderBy(direction))
+
+        is_near = F.col("is_new") | is_reached(F.asc(BLOCK)) | is_reached(F.desc(BLOCK))
+        near = blocks.withColumn("is_near", is_near).where("is_near").select("doc_id", BLOCK)
+        return self.open_ends.read(matching=materialize(near))
 
     def _touched_records(self, new_ends: DataFrame) -> DataFrame:
         """Fold the records that hold a new piece or end at a new name, each with all its stored pieces."""
-        stored = self.open_ends.read(matching=new_ends.select("doc_id")).join(new_ends, list(_PLACE), "anti")
+        stored = self.ends_around(new_ends).join(new_ends, list(_PLACE), "anti")
         ends = materialize(new_ends.selectExpr("*", "true AS is_new").unionByName(stored, allowMissingColumns=True))
         # A name that is new also tells the record before it, with a row that has no piece.
         piece = f"IF(told = record_no, {LINE_PLACE}, NULL)"
         fields = self.rules.line_fields
         last_values = [F.expr(f"max_by({name}, nvl2({name}, {piece}, NULL)) AS {name}") for name in fields]
         return (
-            segment(ends.withColumns({BLOCK: page_block(), SPLIT: F.lit(True)}))
+            segment(ends.withColumn(SPLIT, F.lit(True)))
             .selectExpr("*", "explode(sequence(record_no - IF(is_new AND is_start, 1, 0), record_no)) AS told")
             .groupBy("doc_id", "told")
             .agg(F.expr(f"min({piece}) AS place"), F.bool_or("is_new").alias("is_touched"), *last_values)

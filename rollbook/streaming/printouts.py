@@ -9,6 +9,7 @@ from rollbook.plans.extraction import extract_records
 from rollbook.presets import PRINT_FIELDS
 from rollbook.sinks.tables import AppendTable, KeyedTable, text_columns
 from rollbook.sources.decoding import PageDecoder, decode_errors, decode_files, form_feed_pages
+from rollbook.sources.files import file_contents
 from rollbook.streaming.editions import keep_newest_editions
 from rollbook.streaming.runner import StreamJob
 from rollbook.workspace import cached
@@ -18,7 +19,7 @@ _ERRORS = f"{_FILE}, page_no INT, status STRING, error STRING"
 
 
 def _decode(files: DataFrame, decoder: PageDecoder) -> DataFrame:
-    return decode_files(files.select("path", "modified_at", "content"), decoder)
+    return decode_files(file_contents(files, "path", "modified_at"), decoder)
 
 
 def _file_records(pages: DataFrame) -> DataFrame:

@@ -45,12 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Like `materialize`, but through Parquet, so that Spark plans on with the true size.
 
     A checkpoint keeps the estimated size, which every join in a loop would multiply.
     """
-    return _write_table(rows, run_folder(rows.sparkSession, "table"))
+    return _write_table(rows, run_folder(rows.sparkSession, "table"), rows_per_file)
 
 
 @contextmanager
@@ -81,10 +81,11 @@ def sized_store(store: Store, rows: int, rows_per_file: int = 500_000) -> Store:
     return store_in_few_files
 
 
-def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+def _write_table(rows: DataFrame, folder: str, rows_per_file: int | None = None) -> DataFrame:
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
     # Nothing is recomputed from before a written table, so its shuffle files can go at once.
     with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(folder)
+        writer.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 

@@ -1,6 +1,7 @@
 """A local Spark session, and the three data sets on which every query is checked."""
 
 import os
+import uuid
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -47,6 +48,14 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def mount(spark, tmp_path):
+    """Return an address of `tmp_path` that only Hadoop's file systems can open."""
+    table = f"t{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./m", tmp_path.as_uri())
+    return f"viewfs://{table}/m"
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

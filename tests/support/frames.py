@@ -1,5 +1,6 @@
 """Build small tables and compare results."""
 
+import uuid
 from collections import Counter
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -75,6 +76,18 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def jobs_of(spark, action):
+    """Call `action` and return how many Spark jobs it started."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
 @dataclass(frozen=True)
 class DataSet:
     """A folder of tables."""

@@ -2,17 +2,20 @@
 
 import csv
 import io
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.plans.csv_imports import csv_records, import_csv_folder
+from rollbook.plans.csv_imports import csv_records, import_csv_files, import_csv_folder
 from rollbook.plans.print_job import write_print_csv
 from rollbook.sinks.csv_files import write_minimal_csv, write_quoted_csv
-from rollbook.sources.csv_files import read_csv, read_data_lines
+from rollbook.sources.csv_files import read_csv, read_data_lines, record_ranges
+from rollbook.sources.files import list_files
 from rollbook.sources.tables import read_table
 from tests.support import brute_force
-from tests.support.frames import assert_same_rows, frame, tuples, write_files, written_bytes
+from tests.support.frames import assert_same_rows, final_plan, frame, tuples, write_files, written_bytes
 
 SCHEMA = "a STRING, b STRING, c STRING"
 ROWS = [
@@ -33,10 +36,14 @@ def python_csv(**dialect):
     return text.getvalue().encode()
 
 
+def in_file_order(spark, path, block_bytes):
+    return tuples(read_csv(spark, path, "place", block_bytes).orderBy("place").drop("place"))
+
+
 def test_quoted_dialect(spark, tmp_path):
     assert write_quoted_csv(frame(spark, ROWS, SCHEMA).coalesce(1), str(tmp_path))
     assert written_bytes(tmp_path) == [python_csv(quoting=csv.QUOTE_ALL, lineterminator="\n")]
-    assert tuples(read_csv(spark, str(tmp_path))) == tuples(read_csv(spark, str(tmp_path), only_lf=True)) == AS_READ
+    assert tuples(read_csv(spark, str(tmp_path))) == in_file_order(spark, str(tmp_path), block_bytes=9) == AS_READ
 
 
 def test_minimal_dialect(spark, tmp_path):
@@ -83,3 +90,59 @@ def test_files_of_no_known_layout_are_set_aside(spark, tmp_path):
     loaded = import_csv_folder(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
     assert tuples(loaded.records) == [("a/web.csv", "web", "Oak", "", "", "", "", "", "/o", "")]
     assert_same_rows(loaded.set_aside.drop("header"), [("blank", "unknown"), ("empty", "empty"), ("bad", "unknown")])
+
+
+def tangled_csv(chance, records):
+    """Make up CSV that is dense in line breaks, doubled and stray quotes, empty lines and byte order marks."""
+
+    def cell():
+        if chance.random() < 0.4:
+            return chance.choice(["", "x", '5" disk', 'a""', "é🍁", "\ufeff"])
+        inside = chance.choices(['""', "\n", "\r\n", ",", "é", "\n\n", ',""', '\n""'], k=chance.choice([0, 1, 3, 40]))
+        return f'"{"".join(inside)}"'
+
+    lines = ['"a","b\nb",c', *(",".join(cell() for _ in range(3)) for _ in range(records))]
+    ends = [*chance.choices(["\n", "\r\n", "\n\r\n\n"], k=records), chance.choice(["", "\n"])]
+    return chance.choice(["", "\ufeff"]) + "\r\n" * chance.choice([0, 0, 20]) + "".join(map(str.__add__, lines, ends))
+
+
+@pytest.mark.parametrize("block_bytes", [3, 17, 250, 1 << 20])
+def test_cells_are_the_same_wherever_the_blocks_end(spark, tmp_path, mount, block_bytes):
+    chance = random.Random(block_bytes)
+    files = {f"_{number:02} 10:30.csv": tangled_csv(chance, number).encode() for number in range(16)}
+    write_files(tmp_path, {**files, "blank.csv": b"\xef\xbb\xbf" + b"\r\n" * 30})
+    readers = [csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")) for content in files.values()]
+    expected = [tuple(row) for reader in readers for row in list(filter(None, reader))[1:]]
+    assert in_file_order(spark, mount, block_bytes) == expected
+
+
+def test_one_large_file_is_read_by_many_tasks_in_the_jvm_without_moving_its_text(spark, tmp_path):
+    rows = [(str(number), "line\r\n" * (number % 7), 'say "hi"') for number in range(20_000)]
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        file.write('a,b,c\n0,a stray " quote,x\n')
+        csv.writer(file).writerows(rows)
+    loaded = read_csv(spark, f"{tmp_path}/large.csv", block_bytes=20_000)
+    assert_same_rows(loaded, [("0", 'a stray " quote', "x"), *rows])
+
+    per_task = [count for _, count in tuples(loaded.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) == spark.sparkContext.defaultParallelism and max(per_task) < 2 * min(per_task)
+    plan = final_plan(loaded)
+    assert not re.search("Python|Arrow", plan) and "Exchange" not in plan[: plan.index("read_file")]
+    assert plan.count("read_file") == 1
+    assert record_ranges(list_files(spark, str(tmp_path)), 20_000).agg(F.max("length")).first()[0] < 21_000
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="Another header in 2.csv"):
+        read_csv(spark, write_files(tmp_path, {"1.csv": b"a,b\n1,2", "2.csv": b"b,a\n"}))
+
+
+def test_an_export_that_vanishes_is_set_aside_but_none_is_loaded_by_half(spark, tmp_path):
+    listing = list_files(spark, write_files(tmp_path / "in", {"gone.csv": b"name\nElm", "here.csv": b"name\nOak"}))
+    (tmp_path / "in/gone.csv").unlink()
+    loaded = import_csv_files(listing, f"{tmp_path}/out")
+    assert tuples(loaded.records.select("school_name")) == [("Oak",)]
+    assert tuples(loaded.set_aside) == [("gone.csv", "unreadable", None)]
+    (tmp_path / "in/here.csv").unlink()
+    with pytest.raises(Exception, match="Cannot read here.csv"):
+        loaded.records.collect()

@@ -3,10 +3,12 @@
 import random
 import subprocess
 import sys
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from rollbook.plans.extraction import extract_records
 from rollbook.queries.files import extract_browser_pdfs, extract_free_layout_pdfs, extract_pdf_pages
@@ -20,7 +22,7 @@ from rollbook.sources.decoding import (
     python_decoder,
     read_pages,
 )
-from rollbook.sources.pdf_glyphs import page_runs
+from rollbook.sources.pdf_glyphs import canvases, drawing
 from rollbook.workspace import materialize
 from tests.support import brute_force
 from tests.support.frames import assert_same_rows, frame, tuples
@@ -33,8 +35,16 @@ def decode(spark, decoder, *contents, strict=False):
     return tuples(decode_files(files, decoder, strict).orderBy("path", "page_no").select("page_no", "status", "text"))
 
 
+def page_text(page):
+    return pdf.shown_text(pdf.plain_stream(page))
+
+
+def page_drawing(page):
+    return drawing(canvases(page, {}))
+
+
 def texts(content):
-    return [pdf.page_text(page) for page in pdf.open_pages(content)]
+    return [page_text(page) for page in pdf.open_pages(content)]
 
 
 @pytest.mark.parametrize("decoder", [pdf_pages, pdf_pages_by_layout])
@@ -77,7 +87,7 @@ def test_objects_packed_into_a_stream():
     assert texts(b"%PDF-1.5\n" + body + b"startxref\n0\n%%EOF") == ["packed"]
 
 
-@pytest.mark.parametrize("read_page", [pdf.page_text, page_runs])
+@pytest.mark.parametrize("read_page", [page_text, page_drawing])
 def test_random_damage_always_ends_in_rows(read_page):
     chance, whole = random.Random(0), plain_pdf(["a (b)\nc", "d"])
     for _ in range(500):
@@ -123,10 +133,10 @@ def test_the_pypdf_adapter_with_a_stand_in_for_the_package(spark, monkeypatch):
 
 
 def test_workers_do_not_need_the_package(tmp_path):
-    task = cloudpickle.dumps((pdf.open_pages, pdf.page_text, plain_pdf(["shipped"])))
+    task = cloudpickle.dumps((pdf.open_pages, pdf.plain_stream, pdf.shown_text, plain_pdf(["shipped"])))
     worker = (
         "import pickle, sys; sys.modules['rollbook'] = None;"
-        "pages, text, content = pickle.load(sys.stdin.buffer); print(text(pages(content)[0]))"
+        "pages, stream, text, content = pickle.load(sys.stdin.buffer); print(text(stream(pages(content)[0])))"
     )
     assert subprocess.check_output([sys.executable, "-c", worker], input=task, cwd=tmp_path).strip() == b"shipped"
 
@@ -162,11 +172,13 @@ def test_browser_prints_are_read_column_by_column(spark, columns):
 
 
 @pytest.mark.parametrize("flush", ["left", "right"])
-def test_details_beside_the_names_stay_with_their_school(spark, flush):
-    page = []
+@pytest.mark.parametrize("grades", ["K - 8", "K"])
+def test_details_beside_the_names_stay_with_their_school(spark, flush, grades):
+    page, schools = [], [school(number) for number in range(8)]
+    schools[2][3] = schools[5][3] = grades
     for number in range(8):
         x, y = 20 + 500 * (number // 4), 40 + 48 * (number % 4)
-        name, address, *details = school(number)
+        name, address, *details = schools[number]
         # The first half of a wrapped name opens a record that the second half replaces.
         main_text = ["Wrapped Alliance -"] * (number % 2) + [name, address]
         page += [(x, y + 16 * row, line) for row, line in enumerate(main_text)]
@@ -175,7 +187,8 @@ def test_details_beside_the_names_stay_with_their_school(spark, flush):
 
     records = extract_records(materialize(decode_files(files, pdf_pages_by_layout)), key="path").orderBy("record_no")
     found = tuples(records.select("school_name", "address", "phone_number", "grade_levels"))
-    assert found == [tuple(school(number)) for number in range(8)]
+    # No rule takes a lone K for grades.
+    assert found == [(*lines[:3], "" if lines[3] == "K" else lines[3]) for lines in schools]
 
 
 def test_turned_text_and_compression_bombs_fail_their_page_and_padding_is_harmless(spark):
@@ -186,6 +199,27 @@ def test_turned_text_and_compression_bombs_fail_their_page_and_padding_is_harmle
     assert statuses == ["page_error", "page_error", "ok", "page_error"]
 
 
+def test_a_tilted_watermark_is_left_out(spark):
+    content = stream(b"BT /F1 40 Tf .7 .7 -.7 .7 90 90 Tm (DRAFT) Tj /F1 9 Tf 1 0 0 1 99 99 Tm (Oak) Tj ET")
+    assert decode(spark, pdf_pages_by_layout, pdf_of_streams([content])) == [(1, "ok", "Oak")]
+
+
+@pytest.mark.parametrize("decoder", [pdf_pages, pdf_pages_by_layout])
+def test_the_caller_sets_how_far_a_page_may_inflate(spark, decoder):
+    content = pdf_of_streams([stream(b"BT /F1 9 Tf (Oak) Tj ET".ljust(size), compress=True) for size in (900, 1100)])
+    pages = decode(spark, partial(decoder, max_stream_bytes=1000), content)
+    assert pages == [(1, "ok", "Oak"), (2, "page_error", None)]
+
+
+@pytest.mark.parametrize("decoder", [pdf_pages, pdf_pages_by_layout])
+def test_the_pages_of_one_file_are_decoded_by_many_tasks(spark, configure, decoder):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    files = frame(spark, [("long.pdf", plain_pdf([f"Page {n}" for n in range(1, 201)]))], "path STRING, content BINARY")
+    pages = tuples(decode_files(files, decoder).select("page_no", "text", F.spark_partition_id()))
+    assert sorted(page[:2] for page in pages) == [(n, f"Page {n}") for n in range(1, 201)]
+    assert len({task for *_, task in pages}) == 8
+
+
 def test_browser_prints_of_the_sample_give_filled_records(spark, sample):
     records = extract_browser_pdfs(spark, sample.folder).collect()
     assert len(records) > 200

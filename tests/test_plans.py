@@ -5,12 +5,14 @@ import re
 import pytest
 
 from rollbook.operators.ordered import BLOCK
+from rollbook.plans.document_audits import stage_counts
 from rollbook.plans.extraction import extract_records
 from rollbook.plans.web_job import scrape_records
 from rollbook.presets import DIRECTORY_REPAIRS
 from rollbook.queries import files, printouts, school_list, steps
 from rollbook.sources.tables import read_table
-from tests.support.frames import final_plan
+from rollbook.workspace import materialize_as_table
+from tests.support.frames import final_plan, pages_of
 
 
 @pytest.fixture(autouse=True)
@@ -27,8 +29,18 @@ def test_page_text_is_read_and_shuffled_once_and_never_by_whole_document(spark,
     windows_over_lines = [line for line in plan.split("\n") if " Window " in line and "line_no" in line]
     by_block = re.compile(rf"\], \[doc_id#\d+L, {BLOCK}#")
     assert windows_over_lines and all(map(by_block.search, windows_over_lines))
-    # From the result down to the shuffle of the pages, no line or record is moved again.
-    assert "Exchange" not in plan[: plan.index("collect_set")]
+    # From the result down to the shuffle of the pages, folded records move once and lines never.
+    above, below = plan[: plan.index("collect_set")].split("Exchange")
+    assert "count_if(is_start" not in above and "partial_max_by(value" in below
+
+
+@pytest.mark.parametrize("job", [extract_records, stage_counts])
+def test_seams_and_records_share_one_pass_of_cleaning_classifying_and_folding(spark, job):
+    school = ["Oak Hill Academy", "1 Oak St, Alton, IL 62002"]
+    plan = final_plan(job(materialize_as_table(pages_of(spark, dict.fromkeys(range(1, 400), school), {1: school}))))
+    assert plan.count("Generate posexplode(split(text") == plan.count(" AS line_type#") == 1
+    assert len([line for line in plan.split("\n") if "partial_max_by(value" in line]) == 1
+    assert len([line for line in plan.split("\n") if "Privacy - Terms" in line]) == 1
 
 
 def test_blocks_are_stitched_only_where_order_matters(spark, awkward):

@@ -93,13 +93,14 @@ def test_a_large_tree_is_listed_by_several_tasks_without_checksum_files(spark, t
     assert_same_rows(listed, [(path, len(content)) for path, content in files.items()])
 
 
-@pytest.mark.parametrize("in_place", [True, False])
-def test_a_joined_file_appears_only_when_it_is_whole(spark, tmp_path, in_place):
-    folder = "file:" + write_files(tmp_path, {"a": b"one,", "b": b"", "c": b"two", "not a file/x": b""})
-    join_files(spark, b"head:", [f"{folder}/{name}" for name in "abc"], f"{tmp_path}/new/joined", in_place)
+@pytest.mark.parametrize("method", [None, "in_place", "concat", "stream"])
+def test_a_joined_file_appears_only_when_it_is_whole(spark, tmp_path, mount, monkeypatch, method):
+    monkeypatch.setattr("rollbook.sinks.files._COPY_BYTES", 3)
+    write_files(tmp_path, {"a": b"o\nne\n,", "b": b"", "c": b"two", "not a file/x": b"", "new/joined": b"old" * 9})
+    join_files(spark, b"head:", [f"{mount}/{name}" for name in "abc"], f"{mount}/new/joined", method)
     with pytest.raises(Exception, match="directory"):
-        join_files(spark, b"new", [f"{folder}/a", f"{folder}/not a file"], f"{tmp_path}/new/joined", in_place)
-    assert (tmp_path / "new/joined").read_bytes() == b"head:one,two"
+        join_files(spark, b"new", [f"{mount}/a", f"{mount}/not a file"], f"{mount}/new/joined", method)
+    assert [file.read_bytes() for file in (tmp_path / "new").iterdir()] == [b"head:o\nne\n,two"]
 
 
 def test_a_scan_picks_files_by_name(spark, tmp_path):

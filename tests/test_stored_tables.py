@@ -43,8 +43,8 @@ def test_a_batch_is_appended_once_and_a_failed_attempt_not_at_all(spark, tmp_pat
     assert_same_rows(table.read(), [(1, "a"), (1, "b")])
 
 
-def test_upserts_and_deletes_hold_through_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2, compact_every=3), {}
+def test_upserts_and_deletes_hold_from_version_to_version(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2), {}
     for step in range(7):
         upserts, deleted = {step % 4: f"v{step}", None: f"n{step}"}, step * 3 % 4
         table.merge(frame(spark, list(upserts.items()), SCHEMA), frame(spark, [(deleted,)], "key INT"))
@@ -54,13 +54,13 @@ def test_upserts_and_deletes_hold_through_compaction(spark, tmp_path):
 
     read_folders = folders_read(table.read())
     superseded = {Path(folder).parts[-2:] for folder in table.superseded_folders()}
-    assert len(read_folders) <= 2 * 3 and superseded and not read_folders & superseded
+    assert len(read_folders) <= 2 and superseded and not read_folders & superseded
     assert_same_rows(KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).read(), expected.items())
     assert tuples(table.read(matching=frame(spark, [(2,), (9,)], "key INT"))) == [(2, "v6")]
 
 
-def test_a_batch_of_one_key_reads_writes_and_compacts_one_bucket(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=8, compact_every=1)
+def test_a_batch_of_one_key_reads_and_writes_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=8)
     table.merge(frame(spark, [(key, "old") for key in range(200)], SCHEMA))
     before, batch = folders_read(table.read()), frame(spark, [(7, "new")], SCHEMA)
     table.merge(batch)
@@ -70,6 +70,16 @@ def test_a_batch_of_one_key_reads_writes_and_compacts_one_bucket(spark, tmp_path
     assert len(before) == 8 and folders_read(table.read()) - before == folders_read(found)
 
 
+def test_an_emptied_bucket_stays_empty_and_a_failed_merge_changes_nothing(spark, tmp_path, mount):
+    table = KeyedTable(spark, f"{mount}/table", SCHEMA, ["key"], buckets=1)
+    table.merge(frame(spark, [(1, "a")], SCHEMA))
+    with pytest.raises(Exception, match="lost executor"):
+        table.merge(spark.range(1).selectExpr("1 AS key", "string(raise_error('lost executor')) AS value"))
+    assert tuples(table.read()) == tuples(spark.read.parquet(f"{tmp_path}/table/version=0/bucket=0")) == [(1, "a")]
+    table.merge(frame(spark, [], SCHEMA), frame(spark, [(1,)], "key INT"))
+    assert tuples(table.read()) == []
+
+
 def test_an_upsert_that_is_not_to_be_kept_removes_its_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.merge(frame(spark, [(1, "a"), (2, "b")], SCHEMA))

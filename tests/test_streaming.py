@@ -7,9 +7,10 @@ from contextlib import contextmanager
 
 import pytest
 
+from rollbook.operators.ordered import BLOCK
 from rollbook.plans.extraction import extract_records
 from rollbook.queries.shared_sql import EXTRACTION, FORM_FEED_PAGES, PRINT_COLUMNS, extraction_steps
-from rollbook.sinks.tables import AppendTable, KeyedTable
+from rollbook.sinks.tables import BUCKETS_SETTING, AppendTable, KeyedTable
 from rollbook.streaming.pages import AssembledRecords, DecodeHealth
 from rollbook.streaming.printouts import CurrentDirectories, MonthlyRatings, PrintoutLog
 from rollbook.streaming.runner import watch_files, watch_table
@@ -138,14 +139,19 @@ def test_late_pages_complete_alter_and_withdraw_records(spark, tmp_path):
         assert_same_rows(job.read().drop("page_no", "line_no"), tuples(so_far))
 
 
-def test_two_late_pages_rewrite_only_the_records_next_to_them(spark, tmp_path):
+def test_two_late_pages_touch_only_the_blocks_next_to_them(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "32"})
     job = AssembledRecords(spark, str(tmp_path))
     school = ["Oak Hill Academy", "1 Oak St, Alton, IL 62002"]
     job.store_batch(pages_of(spark, dict.fromkeys(range(1, 4000, 2), school)), 0)
+    around = job.ends_around(frame(spark, [(1, 9)], f"doc_id BIGINT, {BLOCK} INT"))
+    assert_same_rows(around.select(BLOCK).distinct(), [(8,), (9,), (10,)])
+    assert len(around.inputFiles()) <= 3
+
+    before = job.read()
     job.store_batch(pages_of(spark, {2: ["Level 1"], 4000: ["Level 2"]}), 1)
-    written = spark.read.parquet(f"{tmp_path}/records/rows/1-*").select("page_no", "sqrp_rating")
-    assert_same_rows(written, [(1, "Level 1"), (3999, "Level 2")])
-    assert job.read().count() == 2000
+    assert_same_rows(job.read().exceptAll(before).select("page_no", "sqrp_rating"), [(1, "Level 1"), (3999, "Level 2")])
+    assert len(list(tmp_path.glob("records/version=1/bucket=*"))) <= 2 and job.read().count() == 2000
 
 
 def test_decode_health_counts_a_redelivered_page_once_with_its_state_on_disk(replay, awkward, tmp_path):
