@@ -1,4 +1,4 @@
-"""The command line: `python -m rollbook print|web|query ...`."""
+"""The command line: `python -m rollbook print|requests|ingest|web|query ...`."""
 
 import argparse
 import inspect
@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.filesystem import literal_path, require_path
-from rollbook.plans import print_job, web_job
+from rollbook.plans import print_job, web_job, work_list
 from rollbook.presets import DIRECTORY_REPAIRS, LENIENT_DIRECTORY, PRINTED_DIRECTORY
 from rollbook.queries import audits, comparisons, crawls, files, models, printouts, school_list, steps, web
 from rollbook.session import build_session
 from rollbook.sinks.tables import replace_table
+from rollbook.sources.csv_files import read_csv
 from rollbook.sources.decoding import form_feed_pages, pdf_pages, pdf_pages_by_layout, pypdf_pages
 from rollbook.sources.files import scan_files, scan_html_files
 
@@ -34,22 +35,34 @@ def _read_packed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(literal_path(path))
 
 
+def _print_settings(options: argparse.Namespace) -> dict:
+    return {
+        "decoder": DECODERS[options.decoder],
+        "rules": LENIENT_DIRECTORY if options.lenient else PRINTED_DIRECTORY,
+        "repairs": DIRECTORY_REPAIRS if options.repair else None,
+        "strict": options.strict,
+    }
+
+
 def _run_print(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.packed:
         documents = _read_packed(spark, options.input)
     else:
         documents = scan_files(spark, options.input, options.pattern, include_empty=True)
-    run = print_job.convert_files(
-        documents,
-        options.output,
-        DECODERS[options.decoder],
-        rules=LENIENT_DIRECTORY if options.lenient else PRINTED_DIRECTORY,
-        repairs=DIRECTORY_REPAIRS if options.repair else None,
-        strict=options.strict,
-    )
+    run = print_job.convert_files(documents, options.output, **_print_settings(options))
     print_job.save_report(run, options.output)
     run.summary.orderBy(run.summary.section != "totals", "section", "place").show(50, truncate=60)
-    print(f"Failed pages and unreadable files: {run.errors.count()}")
+    print(f"Failed pages and unreadable files: {run.totals['failed_pages'] + run.totals['unreadable_files']}")
+
+
+def _run_requests(spark: SparkSession, options: argparse.Namespace) -> None:
+    requests = _read_packed(spark, options.input) if options.packed else read_csv(spark, options.input)
+    run = work_list.convert_work_list(requests, options.output, **_print_settings(options))
+    run.outcomes.groupBy("status").count().orderBy("status").show()
+
+
+def _run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    web_job.ingest_html_folder(spark, options.input, options.output)
 
 
 def _run_web(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -70,16 +83,26 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
     job.add_argument("input", help="a file or a folder tree")
     job.add_argument("output", help="the folder below which the results are written")
-    job.add_argument("--packed", action="store_true", help="the input is a Parquet table with a row per file or page")
+    job.add_argument("--packed", action="store_true", help="the input is a Parquet table of files, pages or requests")
     job.add_argument("--strict", action="store_true", help="fail on unusable input instead of setting it aside")
 
-    printed = commands.add_parser("print", parents=[job], help="extract records from printed directories")
-    printed.add_argument("--decoder", choices=DECODERS, default="pdf")
+    printing = argparse.ArgumentParser(add_help=False, parents=[job])
+    printing.add_argument("--decoder", choices=DECODERS, default="pdf")
+    printing.add_argument("--lenient", action="store_true", help="accept any state, any date and names in capitals")
+    printing.add_argument("--repair", action="store_true", help="mend glued and wrapped lines")
+
+    printed = commands.add_parser("print", parents=[printing], help="extract records from printed directories")
     printed.add_argument("--pattern", default="*", help="a glob for the names of the files to read")
-    printed.add_argument("--lenient", action="store_true", help="accept any state, any date and names in capitals")
-    printed.add_argument("--repair", action="store_true", help="mend glued and wrapped lines")
     printed.set_defaults(run=_run_print)
 
+    purpose = "convert the printouts that a list names, with the columns input_path and output_path"
+    commands.add_parser("requests", parents=[printing], help=purpose).set_defaults(run=_run_requests)
+
+    ingest = commands.add_parser("ingest", help="decode saved web pages into a table for `web --packed`")
+    ingest.add_argument("input", help="a file or a folder tree")
+    ingest.add_argument("output", help="the folder of the table")
+    ingest.set_defaults(run=_run_ingest)
+
     commands.add_parser("web", parents=[job], help="extract records from saved web pages").set_defaults(run=_run_web)
 
     query = commands.add_parser("query", help="run a query on a folder of tables")

@@ -25,6 +25,20 @@ def test_web_from_a_table(spark, awkward, tmp_path, capsys):
     assert f"Records saved: {read_csv(spark, str(tmp_path / 'csv')).count()};" in capsys.readouterr().out
 
 
+def test_requests_from_a_csv_list(spark, tmp_path, capsys):
+    requests = f"input_path,output_path\n{tmp_path}/a.txt,{tmp_path}/a.csv\n{tmp_path}/absent,{tmp_path}/b.csv\n"
+    write_files(tmp_path, {"a.txt": b"Oak Hill Academy\f1 Oak St, Alton, IL 62002", "list.csv": requests.encode()})
+    main(["requests", f"{tmp_path}/list.csv", f"{tmp_path}/report", "--decoder", "text"])
+    assert b'"Oak Hill Academy"' in (tmp_path / "a.csv").read_bytes() and "missing" in capsys.readouterr().out
+
+
+def test_ingested_pages_feed_the_web_job(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.html": "<ul class=schools-list><li><a>École’s".encode("cp1252")})
+    main(["ingest", folder, f"{tmp_path}/pages"])
+    main(["web", f"{tmp_path}/pages", f"{tmp_path}/out", "--packed"])
+    assert read_csv(spark, f"{tmp_path}/out/csv").first().name == "École’s"
+
+
 def test_query(spark, awkward, tmp_path):
     main(["query", "field_completeness", awkward.folder, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/field_completeness").count() == 7
