@@ -13,7 +13,6 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -54,7 +53,8 @@ def pack_documents(
 
     A null or empty text is the one token `end_id`. Rows with a null id are packed, and so is each of
     several repeated rows. Equal pieces go in the order of their documents' hashes, into the oldest of
-    equally full sequences. Other columns are ignored.
+    equally full sequences. A very long text is tokenized whole. Other columns are ignored, and no rows
+    give no rows.
     """
     if min(length, open_sequences) < 1:
         raise ValueError("length and open_sequences must be positive.")
@@ -66,8 +66,9 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        sequences = OpenSequences(length, open_sequences, TaskContext.get().partitionId() << _SEQUENCE_BITS)
+        sequences = None
         for rows in text_slices(batches, _BUFFER_BYTES):
+            sequences = sequences or OpenSequences(length, open_sequences, rows["part"][0].as_py() << _SEQUENCE_BITS)
             documents = zip(rows["doc_id"].to_pylist(), encoder.value.encode(rows["text"]))
             pieces = [piece for doc_id, ids in documents for piece in _cut(doc_id, ids + ending, length)]
             # Best fit leaves smaller holes if the short pieces of a buffer come after the long ones.
@@ -78,7 +79,9 @@ def pack_documents(
 
     # The sort makes a retried task pack its documents in the same way.
     texts = ids_and_texts(docs).withColumns({"text": F.make_valid_utf8("text"), "draw": F.xxhash64("doc_id", "text")})
-    return texts.sortWithinPartitions("draw").mapInArrow(pack, from_arrow_schema(_PIECES))
+    # One task may pack several partitions, as after `coalesce`, so its own number would not tell them apart.
+    numbered = texts.sortWithinPartitions("draw").withColumn("part", F.spark_partition_id())
+    return numbered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def join_sequences(pieces: DataFrame) -> DataFrame:

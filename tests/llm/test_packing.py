@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from rollbook.llm.packing import OpenSequences, default_tokenizer, join_sequences, pack_documents
 from rollbook.llm.tokenization import ID_TYPE, Encoder
 from tests.llm.corpora import documents, tangled_rows
+from tests.support.frames import tuples
 
 FRAGMENTS = [*" \n\t\r.,'<|aZé7🍁  \x85\x00×", "  ", "'s", "'ll", " word", "\n\n", "<|endoftext|>"]
 
@@ -73,3 +74,9 @@ def test_the_sequences_give_back_every_document(spark):
 
 def test_no_rows(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
+
+
+def test_sequences_stay_apart_when_one_task_packs_several_partitions(spark):
+    pieces = pack_documents(documents(spark, [(number, "word " * 40) for number in range(60)]), length=64)
+    for merged in (pieces, pieces.coalesce(1)):
+        assert len({sequence for (sequence,) in tuples(merged.select("sequence_id"))}) == 60
