@@ -5,8 +5,9 @@ consecutive words. Each is numbered by how often it occurred before, so that rep
 the pair is hashed. A signature is made of the few pairs with the least hashes, *in the order of the
 text*, so two texts agree on it only if they hold those k-mers in the same order.
 
-One hash serves all signatures: its top bits choose the signature for which a pair competes. Each
-step is a column expression over one row, and nothing is shuffled.
+One hash serves all signatures: its top bits choose the signature for which a pair competes. A signature
+that gets too few fills its tuple from those that follow, going round, so that order counts in short
+texts too. Each step is a column expression over one row, and nothing is shuffled.
 """
 
 from dataclasses import dataclass
@@ -36,7 +37,8 @@ class OrderMinHash:
 
         The fingerprint depends on the words alone, so equal texts and repeated rows get equal ones.
         The first k-mers of a text are shorter, so one word is enough for a signature. A text without
-        words, or null, has only empty signatures. All other columns pass through, nulls included.
+        words, or null, has only empty signatures, and a very long one counts whole. All other columns pass
+        through, nulls included, and no rows give no rows.
         """
         words = F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(WORD), 0)
         staged = rows.select(F.struct("*").alias("row"), words.alias("value"))
@@ -72,14 +74,16 @@ class OrderMinHash:
         """Keep the least entries of each signature's range of hashes, beside the number of that signature."""
         shift = 64 - self.signature_bits
         is_least = f"NOT (shiftright(get(value, at - {self.tuple_size}), {shift}) <=> shiftright(entry, {shift}))"
-        numbered = f"struct(least AS entries, transform(least, entry -> int(shiftright(entry, {shift}))) AS numbers)"
+        going_round = f"concat(least, slice(least, 1, least({self.tuple_size}, greatest(size(least), 1)) - 1))"
+        numbers = f"transform(least, entry -> int(shiftright(entry, {shift})))"
+        numbered = f"struct({going_round} AS entries, {numbers} AS numbers)"
         return f"transform(array(filter(value, (entry, at) -> {is_least})), least -> {numbered})[0]"
 
     def _signatures(self) -> str:
         """Put the entries of each signature in text order and hash them."""
         half, shift = 1 << self.signature_bits >> 1, 64 - self.signature_bits
-        nearby = f"slice(value.entries, int(greatest(array_position(value.numbers, signature), 1)), {self.tuple_size})"
-        own = f"filter({nearby}, entry -> shiftright(entry, {shift}) = signature)"
+        first = "nullif(int(array_position(value.numbers, signature)), 0)"
+        own = f"slice(value.entries, {first}, least({self.tuple_size}, size(value.numbers)))"
         in_text_order = f"sort_array(transform({own}, entry -> shiftleft(entry, 32) | shiftrightunsigned(entry, 32)))"
         hashed = f"aggregate({in_text_order}, int(NULL), (so_far, entry) -> hash(so_far, entry & {_POSITION}))"
         digits = f"coalesce(lpad(lower(hex({hashed} & {_POSITION})), {_DIGITS}, '0'), '{_NO_SIGNATURE}')"

@@ -30,7 +30,8 @@ def ordered_tuples(text, scheme):
         rank = lower_half(struct.pack("<q", kmer), struct.pack("<i", seen[kmer]))
         seen[kmer] += 1
         competing[(rank + 2**31) >> 32 - scheme.signature_bits].append((rank, place))
-    least = (sorted(competing[number])[: scheme.tuple_size] for number in range(2**scheme.signature_bits))
+    bins = [sorted(competing[number])[: scheme.tuple_size] for number in range(2**scheme.signature_bits)]
+    least = (own and sum(bins[number:] + bins[:number], [])[: scheme.tuple_size] for number, own in enumerate(bins))
     return [tuple(rank for rank, _ in sorted(entries, key=lambda entry: entry[1])) for entries in least]
 
 
@@ -68,6 +69,12 @@ def test_order_and_repetition_count_where_a_set_would_see_no_difference(spark):
     assert all(value < 0.25 for value in likeness(spark, OrderMinHash(k=1), pairs))
 
 
+def test_order_counts_in_short_texts(spark):
+    texts = [[f"w{number}" for number in range(length)] for length in (2, 20, 50)]
+    pairs = [(" ".join(words), " ".join(reversed(words))) for words in texts]
+    assert likeness(spark, OrderMinHash(k=1), pairs) == [0, 0, 0]
+
+
 def test_texts_without_words_and_empty_tables(spark):
     assert likeness(spark, OrderMinHash(), [(None, ""), (" ", "word"), ("word", " word\n")]) == [1, 0, 1]
     assert OrderMinHash().with_fingerprint(documents(spark, [])).where(F.col("fingerprint") != "").isEmpty()
