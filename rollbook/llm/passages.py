@@ -9,7 +9,8 @@ around equal anchors. This module brings those windows together:
    it occurs, the same for all its occurrences and mostly for its neighbours too.
 2. The windows around such anchors travel to their home, merged into excerpts, and are compared there.
    The occurrences of a very common anchor are split among several homes. The windows that are the
-   earliest of their kind in such a part then meet once more, each by its own hash.
+   earliest of their kind in such a part then meet once more, each by its own hash. Equal ones of a
+   document travel as one row, with the spans of its copies.
 3. The repeated spans are joined to their documents and cut out.
 """
 
@@ -36,7 +37,11 @@ CROWD = 1024
 
 _SEGMENT_TOKENS = 512
 # A row without text is a span that is known to be repeated.
-_EXCERPTS = "home BIGINT, doc_id BIGINT, text_key BIGINT, start INT, end INT, is_split BOOLEAN, text BINARY"
+_EXCERPTS = (
+    "home BIGINT, doc_id BIGINT, text_key BIGINT, start INT, end INT, is_split BOOLEAN, text BINARY,"
+    " copies ARRAY<STRUCT<start: INT, end: INT>>"
+)
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 
 
 class Tokens(Protocol):
@@ -148,6 +153,7 @@ class _Stretch:
                 "end": (places + ends - starts).astype(np.int32),
                 "is_split": np.full(len(rows), is_split),
                 "text": pa.nulls(len(rows), pa.binary()) if homes is None else self.tokens.excerpts(starts, ends),
+                "copies": pa.nulls(len(rows), pa.list_(_SPAN)),
             }
         )
 
@@ -200,27 +206,51 @@ def _match(matcher: Matcher, single_windows: bool, batches: Iterable[pa.RecordBa
         stretch = _Stretch(rows, matcher.tokenize(rows["text"]), rows["start"].to_numpy())
         # Single windows come from anywhere, so their anchors are counted from their own start.
         pieces = matcher.pieces(stretch.tokens, np.zeros(len(rows), np.int64) if single_windows else stretch.offsets)
-        repeated = _repeated_windows(matcher, stretch, pieces)
+        repeated, twins = _repeated_windows(matcher, stretch, pieces)
         firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
         yield stretch.excerpts(firsts, ends + matcher.width - 1)
+        if single_windows:
+            yield _spans_of_copies(rows.filter(repeated[stretch.tokens.bounds[:-1]]))
 
         if (is_split := fresh["is_split"].to_numpy(zero_copy_only=False)).any():
             bounds = stretch.tokens.bounds[-len(fresh) - 1 :]
             starts = ranges(bounds[:-1][is_split], np.diff(bounds)[is_split] - matcher.width + 1)
-            starts = starts[~repeated[starts]]
-            yield stretch.excerpts(starts, starts + matcher.width, matcher.window_keys(stretch.tokens)[starts])
+            yield _distinct_windows(matcher, stretch, starts[~repeated[starts]], twins)
 
         # The last home may go on in the next slice. Of equal single windows, only the earliest matters there.
         last = rows.filter(pc.equal(rows["home"], rows["home"][-1]))
         carried = [last.filter(~pd.Index(last["text"].to_pandas()).duplicated()) if single_windows else last]
 
 
-def _repeated_windows(matcher: Matcher, stretch: _Stretch, pieces: Pieces) -> np.ndarray:
-    """Mark the start of each window of `pieces` that equals an earlier one of the same key."""
-    repeated = np.zeros(stretch.tokens.bounds[-1], bool)
+def _distinct_windows(matcher: Matcher, stretch: _Stretch, starts: np.ndarray, twins: np.ndarray) -> pa.RecordBatch:
+    """Address each distinct window of each text by its hash. Its further occurrences are merged into its `copies`."""
+    rows, places = stretch.locate(starts)
+    texts = stretch.rows["text_key"].to_numpy()[rows]
+    order = np.lexsort((places, texts, twins[starts]))
+    is_first = run_starts(twins[starts[order]]) | run_starts(texts[order])
+    starts, owners, places = starts[order][is_first], np.cumsum(is_first)[~is_first] - 1, places[order][~is_first]
+
+    opens = run_starts(owners) | (places > np.roll(places, 1) + matcher.width)
+    edges = [edge.astype(np.int32) for edge in (places[opens], places[np.roll(opens, -1)] + matcher.width)]
+    copies = lists_by_owner(pa.StructArray.from_arrays(edges, fields=list(_SPAN)), owners[opens], len(starts))
+    windows = stretch.excerpts(starts, starts + matcher.width, matcher.window_keys(stretch.tokens)[starts])
+    return windows.drop_columns("copies").append_column("copies", copies)
+
+
+def _spans_of_copies(windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Return a row without text for each span of the `copies` of windows that have turned out to be repeated."""
+    rows = windows.drop_columns(["text", "copies"]).take(pc.list_parent_indices(windows["copies"]))
+    columns = dict(zip(rows.schema.names, rows.columns))
+    columns["start"], columns["end"] = windows["copies"].flatten().flatten()
+    return pa.record_batch(columns | {name: pa.nulls(len(rows), windows[name].type) for name in ("text", "copies")})
+
+
+def _repeated_windows(matcher: Matcher, stretch: _Stretch, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the start of each window of `pieces` that equals an earlier one of the same key. Number equal ones alike."""
+    repeated, twins = np.zeros(stretch.tokens.bounds[-1], bool), np.arange(stretch.tokens.bounds[-1])
     pieces = pieces.take(pd.Index(pieces.key).duplicated(keep=False))
     if not len(pieces.key):
-        return repeated
+        return repeated, twins
 
     lengths = np.diff(stretch.tokens.bounds)
     documents = np.unique(stretch.rows["doc_id"].to_numpy(), return_inverse=True)[1] << 32
@@ -229,7 +259,10 @@ def _repeated_windows(matcher: Matcher, stretch: _Stretch, pieces: Pieces) -> np
         own, earliest = places[starts], np.full(len(starts), np.iinfo(np.int64).max)
         np.minimum.at(earliest, classes, own)
         repeated[starts[own > earliest[classes]]] = True
-    return repeated
+        member = np.empty(len(starts), np.int64)
+        member[classes] = starts
+        twins[starts] = member[classes]
+    return repeated, twins
 
 
 def _cut_spans(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

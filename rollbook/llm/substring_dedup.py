@@ -44,7 +44,7 @@ def remove_repeated_words(docs: DataFrame, window_words: int = 20, crowd: int =
 
     A null text has no words. Among rows with the same id the smaller start is the earlier one, so
     repeated rows get equal results. A row with a null id keeps all words and removes none elsewhere.
-    Other columns are ignored.
+    A very long text is searched whole, part by part. Other columns are ignored, and no rows give no rows.
     """
     if window_words < 2:
         raise ValueError("window_words must be at least 2.")

@@ -27,7 +27,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, crowd: int = CRO
     `start` and `end`, and the bytes `kept`. A cut may fall inside a character, so those are binary.
 
     A null text is empty. Rows with the same id remove nothing from each other, so repeated rows get
-    equal results. A row with a null id is left whole and removes nothing. Other columns are ignored.
+    equal results. A row with a null id is left whole and removes nothing. A very long text is searched
+    whole, part by part. Other columns are ignored, and no rows give no rows.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2.")

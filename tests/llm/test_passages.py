@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rollbook.llm import passages
 from rollbook.llm.arrays import SLICE_BYTES
 from rollbook.llm.substring_dedup import DIFFERENCE_COVERS, CoverMatcher, remove_repeated_words
 from rollbook.llm.suffix_dedup import SuffixMatcher, remove_repeated_bytes
@@ -109,3 +110,18 @@ def test_the_suffix_sort_is_right_even_if_hashes_collide(modulus):
     entries = [(buckets[start], data[start : start + 6].tobytes()) for start in order]
     assert sorted(order) == list(range(300)) and entries == sorted(entries)
     assert repeats.tolist() == [False, *(a == b for a, b in zip(entries, entries[1:]))]
+
+
+def test_equal_windows_of_one_document_go_on_as_one_row():
+    spans = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+    places = {"home": [1], "doc_id": [1], "text_key": [1], "start": [0], "end": [20_000], "is_split": [True]}
+    excerpt = pa.record_batch({**places, "text": [b"=" * 20_000], "copies": pa.nulls(1, spans)})
+    (sent,) = (row for batch in passages._match(SuffixMatcher(50), False, [excerpt]) for row in batch.to_pylist())
+    assert (sent["start"], sent["text"], sent["copies"]) == (0, b"=" * 50, [{"start": 1, "end": 20_000}])
+
+
+def test_the_copies_of_a_window_go_with_it(spark):
+    passage = "a passage that is more than fifty bytes long, and so has windows"
+    rows = [(1, "=" * 50 + passage), (2, "=" * 9000), (3, "".join(f"{passage} {number}" for number in range(200)))]
+    expected = [(*row, bytes(kept)) for *row, kept in brute_force(rows, bytes_of, 50, within_documents=False)]
+    assert_same_rows(with_spans_as_text(remove_repeated_bytes(documents(spark, rows), 50, crowd=20)), expected)
