@@ -5,9 +5,10 @@ shingles. Equal texts count as one throughout. The pairs in a signature's bucket
 
 1. Each text is checked against one *pivot*, the most typical text with which it shares a signature. Those
    that pass are connected through it, so however many near copies there are, they need no other check.
-2. What is left are texts that failed, and buckets that span several pivots. These are dealt into blocks
-   of bounded size. A task checks the candidates between two blocks by matrix products and returns only as
-   many links as connect them.
+2. What is left are texts that failed, and buckets that span several pivots. A text with so many shingles
+   of its own that not even the smallest in its buckets could be similar drops out, as filled-in templates do.
+3. The others are dealt into blocks of bounded size. A task checks the candidates between two blocks by
+   matrix products and returns only as many links as connect them.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import lists_by_owner, owners_of
 from rollbook.llm.census import Census, map_with_census
-from rollbook.llm.corpus import document_id, ids_and_texts, text_digest
+from rollbook.llm.corpus import WORD, document_id, ids_and_texts, text_digest
 from rollbook.llm.part_enum import PartEnum, rarest_needed
 from rollbook.operators.components import smallest_connected
 from rollbook.operators.partitioning import look_up
@@ -47,7 +48,8 @@ def jaccard_components(
     A document is the set of its runs of `shingle_words` words, with A to Z in lower case; with fewer
     words it has one shingle. Two link if the intersection is at least `threshold` of the union. A text
     without words, or null, links with nothing. Every row is a document, so repeated rows link with each
-    other. A null id links like any other but names no component. Other columns are ignored.
+    other. A null id links like any other but names no component. A very long text counts whole. Other
+    columns are ignored, and no rows give no rows.
     """
     with scratch_tables(docs.sparkSession) as store:
         sets, leaders = _components(docs, _scheme(shingle_words, threshold), block_shingles, store)
@@ -57,20 +59,49 @@ def jaccard_components(
         )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, untrimmed: DataFrame | None = None
+) -> DataFrame:
     """Keep one row, with all its columns, of each component of `jaccard_components`: one with the smallest id.
 
     Rows without words all stay. Of repeated rows one stays. Ties in the id are settled by content.
+
+    If lines have been deleted from the texts, pass the `untrimmed` documents too. A row then also goes if
+    one with a smaller id was in its component before. Rows that are no remnant of their id's text are exempt.
     """
+    remnants = None if untrimmed is None else _remnants_of_copies(docs, untrimmed, shingle_words, threshold)
     with scratch_tables(docs.sparkSession) as store:
         _, leaders = _components(docs, _scheme(shingle_words, threshold), BLOCK_SHINGLES, store)
     keyed = docs.select(F.struct("*").alias("document"), document_id().alias("doc_id"), text_digest().alias("digest"))
-    judged = look_up(keyed, leaders, ["digest"])
+    if remnants is None:
+        judged = look_up(keyed, leaders, ["digest"])
+    else:
+        judged = look_up(keyed, leaders.join(remnants, "digest", "full"), ["digest"])
+        judged = judged.where("(doc_id = remnant_id) IS NOT TRUE")
     leading = judged.where("digest <=> leader.digest AND doc_id <=> leader.first_id")
     chosen = leading.groupBy("leader").agg(F.min_by("document", F.to_json("document")).alias("document"))
     return judged.where("leader IS NULL").select("document.*").union(chosen.select("document.*"))
 
 
+def _remnants_of_copies(docs: DataFrame, untrimmed: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Return the `digest` of each text that is left of a later member of a component, and the least such id."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    components = jaccard_components(untrimmed, shingle_words, threshold)
+    before = ids_and_texts(untrimmed).select(F.col("doc_id").alias("id"), lines.alias("all_lines"))
+    # An id with texts in several components tells nothing about its remnant.
+    ends = F.min("component_id").alias("component"), F.max("component_id").alias("last")
+    named = components.groupBy("doc_id").agg(*ends).where("component = last")
+    after = ids_and_texts(docs).where(F.col("text").rlike(WORD))
+    after = after.select("doc_id", text_digest().alias("digest"), lines.alias("lines"))
+    is_remnant = (F.col("doc_id") == F.col("id")) & (F.size(F.array_except("lines", "all_lines")) == 0)
+    members = after.join(before, is_remnant, "semi")
+    with scratch_tables(docs.sparkSession) as store:
+        members = store(members.join(named, "doc_id").select("doc_id", "digest", "component"))
+        firsts = members.groupBy("component").agg(F.min("doc_id").alias("first_id"))
+        later = look_up(members, firsts, ["component"]).where("doc_id > first_id")
+        return materialize_as_table(later.groupBy("digest").agg(F.min("doc_id").alias("remnant_id")))
+
+
 def jaccard_pairs(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -83,7 +114,8 @@ def jaccard_pairs(
     with scratch_tables(docs.sparkSession) as store:
         texts = store(_candidate_texts(store(_signed_sets(docs, scheme, store))))
         unconnected = store(_check_against_pivots(texts, scheme).withColumn("follows", F.lit(False)))
-        links = _check_in_blocks(unconnected, scheme, block_shingles, spanning=False).distinct()
+        hopeful = store(_still_hopeful(unconnected, scheme))
+        links = _check_in_blocks(hopeful, scheme, block_shingles, spanning=False).distinct()
         for side in ("a", "b"):
             links = links.join(texts.selectExpr(f"node AS {side}", f"first_id AS {side}_id"), side)
         ids = F.sort_array(F.array("a_id", "b_id"))
@@ -103,7 +135,8 @@ def _components(docs: DataFrame, scheme: PartEnum, block_shingles: int, store: S
     store, keep = (sized_store(one, total, _TEXTS_PER_FILE) for one in (store, materialize_as_table))
     texts = store(_candidate_texts(sets))
     checked = store(_check_against_pivots(texts, scheme))
-    links = _check_in_blocks(checked, scheme, block_shingles, spanning=True).select("a", "b")
+    hopeful = store(_still_hopeful(checked, scheme))
+    links = _check_in_blocks(hopeful, scheme, block_shingles, spanning=True).select("a", "b")
     labels = smallest_connected(store(links.union(checked.where("follows").select("node", "pivot"))), store)
 
     labelled = texts.join(labels, "node", "left").selectExpr("digest", "first_id", "coalesce(label, node) AS label")
@@ -166,6 +199,21 @@ def _check_against_pivots(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     return paired.withColumn("follows", follows).drop("pivot_shingles")
 
 
+def _still_hopeful(checked: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Keep the texts that have a candidate not yet connected to them, and enough shingles in common with any such."""
+    members = checked.select("node", "n_shingles", "pivot", "follows", F.explode("signatures").alias("key"))
+    is_open = F.expr("min(pivot) != max(pivot) OR NOT every(follows) AS is_open")
+    buckets = members.groupBy("key").agg(F.min("n_shingles").alias("smallest"), is_open).where("is_open")
+    partners = look_up(members, buckets, ["key"], "inner").groupBy("node").agg(F.min("smallest").alias("smallest"))
+    texts = checked.join(partners, "node")
+
+    holders = texts.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unique = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    shared = F.col("n_shingles") - F.zeroifnull("count")
+    at_best = scheme.is_similar(shared, F.col("n_shingles"), F.greatest("smallest", shared))
+    return texts.join(unique.groupBy("node").count(), "node", "left").where(at_best).select(*checked.columns)
+
+
 def _check_in_blocks(checked: DataFrame, scheme: PartEnum, block_shingles: int, spanning: bool) -> DataFrame:
     """Return links `(a, b, similarity)` among all candidates but those that follow the same pivot.
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rollbook.llm import jaccard_join
 from rollbook.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from rollbook.llm.part_enum import PartEnum, ShingleSets, rarest_needed
 from tests.llm.corpora import documents, edited, prose, tangled_rows, words_of
@@ -22,7 +23,8 @@ def shingles(text, width):
 def links(rows, width, threshold):
     sets = [shingles(text, width) for _, text in rows]
     for a, b in combinations(range(len(rows)), 2):
-        if sets[a] and (similarity := Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) >= threshold:
+        common = len(sets[a] & sets[b])
+        if common and (similarity := Fraction(common, len(sets[a]) + len(sets[b]) - common)) >= threshold:
             yield a, b, float(similarity)
 
 
@@ -70,6 +72,36 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id"), [(smallest_id(rows, group),) for group in groups])
 
 
+def test_remnants_of_near_copies_go_when_the_untrimmed_texts_are_given(spark):
+    chance = random.Random(0)
+    first, second = (prose(chance, 400) + "\n" for _ in range(2))
+    untrimmed = [(n, f"{text}own line {n}") for n, text in enumerate([first] * 4 + [second] * 3)]
+    # Document 4 was dropped earlier, and the text under id 3 is not what is left of the untrimmed one.
+    rows = [untrimmed[0], (1, "own line 1"), (2, None), (3, "unrelated"), untrimmed[5], (6, "own line 6"), (None, "x")]
+    kept = drop_near_duplicates(documents(spark, rows), untrimmed=documents(spark, untrimmed))
+    assert_same_rows(kept.select("doc_id"), [(0,), (2,), (3,), (5,), (None,)])
+
+
+def test_filled_in_templates_are_not_compared_and_very_long_texts_count_whole(spark, monkeypatch):
+    chance, compared = random.Random(0), []
+
+    def check_in_blocks(texts, *settings, check=jaccard_join._check_in_blocks, **options):
+        compared.append(texts.count())
+        return check(texts, *settings, **options)
+
+    def filled_in(number):
+        own = chance.sample(range(400), 10)
+        return " ".join(f"own{number}-{place}" if place in own else f"w{place}" for place in range(400))
+
+    monkeypatch.setattr(jaccard_join, "_check_in_blocks", check_in_blocks)
+    rows = [(number, filled_in(number)) for number in range(2000)]
+    long = [" ".join(map(str, range(words))) for words in (100_000, 105_000, 125_000)]
+    docs = documents(spark, [*rows, (2000, rows[7][1] + " end"), *enumerate(long, 3000)])
+    linked = jaccard_components(docs, 3, 0.9).where("doc_id != component_id").drop("n_shingles")
+    assert_same_rows(linked, [(2000, 7), (3001, 3000)])
+    assert compared[0] < 20
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " "), (3, " ")]], ids=["no rows", "no words"])
 def test_nothing_to_link(spark, rows):
     assert_same_rows(jaccard_components(documents(spark, rows)), [(doc_id, 0, doc_id) for doc_id, _ in rows])
