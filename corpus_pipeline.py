@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stages that each work on all the last one kept."""
+"""From raw documents to packed training sequences, in five stages that each work on all the last one kept.
+
+Every stage takes texts whole, however long they are, and gives no rows for no rows. All but the last return
+the columns that they were given, whatever their names, and let nulls in them pass.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +18,20 @@ from rollbook.workspace import materialize_as_table, scratch_tables
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learnt from the labels in `sf_dir`, finds toxic."""
+    """Drop the documents that a model, learnt from the labels in `sf_dir`, finds toxic.
+
+    Only the text counts, so repeated rows stay or go together, with or without an id. A null text is
+    judged as an empty one. A score right at the threshold is toxic.
+    """
     return drop_toxic(docs, ToxicityModel.fit(docs, training_labels(spark, sf_dir)))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete every later copy of a line, alone or in a run, and the documents that this leaves without a word."""
+    """Delete every later copy of a line, alone or in a run, and the documents that this leaves without a word.
+
+    The copy under the smallest id stays. Null and empty texts and rows without an id pass unchanged.
+    Repeated rows are trimmed alike and take nothing from each other.
+    """
     changed, document = F.col("n_removed") > 0, F.col("document")
     kept = remove_repeated_lines(docs, min_lines=1).where(~changed | document["text"].rlike(WORD))
     if "n_chars" in docs.columns:
@@ -29,17 +41,30 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Keep one document of each group of near duplicates: the one with the smallest id, null last, ties by content.
+
+    Line dedup has taken from a near copy just the lines that it shared, which hides the likeness. So documents
+    are compared both as they are and as they stand in `sf_dir`. Null and empty texts all stay, and of other
+    repeated rows one does.
+    """
+    untrimmed = read_corpus_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8, untrimmed=untrimmed)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources have their target weights. Copies keep their `doc_id`."""
+    """Repeat and thin documents until the sources have their target weights. Copies keep their `doc_id`.
+
+    A null source is one of its own, and a null or empty text has size 0. Repeated rows get equally many copies.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, and place its pieces in sequences of 1,024 tokens."""
+    """Tokenize every row, copies included, and place its pieces in sequences of 1,024 tokens.
+
+    A null or empty text is one end token, and a row without an id is packed like any other. Of equally
+    full sequences the oldest gets a piece. Other columns are ignored.
+    """
     return pack_documents(docs, length=1024)
 
 
