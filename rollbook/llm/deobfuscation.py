@@ -27,6 +27,8 @@ VOCABULARY_SLICE_BYTES = 4 << 20
 CHUNK_CHARACTERS = 100_000
 """About how long the tokens of one chunk are together."""
 
+_LONG_TOKEN = 40
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -52,18 +54,21 @@ class CharacterModel:
         return cls(order, materialize_as_table(counted))
 
     def decode(self, tokens: DataFrame, store: Store) -> DataFrame:
-        """Return each distinct `token` with the likeliest `words` behind it, joined by spaces."""
+        """Store each distinct `token` with the likeliest `words` behind it, joined by spaces."""
         order, distinct = self.order, store(tokens.select("token").dropna().distinct())
         characters = distinct.agg(F.sum(F.length("token"))).first()[0] or 0
         chunks = max(characters // CHUNK_CHARACTERS, tokens.sparkSession.sparkContext.defaultParallelism)
-        dealt = distinct.withColumn("chunk", F.pmod(F.xxhash64("token"), chunks).cast("int"))
+        # Tokens that end alike share searches and grams. Long ones go by hash, so that they cannot crowd a chunk.
+        chunk = F.expr(f"IF(length(token) > {_LONG_TOKEN}, pmod(hash(token), {chunks}), spark_partition_id())")
+        dealt = store(distinct.repartitionByRange(chunks, F.reverse("token")).withColumn("chunk", chunk))
 
         def by_chunk(rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
             gathered = rows.repartitionById(chunks, "chunk").groupBy("chunk")
             return gathered.applyInArrow(lambda chunk: work(order, chunk), schema)
 
         known = look_up(by_chunk(dealt, _list_grams, "chunk INT, gram STRING"), self.counts, ["gram"], "inner")
-        return by_chunk(dealt.unionByName(known, allowMissingColumns=True), _decode_chunk, "token STRING, words STRING")
+        informed = dealt.unionByName(known, allowMissingColumns=True)
+        return store(by_chunk(informed, _decode_chunk, "token STRING, words STRING"))
 
 
 def valid_texts(docs: DataFrame) -> DataFrame:
@@ -106,8 +111,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _list_grams(order: int, chunk: pa.Table) -> pa.Table:
     """Return the grams of a chunk's lattices, with the endings to which they back off and the contexts of those."""
-    needed = {gram for token in chunk["token"].to_pylist() for gram in needed_grams(token, order)}
-    whole = pa.array(list(needed), pa.string())
+    whole = pa.array(list(needed_grams(chunk["token"].to_pylist(), order)), pa.string())
     parts = [pc.utf8_slice_codeunits(whole, start, stop) for start in range(order) for stop in (order, -1)]
     grams = pc.unique(pa.chunked_array(parts))
     return pa.table({"chunk": pa.repeat(chunk["chunk"][0], len(grams)), "gram": grams})

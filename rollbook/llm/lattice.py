@@ -9,7 +9,7 @@ A token without a letter has one more reading: as a number or decoration, which
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
 
 # The letters that each digit or symbol is written for. An asterisk masks a vowel.
@@ -53,20 +53,21 @@ _SIGNS = "$@€"
 _FIRST_DOUBT = re.compile(r"[\W\d_]|(.)\1|\Z")
 
 
-def needed_grams(token: str, order: int) -> set[str]:
-    """Return every sequence whose cost the search of a token may ask for."""
-    _, start, rest = _parted(token, order)
-    contexts, grams = {start}, set()
-    for readings in (*lattice(rest, is_letterless(token)), [(END, 0.0)]):
-        following = set()
-        for letter, _ in readings:
-            if not letter:
-                following |= contexts
-                continue
-            for context in contexts:
-                grams.add(gram := context + letter)
-                following.add(START if letter == END else gram[1 - order :])
-        contexts = following
+def needed_grams(tokens: Iterable[str], order: int) -> set[str]:
+    """Return every sequence whose cost the searches of some tokens may ask for."""
+    grams = set()
+    for start, rest in {_parted(token, order)[1:] for token in tokens}:
+        contexts = {start}
+        for readings in (*lattice(rest, is_letterless(start + rest)), [(END, 0.0)]):
+            following = set()
+            for letter, _ in readings:
+                if not letter:
+                    following |= contexts
+                    continue
+                for context in contexts:
+                    grams.add(gram := context + letter)
+                    following.add(START if letter == END else gram[1 - order :])
+            contexts = following
     return grams
 
 
@@ -81,7 +82,7 @@ class Decoder:
 
     def __init__(self, order: int, counts: Mapping[str, int]):
         self._order, self._counts = order, counts
-        self.cost = cache(self._cost)
+        self.cost, self._search = cache(self._cost), cache(self._viterbi)
 
     def _cost(self, gram: str) -> float:
         """Return the cost of the last character of `gram` after the others, backing off to fewer of them."""
@@ -93,9 +94,10 @@ class Decoder:
     def decode(self, token: str) -> str:
         """Return the likeliest words behind a token, joined by spaces."""
         sure, start, rest = _parted(token, self._order)
-        return (sure + self._viterbi(start, rest, is_letterless(token))).strip()
+        return (sure + self._search(start, rest)).strip()
 
-    def _viterbi(self, start: str, token: str, letterless: bool) -> str:
+    def _viterbi(self, start: str, token: str) -> str:
+        letterless = is_letterless(start + token)
         columns = list(lattice(token, letterless))
         wordless_cost = sum(map(_wordless_cost, token, columns)) if letterless else math.inf
         # For each context of the language model: the least cost of reaching it, and that path, last letter first.
