@@ -17,7 +17,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
 
     The result has one row for each of `docs`: the row as struct `document`, with all its columns and
     the shortened `text`, then `n_lines` before, `n_removed`, and the `runs`. A text without runs,
-    null included, stays exactly as it is. Blank lines go only where they lie inside a run.
+    null included, stays exactly as it is. Blank lines go only where they lie inside a run. A very
+    long text is taken whole, and no rows give no rows.
     """
     run = F.struct("first_line", "last_line", "source_doc_id", "source_line")
     runs = repeated_runs(docs, min_lines, min_chars).groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list(run)))

@@ -27,7 +27,8 @@ def plan_mixture(
 
     The result has one row for each of `docs`: the row itself as struct `document`, its `size` in words,
     `source_size`, `target` and `copies`. Null is a source like any other, and a null text has no words.
-    A source without words has rate 0. Repeated rows all count, and get equal numbers of copies.
+    A source without words has rate 0. Repeated rows all count, and get equal numbers of copies. A very long
+    text counts whole and is never cut. Other columns may have any names, and no rows give no rows.
     """
     sized = docs.select(
         F.struct("*").alias("document"),

@@ -48,7 +48,8 @@ def assign_shards(
 
     A document takes the UTF-8 bytes of its text and 8 for its id. A null text is empty, and null is
     a group like any other. Null ids and repeated rows get slots of their own. Groups of one size are
-    taken in the order of their keys. With fewer groups than `shards`, the last shards stay empty.
+    taken in the order of their keys. With fewer groups than `shards`, the last shards stay empty. A very
+    long text is never cut. Other columns are ignored, and no rows give no rows.
     """
     described = docs.select(
         *_group_and_size(group), document_id().alias("doc_id"), F.crc32(whole_text().cast("binary")).alias("text_crc32")
@@ -66,9 +67,13 @@ def write_shards(
 ) -> None:
     """Write the shards of `assign_shards` as Parquet to `<folder>/shard=<n>`. The folder must be new.
 
-    All columns are kept, except for one that is itself named `shard`.
+    All columns are kept. One that is itself named `shard` gets `former_` before its name, until that is free.
     """
-    described = docs.select(*_group_and_size(group), F.struct("*").dropFields("shard").alias("document"))
+    former = "former_shard"
+    while former in map(str.lower, docs.columns):
+        former = f"former_{former}"
+    renamed = [F.col(f"`{name}`").alias(former if name.lower() == "shard" else name) for name in docs.columns]
+    described = docs.select(*_group_and_size(group), F.struct(*renamed).alias("document"))
     with scratch_tables(docs.sparkSession) as store:
         sharded = look_up(described, _shards_of_groups(described, capacity, shards, store), ["group"], "inner")
         sharded.select("document.*", "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)

@@ -1,17 +1,125 @@
 """The corpus queries and the pipeline on the sample tables."""
 
-from collections import Counter
+import hashlib
+import struct
+import zlib
+from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
+import pytest
+import xxhash
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rollbook.llm import queries
 from rollbook.llm.corpus import read_corpus_table
+from rollbook.llm.packing import default_tokenizer
 from rollbook.workspace import materialize_as_table
-from tests.llm.corpora import documents, tangled_rows
-from tests.llm.test_jaccard_join import links
-from tests.support.frames import tuples
+from tests.llm.corpora import documents, tangled_rows, words_of
+from tests.llm.test_jaccard_join import components, links, shingles, smallest_id
+from tests.llm.test_lexical_search import rankings
+from tests.llm.test_license_scan import terms_of
+from tests.llm.test_passages import brute_force, bytes_of
+from tests.support.frames import assert_same_rows, tuples
+
+LICENSE_PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+
+
+@pytest.fixture(scope="module")
+def rows(sample):
+    return [row[:2] for row in sample.rows("documents")]
+
+
+def sha256(content):
+    return hashlib.sha256(content).hexdigest()
+
+
+def test_jaccard_join(spark, sample, rows):
+    groups = components(rows, 3, Fraction("0.9"))
+    expected = [(n, len(shingles(text, 3)), smallest_id(rows, group)) for (n, text), group in zip(rows, groups)]
+    result = queries.jaccard_join(spark, sample.folder)
+    assert_same_rows(result.select("doc_id", "n_shingles", "component_id"), expected)
+
+
+def test_source_mixture(spark, sample):
+    docs, sizes = sample.rows("documents"), Counter()
+    for _, text, _, source, _ in docs:
+        sizes[source] += len(words_of(text))
+    weights, targets = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}, {}
+    while weights:
+        share = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 3 * sizes[source] for source, weight in weights.items() if weight * share > 3 * sizes[source]}
+        targets |= full or {source: weight * share for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+
+    expected = []
+    for doc_id, text, _, source, _ in docs:
+        parts = [struct.pack("<i", 0), struct.pack("<q", doc_id), text.encode()]
+        draw = reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42) / 2**64
+        (whole, fraction), size = divmod(targets[source] / sizes[source], 1), len(words_of(text))
+        expected.append((doc_id, size, sizes[source], float(targets[source]), size * int(whole + (draw < fraction))))
+    mixture = queries.source_mixture(spark, sample.folder)
+    assert_same_rows(mixture.select("doc_id", "size", "source_size", "target", "taken"), expected)
+
+
+def test_suffix_array_dedup(spark, sample, rows):
+    cut = brute_force(rows, bytes_of, 50, within_documents=False)
+    expected = [(n, size, size - len(kept), len(spans.split()), sha256(bytes(kept))) for n, size, spans, kept in cut]
+    result = queries.suffix_array_dedup(spark, sample.folder)
+    assert_same_rows(result.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), expected)
+
+
+def test_substring_dedup(spark, sample, rows):
+    cut = brute_force(rows, words_of, 20, within_documents=True)
+    expected = [(n, size, size - len(kept), sha256(" ".join(kept).encode())) for n, size, _, kept in cut]
+    result = queries.substring_dedup(spark, sample.folder)
+    assert_same_rows(result.select("doc_id", "n_words", "n_removed", "kept_sha256"), expected)
+
+
+def test_balanced_shards(spark, sample, rows):
+    manifest, texts = queries.balanced_shards(spark, sample.folder), dict(rows)
+    described = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in rows]
+    assert_same_rows(manifest.select("doc_id", "size", "text_crc32", "law", "grown_shard"), described)
+    loads, slots, placed = Counter(), Counter(), set()
+    for shard, slot, doc_id, size in sorted(tuples(manifest.select("shard", "slot", "doc_id", "size"))):
+        assert slot == slots[shard]
+        loads[shard], slots[shard] = loads[shard] + size, slot + 1
+        placed.add((texts[doc_id], shard))
+    assert list(loads) == list(range(24)) and max(loads.values()) < 1.02 * min(loads.values())
+    assert len(placed) == len(set(texts.values()))
+
+
+def test_packed_sequences(spark, sample, rows):
+    tokenizer, filled, covered = Tokenizer.from_file(default_tokenizer()), Counter(), defaultdict(list)
+    ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in rows}
+    for piece in queries.packed_sequences(spark, sample.folder).orderBy("offset").collect():
+        places = range(piece.start, piece.start + piece.length)
+        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id], "<u4")[places])
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+        covered[piece.doc_id] += places
+    assert max(filled.values()) <= 1024 and all(sorted(covered[n]) == list(range(len(ids[n]))) for n in ids)
+
+
+def test_license_labels(spark, sample, rows):
+    expected = []
+    for doc_id, text in rows:
+        words, phrases = terms_of(text), LICENSE_PHRASES.items()
+        found = {at: label for at in range(len(words)) for label, own in phrases if words[at : at + len(own)] == own}
+        ends = min(found, default=None), max(found, default=None)
+        expected.append((doc_id, len(words), len(found), *ends, ",".join(sorted(set(found.values())))))
+    result = queries.license_labels(spark, sample.folder)
+    assert_same_rows(result.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"), expected)
+    labelled = tuples(result.where("score > 0 OR labels != '' OR n_base > 0").select("base_labels", "labels", "score"))
+    assert all({*base.split(",")} <= {"", *labels.split(",")} and 0 < score <= 1 for base, labels, score in labelled)
+    assert {("mit", "mit"), ("", "cc-by-nc")} <= {row[:2] for row in labelled}
+
+
+def test_benchmark_matches(spark, sample, rows):
+    found = queries.benchmark_matches(spark, sample.folder).select("item_id", "rank", "doc_id", "score")
+    assert_same_rows(found, rankings(rows, sample.rows("benchmark")))
 
 
 def test_toxicity_on_held_out_labels(spark, sample):
@@ -49,15 +157,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample):
     assert sum(len(row.text) for row in trimmed) < sum(len(row.text) for row in civil)
     assert all(row.n_chars == len(row.text) for row in trimmed)
     assert set(distinct) <= set(trimmed) and not any(links([row[:2] for row in distinct], 5, Fraction("0.8")))
+    survivors = {row.doc_id for row in distinct}
+    assert not any(links([row[:2] for row in raw if row.doc_id in survivors], 5, Fraction("0.8")))
+    assert len(survivors) > 0.97 * len(trimmed)
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) in (2, 3)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
 def test_odd_rows_pass_through_the_pipeline(spark, sample):
     rows = [(doc_id and doc_id + 10_000, text) for doc_id, text in tangled_rows()]
+    rows.append((20_000, "\n".join(f"long line w{number}" for number in range(30_000))))
     *_, mixed, pieces = staged(spark, documents(spark, rows), sample.folder)
     assert len([piece for piece in pieces if piece.piece == 0]) == len(mixed) > 20
-    assert any(row.text is None for row in mixed)
+    assert {None, rows[-1][1]} <= {row.text for row in mixed}
 
 
 def test_the_pipeline_on_empty_tables(spark, sample, tmp_path):

@@ -82,7 +82,8 @@ def test_shards_of_fixed_capacity_are_written_and_read_back_whole(spark, tmp_pat
     write_shards(docs, str(tmp_path / "out"), capacity=9000, group=F.col("source"))
 
     stored = spark.read.parquet(str(tmp_path / "out"))
-    assert_same_rows(stored.drop("shard"), tuples(docs.drop("shard")))
+    assert_same_rows(stored.drop("shard"), tuples(docs))
+    assert "former_shard" in stored.columns
     groups = loads_of((len((text or "").encode()) + 8, source) for (_, text), source in zip(rows, sources))
     written = loads_of(tuples(stored.selectExpr("zeroifnull(octet_length(text)) + 8", "shard")))
     assert written == loads_of(one_at_a_time(groups.values(), 9000))
