@@ -64,15 +64,17 @@ def convert_web_pages(
 ) -> WebRun:
     """Save the records of `(page_id, html)` rows to `csv`, and the pages without any to `not_ready`.
 
-    With no records the CSV still gets its header.
+    With no records the CSV still gets its header. Pages that come from files are set aside with their `read_error`.
 
     Raises:
         PageNotReadyError: `strict` is set and a page has no list item. Nothing has been written by then.
     """
-    items = materialize(list_items(pages.select("page_id", "html"), rules, keep_empty_pages=True))
-    records, not_ready = items.where("item_no IS NOT NULL"), items.where("item_no IS NULL").select("page_id")
+    described = ["page_id", *{READ_ERROR}.intersection(pages.columns)]
+    items = materialize(list_items(pages.select(*described, "html"), rules, keep_empty_pages=True))
+    records = items.where("item_no IS NOT NULL").drop(READ_ERROR)
+    not_ready = items.where("item_no IS NULL").select(*described)
     if strict and (page := not_ready.head()):
-        raise PageNotReadyError(f"No list items on page {page.page_id}")
+        raise PageNotReadyError("No list items on page " + ": ".join(str(fact) for fact in page if fact is not None))
 
     saved = write_minimal_csv(records.select(*rules.field_names), f"{output_folder}/csv")
     run = WebRun(records, replace_table(not_ready.hint("rebalance"), f"{output_folder}/not_ready"), saved)

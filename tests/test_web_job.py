@@ -14,6 +14,7 @@ from rollbook.plans.web_job import (
     scrape_records,
 )
 from rollbook.presets import WEB_DIRECTORY, WEB_FIELDS
+from rollbook.sources.files import NO_SUCH_FILE
 from tests.support import brute_force
 from tests.support.awkward import HTML_PIECES
 from tests.support.frames import assert_same_rows, at, frame, tuples, write_files, written_bytes
@@ -69,11 +70,13 @@ def test_very_deep_nesting(spark):
 def test_a_folder_of_pages_becomes_a_csv(spark, tmp_path):
     loaded = '<ul class="schools-list"><li><a href="/o">École, Oak</a></li><li></li></ul>'.encode()
     folder = write_files(tmp_path / "in", {"a/1.html": loaded, "2.HTM": b"<p>Loading", "3.html": b"", "4.txt": loaded})
+    (tmp_path / "in/5.html").symlink_to(tmp_path / "nowhere")
     run = convert_html_folder(spark, folder, f"{tmp_path}/new/out")
 
     assert run.records_saved == 2
     assert written_bytes(tmp_path / "new/out/csv") == [HEADER + '"École, Oak",/o,,,,,\r\n,,,,,,\r\n'.encode()]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/new/out/not_ready"), [("2.HTM",), ("3.html",)])
+    not_ready = [("2.HTM", None), ("3.html", None), ("5.html", NO_SUCH_FILE)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/new/out/not_ready"), not_ready)
 
 
 def test_without_records_the_header_is_still_written(spark, tmp_path):
