@@ -5,7 +5,7 @@ combinations, so training runs on their counts, however many pairs there are.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,9 +72,10 @@ def train_match_model(compared: DataFrame) -> LogisticRegressionModel:
 
 def score_pairs(compared: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add `score`, the probability of being the same school, and `predicted_same`."""
-    scored = model.transform(compared.withColumn("features", array_to_vector("evidence")))
-    score = vector_to_array("probability")[1]
-    return scored.select(*compared.columns, score.alias("score")).withColumn("predicted_same", F.expr("score >= 0.5"))
+    # The model's own `transform` would ship its session, which fails once that has observed any metrics.
+    terms = (F.col("evidence")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return compared.withColumn("score", score).withColumn("predicted_same", F.expr("score >= 0.5"))
 
 
 def learn_matching(pairs: DataFrame, archive: DataFrame, entries: DataFrame, output_folder: str) -> DataFrame:

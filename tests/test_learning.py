@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rollbook.learning.line_roles import (
@@ -16,7 +18,7 @@ from rollbook.learning.line_roles import (
     predict_roles,
     train_role_model,
 )
-from rollbook.learning.matching import compare_pairs, learn_matching, score_pairs
+from rollbook.learning.matching import compare_pairs, learn_matching, score_pairs, train_match_model
 from rollbook.learning.selectors import extract_with_learned_selectors
 from rollbook.queries import models, printouts
 from rollbook.queries.shared_sql import EXTRACTION
@@ -174,3 +176,12 @@ def test_redesigned_sample_pages_give_every_linked_school(spark, sample):
 
 def test_nothing_is_extracted_where_nothing_is_known(spark, empty):
     assert models.learn_listing_selectors(spark, empty.folder).isEmpty()
+
+
+def test_scores_are_those_of_the_model_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    evidence = "transform(sequence(0, 12), place -> int(pmod(id, place + 2) = 0)) AS evidence"
+    compared = spark.range(30).selectExpr(evidence, "id % 2 = 0 AS same_school")
+    model = train_match_model(compared)
+    for pair in score_pairs(compared, model).collect():
+        assert pair.score == pytest.approx(model.predictProbability(Vectors.dense(pair.evidence))[1])
