@@ -21,7 +21,7 @@ from rollbook.presets import PRINT_FIELDS, PRINT_HEADER, PRINTED_DIRECTORY
 from rollbook.rules import RepairRules, TextRules
 from rollbook.sinks.csv_files import write_ordered_csv_file, write_quoted_csv
 from rollbook.sinks.tables import replace_table
-from rollbook.sources.csv_files import read_csv
+from rollbook.sources.csv_files import read_first_records
 from rollbook.sources.decoding import PageDecoder, decode_errors, decode_files, pdf_pages
 from rollbook.sources.files import file_contents, scan_files
 from rollbook.workspace import materialize, side_by_side
@@ -190,11 +190,9 @@ def save_and_preview(pages: DataFrame, csv_file: str, rows: int = 20) -> DataFra
     """Save all records as one CSV file in source order, load it again and return its first `rows`."""
     records = materialize(extract_records(pages))
     if write_ordered_csv_file(with_print_header(records), csv_file, order=["doc_id", "record_no"]):
-        loaded = read_csv(pages.sparkSession, csv_file, "place").select(*PRINT_HEADER, "place")
-    else:
-        loaded = records.select(*PRINT_FIELDS, "record_no")
-    first = loaded.toDF(*PRINT_FIELDS, "place").orderBy("place").limit(rows)
-    return first.select(F.row_number().over(Window.orderBy("place")).alias("row_no"), *PRINT_FIELDS)
+        loaded = read_first_records(pages.sparkSession, csv_file, rows)
+        return loaded.select("row_no", *PRINT_HEADER).toDF("row_no", *PRINT_FIELDS)
+    return records.select(F.lit(1).alias("row_no"), *PRINT_FIELDS)
 
 
 def quarantine_incomplete(pages: DataFrame, folder: str, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:

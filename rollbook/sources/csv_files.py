@@ -57,6 +57,16 @@ def read_csv(spark: SparkSession, path: str, place: str | None = None, block_byt
     return range_records(ranges).select(columns)
 
 
+def read_first_records(spark: SparkSession, file: str, rows: int) -> DataFrame:
+    """Read only the first `rows` of one file whose records end in LF, with their `row_no` from 1.
+
+    Spark's own reader leaves the cells of such a file unchanged, and reads it from its start until it has enough.
+    """
+    records = spark.read.csv(literal_path(file), header=True, escape='"', multiLine=True, lineSep="\n").fillna("")
+    first = records.withColumn("_position", F.monotonically_increasing_id()).limit(rows)
+    return first.select(F.row_number().over(Window.orderBy("_position")).alias("row_no"), "*").drop("_position")
+
+
 def record_ranges(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut each listed file into ranges of whole records, of about `block_bytes`, and store these.
 
