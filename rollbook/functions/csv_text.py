@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import or_empty, or_null
 
-_UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# The JVM scans a greedy class in a tight loop, and the possessive group around it rules out backtracking.
+_UP_TO_CLOSING_QUOTE = r'(?:[^"]+|"")*+"'
+_UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n))*+"
 _CELL = rf'(?:"{_UP_TO_CLOSING_QUOTE})?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 
 def split_records(text: Column) -> Column:
     """Cut CSV text at the LFs and CRLFs outside quotes, skipping a leading BOM and empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(text, "\\A\ufeff", ""), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(rf"(?:\A\ufeff)?+({_RECORD})"), 1)
 
 
 def first_record(text: Column) -> Column:
