@@ -27,7 +27,10 @@ VOCABULARY_SLICE_BYTES = 4 << 20
 CHUNK_CHARACTERS = 100_000
 """About how long the tokens of one chunk are together."""
 
-_LONG_TOKEN = 40
+# A digit has several readings, so it brings as many grams as this many letters.
+_DIGIT_CHARACTERS = 12
+_HEAVY_CHARACTERS = 40
+_TOKENS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -56,10 +59,11 @@ class CharacterModel:
     def decode(self, tokens: DataFrame, store: Store) -> DataFrame:
         """Store each distinct `token` with the likeliest `words` behind it, joined by spaces."""
         order, distinct = self.order, store(tokens.select("token").dropna().distinct())
-        characters = distinct.agg(F.sum(F.length("token"))).first()[0] or 0
+        weight = F.length("token") + (_DIGIT_CHARACTERS - 1) * F.regexp_count("token", F.lit("[0-9]")).cast("long")
+        characters = distinct.agg(F.sum(weight)).first()[0] or 0
         chunks = max(characters // CHUNK_CHARACTERS, tokens.sparkSession.sparkContext.defaultParallelism)
-        # Tokens that end alike share searches and grams. Long ones go by hash, so that they cannot crowd a chunk.
-        chunk = F.expr(f"IF(length(token) > {_LONG_TOKEN}, pmod(hash(token), {chunks}), spark_partition_id())")
+        # Tokens that end alike share searches and grams. Heavy ones go by hash, so that they cannot crowd a chunk.
+        chunk = F.when(weight > _HEAVY_CHARACTERS, F.pmod(F.hash("token"), chunks)).otherwise(F.spark_partition_id())
         dealt = store(distinct.repartitionByRange(chunks, F.reverse("token")).withColumn("chunk", chunk))
 
         def by_chunk(rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -111,9 +115,13 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _list_grams(order: int, chunk: pa.Table) -> pa.Table:
     """Return the grams of a chunk's lattices, with the endings to which they back off and the contexts of those."""
-    whole = pa.array(list(needed_grams(chunk["token"].to_pylist(), order)), pa.string())
-    parts = [pc.utf8_slice_codeunits(whole, start, stop) for start in range(order) for stop in (order, -1)]
-    grams = pc.unique(pa.chunked_array(parts))
+    tokens = sorted(chunk["token"].to_pylist(), key=lambda token: token[::-1])
+    lots = (needed_grams(tokens[at : at + _TOKENS_AT_ONCE], order) for at in range(0, len(tokens), _TOKENS_AT_ONCE))
+    levels = [pc.unique(pa.chunked_array([pa.array(list(lot), pa.string()) for lot in lots]))]
+    for _ in range(order):
+        shorter = [pc.utf8_slice_codeunits(levels[-1], *kept) for kept in ((1, order), (0, -1))]
+        levels.append(pc.unique(pa.chunked_array(shorter)))
+    grams = pc.unique(pa.chunked_array(levels))
     return pa.table({"chunk": pa.repeat(chunk["chunk"][0], len(grams)), "gram": grams})
 
 
