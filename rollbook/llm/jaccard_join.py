@@ -217,8 +217,8 @@ def _still_hopeful(checked: DataFrame, scheme: PartEnum) -> DataFrame:
 def _check_in_blocks(checked: DataFrame, scheme: PartEnum, block_shingles: int, spanning: bool) -> DataFrame:
     """Return links `(a, b, similarity)` among all candidates but those that follow the same pivot.
 
-    A *camp* is either the followers of a pivot or its other texts. A text visits a camp, which may be
-    its own, only if it shares a signature with it, and then meets each of its blocks.
+    A *camp* is either the followers of a pivot or its other texts. A text visits those of its own pivot
+    that it is not connected to, and others only if it shares a signature with them. It meets each of their blocks.
     """
     texts = checked.withColumn("camp", F.struct("pivot", "follows"))
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
@@ -226,8 +226,10 @@ def _check_in_blocks(checked: DataFrame, scheme: PartEnum, block_shingles: int,
 
     members = texts.select("node", "camp", F.explode("signatures").alias("key"))
     met = members.join(members.selectExpr("key", "camp AS host").distinct(), "key")
-    visits = met.where("camp != host OR NOT camp.follows").select("node", "camp", "host").distinct()
-    visits = look_up(look_up(visits, camps, ["camp"]), camps.toDF("host", "host_blocks"), ["host"])
+    abroad = met.where("camp.pivot != host.pivot").select("node", "camp", "host").distinct()
+    at_home = texts.selectExpr("node", "camp", "explode(IF(follows, array(false), array(false, true))) AS follows")
+    visits = abroad.union(at_home.select("node", "camp", F.struct("camp.pivot", "follows")))
+    visits = look_up(look_up(visits, camps, ["camp"]), camps.toDF("host", "host_blocks"), ["host"], "inner")
     tiles = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1))).selectExpr(
         "node",
         "sort_array(array(struct(camp, pmod(xxhash64(node), blocks) AS block), struct(host AS camp, block))) AS tile",
