@@ -1,47 +1,39 @@
-"""CSV text as column expressions, for the cases that Spark's CSV source cannot cover."""
+"""CSV text as column expressions, for the cases that Spark's CSV source cannot cover.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from rollbook.functions.text import or_empty, or_null
-
-# The JVM scans a greedy class in a tight loop, and the possessive group around it rules out backtracking.
-_UP_TO_CLOSING_QUOTE = r'(?:[^"]+|"")*+"'
-_UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n))*+"
-_CELL = rf'(?:"{_UP_TO_CLOSING_QUOTE})?+{_UNQUOTED}'
-_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+CSV is read from the bytes of whole lines in UTF-8. A byte order mark is skipped if these lines open their file.
+"""
 
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-def split_records(text: Column) -> Column:
-    """Cut CSV text at the LFs and CRLFs outside quotes, skipping a leading BOM and empty lines."""
-    return F.regexp_extract_all(text, F.lit(rf"(?:\A\ufeff)?+({_RECORD})"), 1)
-
+from rollbook.functions.text import or_empty
+from rollbook.jvm import java_object, java_schema
 
-def first_record(text: Column) -> Column:
-    """Return the first of the `split_records`, without looking at the others; null if there is none."""
-    return or_null(F.regexp_extract(text, rf"\A\ufeff?+(?:\r?\n)*+({_RECORD})", 1))
+_ALL_RECORDS = 2**31 - 1
+_SUMMARY = "quotes INT, restarts BOOLEAN, rest INT, has_text BOOLEAN"
 
 
-def rest_of_open_record(text: Column) -> Column:
-    """For text that begins inside quotes, return the rest of that record with its line end; `''` if it goes on."""
-    closed_cell = rf'(?:"{_UP_TO_CLOSING_QUOTE}|(?!")){_UNQUOTED}'
-    return F.regexp_extract(text, rf"\A{_UP_TO_CLOSING_QUOTE}{_UNQUOTED}(?:,{closed_cell})*+\r?\n", 0)
+def parse_records(spark: SparkSession, lines: Column, opens_file: Column | bool = True) -> Column:
+    """Return the cells of each record. Records end at an LF or CRLF outside quotes; null and empty lines hold none.
 
+    Malformed UTF-8 becomes U+FFFD. A cell with an unclosed quote, or with text after the closing one, stays as written.
+    """
+    return Column(java_object(spark, "CsvScanner").records(lines._jc, F.lit(opens_file)._jc, _ALL_RECORDS))
 
-def after_last_closing_quote(lines: Column) -> Column:
-    """Drop whole lines of CSV up to the last odd run of quotes that cannot open a cell, if they have one."""
-    return F.regexp_replace(lines, r'(?s)\A.*[^,\n"](?:"")*+"', "")
 
+def first_record(spark: SparkSession, lines: Column, opens_file: Column | bool = True) -> Column:
+    """Return the first of the `parse_records`, without looking at the others; null if there is none."""
+    return F.get(Column(java_object(spark, "CsvScanner").records(lines._jc, F.lit(opens_file)._jc, 1)), 0)
 
-def split_cells(record: Column) -> Column:
-    """Cut one record into its cells, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
 
+def quote_summary(spark: SparkSession, lines: Column, opens_file: Column | bool = True) -> Column:
+    """Sum up lines of which it is not known yet whether they start inside quotes.
 
-def unquote(cell: Column) -> Column:
-    """Return the value of a cell from `split_cells`."""
-    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    The count of `quotes` `restarts` after each odd run of them that cannot open a cell. Should the lines start inside
+    quotes, that record ends after `rest` bytes, or not here if that is 0. `has_text` is false if all are empty.
+    """
+    scanner = java_object(spark, "CsvScanner")
+    return Column(scanner.summary(lines._jc, F.lit(opens_file)._jc, java_schema(spark, _SUMMARY)))
 
 
 def quoted_record(values: list[Column]) -> Column:

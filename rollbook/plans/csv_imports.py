@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.csv_text import split_cells
 from rollbook.functions.text import first_match
 from rollbook.presets import COMMON_FIELDS, PRINT_FIELDS, PRINT_HEADER, WEB_TO_COMMON
 from rollbook.sinks.tables import replace_table
@@ -42,7 +41,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     """Return the data records of `(path, content)` rows under the common field names. Absent cells are `''`."""
     known = split_csv_files(files.select("path", "content")).select("*", _layout())
     known = known.where(F.col("layout").isin(*LAYOUTS)).select("path", "layout", _positions(), "records")
-    return _common_fields(known.withColumn("row", F.explode("records")).withColumn("cells", split_cells(F.col("row"))))
+    return _common_fields(known.withColumn("cells", F.explode("records")))
 
 
 def audit_csv_files(files: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def audit_csv_files(files: DataFrame) -> DataFrame:
     def per_layout(measure) -> Column:
         return first_match((F.col("layout") == layout, measure(list(names))) for layout, names in LAYOUTS.items())
 
-    ragged = F.filter("records", lambda record: F.size(split_cells(record)) != F.size("header"))
+    ragged = F.filter("records", lambda record: F.size(record) != F.size("header"))
     return split_csv_files(files.select("path", "content")).select("*", _layout()).select(
         "path",
         "layout",

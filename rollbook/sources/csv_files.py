@@ -14,14 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import literal_path
-from rollbook.functions.csv_text import (
-    after_last_closing_quote,
-    first_record,
-    rest_of_open_record,
-    split_cells,
-    split_records,
-    unquote,
-)
+from rollbook.functions.csv_text import first_record, parse_records, quote_summary
 from rollbook.functions.text import or_empty
 from rollbook.operators.partitioning import shuffle_partitions
 from rollbook.sources.files import READ_ERROR, deal_out, list_files, read_lines
@@ -92,7 +85,7 @@ def record_ranges(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
         }
     )
     opened = ranges.withColumn("lines", F.when(F.col("opens_file"), _lines_of_range(listing.sparkSession)))
-    header = F.transform(split_cells(first_record(_text_of_range())), unquote)
+    header = first_record(listing.sparkSession, F.col("lines.content"), F.col("start") == 0)
     located = ["root", "path", "start", "length", "opens_file"]
     opened = opened.select(*located, header.alias("header"), F.ifnull("error", "lines.error").alias(READ_ERROR))
     shared = [F.max(name).over(whole_file).alias(name) for name in ("header", READ_ERROR)]
@@ -100,10 +93,9 @@ def record_ranges(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 
 def _block_reports(listing: DataFrame, block_bytes: int) -> DataFrame:
-    """Sum up the lines that begin in each block. A file of one block starts outside quotes, and is not read here.
+    """Return the `quote_summary` of the lines that begin in each block, and the `offset` at which they lie.
 
-    They lie at `offset`. If the count of `quotes` `restarts` among them, it is the count since then.
-    Should they start inside quotes, that record ends after `rest` bytes, or not here if that is 0.
+    A file of one block starts outside quotes, and is not read here.
     """
     spark, block = listing.sparkSession, F.col("block")
     blocks = listing.withColumn("block", F.expr(f"explode(sequence(0L, greatest(length - 1, 0L), {block_bytes}L))"))
@@ -111,21 +103,9 @@ def _block_reports(listing: DataFrame, block_bytes: int) -> DataFrame:
     read = blocks.repartition(shuffle_partitions(spark), "path", "block")
     read = read.withColumn("lines", F.when(F.col("length") > block_bytes, lines))
 
-    # Latin-1 gives one character for each byte, and a byte order mark counts as three empty lines.
-    text = F.decode("lines.content", "ISO-8859-1")
-    read = read.withColumn("text", F.when(block == 0, F.regexp_replace(text, r"\Aï»¿", "\n\n\n")).otherwise(text))
-    reports = read.withColumn("counted", after_last_closing_quote(F.col("text"))).select(
-        "root",
-        "path",
-        "length",
-        "block",
-        "lines.error",
-        F.ifnull("lines.offset", block).alias("offset"),
-        F.expr("""octet_length(counted) - octet_length(replace(counted, '"')) AS quotes"""),
-        F.expr("octet_length(counted) < octet_length(text) AS restarts"),
-        F.length(rest_of_open_record(F.col("text"))).alias("rest"),
-        F.col("text").rlike(r"[^\r\n]|\r(?!\n)").alias("has_text"),
-    )
+    summary = F.inline(F.array(quote_summary(spark, F.col("lines.content"), block == 0)))
+    offset = F.ifnull("lines.offset", block).alias("offset")
+    reports = read.select("root", "path", "length", "block", "lines.error", offset, summary)
     # The reports are tiny, but each file's header is read behind this shuffle, so it must not shrink to one task.
     return reports.repartition(shuffle_partitions(spark), "path")
 
@@ -140,34 +120,26 @@ def range_records(ranges: DataFrame, *kept: str) -> DataFrame:
     dealt = deal_out(ranges.select("root", "length", *located), "start")
     read = dealt.withColumn("lines", _lines_of_range(ranges.sparkSession))
     read = read.where("assert_true(lines.error IS NULL, concat('Cannot read ', path, ': ', lines.error)) IS NULL")
-    records = read.select(*located, F.posexplode(split_records(_text_of_range())).alias("index", "record"))
-    data = records.where("index > 0 OR NOT opens_file")
-    return data.select("path", "start", "index", *kept, split_cells(F.col("record")).alias("cells"))
+    parsed = parse_records(ranges.sparkSession, F.col("lines.content"), F.col("start") == 0)
+    records = read.select(*located, F.posexplode(parsed).alias("index", "cells"))
+    return records.where("index > 0 OR NOT opens_file").select("path", "start", "index", *kept, "cells")
 
 
 def cell(index: Column | int) -> Column:
     """Return the value at `index`, from 0, of a row of `range_records`; `''` if there is none."""
-    return or_empty(unquote(F.get("cells", index)))
+    return or_empty(F.get("cells", index))
 
 
 def _lines_of_range(spark: SparkSession) -> Column:
     return read_lines(spark, F.concat("root", "path"), F.col("start"), F.col("start") + F.col("length"))
 
 
-def _text_of_range() -> Column:
-    """Decode column `lines`. The empty line before a later range keeps a U+FEFF from passing for a byte order mark."""
-    return F.expr("IF(start = 0, '', chr(10)) || make_valid_utf8(CAST(lines.content AS STRING))")
-
-
 def split_csv_files(files: DataFrame) -> DataFrame:
-    """Add to each packed file its `header` cells, null if it has no record, and its unsplit data `records`."""
-    records = split_records(F.expr("make_valid_utf8(coalesce(CAST(content AS STRING), ''))"))
+    """Add to each packed file its `header` cells, null if it has no record, and the cells of its data `records`."""
+    records = parse_records(files.sparkSession, F.col("content"))
     # The generator keeps later filters from cutting the file up again.
     return files.withColumn("records", F.explode(F.array(records))).withColumns(
-        {
-            "header": F.transform(split_cells(F.get("records", 0)), unquote),
-            "records": F.expr("slice(records, 2, size(records))"),
-        }
+        {"header": F.get("records", 0), "records": F.expr("slice(records, 2, size(records))")}
     )
 
 

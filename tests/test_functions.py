@@ -85,20 +85,39 @@ def test_links_resolve_as_the_algorithm_of_the_rfc_does(spark, base, values):
     assert found == [brute_force.resolve_link(base, link)[0] for link in values]
 
 
+def parsed_csv(spark, contents, opens_file=True):
+    files = frame(spark, [(content,) for content in contents], "content BINARY")
+    return [records for (records,) in files.select(csv_text.parse_records(spark, files.content, opens_file)).collect()]
+
+
 @settings(max_examples=8)
 @given(CSV_ROWS, st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), st.sampled_from(["\n", "\r\n"]))
 def test_csv_text_splits_back_into_its_cells(spark, rows, quoting, line_end):
     written = io.StringIO()
     csv.writer(written, quoting=quoting, lineterminator=line_end).writerows(rows)
+    assert parsed_csv(spark, [written.getvalue().encode()]) == [rows]
 
-    def cells(content):
-        records = csv_text.split_records(content)
-        return F.transform(records, lambda record: F.transform(csv_text.split_cells(record), csv_text.unquote))
 
-    assert evaluate(spark, cells, [written.getvalue()]) == [rows]
+def test_a_huge_cell_does_not_overflow_the_stack(spark):
+    [[cells]] = parsed_csv(spark, [b'"' + b'a""\n' * 200_000 + b'"' + b",x" * 100_000])
+    assert cells == ['a"\n' * 200_000, *"x" * 100_000]
 
 
-def test_a_huge_cell_does_not_overflow_the_stack(spark):
-    content = '"' + 'a""\n' * 200_000 + '"' + ",x" * 100_000
-    [cells] = evaluate(spark, lambda value: csv_text.split_cells(csv_text.split_records(value)[0]), [content])
-    assert len(cells) == 100_001
+def test_malformed_csv_loses_no_text_and_no_later_record(spark):
+    # These files are corrupted on purpose.
+    examples = {
+        b'a,"never closed\nb,c': [["a", '"never closed'], ["b", "c"]],
+        b'"a,b"tail,"\n': [['"a,b"tail', '"']],
+        b"a\rb,\r\r\n\r\n,": [["a\rb", "\r"], ["", ""]],
+        b'\xe2\x82,"\xf0"\n\xff': [["\ufffd", "\ufffd"], ["\ufffd"]],
+        b"\xef\xbb\xbf\r\n": [],
+        b"": [],
+        None: [],
+    }
+    assert parsed_csv(spark, examples) == list(examples.values())
+
+
+def test_a_byte_order_mark_is_text_unless_it_opens_the_file(spark):
+    marked = ["\ufeffa\n\ufeffb".encode()]
+    assert parsed_csv(spark, marked) == [[["a"], ["\ufeffb"]]]
+    assert parsed_csv(spark, marked, opens_file=False) == [[["\ufeffa"], ["\ufeffb"]]]
