@@ -4,9 +4,11 @@ An edit spoils at most one of the chunks into which a name is cut. So of any `r
 candidate within `r` edits holds one whole, at nearly the same place. Each name looks up its rarest
 chunks in an index of the candidates' substrings. The radius grows from pass to pass, but never
 beyond the best distance that the name has met, and a name whose best lies within the radius is
-settled. A name too short for that many chunks looks candidates up by their length instead.
+settled and takes no further part. A name too short for that many chunks looks candidates up by their length instead.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from rollbook.workspace import Store, materialize_as_table, scratch_tables
 _RADII = (2, 6, 2**30)
 _LONG_CHUNK, _SHORT_CHUNK = 5, 3
 _LENGTH_BAND = 4
+_PENDING = "(best.distance > searched) IS TRUE"
 
 
 def nearest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -38,9 +41,15 @@ def nearest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
             "0 AS searched",
             "1L AS compared",
         )
+        settled = []
         for radius in _RADII:
-            searches = _widen(store(searches), index, radius, store)
-        return materialize_as_table(searches.select("group", "name", "best.*", "compared"))
+            searches = store(searches)
+            if searches.where(_PENDING).isEmpty():
+                break
+            settled.append(searches.where(f"NOT ({_PENDING})"))
+            searches = _widen(searches.where(_PENDING), index, radius, store)
+        everything = reduce(DataFrame.unionByName, settled, searches)
+        return materialize_as_table(everything.select("group", "name", "best.*", "compared"))
 
 
 def _index(candidates: DataFrame) -> DataFrame:
@@ -57,8 +66,8 @@ def _index(candidates: DataFrame) -> DataFrame:
 
 
 def _widen(searches: DataFrame, index: DataFrame, radius: int, store: Store) -> DataFrame:
-    """Measure the candidates that may lie within `radius` of each name that is not yet settled."""
-    pending = searches.where("best.distance > searched").selectExpr(
+    """Measure the candidates that may lie within `radius` of each name."""
+    pending = searches.selectExpr(
         "group", "name", "best.distance AS bound", f"least(best.distance, {radius}) AS radius"
     )
     probes = store(_probes(pending, index))
