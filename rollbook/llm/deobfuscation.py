@@ -7,6 +7,7 @@ and a join brings each chunk the counts that its lattices need.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Words, text_slices
+from rollbook.llm.arrays import Words, bytes_of, text_slices
 from rollbook.llm.corpus import document_id, whole_text
-from rollbook.llm.doubtful_tokens import SplitWords, Tokens, bare
+from rollbook.llm.doubtful_tokens import SplitWords, Tokens, bare, has_run
 from rollbook.llm.lattice import END, START, Decoder, needed_grams
 from rollbook.operators.partitioning import look_up
 from rollbook.workspace import Store, materialize_as_table, scratch_tables
@@ -46,12 +47,8 @@ class CharacterModel:
         """Count over all words of all documents, and keep every count in the shared folder."""
         if order < 2:
             raise ValueError("order must be at least 2.")
-        words = valid_texts(docs).select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
-        words = words.groupBy("word").agg(F.sum("count").alias("count"))
-        plain = words.where(F.col("word").rlike(r"^\p{L}+$") & ~F.col("word").rlike(r"(.)\1\1"))
-        letters = plain.select("count", F.split(F.concat(F.lit(START), "word", F.lit(END)), "").alias("letters"))
-        longest = letters.selectExpr("*", "explode(sequence(1, size(letters))) AS start")
-        longest = longest.groupBy(F.array_join(F.slice("letters", "start", order), "").alias("longest"))
+        texts = valid_texts(docs).select("text")
+        longest = texts.mapInArrow(partial(_count_longest, order), "longest STRING, count BIGINT").groupBy("longest")
         grams = longest.agg(F.sum("count").alias("count")).selectExpr("*", "explode(sequence(0, length(longest))) AS n")
         counted = grams.groupBy(F.left("longest", "n").alias("gram")).agg(F.sum("count").alias("count"))
         return cls(order, materialize_as_table(counted))
@@ -106,11 +103,39 @@ def restore_texts(docs: DataFrame, model: CharacterModel, watched: Sequence[str]
         return materialize_as_table(decoded.groupBy("row", "doc_id").agg(text).drop("row"))
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_longest(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the longest gram at each character of each undisguised word. They are far fewer than the words."""
     for rows in text_slices(batches, 2 * VOCABULARY_SLICE_BYTES):
         tokens, counts = Words.of(rows["text"]).words.value_counts().flatten()
-        words = bare(tokens).dictionary_encode()
-        yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices, counts).astype(np.int64)})
+        words, counts = _added_up(bare(tokens), counts.to_numpy())
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & ~has_run(words, 3)
+        if is_plain.any():
+            yield pa.record_batch(_longest_grams(words.filter(is_plain), counts[is_plain], order))
+
+
+def _longest_grams(words: pa.Array, counts: np.ndarray, order: int) -> dict:
+    # The padding keeps a gram from reaching the next word. Grams that start within it count for nothing.
+    padded = pc.binary_join_element_wise(START, words, END * order, "")
+    values, lengths = bytes_of(padded)[0], pc.utf8_length(padded).to_numpy()
+    weights = np.repeat(counts, lengths)
+    weights[np.cumsum(lengths)[:, None] - np.arange(1, order)] = 0
+    character_bounds = np.append(np.flatnonzero(values >> 6 != 0b10), len(values))
+
+    # Grams that start `order` characters apart lie end to end, so they are strings without being copied.
+    grams, their_weights = [], []
+    for first in range(order):
+        bounds = character_bounds[first::order].astype(np.int32)
+        grams.append(pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(values)))
+        their_weights.append(weights[first::order][: len(bounds) - 1])
+    distinct, totals = _added_up(pa.concat_arrays(grams), np.concatenate(their_weights))
+    return {"longest": pc.replace_substring_regex(distinct, f"{END}+", END), "count": totals}
+
+
+def _added_up(texts: pa.Array, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Return the distinct texts whose counts add up to more than 0, and those sums."""
+    encoded = texts.dictionary_encode()
+    totals = np.bincount(encoded.indices.to_numpy(), counts).astype(np.int64)
+    return encoded.dictionary.filter(totals > 0), totals[totals > 0]
 
 
 def _list_grams(order: int, chunk: pa.Table) -> pa.Table:

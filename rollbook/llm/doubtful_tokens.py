@@ -113,7 +113,7 @@ class Tokens:
             uses[members[firsts]] = len(distinct) + np.arange(len(joined))
             distinct, (uses, bounds) = pa.concat_arrays([distinct, joined]), _without(uses, bounds, suspect)
         is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
-        return cls(distinct, ~is_plain | _has_double(distinct), uses, bounds)
+        return cls(distinct, ~is_plain | has_run(distinct, 2), uses, bounds)
 
     def doubts(self) -> pa.ListArray:
         """Return the doubtful tokens of each text."""
@@ -140,10 +140,11 @@ def _close_up(text: str) -> str:
     return _SPACED_OUT.sub(lambda run: " " + "_".join(run[0].split()), " " + text.replace("\n", " "))
 
 
-def _has_double(tokens: pa.Array) -> np.ndarray:
-    """Tell for each token whether a character follows itself."""
+def has_run(tokens: pa.Array, length: int) -> np.ndarray:
+    """Tell for each token whether it has `length` equal characters in a row, spaces aside."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
-    characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    characters = np.frombuffer((joined + " " * length).encode("utf-32-le"), np.uint32)
+    windows = np.lib.stride_tricks.sliding_window_view(characters, length).T
+    starts = np.flatnonzero((windows[0] != ord(" ")) & np.all([later == windows[0] for later in windows[1:]], axis=0))
     ends = np.cumsum(pc.utf8_length(tokens).to_numpy() + 1)
-    doubled = np.searchsorted(ends, np.flatnonzero(characters[1:] == characters[:-1]), side="right")
-    return np.bincount(doubled, minlength=len(tokens)) > 0
+    return np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(tokens)) > 0

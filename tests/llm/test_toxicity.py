@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from collections import Counter
 from itertools import product
 
 import pyarrow as pa
@@ -59,6 +61,17 @@ def test_the_character_model_counts_every_word(spark):
     assert dict(tuples(model.counts)) == {"": 11, "<": 3, " ": 3, "a": 2, "b": 3, "<a": 2, "ab": 2, "<b": 1, "b ": 3}
 
 
+@pytest.mark.parametrize("order", [3, 5])
+def test_the_counts_equal_those_of_every_substring(spark, order):
+    chance, expected = random.Random(order), Counter()
+    texts = ["".join(chance.choices("abé語𐐨4  ", k=length)) for length in [0, 1, 2, 50, 2000]] + ["ab" * 5000, "1 ..."]
+    for word in " ".join(texts).split():
+        if word.isalpha() and not re.search(r"(.)\1\1", word):
+            longest = [f"{START}{word}{END}"[start : start + order] for start in range(len(word) + 2)]
+            expected.update(gram[:length] for gram in longest for length in range(len(gram) + 1))
+    assert dict(tuples(CharacterModel.fit(documents(spark, list(enumerate(texts))), order).counts)) == expected
+
+
 def test_rare_words_are_decoded_by_their_own_counts_on_a_store_that_only_spark_reads(spark, mount, monkeypatch):
     monkeypatch.setattr("rollbook.workspace.shared_folder", lambda _: mount)
     chance = random.Random(0)
