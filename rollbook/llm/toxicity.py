@@ -20,7 +20,7 @@ from rollbook.llm.arrays import Words, bounds_of, lists_by_owner, text_slices
 from rollbook.llm.corpus import document_id, whole_text
 from rollbook.llm.deobfuscation import VOCABULARY_SLICE_BYTES, CharacterModel, restore_texts, valid_texts
 from rollbook.llm.doubtful_tokens import SplitWords, Tokens
-from rollbook.operators.partitioning import look_up
+from rollbook.operators.partitioning import look_up, look_up_batch
 from rollbook.workspace import materialize_as_table, scratch_tables
 
 THRESHOLD = 0.5
@@ -107,7 +107,8 @@ def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         doubts = weighed.select("row", F.explode("doubts").alias("token"))
         decoded = model.characters.decode(doubts, store)
         changes = decoded.mapInArrow(partial(_weigh_tokens, model.lexicon), "token STRING, n_words LONG, evidence LONG")
-        parts = look_up(doubts, changes, ["token"], "inner").unionByName(weighed, allowMissingColumns=True)
+        # Few tokens change anything. While these measure little, their many uses need no shuffle to meet them.
+        parts = look_up_batch(doubts, store(changes), ["token"]).unionByName(weighed, allowMissingColumns=True)
 
         density = F.sum("evidence") * _WEIGHT_UNIT * 100 / (F.sum("n_words") + _SMOOTHING_WORDS)
         score = (1 / (1 + F.exp(-density - model.bias))).alias("score")
