@@ -163,17 +163,28 @@ def _telling_stems(sample: DataFrame) -> list[str]:
     base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     lengths = ", ".join(f"left(word || ' ', {length})" for length in _STEM_LENGTHS)
     stems = f"array_distinct(flatten(transform(array_distinct(split(text, ' ')), word -> array({lengths}))))"
-    counted = sample.selectExpr("toxic", f"explode({stems}) AS stem").groupBy("stem")
-    counted = counted.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    in_toxic = sample.where("toxic").selectExpr(f"explode({stems}) AS stem").groupBy("stem").count()
+    toxic = dict(in_toxic.where("count > 1").collect())
+    clean = _holder_counts(sample.where("NOT toxic"), list(toxic))
 
-    toxic, clean = F.col("toxic"), F.col("clean")
-    telling = counted.where((toxic > 1) & (toxic * (1 - base_rate) >= clean * base_rate * _LEAST_ODDS_RATIO))
-    marks = dict(telling.select("stem", "toxic").collect())
+    needed = base_rate * _LEAST_ODDS_RATIO
+    marks = {stem: count for stem, count in toxic.items() if count * (1 - base_rate) >= clean.get(stem, 0) * needed}
     # Where a longer stem marks the same toxic documents, the shorter one could only add false alarms.
     vague = {stem[:length] for stem in marks for length in range(len(stem)) if marks.get(stem[:length]) == marks[stem]}
     return sorted(marks.keys() - vague)
 
 
+def _holder_counts(sample: DataFrame, stems: Sequence[str]) -> dict[str, int]:
+    """Return how many texts hold each of the `stems` that occurs."""
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            yield pa.record_batch([*np.unique(_densities(rows["text"], stems)[1], return_counts=True)], ["stem", "n"])
+
+    totals = sample.select("text").mapInArrow(counted, "stem INT, n BIGINT").groupBy("stem").sum("n")
+    return {stems[number]: holders for number, holders in totals.collect()}
+
+
 def _examples(sample: DataFrame, stems: Sequence[str]) -> pa.Table:
     """Collect the label and the stem densities of each sampled document."""
 
