@@ -1,7 +1,6 @@
 """Run a Python generator over one column, in Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -10,26 +9,71 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 4096
+_BYTES_PER_BATCH = 8 << 20
+# About what Python takes for a number, or for a string or list without its contents.
+_OBJECT_BYTES = 40
 
 
 def expand_rows(rows: DataFrame, payload: str, expand: Callable[[Any], Iterable[tuple]], columns: str) -> DataFrame:
     """Replace `payload` by the `columns`, given as DDL, of each tuple that `expand` yields for it.
 
     The other columns are repeated without becoming Python objects. Spark cannot prune columns
-    through this step, so select what is needed first.
+    through this step, so select what is needed first. A task holds only a few megabytes of tuples
+    at a time, or a single one if that is larger.
     """
     added = StructType.fromDDL(columns)
     added_fields = list(to_arrow_schema(added))
     kept = [field for field in rows.schema if field.name != payload]
+    weigh = _weigher(pa.struct([pa.field("source", pa.int64()), *added_fields]))
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others = batch.drop_columns([payload])
             produced = ((index, *row) for index, cell in enumerate(batch[payload]) for row in expand(cell.as_py()))
-            while chunk := list(islice(produced, _ROWS_PER_BATCH)):
+            for chunk in _chunks(produced, weigh):
                 sources, *values = zip(*chunk)
                 arrays = [column.take(pa.array(sources)) for column in others.columns]
                 arrays += [pa.array(cells, field.type) for cells, field in zip(values, added_fields)]
                 yield pa.record_batch(arrays, names=[*others.schema.names, *added.names])
 
     return rows.mapInArrow(expand_batches, StructType([*kept, *added]))
+
+
+def _chunks(rows: Iterable[tuple], weigh: Callable[[tuple], int]) -> Iterator[list[tuple]]:
+    """Gather rows until their number or their bytes fill a batch."""
+    chunk, held = [], 0
+    for row in rows:
+        chunk.append(row)
+        held += weigh(row)
+        if len(chunk) == _ROWS_PER_BATCH or held >= _BYTES_PER_BATCH:
+            yield chunk
+            chunk, held = [], 0
+    if chunk:
+        yield chunk
+
+
+def _weigher(kind: pa.DataType) -> Callable[[Any], int]:
+    """Return a function that tells about how many bytes a Python value takes, for a type whose size varies."""
+    if pa.types.is_struct(kind):
+        fixed = _OBJECT_BYTES * (1 + kind.num_fields)
+        parts = [(at, part.name, _weigher(part.type)) for at, part in enumerate(kind) if _varies(part.type)]
+
+        def weigh_struct(value: tuple | dict | None) -> int:
+            total, is_named = fixed, isinstance(value, dict)
+            for at, name, weigh_part in parts if value else ():
+                total += weigh_part(value.get(name) if is_named else value[at])
+            return total
+
+        return weigh_struct
+    if pa.types.is_map(kind):
+        weigh_entry = _weigher(pa.struct([kind.key_field, kind.item_field]))
+        return lambda value: sum(map(weigh_entry, value.items() if isinstance(value, dict) else value or ()))
+    if pa.types.is_list(kind) and _varies(kind.value_type):
+        weigh_element = _weigher(kind.value_type)
+        return lambda value: 0 if value is None else sum(map(weigh_element, value))
+    unit = _OBJECT_BYTES if pa.types.is_list(kind) else 1
+    return lambda value: 0 if value is None else unit * len(value)
+
+
+def _varies(kind: pa.DataType) -> bool:
+    return pa.types.is_nested(kind) or kind in (pa.string(), pa.binary())
