@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.partitioning import look_up
+from rollbook.operators.partitioning import look_up, spread
 
 DRAWING_TYPE = """STRUCT<used: ARRAY<STRUCT<font: BINARY, code: INT, default_width: DOUBLE>>,
     shown: ARRAY<STRUCT<line: INT, glyphs: ARRAY<INT>, x: DOUBLE, y: DOUBLE, slope: DOUBLE, size: DOUBLE,
@@ -15,24 +15,25 @@ is as wide as its glyphs times `scale`, and `spacing` more. All lengths are in p
 """
 
 
-def placed_runs(pages: DataFrame, fonts: DataFrame, page: str) -> DataFrame:
+def placed_runs(pages: DataFrame, fonts: DataFrame, page: str, partitions: int | None = None) -> DataFrame:
     """Replace `drawing` by a row for each string, numbered as `drawn`, with its `text` and where that lies.
 
     The place is given by `left`, `right`, `baseline` and `size`, in points from the lower left corner.
     Column `page` identifies the stored `pages`, and `fonts` holds `(font, code, text, width)`. A code that
-    its font lacks shows U+FFFD. A page without text keeps one row of nulls. The result is partitioned by page.
+    its font lacks shows U+FFFD. A page without text keeps one row of nulls. The result is partitioned by page,
+    into so many `partitions` if a number is given.
     """
     kept = [name for name in pages.columns if name != "drawing"]
     # Each code is looked up once for a page, however often it is shown there.
     used = pages.select(page, F.posexplode("drawing.used").alias("place", "glyph")).select(page, "place", "glyph.*")
     glyph = F.struct("place", F.ifnull("text", F.lit("\N{REPLACEMENT CHARACTER}")).alias("text"), "width")
     known = look_up(used, fonts, ["font", "code"]).withColumn("width", F.ifnull("width", "default_width"))
-    known = known.groupBy(page).agg(F.sort_array(F.collect_list(glyph)).alias("known"))
+    known = spread(known, partitions, page).groupBy(page).agg(F.sort_array(F.collect_list(glyph)).alias("known"))
 
     measured = """transform(drawing.shown, run -> struct(run.line, run.x, run.y, run.slope, run.size, run.lead,
         aggregate(run.glyphs, 0D, (sum, glyph) -> sum + known[glyph].width) * run.scale + run.spacing AS width,
         array_join(transform(run.glyphs, glyph -> known[glyph].text), '') AS text))"""
-    strings = pages.repartition(page).join(known.hint("shuffle_hash"), page, "left")
+    strings = spread(pages, partitions, page).join(known.hint("shuffle_hash"), page, "left")
     strings = strings.select(*kept, F.posexplode_outer(F.expr(measured)).alias("drawn", "run"))
     pen = F.sum(F.col("run.lead") + F.col("run.width")).over(Window.partitionBy(page, "run.line").orderBy("drawn"))
     places = ["run.x + pen - run.width AS left", "run.x + pen AS right", "run.y + run.slope * pen AS baseline"]

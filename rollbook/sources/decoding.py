@@ -15,6 +15,7 @@ from rollbook.operators.expand import expand_rows
 from rollbook.operators.glyphs import DRAWING_TYPE, placed_runs
 from rollbook.operators.layout import DETAIL, FRAGMENT, NAME, NOISE, text_in_reading_order
 from rollbook.operators.lines import is_noise, line_type
+from rollbook.operators.partitioning import partitions_for, spread
 from rollbook.presets import PRINTED_DIRECTORY
 from rollbook.rules import UNKNOWN, TextRules
 from rollbook.sources import pdf
@@ -28,6 +29,11 @@ PageDecoder = Callable[[DataFrame], DataFrame]
 A failed page has an `error` and no `text`. An unreadable file gives one such row with no `page_no`.
 """
 
+# Spark reads Parquet thousands of rows at a time however large they are, but never across files.
+_PAGES_PER_FILE = 1024
+# A few stored bytes draw a glyph, which becomes a row that the layout sorts several times.
+_GLYPH_GROWTH = 80
+
 
 def form_feed_pages(files: DataFrame) -> DataFrame:
     """Decode UTF-8 text with a form feed between pages, entirely in the JVM."""
@@ -116,22 +122,27 @@ def pdf_pages_by_layout(
 
     font_columns = "font BINARY, glyphs ARRAY<STRUCT<code: INT, text: STRING, width: DOUBLE>>"
     columns = f"page_no INT, page {CANVASES_TYPE}, error STRING, {font_columns}"
-    parts = materialize_as_table(expand_rows(files, "content", cut, columns))
+    parts = materialize_as_table(expand_rows(files, "content", cut, columns), _PAGES_PER_FILE)
+    partitions = partitions_for(parts, _GLYPH_GROWTH)
     fonts = parts.select("font", F.inline("glyphs")).distinct()
-    drawn = _read_anywhere(parts.where("font IS NULL").drop("font", "glyphs"), drawing, f"drawing {DRAWING_TYPE}")
-    runs = placed_runs(materialize(drawn.withColumn("page", F.monotonically_increasing_id())), fonts, "page")
+    pages = parts.where("font IS NULL").drop("font", "glyphs")
+    drawn = _read_anywhere(pages, drawing, f"drawing {DRAWING_TYPE}", partitions)
+    numbered = materialize(drawn.withColumn("page", F.monotonically_increasing_id()))
+    runs = placed_runs(numbered, fonts, "page", partitions)
     return text_in_reading_order(runs, kind_of).drop("page").withColumn("text", F.expr("IF(error IS NULL, text, NULL)"))
 
 
-def _read_anywhere(pages: DataFrame, read_page: Callable[[Any], Any], column: str) -> DataFrame:
+def _read_anywhere(
+    pages: DataFrame, read_page: Callable[[Any], Any], column: str, partitions: int | None = None
+) -> DataFrame:
     """Spread pages over the cluster, and replace `page` by the `column` that `read_page` gives, or by an `error`."""
     place = [name for name in pages.columns if name not in ("page", "error")]
-    spread = pages.repartition(*place).select(*place, F.struct("page", "error").alias("page"))
+    dealt = spread(pages, partitions, *place).select(*place, F.struct("page", "error").alias("page"))
 
     def read(cut: dict) -> list[tuple]:
         return [(None, cut["error"]) if cut["error"] else _attempt(read_page, cut["page"])]
 
-    return expand_rows(spread, "page", read, f"{column}, error STRING")
+    return expand_rows(dealt, "page", read, f"{column}, error STRING")
 
 
 def pypdf_pages(files: DataFrame) -> DataFrame:

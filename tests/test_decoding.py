@@ -10,6 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from rollbook.operators import partitioning
 from rollbook.plans.extraction import extract_records
 from rollbook.queries.files import extract_browser_pdfs, extract_free_layout_pdfs, extract_pdf_pages
 from rollbook.sources import pdf
@@ -240,3 +241,12 @@ def test_layout_follows_forms_kerning_and_character_ranges(spark):
 def test_layout_decoding_finds_the_same_records_in_plain_pdfs(spark, data):
     expected = extract_records(extract_pdf_pages(spark, data.folder), key="path")
     assert_same_rows(extract_free_layout_pdfs(spark, data.folder), tuples(expected))
+
+
+def test_many_pages_are_laid_out_in_more_tasks_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "_BYTES_PER_TASK", 20_000, raising=False)
+    shown = [f"School {number}\n{number} Oak St" for number in range(200)]
+    pages = pdf_pages_by_layout(frame(spark, [("file", plain_pdf(shown))], "path STRING, content BINARY"))
+    pages = materialize(pages)
+    assert pages.rdd.getNumPartitions() > partitioning.shuffle_partitions(spark)
+    assert_same_rows(pages.select("page_no", "text"), list(enumerate(shown, start=1)))
