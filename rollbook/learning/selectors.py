@@ -5,20 +5,23 @@ of a page are, and known values inside those items vote for selectors. A selecto
 field of one design if most of what it picks there are known values of that field. It is judged on
 its own design alone, so a design with one page is learnt as well as one with a million. The rules
 stay a table and are joined to the pages; nothing is collected.
+
+Spark takes pages, and all that is made of them, to be as small as their compressed files, and would
+broadcast them. So every join here names its method, and only rules that measure little are broadcast.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.links import last_segment
 from rollbook.functions.text import loose_key
 from rollbook.learning import page_designs
 from rollbook.operators.expand import expand_rows
-from rollbook.operators.partitioning import look_up
+from rollbook.operators.partitioning import look_up, look_up_batch, partitions_for, spread
 from rollbook.presets import WEB_FIELDS
 from rollbook.sinks.tables import replace_table, text_columns
 from rollbook.sources.markup import Markup, read_markup
@@ -28,6 +31,8 @@ from rollbook.workspace import materialize
 _IDENTIFYING = ("name", "link", "address")
 # Stands for the question whether elements of a design mostly hold one school, as items do, or several.
 _ITEM_ITSELF = ""
+# Markup compresses well, and each page is sorted together with its hits or rules.
+_PAGE_GROWTH = 50
 
 
 def learn_rules(pages: DataFrame, known_records: DataFrame) -> DataFrame:
@@ -37,10 +42,11 @@ def learn_rules(pages: DataFrame, known_records: DataFrame) -> DataFrame:
     known = _keyed(known.withColumn("is_link", F.col("field") == "link")).groupBy("is_link", "key")
     values = expand_rows(pages, "html", _values, "element INT, way STRING, value STRING")
     values = _keyed(values.withColumn("is_link", F.col("way") == "link"))
-    hits = look_up(values, known.agg(F.collect_set("field").alias("fields")), ["is_link", "key"], "inner")
+    fields = known.agg(F.collect_set("field").alias("fields"))
+    hits = look_up(values, fields.hint("shuffle_hash"), ["is_link", "key"], "inner")
 
-    by_page = hits.groupBy("page_id").agg(F.collect_list(F.struct("element", "way", "key", "fields")).alias("hits"))
-    evidence = pages.join(by_page, "page_id").select(F.struct("html", "hits").alias("page"))
+    of_page = F.collect_list(F.struct("element", "way", "key", "fields")).alias("hits")
+    evidence = _gather_on_pages(pages, hits, of_page, "inner").select(F.struct("html", "hits").alias("page"))
     votes = expand_rows(evidence, "page", _votes, "design STRING, selector STRING, field STRING, votes BIGINT")
     counts = [F.expr(f"sum(IF(field = '{field}', votes, 0)) AS {field}") for field in WEB_FIELDS]
     tallies = votes.groupBy("design", "selector").agg(F.expr("sum(IF(field IS NULL, votes, 0)) AS seen"), *counts)
@@ -54,14 +60,14 @@ def apply_rules(pages: DataFrame, rules: DataFrame, separator: str = "") -> Data
     """Return `page_id`, `item_no` and the fields of each item; a page on which none is found gives a row of nulls.
 
     Of several selectors for a field, the one with the most hits that fits wins. Absent fields are `''`.
-    The text nodes of a value are joined by `separator`.
+    The text nodes of a value are joined by `separator`. The `rules` are read twice.
     """
     pages = pages.select("page_id", "html")
     rule = F.struct("design", "selector", "field", "hits")
-    by_design = rules.groupBy("design").agg(F.collect_list(rule).alias("rules"))
-    fitting = look_up(expand_rows(pages, "html", _designs, "design STRING"), by_design, ["design"], "inner")
-    by_page = fitting.groupBy("page_id").agg(F.flatten(F.collect_list("rules")).alias("rules"))
-    ruled = pages.join(by_page, "page_id", "left").select("page_id", F.struct("html", "rules").alias("page"))
+    by_design = rules.groupBy("design").agg(F.collect_list(rule).alias("rules")).hint("shuffle_hash")
+    fitting = look_up_batch(expand_rows(pages, "html", _designs, "design STRING"), by_design, ["design"])
+    ruled = _gather_on_pages(pages, fitting, F.flatten(F.collect_list("rules")).alias("rules"), "left")
+    ruled = ruled.select("page_id", F.struct("html", "rules").alias("page"))
     return expand_rows(ruled, "page", partial(_records, separator), f"item_no INT, {text_columns(WEB_FIELDS)}")
 
 
@@ -78,6 +84,13 @@ def extract_with_learned_selectors(
     return items.where("item_no IS NOT NULL")
 
 
+def _gather_on_pages(pages: DataFrame, rows: DataFrame, aggregate: Column, how: str) -> DataFrame:
+    """Join each page to the `aggregate` of its `rows`, in tasks whose number follows the size of the pages."""
+    partitions = partitions_for(pages, _PAGE_GROWTH)
+    by_page = spread(rows, partitions, "page_id").groupBy("page_id").agg(aggregate)
+    return spread(pages, partitions, "page_id").join(by_page.hint("merge"), "page_id", how)
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     """Add the `key` by which a `value` is matched, whatever its spacing and, for a link, its site."""
     value = F.when(F.col("is_link"), last_segment("value")).otherwise(F.col("value"))

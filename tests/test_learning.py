@@ -19,12 +19,13 @@ from rollbook.learning.line_roles import (
     train_role_model,
 )
 from rollbook.learning.matching import compare_pairs, learn_matching, score_pairs, train_match_model
-from rollbook.learning.selectors import extract_with_learned_selectors
+from rollbook.learning.selectors import apply_rules, extract_with_learned_selectors, learn_rules
 from rollbook.queries import models, printouts
 from rollbook.queries.shared_sql import EXTRACTION
 from rollbook.sources.tables import read_tables
+from rollbook.workspace import materialize_as_table
 from tests.support import brute_force
-from tests.support.frames import assert_same_rows, at, frame, tuples
+from tests.support.frames import assert_same_rows, at, final_plan, frame, tuples
 
 
 def test_every_line_gets_a_role(spark, data):
@@ -185,3 +186,19 @@ def test_scores_are_those_of_the_model_in_a_session_that_has_observed_metrics(sp
     model = train_match_model(compared)
     for pair in score_pairs(compared, model).collect():
         assert pair.score == pytest.approx(model.predictProbability(Vectors.dense(pair.evidence))[1])
+
+
+def test_pages_in_small_files_are_not_broadcast_nor_is_anything_made_of_them(spark):
+    # Made-up schools, on pages that compress to a few kilobytes.
+    schools = [(f"School {n}", f"/s/{n}/", f"{n} Oak St", "", "", "", "") for n in range(3)]
+    cards = "".join("<li><a href={1}>{0}</a><p class=at>{2}</p></li>".format(*school) for school in schools)
+    pages = frame(spark, [(n, f"<ul class=all>{cards}</ul>") for n in range(50)], "page_id BIGINT, html STRING")
+    known = frame(spark, [(1, n, "u", at(), *school) for n, school in enumerate(schools)], "scrape_archive")
+    pages, known = materialize_as_table(pages), materialize_as_table(known)
+
+    rules = learn_rules(pages, known)
+    assert "BroadcastExchange" not in final_plan(rules)
+    records = apply_rules(pages, materialize_as_table(rules))
+    (broadcast,) = [line for line in final_plan(records).split("\n") if "BroadcastHashJoin" in line]
+    assert "_table_design" in broadcast and "BuildRight" in broadcast
+    assert_same_rows(records, [(page, n + 1, *school) for page in range(50) for n, school in enumerate(schools)])
