@@ -5,9 +5,13 @@ candidate within `r` edits holds one whole, at nearly the same place. Each name
 chunks in an index of the candidates' substrings. The radius grows from pass to pass, but never
 beyond the best distance that the name has met, and a name whose best lies within the radius is
 settled and takes no further part. A name too short for that many chunks looks candidates up by their length instead.
+
+The index has two rows for each character, which pays only in a large group. The candidates of a small
+group make one row, its *roster*, and a pass measures each of them as far as the radius.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +22,18 @@ from rollbook.workspace import Store, materialize_as_table, scratch_tables
 _RADII = (2, 6, 2**30)
 _LONG_CHUNK, _SHORT_CHUNK = 5, 3
 _LENGTH_BAND = 4
+_MAX_ROSTER = 128
 _PENDING = "(best.distance > searched) IS TRUE"
 
 
+class _Catalogue(NamedTuple):
+    """The stored `rosters` of small groups, the `index` of the others, and the `counts` of its keys."""
+
+    rosters: DataFrame
+    index: DataFrame
+    counts: DataFrame
+
+
 def nearest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct `(group, name)`, find the nearest of the `(group, candidate, candidate_id)` rows.
 
@@ -29,7 +42,7 @@ def nearest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     with scratch_tables(names.sparkSession) as store:
         candidates = store(candidates.groupBy("group", "candidate").agg(F.min("candidate_id").alias("candidate_id")))
-        index = store(_index(candidates))
+        catalogue = _catalogue(candidates, store)
         unlisted = names.distinct().join(candidates.selectExpr("group", "candidate AS name"), ["group", "name"], "anti")
 
         # Any candidate bounds the distance. The shortest is the cheapest to measure.
@@ -47,11 +60,19 @@ def nearest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
             if searches.where(_PENDING).isEmpty():
                 break
             settled.append(searches.where(f"NOT ({_PENDING})"))
-            searches = _widen(searches.where(_PENDING), index, radius, store)
+            searches = _widen(searches.where(_PENDING), catalogue, radius, store)
         everything = reduce(DataFrame.unionByName, settled, searches)
         return materialize_as_table(everything.select("group", "name", "best.*", "compared"))
 
 
+def _catalogue(candidates: DataFrame, store: Store) -> _Catalogue:
+    large = candidates.groupBy("group").count().where(F.col("count") > _MAX_ROSTER).select("group")
+    roster = F.collect_list(F.struct("candidate_id", "candidate")).alias("roster")
+    rosters = store(look_up(candidates, large, ["group"], "anti").groupBy("group").agg(roster))
+    index = store(_index(look_up(candidates, large, ["group"], "semi")))
+    return _Catalogue(rosters, index, store(index.groupBy("key").count()))
+
+
 def _index(candidates: DataFrame) -> DataFrame:
     """Return each candidate under a `key` for its length and for each substring, with the `place` of that."""
     substrings = [
@@ -65,32 +86,41 @@ def _index(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _widen(searches: DataFrame, index: DataFrame, radius: int, store: Store) -> DataFrame:
+def _widen(searches: DataFrame, catalogue: _Catalogue, radius: int, store: Store) -> DataFrame:
     """Measure the candidates that may lie within `radius` of each name."""
     pending = searches.selectExpr(
         "group", "name", "best.distance AS bound", f"least(best.distance, {radius}) AS radius"
     )
-    probes = store(_probes(pending, index))
-    near = "group = candidate_group AND greatest(abs(start - place), abs(length(name) - length(candidate))) <= radius"
-    pairs = tiled_join(probes, index, "key").where(near)
     # Beyond the bound the distance comes back as -1, which the modulus turns into a huge one.
-    distance = f"pmod(levenshtein(name, candidate, bound), {_RADII[-1]}) AS distance"
-    measured = pairs.selectExpr("group", "name", f"struct({distance}, candidate_id, candidate)", "0", "1L")
+    distance = f"pmod(levenshtein(name, {{}}, {{}}), {_RADII[-1]}) AS distance".format
+
+    rosters = catalogue.rosters.hint("shuffle_hash")
+    entry = f"struct({distance('one.candidate', 'radius')}, one.candidate_id, one.candidate)"
+    on_roster = look_up(pending, rosters, ["group"], "inner").selectExpr(
+        "group", "name", f"array_min(transform(roster, one -> {entry}))", "0", "bigint(size(roster))"
+    )
+
+    probes = store(_probes(look_up(pending, rosters, ["group"], "anti"), catalogue.counts))
+    probed = store(look_up(catalogue.index, probes.select("key").distinct().hint("shuffle_hash"), ["key"], "semi"))
+    near = "group = candidate_group AND greatest(abs(start - place), abs(length(name) - length(candidate))) <= radius"
+    pairs = tiled_join(probes, probed, "key").where(near)
+    pair = f"struct({distance('candidate', 'bound')}, candidate_id, candidate)"
     return (
-        searches.union(measured)
+        searches.union(on_roster)
+        .union(pairs.selectExpr("group", "name", pair, "0", "1L"))
         .groupBy("group", "name")
         .agg(F.min("best").alias("best"), F.lit(radius).alias("searched"), F.sum("compared").alias("compared"))
     )
 
 
-def _probes(pending: DataFrame, index: DataFrame) -> DataFrame:
+def _probes(pending: DataFrame, counts: DataFrame) -> DataFrame:
     """Return each name with the keys to look up, and where in the name each `start`s."""
     size = " ".join(f"WHEN length(name) DIV {size} > radius THEN {size}" for size in (_LONG_CHUNK, _SHORT_CHUNK))
     sized = pending.selectExpr("*", f"CASE {size} END AS size")
     chunks = sized.where("size IS NOT NULL").selectExpr("*", "explode(sequence(0, length(name) - size, size)) AS start")
     chunks = chunks.selectExpr("*", "xxhash64(group, substr(name, start + 1, size)) AS key")
     rarity = F.row_number().over(Window.partitionBy("group", "name").orderBy("count", "start"))
-    counted = look_up(chunks, index.groupBy("key").count(), ["key"]).withColumn("rarity", rarity)
+    counted = look_up(chunks, counts.hint("shuffle_hash"), ["key"]).withColumn("rarity", rarity)
     rarest = counted.where("rarity <= radius + 1 AND count > 0")
 
     bands = "sequence(greatest(length(name) - radius, 0) DIV {0}, (length(name) + radius) DIV {0})".format(_LENGTH_BAND)
