@@ -31,3 +31,17 @@ def test_records_across_pages_are_found_in_tasks_that_follow_the_table(spark):
     small, large = (document_audits.records_across_pages(stored_document(spark, pages)) for pages in (100, 600))
     assert line_tasks(large) > line_tasks(small) > partitioning.shuffle_partitions(spark)
     assert_same_rows(large, [(1, page, NAME, page, page + 1, 1, 0) for page in range(1, 600)])
+
+
+def test_contested_fields_are_found_in_tasks_that_follow_the_table(spark, monkeypatch):
+    tasks, materialize = [], document_audits.materialize
+
+    def watched(lines):
+        stored = materialize(lines)
+        tasks.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(document_audits, "materialize", watched)
+    _, large = (document_audits.contested_fields(stored_document(spark, pages)) for pages in (100, 600))
+    assert tasks[1] > tasks[0] > partitioning.shuffle_partitions(spark)
+    assert_same_rows(large, [(1, page, "address", 2, 2, FIRST, SECOND) for page in range(1, 600)])
