@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the work that a task does on one batch of rows."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,24 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             yield batch.slice(start, end - start)
 
 
+def releasing(work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> Callable:
+    """Wrap the `work` of a task, so that its worker returns freed memory to the system before and after it.
+
+    A worker outlives its tasks. Arrow and NumPy allocate apart, and each would keep the most that it ever needed.
+    """
+
+    def release() -> None:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    def work_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        yield from work(batches)
+        release()
+
+    return work_and_release
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a list of things into slices whose sizes add up to at most `limit`, besides that of the first."""
     cuts = np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // limit)).tolist()

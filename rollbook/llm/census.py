@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import run_starts, text_slices
+from rollbook.llm.arrays import releasing, run_starts, text_slices
 from rollbook.workspace import Store
 
 CHUNK_BYTES = 6 << 20
@@ -56,10 +56,10 @@ def map_with_census(
     chunks = max(size // CHUNK_BYTES, 4 * texts.sparkSession.sparkContext.defaultParallelism)
     dealt = texts.withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), chunks).cast("int"))
 
-    reports = _by_address(dealt).mapInArrow(partial(_report, keys_of, chunks), _MAIL)
-    answers = store(_by_address(reports).mapInArrow(_answer, _MAIL))
+    reports = _by_address(dealt).mapInArrow(releasing(partial(_report, keys_of, chunks)), _MAIL)
+    answers = store(_by_address(reports).mapInArrow(releasing(_answer), _MAIL))
     informed = _by_address(dealt.unionByName(answers, allowMissingColumns=True), F.isnull("tallies"))
-    return informed.mapInArrow(partial(_work_on_chunks, work), schema)
+    return informed.mapInArrow(releasing(partial(_work_on_chunks, work)), schema)
 
 
 def _by_address(rows: DataFrame, *then_by) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Words, bytes_of, text_slices
+from rollbook.llm.arrays import Words, bytes_of, releasing, text_slices
 from rollbook.llm.corpus import document_id, whole_text
 from rollbook.llm.doubtful_tokens import SplitWords, Tokens, bare, has_run
 from rollbook.llm.lattice import END, START, Decoder, needed_grams
@@ -48,7 +48,8 @@ class CharacterModel:
         if order < 2:
             raise ValueError("order must be at least 2.")
         texts = valid_texts(docs).select("text")
-        longest = texts.mapInArrow(partial(_count_longest, order), "longest STRING, count BIGINT").groupBy("longest")
+        count = releasing(partial(_count_longest, order))
+        longest = texts.mapInArrow(count, "longest STRING, count BIGINT").groupBy("longest")
         grams = longest.agg(F.sum("count").alias("count")).selectExpr("*", "explode(sequence(0, length(longest))) AS n")
         counted = grams.groupBy(F.left("longest", "n").alias("gram")).agg(F.sum("count").alias("count"))
         return cls(order, materialize_as_table(counted))

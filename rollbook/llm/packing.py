@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.llm.arrays import text_slices
+from rollbook.llm.arrays import releasing, text_slices
 from rollbook.llm.corpus import ids_and_texts
 from rollbook.llm.tokenization import ID_TYPE, Encoder
 
@@ -81,7 +81,7 @@ def pack_documents(
     texts = ids_and_texts(docs).withColumns({"text": F.make_valid_utf8("text"), "draw": F.xxhash64("doc_id", "text")})
     # One task may pack several partitions, as after `coalesce`, so its own number would not tell them apart.
     numbered = texts.sortWithinPartitions("draw").withColumn("part", F.spark_partition_id())
-    return numbered.mapInArrow(pack, from_arrow_schema(_PIECES))
+    return numbered.mapInArrow(releasing(pack), from_arrow_schema(_PIECES))
 
 
 def join_sequences(pieces: DataFrame) -> DataFrame:

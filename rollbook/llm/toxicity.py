@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Words, bounds_of, lists_by_owner, text_slices
+from rollbook.llm.arrays import Words, bounds_of, lists_by_owner, releasing, text_slices
 from rollbook.llm.corpus import document_id, whole_text
 from rollbook.llm.deobfuscation import VOCABULARY_SLICE_BYTES, CharacterModel, restore_texts, valid_texts
 from rollbook.llm.doubtful_tokens import SplitWords, Tokens
@@ -102,7 +102,7 @@ def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score each row without moving its text: evidence adds up over words, so doubtful tokens are weighed apart."""
     texts = valid_texts(docs).withColumn("text_key", F.xxhash64("text"))
     with scratch_tables(docs.sparkSession) as store:
-        weighed = texts.mapInArrow(partial(_weigh_texts, model.lexicon), _WEIGHED)
+        weighed = texts.mapInArrow(releasing(partial(_weigh_texts, model.lexicon)), _WEIGHED)
         weighed = store(weighed.withColumn("row", F.monotonically_increasing_id()))
         doubts = weighed.select("row", F.explode("doubts").alias("token"))
         decoded = model.characters.decode(doubts, store)
