@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.lines import LINE_PLACE, classify, drop_noise, route, split_lines, strip_lines
-from rollbook.operators.ordered import Ordering
+from rollbook.operators.lines import LINE_PLACE, PLACE_PARTS, classify, drop_noise, route, split_lines, strip_lines
+from rollbook.operators.ordered import SPLIT, Ordering
 from rollbook.operators.pages import is_good_page, pages_in_order
 from rollbook.operators.partitioning import look_up
 from rollbook.operators.records import (
@@ -115,29 +115,62 @@ def announced_and_extracted(pages: DataFrame, rules: TextRules = PRINTED_DIRECTO
     )
 
 
-def _lines_of_suspects(lines: DataFrame) -> DataFrame:
-    """Keep, without a shuffle, the field lines of records in which a filled field may have been set again."""
+def contested_fields(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
+    """Find the fields of kept records that lines set to different values: a missed name or a stray line.
+
+    Empty values before the first filled one, such as a label above its value, do not count.
+    Records are judged in the tasks that read their blocks of pages, whose number follows the size of the table.
+    Only the first and last record in each block of a long document are shuffled to meet their other lines.
+    """
+    suspects = materialize(_suspect_records(record_lines(pages, rules), rules))
+    inside = _assignments_inside_blocks(suspects.where("NOT at_border"))
+    across = _assignments_across_blocks(suspects.where("at_border"), rules)
+    return inside.unionByName(across).where("distinct_values > 1")
+
+
+def _suspect_records(lines: DataFrame, rules: TextRules) -> DataFrame:
+    """Gather, without a shuffle, the `own` field lines of records in which a filled field may have been set again.
+
+    A record `at_border` may go on in other blocks, and has a row for each. Any other is whole and will be kept.
+    """
     parts = reading_order("doc_id").block_keys
     part = Window.partitionBy(*parts)
-    may_go_on_elsewhere = F.col("record_no").isin(F.min("record_no").over(part), F.max("record_no").over(part))
+    is_outermost = F.col("record_no").isin(F.min("record_no").over(part), F.max("record_no").over(part))
     set_again = F.expr("exists(own, a -> a.value != '' AND exists(own, b -> b.field = a.field AND b > a))")
+    own = F.expr(f"collect_list(struct({LINE_PLACE} AS place, field, value)) AS own")
     return (
         lines.where("field IS NOT NULL")
-        .groupBy(*parts, "record_no")
-        .agg(F.expr("collect_list(struct(page_no, line_no, field, value)) AS own"))
-        .withColumn("is_suspect", set_again | may_go_on_elsewhere)
-        .where("is_suspect")
-        .select("doc_id", "record_no", F.inline("own"))
+        .groupBy(*parts, SPLIT, "record_no")
+        .agg(own, lines_are_complete(rules).alias("is_kept"))
+        .withColumn("at_border", F.isnotnull(SPLIT) & is_outermost)
+        .where(F.col("at_border") | (F.col("is_kept") & set_again))
+        .select("doc_id", "record_no", "at_border", "own")
     )
 
 
-def contested_fields(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) -> DataFrame:
-    """Find the fields of kept records that lines set to different values: a missed name or a stray line.
+def _assignments_inside_blocks(records: DataFrame) -> DataFrame:
+    """Sum up the assignments to each field of whole records, row by row."""
+    return (
+        records.selectExpr("*", "explode(array_distinct(own.field)) AS field")
+        .withColumn("own", F.expr("sort_array(filter(own, line -> line.field = field))"))
+        .withColumn("first_filled", F.expr("array_min(filter(own, line -> line.value != '').place)"))
+        .withColumn("counted", F.expr("filter(own, line -> line.place >= first_filled).value"))
+        .selectExpr(
+            "doc_id",
+            "record_no",
+            "field",
+            "bigint(size(counted)) AS assignments",
+            "bigint(size(array_distinct(counted))) AS distinct_values",
+            "try_element_at(counted, 1) AS earliest_value",
+            "try_element_at(counted, -1) AS kept_value",
+        )
+    )
 
-    Empty values before the first filled one, such as a label above its value, do not count.
-    """
+
+def _assignments_across_blocks(pieces: DataFrame, rules: TextRules) -> DataFrame:
+    """Sum up the assignments to the fields set again in kept records that come in pieces, however many."""
     record, field_of_record = ["doc_id", "record_no"], ["doc_id", "record_no", "field"]
-    lines = materialize(_lines_of_suspects(record_lines(pages, rules))).withColumn("place", F.expr(LINE_PLACE))
+    lines = pieces.select(*record, F.inline("own")).selectExpr("*", *PLACE_PARTS)
 
     def span(field: str) -> Column:
         place = F.when(F.col("field") == field, F.col("place"))
@@ -161,7 +194,6 @@ def contested_fields(pages: DataFrame, rules: TextRules = PRINTED_DIRECTORY) ->
             F.min_by("value", "place").alias("earliest_value"),
             F.max_by("value", "place").alias("kept_value"),
         )
-        .where("distinct_values > 1")
     )
 
 

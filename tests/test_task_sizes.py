@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.operators import partitioning
+from rollbook.operators.ordered import BLOCK
+from rollbook.operators.pages import _LINE_GROWTH, PAGES_PER_BLOCK, _thin_out_copies, pages_in_order, text_parts
 from rollbook.plans import document_audits
 from rollbook.workspace import materialize_as_table
 from tests.support.frames import assert_same_rows, final_plan, pages_of
@@ -45,3 +48,71 @@ def test_contested_fields_are_found_in_tasks_that_follow_the_table(spark, monkey
     _, large = (document_audits.contested_fields(stored_document(spark, pages)) for pages in (100, 600))
     assert tasks[1] > tasks[0] > partitioning.shuffle_partitions(spark)
     assert_same_rows(large, [(1, page, "address", 2, 2, FIRST, SECOND) for page in range(1, 600)])
+
+
+@pytest.fixture
+def joined_lines(monkeypatch):
+    """Record how many lines each audit hands to its join, which runs in the session's fixed number of tasks."""
+    counts, look_up = [], document_audits.look_up
+
+    def watched(lines, *arguments):
+        counts.append(lines.count())
+        return look_up(lines, *arguments)
+
+    monkeypatch.setattr(document_audits, "look_up", watched)
+    return counts
+
+
+def test_contested_fields_of_short_documents_are_found_without_joining_lines(spark, joined_lines):
+    documents = [{1: [NAME, FIRST], 2: [SECOND, NAME, FIRST]}] * 20
+    found = document_audits.contested_fields(pages_of(spark, *documents))
+    assert joined_lines == [0]
+    assert_same_rows(found, [(document, 1, "address", 2, 2, FIRST, SECOND) for document in range(1, 21)])
+
+
+def test_only_the_records_at_block_borders_are_joined(spark, joined_lines):
+    pages = 3 * PAGES_PER_BLOCK - 1
+    found = document_audits.contested_fields(stored_document(spark, pages))
+    # The first record, the two that cross a border, and the last, which has no second address.
+    assert joined_lines == [3 + 2 * 3 + 2]
+    assert_same_rows(found, [(1, page, "address", 2, 2, FIRST, SECOND) for page in range(1, pages)])
+
+
+@pytest.mark.parametrize("step", [1, PAGES_PER_BLOCK // 2, PAGES_PER_BLOCK])
+def test_contested_fields_do_not_depend_on_where_blocks_end(spark, step):
+    label = "SQRP Rating:"
+    schools = [
+        [NAME, FIRST, label, label, "Level 1", SECOND, label, "Level 2", FIRST, "Level 1"],
+        [NAME, FIRST, FIRST, label, label],
+        [NAME, "Level 1", "Level 2"],
+        [NAME, "Level 2", label, FIRST],
+    ]
+    lines = [line for school in schools for line in school]
+    assert_same_rows(
+        document_audits.contested_fields(pages_of(spark, {n * step: [line] for n, line in enumerate(lines, start=1)})),
+        [
+            (1, 1, "address", 3, 2, FIRST, FIRST),
+            (1, 1, "sqrp_rating", 4, 3, "Level 1", "Level 1"),
+            (1, 4, "sqrp_rating", 2, 2, "Level 2", ""),
+        ],
+    )
+
+
+@pytest.mark.parametrize("step", [pages_in_order, text_parts])
+@pytest.mark.parametrize("session_tasks", [8, 500])
+def test_page_text_is_gathered_in_tasks_that_follow_the_table(spark, configure, step, session_tasks):
+    configure({"spark.sql.shuffle.partitions": str(session_tasks)})
+    pages = stored_document(spark, 600)
+    gathered = step(pages)
+    plan = final_plan(gathered).split("\n")
+    under_shuffles = [below for line, below in zip(plan, plan[1:]) if "ENSURE_REQUIREMENTS" in line]
+    assert under_shuffles and not any("collect_set" in line or "text#" in line for line in under_shuffles)
+    assert gathered.rdd.getNumPartitions() == partitioning.partitions_for(pages, _LINE_GROWTH)
+
+
+def test_copies_of_a_page_are_thinned_out_in_many_tasks_and_count_once(spark):
+    copies = spark.range(0, 4_000, numPartitions=20).drop("id").crossJoin(F.broadcast(stored_document(spark, 1)))
+    thinned = _thin_out_copies(copies.withColumn(BLOCK, F.lit(0)), "doc_id", 50)
+    assert thinned.count() == 20
+    assert thinned.select(F.spark_partition_id()).distinct().count() > 10
+    assert_same_rows(pages_in_order(materialize_as_table(copies)).select("doc_id", "page_no"), [(1, 1)])
